@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from flightlake.analytics.measures import addressed
 from flightlake.functions.geo import cartesian_km, great_circle_km, on_globe
 from flightlake.functions.numbers import is_finite
+from flightlake.operators.joins import lookup
 from flightlake.schemas import ADDRESS
+from flightlake.sources.storage import materialize
 
 # The edge of a cell in search distances. Smaller cells mean more copies, larger ones more pairs.
 _CELL_SIZE = 4
@@ -29,10 +31,12 @@ def close_encounters(
         addressed(states)
         .where(~F.col("on_ground") & is_finite("baro_altitude") & on_globe())
         .select("snapshot_time", ADDRESS, "latitude", "longitude", "baro_altitude")
-        .distinct()
     )
     placed = _in_cells(points, max_km, max_vertical_m)
-    shared = placed.join(_shared_cells(placed, tile_points), "cell")
+    # Most points are alone in their cells, which is found out by shuffling nothing but cell numbers.
+    occupied = materialize(placed.groupBy("cell").count().where("count > 1").select("cell"))
+    crowded = materialize(lookup(placed, occupied, "cell", "inner").distinct())
+    shared = crowded.join(_shared_cells(crowded, tile_points), "cell")
 
     # A cell's busiest address is left out on one side, so its points never meet each other.
     address, host = F.col(ADDRESS), F.col("host")

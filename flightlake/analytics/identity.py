@@ -19,14 +19,23 @@ MIN_TYPO_LENGTH = 8
 def airframe_groups(registry: DataFrame) -> DataFrame:
     """Each address of a Bronze registry with the lowest address and the size of its airframe.
 
-    A resold airframe keeps its registration mark or its address, so they chain. Marks are nodes of
-    the graph too, which keeps a much used mark from linking all of its addresses pairwise.
+    A resold airframe keeps its registration mark or its address, so they chain. Each address is linked
+    only to the lowest one of its mark, so a much used mark makes no pairs and most marks no link.
     """
-    rows = registry.where(~is_blank(ADDRESS)).withColumn("node", F.concat(F.lit("a"), ADDRESS))
-    links = rows.where(~is_blank("registration") & (F.col("registration") != UNKNOWN_MARK)).select(
-        F.col("node").alias("src"), F.concat(F.lit("m"), "registration").alias("dst")
+    rows = registry.where(~is_blank(ADDRESS))
+    marked = (
+        rows.where(~is_blank("registration") & (F.col("registration") != UNKNOWN_MARK))
+        .select("registration", F.col(ADDRESS).alias("src"))
     )
-    members = _with_component(rows.select("node", ADDRESS).distinct(), links)
+    shared_marks = (
+        marked.groupBy("registration")
+        .agg(F.min("src").alias("dst"), F.max("src").alias("highest"))
+        .where("dst < highest")
+        .drop("highest")
+    )
+    links = lookup(marked, materialize(shared_marks), "registration", "inner")
+    members = _with_component(rows.select(F.col(ADDRESS).alias("node")).distinct(), links)
+    members = members.withColumnRenamed("node", ADDRESS)
     groups = members.groupBy("component").agg(
         F.min(ADDRESS).alias("group_icao24"), F.count("*").alias("group_size")
     )

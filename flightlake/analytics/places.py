@@ -13,9 +13,6 @@ from flightlake.operators.sequences import with_previous
 from flightlake.schemas import ADDRESS
 from flightlake.sources.storage import materialize
 
-# The whole degrees from -90 to 90 by those from -180 to 180.
-DEGREE_CELLS = 181 * 361
-
 # Sites are made of cells of a hundredth of a degree, about a kilometre. A cell (y, x) is numbered
 # y * _ROW_LENGTH + x, which sorts by y and then x, with room so that rows never touch.
 SITE_CELLS_PER_DEGREE = 100
@@ -50,7 +47,7 @@ def map_sample(
     rows = states.where(on_globe()).select(
         *grid_cell(degrees), "latitude", "longitude", lot.alias("lot")
     )
-    # At most DEGREE_CELLS rows.
+    # Even with cells of one degree, the map has only 180 by 360 of them.
     sizes = F.broadcast(rows.groupBy(*cell).agg(F.count("*").alias("cell_rows")))
     # Spark applies this limit in each task before the shuffle, so a busy cell is never gathered.
     draws = Window.partitionBy(*cell).orderBy("lot", "latitude", "longitude")
@@ -151,6 +148,6 @@ def hub_rank(states: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
         .agg(F.count("*").alias("weight"))
     )
-    return page_rank(routes, iterations, damping, max_nodes=DEGREE_CELLS).selectExpr(
+    return page_rank(routes, iterations, damping).selectExpr(
         "node.*", "weight_in AS trips_in", "weight_out AS trips_out", "score"
     )

@@ -47,15 +47,16 @@ def is_integer_value(value: Column) -> Column:
 
 
 def _text(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    is_number = (kind != "BOOLEAN") & is_finite(value.try_cast("double"))
-    return F.when((kind == "STRING") | is_number, value.try_cast("string"))
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    return F.when(kind.isin("STRING", "BIGINT") | kind.startswith("DECIMAL"), text).when(
+        (kind == "DOUBLE") & is_finite(value.try_cast("double")), text
+    )
 
 
 def _number(value: Column, wanted: DataType, text_as: str) -> Column:
     kind = F.schema_of_variant(value)
     from_text = numeric_text(value.try_cast("string")).try_cast(text_as).try_cast(wanted)
-    return F.when(kind == "STRING", from_text).when(kind != "BOOLEAN", value.try_cast(wanted))
+    return F.when(kind.isin("STRING", "BOOLEAN"), from_text).otherwise(value.try_cast(wanted))
 
 
 def _flag(value: Column) -> Column:
@@ -66,4 +67,4 @@ def _flag(value: Column) -> Column:
 def _integers(value: Column, wanted: DataType) -> Column:
     is_list = F.schema_of_variant(value).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
     integers = value.try_cast(wanted)
-    return F.when(is_list & (F.array_compact(integers) == integers), integers)
+    return F.when(is_list, F.when(F.array_compact(integers) == integers, integers))

@@ -51,8 +51,10 @@ def utc_date(instant: ColumnOrName) -> Column:
 def hour_label(hour_number: ColumnOrName) -> Column:
     """``period_number(instant, HOUR)`` as ``yyyy-MM-dd-HH``, which sorts in time order."""
     hour_number = as_column(hour_number)
-    day = date_of_day(F.floor(hour_number / 24)).cast("string")
-    return F.concat(day, F.lit("-"), F.lpad(F.pmod(hour_number, 24).cast("string"), 2, "0"))
+    day = date_of_day(F.floor(hour_number / 24))
+    # Padding to three characters puts a dash before each part, and a zero where it is needed.
+    parts = [F.lpad(part, 3, "-0") for part in (F.month(day), F.day(day), F.pmod(hour_number, 24))]
+    return F.concat(F.lpad(F.year(day), 4, "0"), *parts)
 
 
 def strict_date(text: ColumnOrName) -> Column:

@@ -13,9 +13,11 @@ def require_non_empty(df: DataFrame, stage: str) -> DataFrame:
     return df
 
 
-def require_unique_key(df: DataFrame, key: str, stage: str) -> DataFrame:
-    """Return the rows if their key is never null and never repeated."""
+def require_key(df: DataFrame, key: str, stage: str) -> DataFrame:
+    """Return the rows if there are any and their key is never null and never repeated."""
     audit = key_audit(df, key).first()
+    if not audit.n_rows:
+        raise EmptyStageError(f"{stage} has no rows")
     if audit.null_keys or audit.repeated_keys:
         raise BrokenKeyError(
             f"{stage}: {key} is null in {audit.null_keys} rows "

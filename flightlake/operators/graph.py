@@ -2,12 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.sources.storage import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 7
+# The id of a node that is not in the graph.
+_POOL = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,12 +75,12 @@ def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float, max_nodes: int) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank: ``node``, ``weight_in``, ``weight_out`` and ``score``, which sums to 1.
 
     Nodes pass their score on in proportion to the ``weight`` of their edges, or evenly to all nodes
-    if they have none. This is for graphs of any number of edges among at most ``max_nodes`` nodes,
-    which is checked: the scores are broadcast, so the edges are never shuffled again.
+    if they have none. An iteration shuffles only the scores: they arrive grouped by node, as the
+    edges that they take next already are.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
     nodes = materialize(
@@ -86,29 +88,41 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, max_nodes: int)
         .union(edges.selectExpr("src", "0", "weight"))
         .groupBy("node")
         .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("spill", F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
     )
-    node_count = nodes.count()
-    if node_count > max_nodes:
-        raise ValueError(f"the graph has {node_count} nodes, more than the {max_nodes} allowed")
-    even_share = 1 / max(node_count, 1)
-
-    # A loop that carries nothing keeps a node in the scores even if no edge leads to it.
-    links = materialize(
-        edges.join(F.broadcast(nodes), F.col("src") == F.col("node"))
-        .select("src", "dst", (F.col("weight") / F.col("weight_out") * damping).alias("share"))
-        .union(nodes.select("node", "node", F.lit(0.0)))
-        .hint("rebalance")
-    )
-    # Whatever no edge carried, by damping or at a dead end, is dealt out evenly.
-    remainder = (1 - F.sum("received").over(Window.partitionBy())) * even_share
-    scores = nodes.select(F.col("node").alias("src"), F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
+    links = materialize(_transitions(edges, nodes, damping))
+
+    scores = nodes.sparkSession.range(_POOL, _POOL + 1, 1, 1).selectExpr("id AS src", "1D AS score")
+    for step in range(iterations + 1):
         scores = (
-            links.join(F.broadcast(scores), "src")
-            .groupBy("dst")
-            .agg(F.expr("sum(score * share) AS received"))
-            .select(F.col("dst").alias("src"), (F.col("received") + remainder).alias("score"))
+            links.join(scores.hint("merge"), "src")
+            .groupBy(F.col("dst").alias("src"))
+            .agg(F.expr("sum(score * share) AS score"))
         )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        if step and step % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return nodes.join(F.broadcast(scores.toDF("node", "score")), "node")
+    return nodes.join(scores.toDF("id", "score"), "id").drop("id", "spill")
+
+
+def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``src`` passes to each ``dst`` in one iteration.
+
+    What no edge carries, by damping or at a dead end, spills into a pool that all nodes share evenly.
+    The pool is one more node. So as not to lag an iteration behind, it collects each spill on the
+    way into a node instead of on the way out. A first step from a full pool gives the even start.
+    """
+    even_share = 1 / max(nodes.count(), 1)
+    share = F.col("weight") / F.col("weight_out") * damping
+    into_nodes = (
+        edges.join(nodes.selectExpr("node AS src", "id AS src_id", "weight_out"), "src")
+        .join(nodes.selectExpr("node AS dst", "id", "spill"), "dst")
+        .select(F.col("src_id").alias("src"), "id", share.alias("share"), "spill")
+        .union(nodes.select(F.lit(_POOL), "id", F.lit(even_share), "spill"))
+    )
+    both_ways = F.create_map("id", "share", F.lit(_POOL), F.col("share") * F.col("spill"))
+    return (
+        into_nodes.select("src", F.explode(both_ways).alias("dst", "share"))
+        .groupBy("src", "dst")
+        .agg(F.sum("share").alias("share"))
+    )

@@ -1,15 +1,16 @@
 """Joining a very large table to a dimension of unknown size."""
 
+from collections.abc import Iterator
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from flightlake.functions import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.flightlake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 # A key with this share of the rows is hot, so at most a hundred keys are.
 HOT_SHARE = 0.01
@@ -19,19 +20,25 @@ SALTS = 512
 # What a field takes in one of Spark's rows besides its content, rounded up.
 _FIELD_BYTES = 16
 
+How = Literal["left", "inner"]
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: Literal["left", "inner"] = "left"
-) -> DataFrame:
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: How = "left") -> DataFrame:
     """Join on ``key`` without sending all facts of a frequent key to one task.
 
     The dimension is measured first, so pass only the columns needed. If it is within the broadcast
-    limit, the facts are not shuffled at all. Otherwise one pass over the key column finds the hot
-    keys, whose facts are then spread over many tasks, each with a copy of their dimension rows.
+    limit, the facts are not shuffled at all. Otherwise this is a ``salted_join``.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, key, how)
+
 
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "left") -> DataFrame:
+    """A shuffle join that spreads the facts of each hot key, null included, over many tasks.
+
+    One pass over the key column finds the hot keys, and only their dimension rows are copied.
+    """
     fingerprint = F.xxhash64(key)
     (hot_keys,) = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()
     salts = F.when(fingerprint.isin(hot_keys), SALTS).otherwise(1)
@@ -48,19 +55,25 @@ def fits_broadcast(df: DataFrame) -> bool:
     limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    contents = [_content_bytes(field) for field in df.schema if not _is_fixed_width(field)]
-    rows, *content_bytes = df.agg(F.count("*"), *map(F.sum, contents)).first()
-    return rows * len(df.columns) * _FIELD_BYTES + sum(filter(None, content_bytes)) <= limit
-
-
-def _is_fixed_width(field: StructField) -> bool:
-    kind = field.dataType
+    terms = [term for field in df.schema for term in _bytes_of(quoted(field.name), field.dataType)]
+    (size,) = df.selectExpr(f"sum(0L + {' + '.join(terms)})").first()
+    return (size or 0) <= limit
+
+
+def _bytes_of(value: str, kind: DataType) -> Iterator[str]:
+    """SQL terms whose sum is no less than the bytes that the value takes in a row."""
+    yield str(_FIELD_BYTES)
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _bytes_of(f"{value}.{quoted(field.name)}", field.dataType)
+    elif isinstance(kind, StringType | BinaryType):
+        yield f"coalesce(octet_length({value}), 0)"
+    elif isinstance(kind, ArrayType) and _is_fixed_width(kind.elementType):
+        yield f"coalesce(array_size({value}) + 1, 0) * {_FIELD_BYTES}L"
+    elif not _is_fixed_width(kind):
+        # An element takes at least two characters as text and is stored like a field.
+        yield f"coalesce(octet_length(string({value})), 0) * {_FIELD_BYTES // 2}L"
+
+
+def _is_fixed_width(kind: DataType) -> bool:
     return isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType)
-
-
-def _content_bytes(field: StructField) -> Column:
-    value = F.col(quoted(field.name))
-    if isinstance(field.dataType, AtomicType):
-        return F.octet_length(value)
-    # A nested element takes at least two characters as text and is stored like a field.
-    return F.octet_length(value.cast("string")).cast("long") * (_FIELD_BYTES // 2)

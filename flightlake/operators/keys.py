@@ -7,7 +7,7 @@ shuffles, so a key that most rows share costs no more than any other.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions import quoted
@@ -25,13 +25,13 @@ def dedupe_by_key(
 ) -> DataFrame:
     """Keep one whole row per key: the first or the last in the given order.
 
-    Rows that tie in ``order_by`` should be copies, since any one of them may stay.
+    Null comes before every value. Rows that tie in ``order_by`` should be copies, since any one of
+    them may stay.
     """
-    pick = {"first": F.min_by, "last": F.max_by}[keep]
-    order = F.struct(*order_by)
-    # One aggregate per column, not one over the row, so that unused columns are still pruned.
-    picked = [pick(quoted(name), order).alias(name) for name in df.columns if name != key]
-    return df.groupBy(key).agg(*picked).select(*map(quoted, df.columns))
+    direction = {"first": F.asc, "last": F.desc}[keep]
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*map(direction, order_by)))
+    # Spark applies this limit in each task before the shuffle, so a frequent key is never gathered.
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def key_audit(df: DataFrame, key: str) -> DataFrame:

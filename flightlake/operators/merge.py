@@ -10,15 +10,22 @@ then reads and writes just the partitions that its source touches.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.errors import AmbiguousMergeError
 from flightlake.functions import quoted
+from flightlake.operators.joins import fits_broadcast, salted_join
+from flightlake.sources.layout import rebalanced
 from flightlake.sources.storage import cached, materialize, new_recovery_folder
 from flightlake.sources.tables import Table
 
 
+def same_values(*columns: str) -> str:
+    """The predicate that matches rows which agree in these columns, null with null too."""
+    return " AND ".join(f"source.{name} <=> target.{name}" for name in map(quoted, columns))
+
+
 def merge_insert_new(
     source: DataFrame, target: Table, predicate: str, *, same_partition: bool = False
 ) -> None:
@@ -33,7 +40,7 @@ def merge_insert_new(
         stored = _rows_in_reach(source, target, same_partition)
         known = stored.select(*_named_columns(stored, predicate)).distinct()
         new = source.alias("source").join(known.alias("target"), F.expr(predicate), "left_anti")
-        target.append(new.select(*map(quoted, stored.columns)))
+        target.append(new.selectExpr(*map(quoted, stored.columns)))
 
 
 def merge_upsert(
@@ -47,36 +54,36 @@ def merge_upsert(
     """Give matched rows all values of their source row, and insert the other source rows.
 
     Several source rows for one stored row are an error, unless there is a table for ``ambiguous``
-    rows: then they are all appended to that and change nothing. A missing target is created. The
-    target is not touched until the whole result has been computed.
+    rows: then they are all kept in that and change nothing. A missing target is created. The target
+    is not touched until the whole result has been computed, and is not shuffled if the updates are
+    few enough to broadcast.
     """
     if not target.exists():
         target.append(source)
         return
-    with cached(source):
-        stored = _rows_in_reach(source, target, same_partition)
-        whole_row = F.struct(*map(quoted, stored.columns))
-        matches = _matches(source, stored, predicate)
-        offered = source.select(_key(source, predicate).alias("source_key"), whole_row.alias("new"))
-
-        contested = matches.where("is_ambiguous")
-        if ambiguous:
-            ambiguous.append(offered.join(contested, "source_key", "left_semi").select("new.*"))
-        elif not contested.isEmpty():
-            raise AmbiguousMergeError(f"several source rows match one row of {target.path}")
-
-        updates = offered.join(matches.where("NOT is_ambiguous"), "source_key")
-        merged = (
-            stored.select(_key(stored, predicate).alias("target_key"), whole_row.alias("old"))
-            .join(updates, "target_key", "left")
-            .select(F.coalesce("new", "old").alias("new"))
-            .union(offered.join(matches, "source_key", "left_anti").select("new"))
-            .select("new.*")
-        )
-        if same_partition:
-            target.replace_partitions(merged)
-        else:
-            _replace_through_copy(target, merged)
+    stored = _rows_in_reach(source, target, same_partition)
+    offers = materialize(_offers(source, stored, predicate))
+
+    contested = offers.where("is_ambiguous").select("_new.*")
+    if ambiguous:
+        _set_aside(contested, ambiguous)
+    elif not contested.isEmpty():
+        raise AmbiguousMergeError(f"several source rows match one row of {target.path}")
+
+    updates = offers.where("NOT is_ambiguous").select("_target_key", "_new")
+    inserts = offers.where("is_ambiguous IS NULL").select("_new.*")
+    keyed = stored.withColumn("_target_key", _key(stored, predicate))
+    if fits_broadcast(updates):
+        updated = _new_or_old(keyed.join(F.broadcast(updates), "_target_key", "left"), stored)
+        merged = updated.union(rebalanced(inserts, target.partition_by))
+    else:
+        updated = _new_or_old(salted_join(keyed, updates, "_target_key"), stored)
+        merged = rebalanced(updated.union(inserts), target.partition_by)
+
+    if same_partition:
+        target.replace_partitions(merged, clustered=True)
+    else:
+        _replace_through_copy(target, merged)
 
 
 def fold_into(
@@ -94,28 +101,43 @@ def fold_into(
         target.replace_partitions(combine(target.read_partitions(touched), source))
 
 
-def _matches(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
-    """Each ``source_key`` and ``target_key`` that match, and whether the source key has a rival."""
+def _offers(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
+    """Each source row as ``_new``, once for each ``_target_key`` that it is to replace.
+
+    A row that replaces nothing comes once. ``is_ambiguous`` is true for it if it shares a stored row
+    with another source row, and null if it matches none.
+    """
     offered = source.groupBy(*_named_columns(source, predicate)).agg(F.count("*").alias("_rows"))
     known = stored.select(*_named_columns(stored, predicate)).distinct()
-    pairs = materialize(
+    claims = F.sum("_rows").over(Window.partitionBy("_target_key"))
+    matches = (
         offered.withColumn("_source_key", _key(source, predicate))
         .alias("source")
         .join(
             known.withColumn("_target_key", _key(stored, predicate)).alias("target"),
             F.expr(predicate),
         )
-        .selectExpr("_source_key AS source_key", "_target_key AS target_key", "_rows AS rows")
-    )
-    contested = pairs.groupBy("target_key").agg(F.sum("rows").alias("rows")).where("rows > 1")
-    rivals = (
-        pairs.join(contested, "target_key", "left_semi")
-        .select("source_key", F.lit(True).alias("is_ambiguous"))
+        .select("_source_key", "_target_key", claims.alias("claims"))
+        .withColumn("is_ambiguous", F.max("claims").over(Window.partitionBy("_source_key")) > 1)
+        .selectExpr("_source_key", "is_ambiguous", "if(is_ambiguous, NULL, _target_key) _target_key")
         .distinct()
     )
-    return materialize(
-        pairs.drop("rows").join(rivals, "source_key", "left").fillna({"is_ambiguous": False})
-    )
+    whole_row = F.struct(*map(quoted, stored.columns))
+    rows = source.select(_key(source, predicate).alias("_source_key"), whole_row.alias("_new"))
+    return rows.join(matches, "_source_key", "left").drop("_source_key")
+
+
+def _new_or_old(matched: DataFrame, stored: DataFrame) -> DataFrame:
+    names = map(quoted, stored.columns)
+    return matched.selectExpr(*[f"if(_new IS NULL, {n}, _new.{n}) AS {n}" for n in names])
+
+
+def _set_aside(rows: DataFrame, table: Table) -> None:
+    """Add the rows to a side table, except those that an earlier try of this merge put there."""
+    if table.exists():
+        kept = table.read()
+        rows = rows.selectExpr(*map(quoted, kept.columns)).exceptAll(kept)
+    table.append(rows)
 
 
 def _named_columns(df: DataFrame, predicate: str) -> list[str]:

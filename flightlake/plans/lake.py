@@ -57,7 +57,7 @@ class Lake:
     def ambiguous_states(self) -> Table:
         """Corrections that were set aside because several claimed the same stored state."""
         path = join_path(self.bronze_root, "ambiguous_states")
-        return Table(self.spark, path, STORED_BRONZE_STATES)
+        return Table(self.spark, path, schemas.BRONZE_STATES)
 
     @property
     def silver_aircraft(self) -> Table:

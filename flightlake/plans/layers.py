@@ -89,19 +89,22 @@ def latest_snapshot(df: DataFrame, time_column: str = "snapshot_time") -> DataFr
     return rows
 
 
-def silver_states(bronze: DataFrame) -> DataFrame:
-    """Type every column and add ``snapshot_time`` and ``snapshot_hour``. Text is left as it is."""
+def typed_states(bronze: DataFrame) -> DataFrame:
+    """Give every state column its Silver type. Text is left as it is."""
     return (
         bronze.transform(epoch_to_timestamp, schemas.STATE_EPOCHS)
         .transform(coerce_timestamps, schemas.STATE_CLOCKS)
         .transform(coerce_numeric, schemas.STATE_MEASURES)
         .transform(coerce_boolean, schemas.STATE_FLAGS)
         .transform(coerce_strings, schemas.STATE_TEXTS)
-        .transform(resolve_snapshot_time)
-        .transform(derive_snapshot_hour)
     )
 
 
+def silver_states(bronze: DataFrame) -> DataFrame:
+    """The typed states with ``snapshot_time`` and ``snapshot_hour``."""
+    return derive_snapshot_hour(resolve_snapshot_time(typed_states(bronze)))
+
+
 def first_entries(registry: DataFrame) -> DataFrame:
     """The first row in source order for each non-null address of a Bronze registry."""
     order = present(registry, _SOURCE_ORDER)

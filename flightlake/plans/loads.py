@@ -1,4 +1,4 @@
-"""The five writes of a run. Each starts from what is stored and can safely be run again."""
+"""The writes that fill the five tables. Each refuses an empty input before it changes anything."""
 
 import logging
 import uuid
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.operators.columns import normalize_names, rename_positional
-from flightlake.operators.gates import require_non_empty, require_unique_key
+from flightlake.operators.gates import require_key, require_non_empty
 from flightlake.operators.merge import merge_insert_new
 from flightlake.plans import layers
-from flightlake.plans.lake import STORED_BRONZE_STATES, Lake
-from flightlake.sources.storage import cached
+from flightlake.plans.lake import BY_HOUR, STORED_BRONZE_STATES, Lake
+from flightlake.sources.layout import is_clustered
 
 log = logging.getLogger(__name__)
 
@@ -32,21 +32,27 @@ def load_bronze_registry(lake: Lake, registry: DataFrame) -> None:
 def load_silver_registry(lake: Lake, bronze: DataFrame | None = None) -> None:
     """Replace the Silver registry with the cleaned Bronze one, by default the lake's own."""
     aircraft = layers.silver_aircraft(lake.bronze_aircraft.read() if bronze is None else bronze)
-    with cached(aircraft):
-        require_unique_key(aircraft, schemas.ADDRESS, "the cleaned registry")
-        lake.silver_aircraft.replace(require_non_empty(aircraft, "the cleaned registry"))
+    lake.silver_aircraft.replace(require_key(aircraft, schemas.ADDRESS, "the cleaned registry"))
 
 
-def load_bronze_states(lake: Lake, states: DataFrame, skip_if: str | None = None) -> None:
-    """Append states to Bronze, except those that match a stored row by the predicate ``skip_if``.
+def load_bronze_states(lake: Lake, states: DataFrame) -> None:
+    """Append states to Bronze without looking for repeats."""
+    lake.bronze_states.append(as_load(require_non_empty(states, "the batch of states")))
 
-    The predicate is only tried on rows of the same hour.
-    """
+
+def load_new_states(lake: Lake, states: DataFrame) -> None:
+    """Append to Bronze the states that it lacks. Only the hours that they fall in are searched."""
     load = as_load(require_non_empty(states, "the batch of states"))
-    if skip_if:
-        merge_insert_new(load, lake.bronze_states, skip_if, same_partition=True)
+    merge_insert_new(load, lake.bronze_states, SAME_STATE, same_partition=True)
+
+
+def load_bronze_history(lake: Lake, bronze: DataFrame) -> None:
+    """Take over a history that was kept elsewhere. A new lake needs no shuffle for an ordered one."""
+    if lake.bronze_states.exists():
+        load_new_states(lake, bronze)
     else:
-        lake.bronze_states.append(load)
+        load = as_load(bronze)
+        lake.bronze_states.append(load, clustered=is_clustered(load, BY_HOUR))
 
 
 def as_load(states: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def as_load(states: DataFrame) -> DataFrame:
 def load_silver_states(lake: Lake, bronze: DataFrame) -> None:
     """Append to Silver the states of a Bronze history that is kept outside this lake."""
     load = as_load(require_non_empty(bronze, "the Bronze history"))
-    lake.silver_states.append(layers.silver_states(load))
+    lake.silver_states.append(layers.typed_states(load), clustered=is_clustered(load, BY_HOUR))
 
 
 def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
@@ -87,7 +93,7 @@ def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
         bronze = lake.bronze_states.read_partitions(hours)
     silver = lake.silver_states
     if not set(hours) & set(silver.partitions()):
-        silver.append(layers.silver_states(bronze), clustered=True)
+        silver.append(layers.typed_states(bronze), clustered=True)
         return
 
     differences = _load_differences(bronze, silver.read_partitions(hours)).collect()
@@ -96,12 +102,12 @@ def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
     log.info("Silver lacks %d hourly loads; %d hours are stale", len(missing), len(stale))
     hour = F.col("snapshot_hour")
     if stale:
-        silver.replace_partitions(layers.silver_states(bronze.where(hour.isin(stale))))
+        silver.replace_partitions(layers.typed_states(bronze.where(hour.isin(stale))))
     if missing:
         loads = {row.snapshot_hour + row.load_id for row in missing}
         rows = bronze.where(hour.isin({row.snapshot_hour for row in missing}))
         rows = rows.where(F.concat(hour, "load_id").isin(loads))
-        silver.append(layers.silver_states(rows), clustered=True)
+        silver.append(layers.typed_states(rows), clustered=True)
 
 
 def _load_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -6,18 +6,23 @@ responses, and of parsed registry rows.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.analytics import quality, traffic
+from flightlake.analytics.measures import hour_number, identifiable
+from flightlake.functions.times import hour_label
+from flightlake.operators.gates import require_non_empty
 from flightlake.operators.keys import key_audit, key_coverage
 from flightlake.operators.profile import column_verdicts, side_by_side, stack_reports
 from flightlake.plans import layers, loads
 from flightlake.plans.lake import Lake
 from flightlake.schemas import ADDRESS
+from flightlake.session import concurrently
 from flightlake.sources.exports import export_csv, export_parquet, read_csv_export
 from flightlake.sources.registry import scan_registry
 from flightlake.sources.snapshots import parse_responses, scan_responses
@@ -44,14 +49,14 @@ def run_pipeline(
     failed or was told to ``stop_after`` one of ``STAGES``.
     """
     states, download = _scan_inputs(lake, snapshots, registry)
-    _run_stages(lake, states, download, loads.SAME_STATE, layout, stop_after)
+    _run_stages(lake, partial(loads.load_new_states, lake, states), download, layout, stop_after)
 
 
 def import_history(
     lake: Lake, states: DataFrame, registry: DataFrame, layout: str = "standard"
 ) -> None:
-    """Fill a new lake from Bronze states and a Bronze registry that were stored elsewhere."""
-    _run_stages(lake, states, registry, loads.SAME_STATE, layout)
+    """Fill a lake from Bronze states and a Bronze registry that were stored elsewhere."""
+    _run_stages(lake, partial(loads.load_bronze_history, lake, states), registry, layout)
 
 
 def run_compact(lake: Lake, snapshots: Input, registry: Input) -> None:
@@ -60,22 +65,25 @@ def run_compact(lake: Lake, snapshots: Input, registry: Input) -> None:
     It saves the search for stored states, so give it each snapshot only once.
     """
     states, download = _scan_inputs(lake, snapshots, registry)
-    _run_stages(lake, states, download, None, "compact")
+    _run_stages(lake, partial(loads.load_bronze_states, lake, states), download, "compact")
     export_gold(lake)
 
 
 def run_incremental(lake: Lake, snapshots: Input, registry: Input) -> DataFrame:
     """The scheduled run on a lake with history, which accounts for what it did in every hour."""
     states, download = _scan_inputs(lake, snapshots, registry)
-    before = materialize(_gold_by_hour(lake, "rows_before", "enriched_before"))
     with cached(states):
-        offered = materialize(
-            states.transform(layers.resolve_snapshot_time)
-            .transform(layers.derive_snapshot_hour)
+        offered_by_hour = (
+            layers.derive_snapshot_hour(layers.resolve_snapshot_time(states))
             .groupBy("snapshot_hour")
             .agg(F.count("*").alias("rows_offered"))
         )
-        _run_stages(lake, states, download, loads.SAME_STATE, "standard")
+        before, offered = concurrently(
+            lake.spark,
+            partial(materialize, _gold_by_hour(lake, "rows_before", "enriched_before")),
+            partial(materialize, offered_by_hour),
+        )
+        _run_stages(lake, partial(loads.load_new_states, lake, states), download, "standard")
 
     counts = (
         _gold_by_hour(lake, "gold_rows", "enriched_after")
@@ -104,57 +112,36 @@ def run_audited(lake: Lake, snapshots: Input, registry: Input) -> DataFrame:
     """The analyst's run: load, audit, enrich and export. It returns one row of headline figures.
 
     The full reports are stored in the lake (``Lake.report``) as ``registry_keys``,
-    ``registry_columns``, ``key_coverage``, ``traffic``, ``enrichment`` and ``summary``.
+    ``registry_columns``, ``state_columns``, ``key_coverage``, ``traffic``, ``enrichment`` and
+    ``summary``.
     """
-
-    def publish(name: str, report: DataFrame) -> DataFrame:
-        table = lake.report(name)
-        table.replace(report)
-        return scan_table(lake.spark, table.path, report.schema)
-
     run_pipeline(lake, snapshots, registry, stop_after="silver_states")
     download, aircraft = lake.bronze_aircraft.read(), lake.silver_aircraft.read()
     states = lake.silver_states.read()
 
     audits = {"before": key_audit(download, ADDRESS), "after": key_audit(aircraft, ADDRESS)}
-    keys = publish("registry_keys", stack_reports("stage", audits))
     entries = layers.first_entries(download).drop("record_no")
-    publish("registry_columns", column_verdicts(entries, protect=[ADDRESS]))
-    overlap = key_coverage(layers.prepare_for_gold(states), aircraft, ADDRESS)
-    overlap = publish("key_coverage", overlap)
-    figures = publish("traffic", traffic.traffic_figures(states))
+    reports = _publish(
+        lake,
+        registry_keys=stack_reports("stage", audits),
+        registry_columns=column_verdicts(entries, protect=[ADDRESS]),
+        state_columns=column_verdicts(states, schemas.STATE_CANDIDATES),
+        key_coverage=key_coverage(identifiable(states), aircraft, ADDRESS),
+        traffic=traffic.traffic_figures(states),
+    )
 
     loads.rebuild_gold(lake, "standard")
-    enrichment = publish("enrichment", quality.enrichment_coverage(lake.gold_states.read()))
+    reports |= _publish(lake, enrichment=quality.enrichment_coverage(lake.gold_states.read()))
     export_gold(lake)
-
-    summary = side_by_side(
-        keys.where("stage = 'before'").selectExpr(
-            "n_rows AS registry_rows", "null_keys", "surplus_rows"
-        ),
-        keys.where("stage = 'after'").selectExpr("n_rows AS silver_aircraft"),
-        figures.selectExpr(
-            "n_rows AS state_rows",
-            "airborne",
-            "grounded",
-            "without_position",
-            "mean_velocity",
-            "top_country",
-        ),
-        overlap.selectExpr("in_states AS aircraft_seen", "states_only AS aircraft_unmatched"),
-        enrichment.selectExpr("enriched AS enriched_rows"),
-        read_gold_csv(lake, "standard").agg(F.count("*").alias("csv_rows")),
-        read_gold_parquet(lake).agg(F.count("*").alias("parquet_rows")),
-    )
-    return publish("summary", summary)
+    return _publish(lake, summary=_headline_figures(lake, reports))["summary"]
 
 
-def export_gold(lake: Lake, formats: tuple[str, ...] = ("csv", "parquet")) -> None:
+def export_gold(lake: Lake, formats: Sequence[str] = ("csv", "parquet")) -> None:
     """Replace the exports of the stored Gold table."""
     gold = lake.gold_states.read()
     exporters = {"csv": export_csv, "parquet": export_parquet}
-    for file_format in formats:
-        exporters[file_format](gold, lake.export_path(file_format))
+    exports = [partial(exporters[name], gold, lake.export_path(name)) for name in formats]
+    concurrently(lake.spark, *exports)
 
 
 def read_gold_csv(lake: Lake, layout: str) -> DataFrame:
@@ -175,28 +162,77 @@ def _scan_inputs(lake: Lake, snapshots: Input, registry: Input) -> tuple[DataFra
 
 def _run_stages(
     lake: Lake,
-    states: DataFrame,
+    load_states: Callable[[], None],
     registry: DataFrame,
-    skip_if: str | None,
     layout: str,
     stop_after: str = STAGES[-1],
 ) -> None:
-    writes: dict[str, Callable[[], None]] = {
-        "bronze_aircraft": lambda: loads.load_bronze_registry(lake, registry),
-        "silver_aircraft": lambda: loads.load_silver_registry(lake),
-        "bronze_states": lambda: loads.load_bronze_states(lake, states, skip_if),
-        "silver_states": lambda: loads.refine_states(lake),
-        "gold_states": lambda: loads.rebuild_gold(lake, layout),
+    """Take the registry and the states to Silver side by side, then join them into Gold."""
+    if stop_after not in STAGES:
+        raise ValueError(f"unknown stage {stop_after!r}; choose from {STAGES}")
+    writes = {
+        "bronze_aircraft": partial(loads.load_bronze_registry, lake, registry),
+        "silver_aircraft": partial(loads.load_silver_registry, lake),
+        "bronze_states": load_states,
+        "silver_states": partial(loads.refine_states, lake),
+        "gold_states": partial(loads.rebuild_gold, lake, layout),
     }
-    for stage in STAGES[: STAGES.index(stop_after) + 1]:
-        log.info("writing %s", stage)
-        writes[stage]()
+
+    def write(*stages: str) -> None:
+        for stage in stages:
+            if STAGES.index(stage) <= STAGES.index(stop_after):
+                log.info("writing %s", stage)
+                writes[stage]()
+
+    # States are appended, not replaced, so a failed download has to stop the run before they are.
+    require_non_empty(registry, "the registry download")
+    concurrently(
+        lake.spark,
+        partial(write, "bronze_aircraft", "silver_aircraft"),
+        partial(write, "bronze_states", "silver_states"),
+    )
+    write("gold_states")
+
+
+def _publish(lake: Lake, **reports: DataFrame) -> dict[str, DataFrame]:
+    """Store reports under their names, and return them as stored."""
+    writes = [partial(lake.report(name).replace, report) for name, report in reports.items()]
+    concurrently(lake.spark, *writes)
+    return {
+        name: scan_table(lake.spark, lake.report(name).path, report.schema)
+        for name, report in reports.items()
+    }
+
+
+def _headline_figures(lake: Lake, reports: dict[str, DataFrame]) -> DataFrame:
+    keys = reports["registry_keys"]
+    return side_by_side(
+        keys.where("stage = 'before'").selectExpr(
+            "n_rows AS registry_rows", "null_keys", "surplus_rows"
+        ),
+        keys.where("stage = 'after'").selectExpr("n_rows AS silver_aircraft"),
+        reports["traffic"].selectExpr(
+            "n_rows AS state_rows",
+            "airborne",
+            "grounded",
+            "without_position",
+            "mean_velocity",
+            "top_country",
+        ),
+        reports["key_coverage"].selectExpr(
+            "in_states AS aircraft_seen", "states_only AS aircraft_unmatched"
+        ),
+        reports["enrichment"].selectExpr("enriched AS enriched_rows"),
+        read_gold_csv(lake, "standard").agg(F.count("*").alias("csv_rows")),
+        read_gold_parquet(lake).agg(F.count("*").alias("parquet_rows")),
+    )
 
 
 def _gold_by_hour(lake: Lake, rows: str, enriched: str) -> DataFrame:
+    """The stored Gold rows of each hour and how many are enriched, whatever the layout."""
     return (
         lake.gold_states.read()
-        .transform(layers.derive_snapshot_hour)
-        .groupBy("snapshot_hour")
+        .groupBy(hour_number())
         .agg(F.count("*").alias(rows), F.count_if(quality.is_enriched()).alias(enriched))
+        .select(hour_label("hour").alias("snapshot_hour"), rows, enriched)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.plans import layers, loads
 from flightlake.plans.lake import Lake
+from flightlake.session import concurrently
 from flightlake.sources.raw import raw_path, read_raw
 
 
@@ -32,7 +33,7 @@ def lake_with_registry(spark: SparkSession, data_dir: str) -> Lake:
 def lake_with_bronze_history(spark: SparkSession, data_dir: str) -> Lake:
     """A temporary lake that holds the state history in Bronze."""
     lake = Lake.temporary(spark)
-    lake.bronze_states.append(loads.as_load(read_raw(spark, data_dir, "state_vectors")))
+    loads.load_bronze_history(lake, read_raw(spark, data_dir, "state_vectors"))
     return lake
 
 
@@ -45,7 +46,11 @@ def lake_with_silver_history(spark: SparkSession, data_dir: str) -> Lake:
 
 def lake_with_gold(spark: SparkSession, data_dir: str, layout: str = "standard") -> Lake:
     """A temporary lake that holds both Silver tables and the Gold table built from them."""
-    lake = lake_with_silver_history(spark, data_dir)
-    loads.load_silver_registry(lake, read_raw(spark, data_dir, "aircraft_registry"))
+    lake = Lake.temporary(spark)
+    concurrently(
+        spark,
+        lambda: loads.load_silver_registry(lake, read_raw(spark, data_dir, "aircraft_registry")),
+        lambda: loads.load_silver_states(lake, read_raw(spark, data_dir, "state_vectors")),
+    )
     loads.rebuild_gold(lake, layout)
     return lake

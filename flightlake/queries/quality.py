@@ -34,7 +34,7 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     states = read_raw(spark, data_dir, "state_vectors")
     reports = {
         "aircraft_registry": profile.column_cardinality(entries, schemas.REGISTRY_CANDIDATES),
-        "state_vectors": profile.column_cardinality(states, ["position_source", "sensors"]),
+        "state_vectors": profile.column_cardinality(states, schemas.STATE_CANDIDATES),
     }
     return profile.stack_reports("table_name", reports)
 

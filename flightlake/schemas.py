@@ -61,6 +61,8 @@ STATE_EPOCHS = tuple(field.name for field in STATE_VECTOR if field.dataType == L
 STATE_MEASURES = tuple(field.name for field in STATE_VECTOR if field.dataType == DOUBLE)
 STATE_FLAGS = tuple(field.name for field in STATE_VECTOR if field.dataType == FLAG)
 STATE_CLOCKS = ("server_timestamp", "extraction_timestamp")
+# The state fields that tend to carry no information and are checked for variation.
+STATE_CANDIDATES = ("position_source", "sensors")
 
 RESPONSES = schema_of(response_id=LONG, fetched_at=INSTANT, payload=TEXT)
 BRONZE_STATES = schema_of(STATE_VECTOR, server_timestamp=INSTANT, extraction_timestamp=INSTANT)

@@ -1,18 +1,70 @@
 """A Spark session suited to the lake. The library gives the same results in any other session."""
 
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     # Times are shown in the zone that all hours and dates are derived in.
     "spark.sql.session.timeZone": "UTC",
-    # The default, INT96, has no statistics, so a scan could not skip files by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream that runs for months must not keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has more plans than the default of 100, so a repeated run would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Result = TypeVar("Result")
+
+_borrowed: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Leave ``master`` to ``spark-submit`` on a cluster."""
-    builder = SparkSession.builder.appName("flightlake").config(map=SETTINGS | (settings or {}))
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session, or return the running one. On a cluster, ``spark-submit`` sets ``master``."""
+    builder = SparkSession.builder.appName("flightlake").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, until no block needs them."""
+    with _borrowing:
+        names = [
+            name
+            for name in settings
+            if _borrowed[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in names:
+            _borrowed[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for name in names:
+                _borrowed[spark, name] -= 1
+                if not _borrowed[spark, name]:
+                    del _borrowed[spark, name]
+                    spark.conf.unset(name)
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at the same time, so that a small one does not leave the cluster idle.
+
+    They keep the caller's job group and tags. All have ended before the first error is raised.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

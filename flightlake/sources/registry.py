@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightlake.errors import BrokenKeyError
 from flightlake.operators.columns import normalize_names
 from flightlake.schemas import ADDRESS, REGISTRY_FIELDS, REGISTRY_RECORDS
+from flightlake.sources.layout import spread
 from flightlake.sources.snapshots import is_table
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote. The quantifiers are
@@ -67,6 +68,7 @@ def parse_registry_records(records: DataFrame) -> DataFrame:
     text = F.col("record_text")
     return (
         records.where((text != "") & ~text.rlike(_HEADER) & text.rlike(_WELL_FORMED))
+        .transform(spread, "record_no")
         .select("record_no", _raw_fields(text).alias("fields"))
         .select(
             "record_no",

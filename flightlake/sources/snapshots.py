@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.json_values import is_integer_value, is_null_value
 from flightlake.functions.times import from_epoch
 from flightlake.schemas import RESPONSES
+from flightlake.sources.layout import spread
 
 # The JSON reader stops after the first value and would overlook anything behind it. So the payload
 # is parsed inside an object whose last member, `complete`, is reached only if nothing is in the way.
@@ -27,8 +28,8 @@ def scan_responses(spark: SparkSession, path: str, *, one_per_line: bool = False
     """
     if is_table(path):
         return spark.read.schema(RESPONSES).parquet(path)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files_as_responses(files, one_per_line=one_per_line)
+    files = spark.read.text(path, wholetext=not one_per_line, recursiveFileLookup=True)
+    return texts_as_responses(files, one_per_line=one_per_line)
 
 
 def scan_snapshots(spark: SparkSession, path: str, *, one_per_line: bool = False) -> DataFrame:
@@ -41,18 +42,17 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def files_as_responses(files: DataFrame, *, one_per_line: bool = False) -> DataFrame:
-    """The responses in whole text files.
+def texts_as_responses(texts: DataFrame, *, one_per_line: bool = False) -> DataFrame:
+    """The responses in a scan of text files. Empty lines between responses are passed over.
 
-    Their identity comes from the file's path and their fetch time from its modification time.
-    Neither depends on the clock, so loading a file again gives the same rows.
+    Their identity comes from the file's path and their text, so equal lines of one file share it.
+    Their fetch time is the file's modification time. Loading a file again thus gives the same rows.
     """
-    lines = F.array_remove(F.split("value", r"\r?\n"), "")
-    return files.select(
-        "_metadata.file_path",
+    return (texts.where("value != ''") if one_per_line else texts).select(
+        F.xxhash64("_metadata.file_path", "value").alias("response_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.posexplode(lines if one_per_line else F.array("value")).alias("line_no", "payload"),
-    ).select(F.xxhash64("file_path", "line_no").alias("response_id"), "fetched_at", "payload")
+        F.col("value").alias("payload"),
+    )
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .otherwise("corrupt")
     )
     return (
-        responses.withColumn("parsed", F.from_json(wrapped, _WRAPPED_PAYLOAD, _JSON_OPTIONS))
+        spread(responses, "response_id")
+        .withColumn("parsed", F.from_json(wrapped, _WRAPPED_PAYLOAD, _JSON_OPTIONS))
         .withColumn("readable", readable)
         .select(
             *responses.columns,

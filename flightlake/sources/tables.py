@@ -5,6 +5,7 @@ transaction log, so the jobs that write them are built to be run again after a f
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlake.errors import MissingTableError
+from flightlake.functions import quoted
+from flightlake.session import default_settings
+from flightlake.sources.layout import rebalanced
 from flightlake.sources.storage import join_path, list_folder
 
 # The folder name under which Spark files a null or empty partition value.
@@ -23,23 +27,22 @@ def scan_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """Every row of a stored table. A missing table is an error, not an empty one."""
     if not _is_written(list_folder(spark, path)):
         raise MissingTableError(f"no table at {path}")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return _read(spark, path, schema, [path])
 
 
 def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create the table, or replace all of it."""
-    writer = _rebalanced(df, partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    _write(rebalanced(df, partition_by), path, partition_by, "overwrite")
 
 
 def write_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows as the tasks hold them, without a shuffle or a check for repeats."""
-    df.write.partitionBy(*partition_by).mode("append").parquet(path)
+    _write(df, path, partition_by, "append")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Add rows in any order to a partitioned table, as few and evenly sized files."""
-    write_append(_rebalanced(df, partition_by), path, partition_by)
+    write_append(rebalanced(df, partition_by), path, partition_by)
 
 
 @dataclass(frozen=True)
@@ -72,10 +75,7 @@ class Table:
         """The rows of some partitions. Unlike a filter, this does not even list the others."""
         stored = self._partition_folders()
         folders = [stored[value] for value in partitions if value in stored]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*folders)
+        return _read(self.spark, self.path, self.schema, folders) if folders else self._no_rows()
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They must not be read from it."""
@@ -97,12 +97,15 @@ class Table:
         if not self.exists():
             self.append(rows, clustered=clustered)
             return
-        rows = self._conform(rows if clustered else _rebalanced(rows, self.partition_by))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        rows = self._conform(rows if clustered else rebalanced(rows, self.partition_by))
+        _write(rows, self.path, self.partition_by, "overwrite", scope="dynamic")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).to(self.schema) if self.schema else rows
+        if not self.schema:
+            return rows
+        rows = rows.selectExpr(*map(quoted, self.schema.names))
+        has_its_types = rows.schema.simpleString() == self.schema.simpleString()
+        return rows if has_its_types else rows.to(self.schema)
 
     def _no_rows(self) -> DataFrame:
         if not self.schema:
@@ -122,6 +125,33 @@ def _is_written(names: Iterable[str]) -> bool:
     return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 
 
-def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    # Unlike a repartition, a rebalance lets Spark split a partition that is far above the others.
-    return df.hint("rebalance", *partition_by) if partition_by else df
+def _read(
+    spark: SparkSession, path: str, schema: StructType | None, folders: Sequence[str]
+) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    with _table_settings(spark):
+        return reader.option("basePath", path).parquet(*folders)
+
+
+def _write(
+    df: DataFrame, path: str, partition_by: Sequence[str], mode: str, scope: str = "static"
+) -> None:
+    writer = df.write.mode(mode).option("partitionOverwriteMode", scope)
+    with _table_settings(df.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
+
+
+def _table_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    return default_settings(
+        spark,
+        {
+            # The default, INT96, has no statistics, so a scan could not skip files by time.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Opening a file costs more than filling a small one, so even a small load is shared out.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+            # By default, each partition folder is listed by a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+                spark.sparkContext.defaultParallelism
+            ),
+        },
+    )

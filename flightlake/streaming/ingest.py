@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlake import schemas
 from flightlake.analytics.measures import addressed
 from flightlake.functions.geo import has_position
-from flightlake.operators.merge import merge_insert_new
+from flightlake.operators.merge import merge_insert_new, same_values
 from flightlake.plans import layers, loads
 from flightlake.plans.lake import BY_HOUR, Lake
 from flightlake.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
@@ -17,7 +17,7 @@ from flightlake.sources.tables import Table
 from flightlake.streaming.runner import StreamRun
 
 POSITION = schema_of(icao24=TEXT, snapshot_time=INSTANT, latitude=DOUBLE, longitude=DOUBLE)
-_SAME_POSITION = " AND ".join(f"source.{name} = target.{name}" for name in POSITION.names)
+_SAME_POSITION = same_values(*POSITION.names)
 
 
 def ingest_stream(responses: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -26,12 +26,13 @@ def ingest_stream(responses: DataFrame, lake: Lake, run: StreamRun) -> Streaming
     A response is recognised by its id, so the stream can take over a lake from scheduled runs.
     """
 
-    def write(states: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, _: int) -> None:
+        states = layers.bronze_states(parse_responses(batch))
         with cached(loads.as_load(states)) as load:
             merge_insert_new(load, lake.bronze_states, loads.SAME_RESPONSE, same_partition=True)
             loads.refine_states(lake, lake.bronze_states.partitions_of(load))
 
-    return run.start(layers.bronze_states(parse_responses(responses)), write)
+    return run.start(responses, write)
 
 
 def positions_table(lake: Lake) -> Table:

@@ -20,7 +20,7 @@ from flightlake.analytics.measures import (
 from flightlake.functions.geo import has_position
 from flightlake.functions.times import date_of_day, hour_label
 from flightlake.operators.keys import dedupe_by_key
-from flightlake.operators.merge import fold_into, merge_insert_new
+from flightlake.operators.merge import fold_into, merge_insert_new, same_values
 from flightlake.plans import layers
 from flightlake.plans.lake import Lake
 from flightlake.schemas import ADDRESS, DATE, DOUBLE, INSTANT, INT, LONG, TEXT, schema_of
@@ -56,7 +56,7 @@ EMERGENCY_EPISODE = schema_of(
 )
 LIVE_AIRCRAFT = schema_of(schemas.SILVER_AIRCRAFT, update_id=LONG, changed_at=INSTANT)
 
-_SAME_REPORT = " AND ".join(f"source.{name} = target.{name}" for name in EMERGENCY_REPORT.names)
+_SAME_REPORT = same_values(*EMERGENCY_REPORT.names)
 
 
 def hourly_traffic_table(lake: Lake) -> Table:
@@ -153,10 +153,10 @@ def apply_registry_changes(updates: DataFrame, lake: Lake, run: StreamRun) -> St
 
 def _overwrite_keys(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A writer for batches that hold the whole new row of each key that has changed."""
-    same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys))
+    same_key = F.expr(same_values(*keys))
 
     def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        others = stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti")
+        others = stored.alias("target").join(changed.alias("source"), same_key, "left_anti")
         return others.unionByName(changed)
 
     return lambda batch, _: fold_into(batch, table, combine)

@@ -4,19 +4,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flightlake.schemas import RESPONSES
-from flightlake.sources.snapshots import files_as_responses, is_table
+from flightlake.sources.snapshots import is_table, texts_as_responses
+
+# A backlog is taken in batches of at most this size, so that a failure costs only one of them.
+MAX_BATCH_BYTES = 64 * 1024**3
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """The files of a Parquet table as they appear. ``maxFilesPerTrigger`` bounds a batch."""
+    """The files of a Parquet table as they appear. ``options`` go to Spark's file source."""
     folder, _, name = path.rstrip("/").rpartition("/")
     # Spark streams from a single file only if its path is a pattern.
     pattern = f"{folder or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return _file_source(spark, options).schema(schema).parquet(pattern)
 
 
 def stream_responses(
@@ -25,8 +28,14 @@ def stream_responses(
     """Responses as they land in a table or a folder; see ``snapshots.scan_responses``."""
     if is_table(path):
         return stream_table(spark, path, RESPONSES, **options)
-    files = spark.readStream.options(**options).text(path, wholetext=True, recursiveFileLookup=True)
-    return files_as_responses(files, one_per_line=one_per_line)
+    source = _file_source(spark, options)
+    texts = source.text(path, wholetext=not one_per_line, recursiveFileLookup=True)
+    return texts_as_responses(texts, one_per_line=one_per_line)
+
+
+def _file_source(spark: SparkSession, options: dict[str, str]) -> DataStreamReader:
+    bound = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": str(MAX_BATCH_BYTES)}
+    return spark.readStream.options(**bound | options)
 
 
 @dataclass(frozen=True)
