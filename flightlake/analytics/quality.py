@@ -47,33 +47,32 @@ def response_audit(snapshots: DataFrame) -> DataFrame:
 
 def field_rejects(snapshots: DataFrame) -> DataFrame:
     """For each state field, how many landed values were absent, null, lost in typing or usable."""
-
-    def outcome(position: int) -> Column:
-        value = F.get("vector", position)
-        typed = typed_value(value, schemas.STATE_VECTOR[position].dataType)
-        return F.struct(
-            value.isNull().alias("absent"),
-            F.is_variant_null(value).alias("null"),
-            typed.isNotNull().alias("valid"),
+    fields = schemas.STATE_VECTOR
+    typed = [typed_value(f"get(vector, {at})", field.dataType) for at, field in enumerate(fields)]
+    # Nearly all vectors have one of a few patterns, so those are counted before they are taken apart.
+    patterns = (
+        state_vectors(snapshots)
+        .groupBy(
+            F.transform("vector", F.is_variant_null).alias("nulls"),
+            F.array(*map(F.isnotnull, typed)).alias("fits"),
         )
-
-    positions = range(len(schemas.STATE_VECTOR))
-    outcomes = state_vectors(snapshots).select(
-        F.posexplode(F.array(*map(outcome, positions))).alias("field_position", "outcome")
+        .count()
     )
-    # Rows without an outcome list every field even if nothing has landed.
-    fields = snapshots.sparkSession.range(len(positions), numPartitions=1).select(
-        F.col("id").cast("int").alias("field_position")
+    # A pattern that counts nothing lists every field even if nothing has landed.
+    nothing = snapshots.sparkSession.range(1, numPartitions=1).selectExpr(
+        "NULL", f"array_repeat(false, {len(fields)})", "0"
     )
     return (
-        outcomes.unionByName(fields, allowMissingColumns=True)
+        patterns.union(nothing)
+        .select("*", F.posexplode("fits").alias("field_position", "is_valid"))
+        .withColumn("is_null", F.get("nulls", "field_position"))
         .groupBy("field_position")
         .agg(
-            F.get(F.lit(schemas.STATE_VECTOR.names), "field_position").alias("field_name"),
-            F.expr("count_if(outcome.absent) AS n_absent"),
-            F.expr("count_if(outcome.null) AS n_null"),
-            F.expr("count_if(NOT (outcome.absent OR outcome.null OR outcome.valid)) AS n_rejected"),
-            F.expr("count_if(outcome.valid) AS n_valid"),
+            F.get(F.lit(fields.names), "field_position").alias("field_name"),
+            F.expr("sum(if(is_null IS NULL, count, 0)) AS n_absent"),
+            F.expr("sum(if(is_null, count, 0)) AS n_null"),
+            F.expr("sum(if(NOT is_null AND NOT is_valid, count, 0)) AS n_rejected"),
+            F.expr("sum(if(is_valid, count, 0)) AS n_valid"),
         )
     )
 

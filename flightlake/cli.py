@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from flightlake.errors import LakeError
 from flightlake.plans import runs
 from flightlake.plans.lake import Lake
 from flightlake.queries.catalog import all_queries
@@ -20,7 +21,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except LakeError as error:
+        raise SystemExit(f"flightlake: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,32 +6,48 @@ is accepted only if its JSON kind can stand for the wanted type, and is null oth
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegralType,
-    StringType,
-)
-
-from flightlake.functions.numbers import finite, is_finite, numeric_text
-
-
-def typed_value(value: Column, wanted: DataType) -> Column:
-    """The JSON value as the wanted type, or null if it does not fit."""
-    match wanted:
-        case StringType():
-            return _text(value)
-        case DoubleType():
-            return finite(_number(value, wanted, text_as="double"))
-        case IntegralType():
-            return _number(value, wanted, text_as="decimal(38, 18)")
-        case BooleanType():
-            return _flag(value)
-        case ArrayType(elementType=IntegralType()):
-            return _integers(value, wanted)
-    raise TypeError(f"JSON values cannot be read as {wanted.simpleString()}")
+from pyspark.sql.types import DataType
+
+from flightlake.functions.numbers import DECIMAL_NOTATION
+
+_INTEGER = """
+    CASE WHEN {is_plain_number} THEN {cast}
+         WHEN {spells_number} THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS {type})
+    END"""
+
+# What each type accepts, as SQL. The usual kind comes first, since casting a variant is slow.
+_RULES = {
+    "string": "CASE WHEN {kind} = 'STRING' OR {spells_number} THEN {text} END",
+    "double": """
+        CASE WHEN {is_plain_number} THEN {cast}
+             WHEN {spells_number} AND abs({cast}) < double('infinity') THEN {cast}
+        END""",
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "boolean": "CASE {text} WHEN 'false' THEN false WHEN 'true' THEN true END",
+    "array<int>": """
+        CASE WHEN {kind} NOT IN ('ARRAY<BIGINT>', 'ARRAY<VOID>') THEN NULL
+             WHEN array_compact({cast}) = {cast} THEN {cast}
+        END""",
+}
+
+
+def typed_value(value: str, wanted: DataType) -> Column:
+    """The JSON value, given as a SQL expression, as the wanted type; null if it does not fit."""
+    type_name = wanted.simpleString()
+    if type_name not in _RULES:
+        raise TypeError(f"JSON values cannot be read as {type_name}")
+    kind, text = f"schema_of_variant({value})", f"try_cast({value} AS STRING)"
+    return F.expr(
+        _RULES[type_name].format(
+            kind=kind,
+            text=text,
+            type=type_name,
+            cast=f"try_cast({value} AS {type_name})",
+            is_plain_number=f"(startswith({kind}, 'DECIMAL') OR {kind} = 'BIGINT')",
+            spells_number=f"{text} RLIKE r'{DECIMAL_NOTATION}'",
+        )
+    )
 
 
 def is_null_value(value: Column) -> Column:
@@ -44,27 +60,3 @@ def is_integer_value(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     beyond_bigint = F.abs(value.try_cast("double")) >= 2.0**63
     return (kind == "BIGINT") | (kind.startswith("DECIMAL") & kind.endswith(",0)") & beyond_bigint)
-
-
-def _text(value: Column) -> Column:
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    return F.when(kind.isin("STRING", "BIGINT") | kind.startswith("DECIMAL"), text).when(
-        (kind == "DOUBLE") & is_finite(value.try_cast("double")), text
-    )
-
-
-def _number(value: Column, wanted: DataType, text_as: str) -> Column:
-    kind = F.schema_of_variant(value)
-    from_text = numeric_text(value.try_cast("string")).try_cast(text_as).try_cast(wanted)
-    return F.when(kind.isin("STRING", "BOOLEAN"), from_text).otherwise(value.try_cast(wanted))
-
-
-def _flag(value: Column) -> Column:
-    text = value.try_cast("string")
-    return F.when(text == "false", False).when(text == "true", True)
-
-
-def _integers(value: Column, wanted: DataType) -> Column:
-    is_list = F.schema_of_variant(value).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
-    integers = value.try_cast(wanted)
-    return F.when(is_list, F.when(F.array_compact(integers) == integers, integers))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlake.functions import ColumnOrName, as_column
 
 # A plain cast would also accept Java literals such as "1d" and "0x1p3".
-_DECIMAL_NOTATION = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*\z"
+DECIMAL_NOTATION = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*\z"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -29,7 +29,7 @@ def finite(value: ColumnOrName) -> Column:
 def numeric_text(text: ColumnOrName) -> Column:
     """The text if it is a number in decimal notation, else null."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_NOTATION), text)
+    return F.when(text.rlike(DECIMAL_NOTATION), text)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

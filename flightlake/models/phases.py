@@ -20,6 +20,9 @@ _ALTITUDE = MEASURES.index("baro_altitude")
 # In standard deviations: the edge of a grid cell, and how far a centre may be from its rows' mean.
 _CELL_SIZE = 0.1
 _TOLERANCE = 0.02
+# A fit that leaves more than this share of the spread may be a poor local optimum, so others are tried.
+_GOOD_FIT = 0.25
+_MAX_STARTS = 6
 
 Point = tuple[float, ...]
 
@@ -39,27 +42,39 @@ def flight_phases(states: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """
     measured = reduce(and_, map(is_finite, MEASURES))
     points = states.where(~F.col("on_ground") & measured).select(*MEASURES)
-    deviations = points.agg(*map(F.stddev_pop, MEASURES)).first()
+    n_points, *deviations = points.agg(F.count("*"), *map(F.stddev_pop, MEASURES)).first()
     scale = tuple(deviation or 1.0 for deviation in deviations)
-    clusters = _settle(points, _centres_on_grid(points, scale, k, seed), scale, k)
+    spread = n_points * sum(map(bool, deviations))
+    clusters = _settle(points, _centres_on_grid(points, scale, spread, k, seed), scale, k)
 
     rows = [(number, *cluster.centre, cluster.n_rows) for number, cluster in enumerate(clusters, 1)]
     measures = ", ".join(f"{name} double" for name in MEASURES)
     return states.sparkSession.createDataFrame(rows, f"cluster_no int, {measures}, n_rows bigint")
 
 
-def _centres_on_grid(points: DataFrame, scale: Point, k: int, seed: int) -> list[Point]:
-    """Weighted k-means over the grid's cells, each placed at the mean of its points."""
+def _centres_on_grid(points: DataFrame, scale: Point, spread: int, k: int, seed: int) -> list[Point]:
+    """Weighted k-means over the grid's cells, each placed at the mean of its points.
+
+    ``spread`` is the summed squared distance of the points to their overall mean.
+    """
     scaled = [F.col(name) / unit for name, unit in zip(MEASURES, scale)]
     cells = materialize(
         points.groupBy(*[F.rint(value / _CELL_SIZE) for value in scaled])
         .agg(F.array(*map(F.avg, scaled)).alias("mean"), F.count("*").alias("rows"))
         .select(array_to_vector(F.col("mean")).alias("features"), "rows")
     )
-    if k < 2 or cells.isEmpty():
+    # Spark's k-means fails if it starts with fewer than k centres. Each initial step adds at least one.
+    k = min(k, cells.count())
+    if k < 2:
         return [tuple(point) for point in points.head(1)]
-    model = KMeans(k=k, seed=seed, weightCol="rows", tol=_TOLERANCE / 2, maxIter=100).fit(cells)
-    return [tuple(map(float, centre * scale)) for centre in model.clusterCenters()]
+    learner = KMeans(k=k, initSteps=k, weightCol="rows", tol=_TOLERANCE / 2, maxIter=100)
+    fits = []
+    for attempt in range(_MAX_STARTS):
+        fits.append(learner.setSeed(seed + attempt).fit(cells))
+        if fits[-1].summary.trainingCost <= _GOOD_FIT * spread:
+            break
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [tuple(map(float, centre * scale)) for centre in best.clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: list[Point], scale: Point, k: int) -> list[_Cluster]:

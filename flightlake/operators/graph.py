@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.sources.storage import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 7
+_ITERATIONS_PER_CHECKPOINT = 3
 # The id of a node that is not in the graph.
 _POOL = -1
 
@@ -94,13 +94,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = materialize(_transitions(edges, nodes, damping))
 
     scores = nodes.sparkSession.range(_POOL, _POOL + 1, 1, 1).selectExpr("id AS src", "1D AS score")
-    for step in range(iterations + 1):
+    for step in range(1, iterations + 2):
         scores = (
-            links.join(scores.hint("merge"), "src")
+            links.join(scores.hint("shuffle_hash"), "src")
             .groupBy(F.col("dst").alias("src"))
             .agg(F.expr("sum(score * share) AS score"))
         )
-        if step and step % _ITERATIONS_PER_CHECKPOINT == 0:
+        if step % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return nodes.join(scores.toDF("id", "score"), "id").drop("id", "spill")
 

@@ -17,7 +17,7 @@ from flightlake.errors import AmbiguousMergeError
 from flightlake.functions import quoted
 from flightlake.operators.joins import fits_broadcast, salted_join
 from flightlake.sources.layout import rebalanced
-from flightlake.sources.storage import cached, materialize, new_recovery_folder
+from flightlake.sources.storage import cached, materialize
 from flightlake.sources.tables import Table
 
 
@@ -83,7 +83,7 @@ def merge_upsert(
     if same_partition:
         target.replace_partitions(merged, clustered=True)
     else:
-        _replace_through_copy(target, merged)
+        target.rewrite(merged)
 
 
 def fold_into(
@@ -154,15 +154,3 @@ def _key(df: DataFrame, predicate: str) -> Column:
 
 def _rows_in_reach(source: DataFrame, target: Table, same_partition: bool) -> DataFrame:
     return target.read_partitions(target.partitions_of(source)) if same_partition else target.read()
-
-
-def _replace_through_copy(target: Table, rows: DataFrame) -> None:
-    """Replace a table with rows read from it. If that fails half-way, a full copy remains."""
-    with new_recovery_folder(target.spark) as folder:
-        copy = Table(target.spark, folder, rows.schema)
-        copy.append(rows)
-        try:
-            target.replace(copy.read())
-        except Exception as error:
-            error.add_note(f"the merged rows of {target.path} are kept at {folder}")
-            raise

@@ -1,7 +1,8 @@
-"""Profiles of whole tables. Each takes one pass, however many columns it covers."""
+"""Profiles of whole tables. Each is one job that reads a column once, however many it covers."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,19 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def column_cardinality(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """For each column present, the exact number of its non-null values and whether it varies."""
+    names, kinds = present(df, columns), dict(df.dtypes)
+    # Several `count_distinct` would shuffle each value in a row as wide as all of the columns.
+    alike = [
+        df.unpivot([], list(map(quoted, group)), "column_name", "value").distinct()
+        for _, group in groupby(sorted(names or df.columns, key=kinds.get), kinds.get)
+    ]
+    values = reduce(DataFrame.union, [part.dropna().select("column_name") for part in alike])
 
     def describe(name: str) -> list[Column]:
-        values = F.count_distinct(quoted(name))
-        return [values.alias("n_distinct"), (values <= 1).alias("is_constant")]
+        count = F.count_if(F.col("column_name") == name)
+        return [count.alias("n_distinct"), (count <= 1).alias("is_constant")]
 
-    return _per_column(df, present(df, columns), describe)
+    return _per_column(values, names, describe)
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

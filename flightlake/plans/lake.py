@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.errors import MissingTableError
 from flightlake.operators.profile import stack_reports, table_counts
+from flightlake.plans.layers import latest_snapshot
 from flightlake.schemas import INSTANT, LONG, TEXT, schema_of
 from flightlake.sources.storage import join_path, new_work_folder
-from flightlake.sources.tables import Table
+from flightlake.sources.tables import SwappedTable, Table
 
 BY_HOUR = ("snapshot_hour",)
 
@@ -45,7 +46,7 @@ class Lake:
     @property
     def bronze_aircraft(self) -> Table:
         """The latest registry download as text, with whatever columns it had."""
-        return Table(self.spark, join_path(self.bronze_root, "aircraft"))
+        return SwappedTable.at(self.spark, join_path(self.bronze_root, "aircraft"))
 
     @property
     def bronze_states(self) -> Table:
@@ -62,7 +63,8 @@ class Lake:
     @property
     def silver_aircraft(self) -> Table:
         """One typed entry per address."""
-        return Table(self.spark, join_path(self.silver_root, "aircraft"), schemas.SILVER_AIRCRAFT)
+        path = join_path(self.silver_root, "aircraft")
+        return SwappedTable.at(self.spark, path, schemas.SILVER_AIRCRAFT)
 
     @property
     def silver_states(self) -> Table:
@@ -73,7 +75,7 @@ class Lake:
     @property
     def gold_states(self) -> Table:
         """The history enriched with the current registry, in the layout of its last rebuild."""
-        return Table(self.spark, join_path(self.gold_root, "states"))
+        return SwappedTable.at(self.spark, join_path(self.gold_root, "states"))
 
     def silver_table(self, name: str) -> Table:
         """A further Silver table, such as the versions of the registry."""
@@ -100,6 +102,10 @@ class Lake:
         in_range = F.col("snapshot_hour").between(first, last)
         return rows.where(in_range).selectExpr(*schemas.SILVER_STATES.names)
 
+    def read_latest(self) -> DataFrame:
+        """The Silver states of the newest snapshot. Only the last stored hour is read."""
+        return latest_snapshot(self.read_hours(max(self.silver_states.partitions(), default=None)))
+
     def inventory(self) -> DataFrame:
         """The rows, distinct addresses and columns of the five main tables."""
         tables = {

@@ -39,7 +39,7 @@ def flatten_states(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     Values bind by position. A short vector is padded with nulls and a long one is cut.
     """
     fields = [
-        typed_value(F.get("vector", position), field.dataType).alias(field.name)
+        typed_value(f"get(vector, {position})", field.dataType).alias(field.name)
         for position, field in enumerate(schemas.STATE_VECTOR)
     ]
     return state_vectors(snapshots).select(*fields, "server_timestamp", *carry)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.operators.coercion import coerce_numeric
+from flightlake.operators.columns import present
 from flightlake.operators.merge import merge_insert_new, merge_upsert
 from flightlake.operators.profile import column_verdicts, drop_judged_columns
 from flightlake.plans import layers, loads
 from flightlake.plans.lake import Lake
-from flightlake.schemas import ADDRESS, DESCRIPTION_FIELDS
+from flightlake.schemas import ADDRESS
 from flightlake.sources.storage import materialize
 from flightlake.sources.tables import Table
 
@@ -64,21 +65,22 @@ def update_registry(lake: Lake, updates: DataFrame) -> None:
     merge_upsert(entries, lake.silver_aircraft, SAME_AIRCRAFT)
 
 
-def refresh_gold(lake: Lake, layout: str = "standard") -> DataFrame:
-    """Rebuild Gold if it disagrees with the Silver registry, and list the aircraft concerned.
+def refresh_gold(lake: Lake) -> DataFrame:
+    """Rebuild Gold, in its layout, if it disagrees with the Silver registry; list the aircraft concerned.
 
     It compares the stored tables, so it also catches up on an earlier update that never reached Gold.
     """
+    gold = lake.gold_states.read()
+    fields = present(gold, schemas.ENTRY_FIELDS)
     shown = (
-        lake.gold_states.read()
-        .where(F.col(ADDRESS).isNotNull())
-        .groupBy(ADDRESS, *DESCRIPTION_FIELDS)
+        gold.where(F.col(ADDRESS).isNotNull())
+        .groupBy(ADDRESS, *fields)
         .count()
-        .select(ADDRESS, F.col("count").alias("n_rows"), F.struct(*DESCRIPTION_FIELDS).alias("old"))
+        .select(ADDRESS, F.col("count").alias("n_rows"), F.struct(*fields).alias("old"))
     )
     affected = materialize(
         shown.join(lake.silver_aircraft.read(), ADDRESS, "left")
-        .where(F.col("old") != F.struct(*DESCRIPTION_FIELDS))
+        .where(F.col("old") != F.struct(*fields))
         .selectExpr(
             ADDRESS,
             "n_rows",
@@ -89,7 +91,7 @@ def refresh_gold(lake: Lake, layout: str = "standard") -> DataFrame:
         )
     )
     if not affected.isEmpty():
-        loads.rebuild_gold(lake, layout)
+        loads.rebuild_gold(lake, schemas.gold_layout_of(gold.columns))
     return affected
 
 

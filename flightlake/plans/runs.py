@@ -27,7 +27,7 @@ from flightlake.sources.exports import export_csv, export_parquet, read_csv_expo
 from flightlake.sources.registry import scan_registry
 from flightlake.sources.snapshots import parse_responses, scan_responses
 from flightlake.sources.storage import cached, materialize
-from flightlake.sources.tables import scan_table
+from flightlake.sources.tables import no_rows, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -229,10 +229,11 @@ def _headline_figures(lake: Lake, reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def _gold_by_hour(lake: Lake, rows: str, enriched: str) -> DataFrame:
-    """The stored Gold rows of each hour and how many are enriched, whatever the layout."""
+    """The stored Gold rows of each hour and how many are enriched; none in a new lake."""
+    table = lake.gold_states
+    gold = table.read() if table.exists() else no_rows(lake.spark, schemas.gold_schema("compact"))
     return (
-        lake.gold_states.read()
-        .groupBy(hour_number())
+        gold.groupBy(hour_number())
         .agg(F.count("*").alias(rows), F.count_if(quality.is_enriched()).alias(enriched))
         .select(hour_label("hour").alias("snapshot_hour"), rows, enriched)
     )

@@ -24,9 +24,9 @@ def landed(data_dir: str) -> tuple[str, str]:
 
 
 def lake_with_registry(spark: SparkSession, data_dir: str) -> Lake:
-    """A temporary lake that holds the Silver registry."""
+    """A temporary lake that holds the Silver registry, even an empty one."""
     lake = Lake.temporary(spark)
-    loads.load_silver_registry(lake, read_raw(spark, data_dir, "aircraft_registry"))
+    lake.silver_aircraft.replace(aircraft(spark, data_dir))
     return lake
 
 

@@ -4,6 +4,8 @@ Nothing is inferred from data: a column that is null throughout one batch keeps
 type, so appends never drift apart.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -168,3 +170,8 @@ def gold_schema(layout: str) -> StructType:
     """The schema of Gold in one of ``GOLD_LAYOUTS``."""
     types = {field.name: field.dataType for field in (*SILVER_STATES, *SILVER_AIRCRAFT)}
     return schema_of(**{name: types[name] for name in GOLD_LAYOUTS[layout]})
+
+
+def gold_layout_of(columns: Sequence[str]) -> str:
+    """The name of the layout with these columns."""
+    return {names: layout for layout, names in GOLD_LAYOUTS.items()}[tuple(columns)]

@@ -69,13 +69,9 @@ def parse_registry_records(records: DataFrame) -> DataFrame:
     return (
         records.where((text != "") & ~text.rlike(_HEADER) & text.rlike(_WELL_FORMED))
         .transform(spread, "record_no")
-        .select("record_no", _raw_fields(text).alias("fields"))
-        .select(
-            "record_no",
-            *[
-                _unquoted(F.get("fields", position)).alias(name)
-                for position, name in enumerate(REGISTRY_FIELDS)
-            ],
+        .select("record_no", _fields(text).alias("fields"))
+        .selectExpr(
+            "record_no", *[f"get(fields, {at}) AS {name}" for at, name in enumerate(REGISTRY_FIELDS)]
         )
     )
 
@@ -85,15 +81,16 @@ def header_names(records: DataFrame) -> DataFrame:
     text = F.col("record_text")
     return (
         records.where(text.rlike(_HEADER) & text.rlike(_WELL_FORMED))
-        .select(F.explode(_raw_fields(text)).alias("field"))
-        .select(_unquoted(F.col("field")).alias("raw_name"))
+        .select(F.explode(_fields(text)).alias("raw_name"))
         .dropna()
         .distinct()
     )
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def _fields(record: Column) -> Column:
+    """The fields of a well-formed record. ``from_csv`` gives some rare characters a meaning."""
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(written, _unquoted)
 
 
 def _unquoted(field: Column) -> Column:

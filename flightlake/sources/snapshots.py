@@ -11,13 +11,10 @@ from flightlake.functions.times import from_epoch
 from flightlake.schemas import RESPONSES
 from flightlake.sources.layout import spread
 
-# The JSON reader stops after the first value and would overlook anything behind it. So the payload
-# is parsed inside an object whose last member, `complete`, is reached only if nothing is in the way.
-_WRAPPED_PAYLOAD = """
-    body STRUCT<time: VARIANT, states: ARRAY<ARRAY<VARIANT>>>,
-    complete BOOLEAN,
-    misfit STRING
-"""
+# The JSON reader stops after the first value and would overlook anything behind it. So a payload is
+# parsed as the first of two values in a list. The second, an end mark, must come right after it.
+_BEFORE_PAYLOAD, _AFTER_PAYLOAD = '{"pair":[', ',{"time":"end mark"}]}'
+_WRAPPED_PAYLOAD = "pair ARRAY<STRUCT<time: VARIANT, states: ARRAY<ARRAY<VARIANT>>>>, misfit STRING"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -63,12 +60,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     absent. It is then ``ok`` with a state vector and ``empty`` without. The values in ``states``
     keep their JSON kinds.
     """
-    wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"complete":true}'))
-    time, states = F.col("parsed.body.time"), F.col("parsed.body.states")
+    wrapped = F.concat(F.lit(_BEFORE_PAYLOAD), "payload", F.lit(_AFTER_PAYLOAD))
+    body, end_mark = F.get("parsed.pair", 0), F.get("parsed.pair", 1)
+    time, states = body["time"], body["states"]
     readable = (
-        F.col("parsed.complete")
-        & F.col("parsed.misfit").isNull()
-        & F.col("parsed.body").isNotNull()
+        F.col("parsed.misfit").isNull()
+        & (end_mark["time"].try_cast("string") == "end mark")
+        & body.isNotNull()
         & (is_null_value(time) | is_integer_value(time))
         & (states.isNull() | F.forall(states, F.isnotnull))
     )

@@ -16,12 +16,13 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def list_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched as they are needed; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    if file_system.exists(path):
+        entries = file_system.listStatusIterator(path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def shared_folder(spark: SparkSession) -> str:

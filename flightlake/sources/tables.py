@@ -7,6 +7,7 @@ transaction log, so the jobs that write them are built to be run again after a f
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from flightlake.errors import MissingTableError
 from flightlake.functions import quoted
 from flightlake.session import default_settings
 from flightlake.sources.layout import rebalanced
-from flightlake.sources.storage import join_path, list_folder
+from flightlake.sources.storage import join_path, list_folder, new_recovery_folder
 
 # The folder name under which Spark files a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -30,6 +31,11 @@ def scan_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return _read(spark, path, schema, [path])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What stands in for a table or partition that is not there. Spark plans it away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create the table, or replace all of it."""
     _write(rebalanced(df, partition_by), path, partition_by, "overwrite")
@@ -81,6 +87,16 @@ class Table:
         """Make these rows the whole table. They must not be read from it."""
         write_overwrite(self._conform(rows), self.path, self.partition_by)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table with rows read from it. If that fails half-way, a full copy remains."""
+        with new_recovery_folder(self.spark) as folder:
+            write_append(rows, folder)
+            try:
+                self.replace(scan_table(self.spark, folder, rows.schema))
+            except Exception as error:
+                error.add_note(f"the new rows of {self.path} are kept at {folder}")
+                raise
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows. ``clustered`` skips the shuffle for rows that come grouped by partition."""
         write = write_append if clustered else write_partitioned
@@ -108,9 +124,7 @@ class Table:
         return rows if has_its_types else rows.to(self.schema)
 
     def _no_rows(self) -> DataFrame:
-        if not self.schema:
-            return self.read().limit(0)
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return no_rows(self.spark, self.schema or self.read().schema)
 
     def _partition_folders(self) -> dict[str, str]:
         prefix = f"{self.partition_by[0]}="
@@ -121,6 +135,31 @@ class Table:
         }
 
 
+class SwappedTable(Table):
+    """An unpartitioned table that keeps its old rows until all the new ones have been written.
+
+    A plain overwrite deletes first. So the rows lie in a single partition folder, which Spark swaps
+    once every task has succeeded. Without rows there is nothing to swap in, and the old ones stay.
+    """
+
+    _COLUMN, _VALUE = "edition", "current"
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, schema: StructType | None = None) -> Self:
+        """The table inside this folder."""
+        return cls(spark, join_path(folder, f"{cls._COLUMN}={cls._VALUE}"), schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table. They may be read from it."""
+        if not self.exists():
+            self.append(rows)
+            return
+        edition = self._conform(rows).withColumn(self._COLUMN, F.lit(self._VALUE))
+        _write(edition, self.path.rpartition("/")[0], [self._COLUMN], "overwrite", scope="dynamic")
+
+    rewrite = replace
+
+
 def _is_written(names: Iterable[str]) -> bool:
     return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 

@@ -12,6 +12,8 @@ from flightlake.sources.snapshots import is_table, texts_as_responses
 
 # A backlog is taken in batches of at most this size, so that a failure costs only one of them.
 MAX_BATCH_BYTES = 64 * 1024**3
+# By default, Spark would pass over a late file whose time is a week before that of the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -35,7 +37,7 @@ def stream_responses(
 
 def _file_source(spark: SparkSession, options: dict[str, str]) -> DataStreamReader:
     bound = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": str(MAX_BATCH_BYTES)}
-    return spark.readStream.options(**bound | options)
+    return spark.readStream.option("maxFileAge", MAX_FILE_AGE).options(**bound | options)
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flightlake.sources.raw import RAW_TABLES, raw_path
+from tests.made_up import frame
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -39,6 +40,26 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def assert_maps(spark: SparkSession, kind: str, expression: Column, cases: Iterable) -> None:
+    """For each pair in ``cases``, the expression turns the first, as ``value``, into the second."""
+    cases = list(cases.items() if isinstance(cases, dict) else cases)
+    values = frame(spark, f"number int, value {kind}", enumerate(given for given, _ in cases))
+    found = dict(rows_of(values.select("number", expression)))
+    for number, (given, wanted) in enumerate(cases):
+        assert _same(found[number], wanted), f"{given!r} gave {found[number]!r}, not {wanted!r}"
+
+
+def one_row(result: DataFrame) -> dict:
+    """The only row of a result, by column name."""
+    (row,) = result.toArrow().to_pylist()
+    return row
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """The data files below a folder with their modification times, to see what a job touched."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as connection:

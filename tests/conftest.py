@@ -1,16 +1,29 @@
-"""One Spark session for all tests, and the places of the sample tables."""
+"""One Spark application for all tests, and the tables that they run on."""
 
 import os
-from collections.abc import Iterator
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from flightlake.plans.lake import Lake
 from flightlake.session import build_session
+from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Every example runs Spark jobs, so there are few of them and a failing one is not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,36 +34,51 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def large_spark(spark: SparkSession) -> SparkSession:
+    """A session that plans as if the tables were huge: no broadcasts, and no merged tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
+@pytest.fixture(params=["spark", "large_spark"])
+def any_spark(request: pytest.FixtureRequest) -> SparkSession:
+    """Each of the two sessions, for code that chooses its plan by size."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root: str) -> str:
+def sample_dir() -> str:
     """Sample tables with about 17,000 states."""
-    return os.path.join(data_root, "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables that consist mostly of edge cases."""
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     """An empty lake."""
     return Lake.at(spark, str(tmp_path / "lake"))
-
-
-@pytest.fixture
-def without_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Join as if every table were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,12 +1,89 @@
 """Every query that has SQL gives the same columns, types and rows as that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from flightlake.errors import EmptyStageError
 from flightlake.queries.catalog import all_queries
 from flightlake.queries.sql_text import sql_text, stated_queries
 from tests.comparison import assert_matches_sql
 
+# The queries that load a layer, which refuses a stage without rows.
+NEED_ROWS = {
+    "gold_export_csv",
+    "gold_export_parquet",
+    "gold_registry_refresh",
+    "gold_states_rebuild",
+    "lake_audited_run",
+    "lake_compact_run",
+    "lake_full_run",
+    "lake_incremental_run",
+    "lake_resume_after_stop",
+    "registry_bronze_load",
+    "registry_silver_load",
+    "silver_hour_range_scan",
+    "states_bronze_load",
+    "states_silver_load",
+}
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, large_spark, sample_dir, odd_dir, empty_dir) -> Iterator[dict]:
+    """The selected checks, started side by side: each is too small to keep the cores busy."""
+    inputs = {
+        "sample": (spark, sample_dir),
+        "odd": (large_spark, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def check(tables: str, name: str) -> None:
+        session, data_dir = inputs[tables]
+        result = all_queries()[name](session, data_dir)
+        if name in stated_queries():
+            assert_matches_sql(result, sql_text(name), data_dir)
+        else:
+            result.collect()
+
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module and "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), sql_text(name), data_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_matches_its_sql(checks: dict[tuple, Future], tables, name):
+    checks[tables, name].result()
+
+
+@pytest.mark.parametrize("name", sorted(set(all_queries()) - set(stated_queries())))
+@pytest.mark.parametrize("tables", ["odd"])
+def test_query_without_sql_copes_with_odd_rows(checks, tables, name):
+    checks[tables, name].result()
+
+
+@pytest.mark.parametrize("name", sorted(set(all_queries()) - NEED_ROWS))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_answers_for_tables_without_rows(checks, tables, name):
+    checks[tables, name].result()
+
+
+@pytest.mark.parametrize("name", sorted(NEED_ROWS))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_load_refuses_tables_without_rows(checks, tables, name):
+    with pytest.raises(EmptyStageError):
+        checks[tables, name].result()
+
+
+def test_all_sql_belongs_to_a_query():
+    assert set(stated_queries()) <= set(all_queries())
+
+
+def test_every_query_says_what_it_returns():
+    assert [name for name, query in all_queries().items() if not query.__doc__] == []
