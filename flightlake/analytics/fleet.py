@@ -4,7 +4,7 @@ Where a report needs only totals, states are reduced to one row per aircraft bef
 registry. That join is one to one, however many states an address has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.analytics.measures import hour_number, identifiable, n_aircraft, n_rows, totals
@@ -16,6 +16,7 @@ from flightlake.operators.joins import lookup
 from flightlake.operators.ranking import commonest
 from flightlake.plans.layers import first_entries
 from flightlake.schemas import ADDRESS
+from flightlake.sources.storage import materialize
 
 DAYS_PER_YEAR = 365.25
 
@@ -48,14 +49,8 @@ def model_profile(states: DataFrame, aircraft: DataFrame) -> DataFrame:
     """For each manufacturer and model: how much it flies, and its median speed and altitude."""
     keys = ["manufacturername", "model"]
     airborne = identifiable(states).where(~F.col("on_ground"))
-    flown = lookup(
-        airborne.select(ADDRESS, "velocity", "baro_altitude"),
-        aircraft.select(ADDRESS, *keys).dropna(),
-        ADDRESS,
-        "inner",
-    )
-    usage = flown.groupBy(*keys).agg(n_rows(), n_aircraft())
-    makers = usage.groupBy("manufacturername").agg(F.sum("n_rows").alias("maker_rows"))
+    models = materialize(aircraft.select(ADDRESS, *keys).dropna())
+    flown = lookup(airborne.select(ADDRESS, "velocity", "baro_altitude"), models, ADDRESS, "inner")
     measures = ["velocity", "baro_altitude"]
     medians = (
         flown.unpivot(keys, measures, "measure", "value")
@@ -63,10 +58,11 @@ def model_profile(states: DataFrame, aircraft: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(*[_quantile_of(measure).alias(f"median_{measure}") for measure in measures])
     )
+    models_of_maker = Window.partitionBy("manufacturername")
     return (
-        usage.join(makers, "manufacturername")
-        .withColumn("maker_share", F.try_divide("n_rows", "maker_rows"))
-        .drop("maker_rows")
+        flown.groupBy(*keys)
+        .agg(n_rows(), n_aircraft())
+        .withColumn("maker_share", F.col("n_rows") / F.sum("n_rows").over(models_of_maker))
         .join(medians, keys, "left")
     )
 

@@ -1,5 +1,7 @@
 """The registry over time. Silver keeps only the current entries; these keep or use the past."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +50,13 @@ def version_history(aircraft: DataFrame, updates: DataFrame) -> DataFrame:
     return versions(settled, ADDRESS, "changed_at", ENTRY_FIELDS)
 
 
-def enrich_as_of(states: DataFrame, aircraft: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give each state the entry that held at its snapshot, and the ``update_id`` that made it."""
+def enrich_as_of(
+    states: DataFrame, aircraft: DataFrame, updates: DataFrame, fields: Sequence[str] = ENTRY_FIELDS
+) -> DataFrame:
+    """Give each state the ``update_id`` and the fields of the entry that held at its snapshot."""
     return as_of_join(
         layers.prepare_for_gold(states),
-        change_log(aircraft, updates),
+        change_log(aircraft, updates).selectExpr(ADDRESS, *layers.UPDATE_ORDER, *fields),
         ADDRESS,
         event_time="snapshot_time",
         change_time="changed_at",

@@ -23,7 +23,7 @@ def is_finite(value: ColumnOrName) -> Column:
 def finite(value: ColumnOrName) -> Column:
     """The value, or null for NaN and infinities, which would poison every aggregate."""
     value = as_column(value)
-    return F.when(is_finite(value), value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def numeric_text(text: ColumnOrName) -> Column:

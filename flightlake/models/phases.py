@@ -87,7 +87,7 @@ def _settle(points: DataFrame, centres: list[Point], scale: Point, k: int) -> li
         centres = [cluster.mean for cluster in clusters]
         outlier = _farthest_point(points, centres, scale) if len(clusters) < k else None
         if outlier:
-            centres.append(outlier)
+            centres = [cluster.mean for cluster in _assign(points, [*centres, outlier], scale)]
         elif all(_distance(c.centre, c.mean, scale) <= _TOLERANCE for c in clusters):
             return clusters
     return []

@@ -22,32 +22,34 @@ def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def coerce_boolean(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """To nullable booleans, from numbers and from words such as ``true``, ``no`` and ``1``."""
-    return _convert(df, columns, lambda value, _: value.try_cast("boolean"))
+    return _convert(df, columns, lambda value, _: value.try_cast("boolean"), unless="boolean")
 
 
 def coerce_strings(
     df: DataFrame, columns: Iterable[str], null_tokens: Sequence[str] = ()
 ) -> DataFrame:
     """To text. Null stays null, and so becomes any of ``null_tokens``."""
-    return _convert(df, columns, lambda value, _: without_tokens(value.cast("string"), null_tokens))
+
+    def convert(value: Column, kind: str) -> Column:
+        return without_tokens(value if kind == "string" else value.cast("string"), null_tokens)
+
+    return _convert(df, columns, convert, unless=None if null_tokens else "string")
 
 
 def coerce_timestamps(
     df: DataFrame, columns: Iterable[str], to: Literal["timestamp", "date"] = "timestamp"
 ) -> DataFrame:
     """To instants or dates, from each other or from ISO text. No zone means UTC."""
-    return _convert(df, columns, {"timestamp": _as_instant, "date": _as_date}[to])
+    return _convert(df, columns, {"timestamp": _as_instant, "date": _as_date}[to], unless=to)
 
 
 def epoch_to_timestamp(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """From epoch seconds to instants. Columns that are instants already stay as they are."""
 
     def convert(value: Column, kind: str) -> Column:
-        if kind == "timestamp":
-            return value
         return from_epoch(value if kind == "bigint" else _as_double(value, kind))
 
-    return _convert(df, columns, convert)
+    return _convert(df, columns, convert, unless="timestamp")
 
 
 def format_temporal(df: DataFrame, pattern: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -58,12 +60,19 @@ def format_temporal(df: DataFrame, pattern: str, columns: Iterable[str] | None =
 
 
 def _convert(
-    df: DataFrame, columns: Iterable[str], convert: Callable[[Column, str], Column]
+    df: DataFrame,
+    columns: Iterable[str],
+    convert: Callable[[Column, str], Column],
+    unless: str | None = None,
 ) -> DataFrame:
+    """Convert each of the columns, given with the name of its type, unless that is ``unless``."""
     kinds = dict(df.dtypes)
-    return df.withColumns(
-        {name: convert(F.col(quoted(name)), kinds[name]) for name in present(df, columns)}
-    )
+    converted = {
+        name: convert(F.col(quoted(name)), kinds[name])
+        for name in present(df, columns)
+        if kinds[name] != unless
+    }
+    return df.withColumns(converted) if converted else df
 
 
 def _as_double(value: Column, kind: str) -> Column:

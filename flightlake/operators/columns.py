@@ -25,7 +25,7 @@ def normalize_names(df: DataFrame, style: str) -> DataFrame:
     collisions = sorted(name for name, count in Counter(names).items() if count > 1)
     if collisions:
         raise ValueError(f"column names collide in the {style!r} style: {collisions}")
-    return df.toDF(*names)
+    return df if names == df.columns else df.toDF(*names)
 
 
 def normalized_name(name: ColumnOrName, style: str) -> Column:
@@ -62,12 +62,11 @@ def present(df: DataFrame, columns: Iterable[str] | None) -> list[str]:
 
 def select_present(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Project a wish list of columns, skipping those that the table lacks."""
-    return df.select(*map(quoted, present(df, columns)))
+    return df.selectExpr(*map(quoted, present(df, columns)))
 
 
 def fill_absent(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add those of the columns that the table lacks, as text that is null throughout."""
     existing = df.columns
-    return df.withColumns(
-        {name: F.lit(None).cast("string") for name in columns if name not in existing}
-    )
+    absent = [f"string(NULL) AS {quoted(name)}" for name in columns if name not in existing]
+    return df.selectExpr("*", *absent)

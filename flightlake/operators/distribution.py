@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import is_finite
+from flightlake.sources.storage import materialize
 
+# The most distinct values that are ranked without narrowing them down first.
+VALUES_PER_TASK = 250_000
 # Bands per factor of e, from coarse to fine. The last step, from a finest band to the doubles in
 # it, is about as large as the one between these two: a factor of a million or two.
 _BAND_RESOLUTIONS = (2.0**12, 2.0**32)
@@ -15,23 +18,28 @@ _LOG_OFFSET = 746
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    probabilities: Sequence[float],
+    by: Sequence[str] = (),
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """Exact quantiles, interpolated linearly: ``by``, ``probability``, ``quantile``, ``n_values``.
 
     Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. This
-    instead counts the values in coarse bands, finds the band that holds each wanted rank, and looks
-    only into that one, at a finer resolution each time. However large a group is, a task sees a
-    bounded number of its bands. Groups without a value give no row.
+    counts the distinct values in one pass, and ranks them directly only if they are few. Otherwise it
+    finds the coarse band that holds each wanted rank and looks only into that one, at a finer
+    resolution each time. Groups without a value give no row.
     """
-    counts = (
+    counts = materialize(
         df.where(is_finite(column))
         .groupBy(*by, F.col(column).cast("double").alias("_value"))
         .agg(F.count("*").alias("rows"))
         # As a struct, a group also joins with itself when one of its keys is null.
         .select(F.struct(F.lit(0), *by).alias("group"), F.col("_value").alias("value"), "rows")
     )
-    levels = [*(_band("value", resolution) for resolution in _BAND_RESOLUTIONS), F.col("value")]
+    resolutions = _BAND_RESOLUTIONS if counts.count() > values_per_task else ()
+    levels = [*(_band("value", resolution) for resolution in resolutions), F.col("value")]
 
     bands = counts.groupBy("group", levels[0].alias("band")).agg(F.sum("rows").alias("rows"))
     wanted = _band_of_rank(_wanted_ranks(_with_rows_below(bands, ["group"]), probabilities))

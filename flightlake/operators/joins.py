@@ -23,18 +23,22 @@ _FIELD_BYTES = 16
 How = Literal["left", "inner"]
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: How = "left") -> DataFrame:
-    """Join on ``key`` without sending all facts of a frequent key to one task.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: How = "left", where: str = "true"
+) -> DataFrame:
+    """Join on ``key`` and the condition ``where``, without gathering a frequent key in one task.
 
     The dimension is measured first, so pass only the columns needed. If it is within the broadcast
     limit, the facts are not shuffled at all. Otherwise this is a ``salted_join``.
     """
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, how)
+        return _join(facts, F.broadcast(dimension), [key], how, where)
+    return salted_join(facts, dimension, key, how, where)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "left") -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: How = "left", where: str = "true"
+) -> DataFrame:
     """A shuffle join that spreads the facts of each hot key, null included, over many tasks.
 
     One pass over the key column finds the hot keys, and only their dimension rows are copied.
@@ -46,7 +50,15 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "le
     # number, it is the same when a lost task is run again.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return _join(salted, copies.hint("merge"), [key, "_salt"], how, where).drop("_salt")
+
+
+def _join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: How, where: str) -> DataFrame:
+    """The columns of the facts, followed by those of the dimension other than the keys."""
+    theirs = {key: f"_dimension_{key}" for key in keys}
+    same_keys = " AND ".join(f"{quoted(key)} = {quoted(theirs[key])}" for key in keys)
+    joined = facts.join(dimension.withColumnsRenamed(theirs), F.expr(f"{same_keys} AND ({where})"), how)
+    return joined.drop(*theirs.values())
 
 
 def fits_broadcast(df: DataFrame) -> bool:

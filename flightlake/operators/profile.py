@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions import quoted
@@ -22,13 +22,13 @@ def table_counts(df: DataFrame, key: str) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """For each column, its nulls and their share of the rows, to three decimals."""
-
-    def describe(name: str) -> list[Column]:
-        nulls = F.count("*") - F.count(quoted(name))
-        share = F.round(F.try_divide(nulls, F.count("*")), 3)
-        return [nulls.alias("n_null"), share.alias("null_share")]
-
-    return _per_column(df, df.columns, describe)
+    nulls = {name: f"(count(*) - count({quoted(name)}))" for name in df.columns}
+    return _per_column(
+        df,
+        df.columns,
+        n_null=lambda name: nulls[name],
+        null_share=lambda name: f"round(try_divide({nulls[name]}, count(*)), 3)",
+    )
 
 
 def column_cardinality(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -39,13 +39,19 @@ def column_cardinality(df: DataFrame, columns: Iterable[str] | None = None) -> D
         df.unpivot([], list(map(quoted, group)), "column_name", "value").distinct()
         for _, group in groupby(sorted(names or df.columns, key=kinds.get), kinds.get)
     ]
-    values = reduce(DataFrame.union, [part.dropna().select("column_name") for part in alike])
+    position = F.array_position(F.lit(df.columns), F.col("column_name")).alias("position")
+    values = reduce(DataFrame.union, [part.dropna().select(position) for part in alike])
 
-    def describe(name: str) -> list[Column]:
-        count = F.count_if(F.col("column_name") == name)
-        return [count.alias("n_distinct"), (count <= 1).alias("is_constant")]
+    def distinct(name: str) -> str:
+        return f"count_if(position = {df.columns.index(name) + 1})"
 
-    return _per_column(values, names, describe)
+    profile = _per_column(
+        values,
+        names or df.columns,
+        n_distinct=distinct,
+        is_constant=lambda name: f"{distinct(name)} <= 1",
+    )
+    return profile if names else profile.limit(0)
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,18 +69,21 @@ def column_verdicts(
     nothing about them.
     """
 
-    def describe(name: str) -> list[Column]:
+    def verdict(name: str) -> str:
         column = quoted(name)
-        verdict = (
-            F.when(F.lit(name in protect) | (F.count("*") == 0), "kept")
-            .when(F.count(column) == 0, "empty")
-            # Comparing the extremes needs no shuffle, unlike counting distinct values.
-            .when(F.min(column) == F.max(column), "constant")
-            .otherwise("kept")
-        )
-        return [F.count(column).alias("n_values"), verdict.alias("verdict")]
-
-    return _per_column(df, present(df, candidates), describe)
+        # Comparing the extremes needs no shuffle, unlike counting distinct values.
+        return f"""
+            CASE WHEN {name in protect} OR count(*) = 0 THEN 'kept'
+                 WHEN count({column}) = 0 THEN 'empty'
+                 WHEN min({column}) = max({column}) THEN 'constant'
+                 ELSE 'kept'
+            END"""
+
+    names = present(df, candidates)
+    profile = _per_column(
+        df, names or df.columns, n_values=lambda name: f"count({quoted(name)})", verdict=verdict
+    )
+    return profile if names else profile.limit(0)
 
 
 def drop_judged_columns(df: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -83,8 +92,10 @@ def drop_judged_columns(df: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def drop_all_null_columns(df: DataFrame, protect: Sequence[str] = ()) -> DataFrame:
-    """Drop the columns without any value."""
-    return drop_judged_columns(df, column_verdicts(df, None, protect).where("verdict = 'empty'"))
+    """Drop the columns without any value, unless the table has no rows to tell by."""
+    rows, *values = df.selectExpr("count(*)", *[f"count({quoted(c)})" for c in df.columns]).first()
+    empty = [name for name, count in zip(df.columns, values) if rows and not count]
+    return df.drop(*[name for name in empty if name not in protect])
 
 
 def drop_constant_columns(
@@ -96,15 +107,17 @@ def drop_constant_columns(
 
 def empty_columns_by_group(df: DataFrame, group: str) -> DataFrame:
     """For each group, its rows and the columns that are null in all of them, in table order."""
-    names = [F.when(F.count(quoted(name)) == 0, name) for name in df.columns if name != group]
+    others = [name for name in df.columns if name != group]
+    counts = ", ".join(f"count({quoted(name)})" for name in others)
+    empty = F.filter(F.lit(others), lambda _, position: F.get("values", position) == 0)
     return (
         df.groupBy(group)
-        .agg(F.count("*").alias("n_rows"), F.array_compact(F.array(*names)).alias("empty"))
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({counts}) AS values"))
         .select(
             group,
             "n_rows",
-            F.array_size("empty").alias("n_empty"),
-            F.array_join("empty", ",").alias("empty_columns"),
+            F.array_size(empty).alias("n_empty"),
+            F.array_join(empty, ",").alias("empty_columns"),
         )
     )
 
@@ -118,14 +131,15 @@ def stack_reports(label: str, reports: dict[str, DataFrame]) -> DataFrame:
 def side_by_side(*reports: DataFrame) -> DataFrame:
     """Put one-row reports with different columns into a single row."""
     rows = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), reports)
-    return rows.agg(*[F.max(name).alias(name) for name in rows.columns])
+    return rows.selectExpr(*[f"max({name}) AS {name}" for name in map(quoted, rows.columns)])
 
 
-def _per_column(
-    df: DataFrame, columns: Sequence[str], describe: Callable[[str], list[Column]]
-) -> DataFrame:
-    """Aggregate all columns at once, then turn the one wide row into a row per column."""
-    if not columns:
-        return _per_column(df, df.columns[:1], describe).limit(0)
-    entries = [F.struct(F.lit(name).alias("column_name"), *describe(name)) for name in columns]
-    return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+def _per_column(df: DataFrame, columns: list[str], **figures: Callable[[str], str]) -> DataFrame:
+    """One row per column. Each figure gives its SQL aggregate for a column's name."""
+    rows = [
+        ", ".join(f"{aggregate(name)} AS {figure}" for figure, aggregate in figures.items())
+        for name in columns
+    ]
+    wide = df.selectExpr("array(" + ", ".join(f"struct({row})" for row in rows) + ") AS figures")
+    named = F.explode(F.map_from_arrays(F.lit(columns), "figures")).alias("column_name", "figures")
+    return wide.select(named).select("column_name", "figures.*")

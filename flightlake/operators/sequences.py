@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.functions import quoted
 from flightlake.functions.times import DAY, HOUR, period_number, seconds_between
+from flightlake.operators.joins import lookup
+from flightlake.sources.storage import materialize
 
 _FIRST_BLOCK = -(2**63)
 
@@ -169,45 +172,52 @@ def as_of_join(
     Event times are whole seconds. A change without a time holds from the beginning, and of changes
     at one time the greatest ``tie_break`` wins. A null key matches nothing.
 
-    Events are never paired with candidate changes. Their distinct moments and the changes are
-    merged into one timeline, along which the latest change is carried forward.
+    Each key's history is cut into periods that end at the next change or hour with events. An event
+    is compared only with the periods of its own hour: usually one, and never more than one a second.
     """
     columns = [name for name in changes.columns if name not in (key, change_time)]
     takes_effect = F.unix_seconds(F.col(change_time) + F.expr("INTERVAL 999999 MICROSECONDS"))
     effective = (
         changes.where(F.col(key).isNotNull())
-        .groupBy(key, F.timestamp_seconds(takes_effect).alias(event_time))
+        .groupBy(key, F.timestamp_seconds(takes_effect).alias("_from"))
         .agg(F.max_by(F.struct(*columns), F.struct(change_time, *tie_break)).alias("_change"))
-        .withColumn("_block", _block(event_time, DAY))
     )
-    moments = (
-        events.select(key, event_time)
-        .dropna()
-        .distinct()
-        .withColumn("_block", _block(event_time, DAY))
-    )
-    timeline = moments.unionByName(effective, allowMissingColumns=True)
+    hour_start = F.timestamp_seconds(period_number(event_time, HOUR) * HOUR)
+    hours = events.select(key, hour_start.alias("_from")).dropna().distinct()
+    periods = _carry_forward(hours.unionByName(effective, allowMissingColumns=True), key)
+
+    def key_and_hour(time: str) -> Column:
+        return F.struct(key, _block(time, HOUR).alias("hour")).alias("_slot")
+
+    periods = materialize(periods.select(key_and_hour("_from"), "_from", "_to", "_current.*"))
+    in_period = f"_from <= {quoted(event_time)} AND (_to IS NULL OR {quoted(event_time)} < _to)"
+    joined = lookup(events.select("*", key_and_hour(event_time)), periods, "_slot", where=in_period)
+    return joined.drop("_slot", "_from", "_to")
+
 
+def _carry_forward(timeline: DataFrame, key: str) -> DataFrame:
+    """Give each dated row the latest ``_change`` as ``_current``, and the day's next time as ``_to``."""
+    timeline = timeline.withColumn("_block", _block("_from", DAY))
     is_change = F.col("_change").isNotNull()
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
         timeline.groupBy(key, "_block")
-        .agg(F.max_by("_change", F.when(is_change, F.struct(event_time))).alias("_change"))
+        .agg(F.max_by("_change", F.when(is_change, F.struct("_from"))).alias("_change"))
         .withColumn("_change", F.last("_change", ignorenulls=True).over(earlier))
         .where(is_change)
     )
-    so_far = (
-        Window.partitionBy(key, "_block")
-        .orderBy(event_time, is_change.desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    resolved = (
+    inside = Window.partitionBy(key, "_block").orderBy("_from", is_change.desc())
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return (
         timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("_current", F.last("_change", ignorenulls=True).over(so_far))
-        .where(~is_change)
-        .select(key, event_time, "_current.*")
+        .withColumns(
+            {
+                "_current": F.last("_change", ignorenulls=True).over(so_far),
+                "_to": F.lead("_from").over(inside),
+            }
+        )
+        .dropna(subset=["_from", "_current"])
     )
-    return events.join(resolved, [key, event_time], "left")
 
 
 def _block(time: str, seconds: int) -> Column:

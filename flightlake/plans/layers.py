@@ -118,7 +118,7 @@ def typed_entries(entries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     names = schemas.SILVER_AIRCRAFT.names
     return (
         fill_absent(entries, schemas.ENTRY_FIELDS)
-        .select(*names, *carry)
+        .selectExpr(*names, *carry)
         .transform(coerce_strings, names)
         .transform(coerce_timestamps, ["built"], to="date")
     )

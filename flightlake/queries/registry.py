@@ -78,12 +78,14 @@ def registry_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def states_as_of_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state with the registration, model and owner that held at its snapshot."""
+    fields = ("registration", "model", "owner")
     enriched = history.enrich_as_of(
         inputs.states(spark, data_dir),
         inputs.aircraft(spark, data_dir),
         read_raw(spark, data_dir, "registry_updates"),
+        fields,
     )
-    return enriched.select(ADDRESS, "snapshot_time", "update_id", "registration", "model", "owner")
+    return enriched.select(ADDRESS, "snapshot_time", "update_id", *fields)
 
 
 def airframe_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,12 @@ def parse_registry_records(records: DataFrame) -> DataFrame:
     null, extra ones are ignored, and nothing is trimmed.
     """
     text = F.col("record_text")
+    is_entry = (text != "") & ~text.rlike(_HEADER) & text.rlike(_WELL_FORMED)
+    # Spark would move a plain filter, and with it half of the work, ahead of the spreading.
+    fields_if_entry = F.explode(F.when(is_entry, F.array(_fields(text))))
     return (
-        records.where((text != "") & ~text.rlike(_HEADER) & text.rlike(_WELL_FORMED))
-        .transform(spread, "record_no")
-        .select("record_no", _fields(text).alias("fields"))
+        spread(records, "record_no")
+        .select("record_no", fields_if_entry.alias("fields"))
         .selectExpr(
             "record_no", *[f"get(fields, {at}) AS {name}" for at, name in enumerate(REGISTRY_FIELDS)]
         )

@@ -25,7 +25,8 @@ def values(spark, numbers):
     return frame(spark, "value double", zip([*numbers, *NOT_FINITE])).repartition(4)
 
 
-def test_exact_quantiles_interpolate_within_each_group(any_spark):
+@pytest.mark.parametrize("values_per_task", [10, 100_000])
+def test_exact_quantiles_interpolate_within_each_group(any_spark, values_per_task):
     rows = [(name, value) for name, sample in SAMPLES.items() for value in sample + NOT_FINITE]
     grouped = frame(any_spark, "name string, value double", [*rows, ("no value", NAN)])
     expected = [
@@ -33,13 +34,14 @@ def test_exact_quantiles_interpolate_within_each_group(any_spark):
         for name, sample in SAMPLES.items()
         for probability in PROBABILITIES
     ]
-    assert_rows(exact_quantiles(grouped, "value", PROBABILITIES, by=["name"]), expected)
+    quantiles = exact_quantiles(grouped, "value", PROBABILITIES, ["name"], values_per_task)
+    assert_rows(quantiles, expected)
 
 
 def test_exact_quantiles_tell_neighbouring_doubles_apart(spark):
     neighbours = (1 + np.arange(101) * np.finfo(float).eps).tolist()
-    (median,) = exact_quantiles(values(spark, neighbours), "value", [0.5]).collect()
-    assert median.quantile == neighbours[50]
+    median = exact_quantiles(values(spark, neighbours), "value", [0.5], values_per_task=10)
+    assert median.first().quantile == neighbours[50]
 
 
 @pytest.mark.parametrize("name", SAMPLES, ids=str)

@@ -25,6 +25,12 @@ def columns_read(df: DataFrame) -> set[str]:
     return set(re.findall(r"[<,](\w+):", "".join(schemas)))
 
 
+@pytest.fixture(autouse=True)
+def whole_lineage(spark, monkeypatch) -> None:
+    """Leave out checkpoints, which would hide all that leads up to them from a plan."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
+
+
 @pytest.fixture
 def query(spark, odd_dir):
     return lambda name: all_queries()[name](spark, odd_dir)
