@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from flightlake.errors import LakeError
-from flightlake.plans import runs
+from flightlake.plans import audits, maintenance, runs
 from flightlake.plans.lake import Lake
 from flightlake.queries.catalog import all_queries
 from flightlake.schemas import GOLD_LAYOUTS
@@ -36,8 +36,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("--lake", required=True, help="the lake's root folder")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--lake", required=True, help="the lake's root folder")
+    landing = argparse.ArgumentParser(add_help=False, parents=[stored])
     landing.add_argument("--snapshots", required=True, help="a landing folder or a .parquet table")
     landing.add_argument("--one-per-line", action="store_true", help="files hold many responses")
     download = argparse.ArgumentParser(add_help=False)
@@ -47,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, landing, download)
     add("bulk", _bulk, landing, download)
     add("ingest", _ingest, landing).add_argument("--every", help='keep running, e.g. "5 minutes"')
+    add("status", _status, stored)
+    add("compact", _compact, stored)
     add("queries", _list_queries)
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -78,6 +81,20 @@ def _ingest(options: argparse.Namespace) -> None:
     ingest_stream(responses, Lake.at(spark, options.lake), run).awaitTermination()
 
 
+def _status(options: argparse.Namespace) -> None:
+    """Show the size of each table, and the hours in which the layers are out of step."""
+    lake = Lake.at(build_session(), options.lake)
+    audits.inventory(lake).show()
+    audits.reconcile(lake).where("NOT in_step").orderBy("snapshot_hour").show(100)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of the Bronze and Silver states. No load may run meanwhile."""
+    lake = Lake.at(build_session(), options.lake)
+    for table in (lake.bronze_states, lake.silver_states):
+        print(f"{table.path}: rewrote {len(maintenance.compact(table))} hours")
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in all_queries().items():

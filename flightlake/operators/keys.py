@@ -10,7 +10,6 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.functions import quoted
 from flightlake.functions.text import is_blank
 from flightlake.operators.joins import lookup
 

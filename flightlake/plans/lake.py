@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.errors import MissingTableError
-from flightlake.operators.profile import stack_reports, table_counts
 from flightlake.plans.layers import latest_snapshot
 from flightlake.schemas import INSTANT, LONG, TEXT, schema_of
+from flightlake.sources.exports import read_csv_export
 from flightlake.sources.storage import join_path, new_work_folder
-from flightlake.sources.tables import SwappedTable, Table
+from flightlake.sources.tables import SwappedTable, Table, scan_table
 
 BY_HOUR = ("snapshot_hour",)
 
@@ -54,6 +54,12 @@ class Lake:
         path = join_path(self.bronze_root, "states")
         return Table(self.spark, path, STORED_BRONZE_STATES, BY_HOUR)
 
+    @property
+    def unreadable_responses(self) -> Table:
+        """The landed responses that gave no states because they had failed or were corrupt."""
+        schema = schema_of(response_id=LONG, fetched_at=INSTANT, status=TEXT)
+        return Table(self.spark, join_path(self.bronze_root, "unreadable_responses"), schema)
+
     @property
     def ambiguous_states(self) -> Table:
         """Corrections that were set aside because several claimed the same stored state."""
@@ -106,16 +112,9 @@ class Lake:
         """The Silver states of the newest snapshot. Only the last stored hour is read."""
         return latest_snapshot(self.read_hours(max(self.silver_states.partitions(), default=None)))
 
-    def inventory(self) -> DataFrame:
-        """The rows, distinct addresses and columns of the five main tables."""
-        tables = {
-            "bronze_aircraft": self.bronze_aircraft,
-            "silver_aircraft": self.silver_aircraft,
-            "bronze_states": self.bronze_states,
-            "silver_states": self.silver_states,
-            "gold_states": self.gold_states,
-        }
-        return stack_reports(
-            "table_name",
-            {name: table_counts(table.read(), schemas.ADDRESS) for name, table in tables.items()},
-        )
+    def read_export(self, file_format: str) -> DataFrame:
+        """What an export of Gold holds, as an outside tool would get it."""
+        path = self.export_path(file_format)
+        if file_format == "csv":
+            return read_csv_export(self.spark, path, self.gold_states.read().schema)
+        return scan_table(self.spark, path)

@@ -28,7 +28,7 @@ from flightlake.operators.profile import drop_constant_columns
 from flightlake.schemas import ADDRESS
 
 # The columns in which a Bronze registry may keep its source order.
-_SOURCE_ORDER = ("record_no", "row_no")
+SOURCE_ORDER = ("record_no", "row_no")
 # Of two registry updates, the one that is greater in these columns is the newer.
 UPDATE_ORDER = ("changed_at", "update_id")
 
@@ -107,9 +107,9 @@ def silver_states(bronze: DataFrame) -> DataFrame:
 
 def first_entries(registry: DataFrame) -> DataFrame:
     """The first row in source order for each non-null address of a Bronze registry."""
-    order = present(registry, _SOURCE_ORDER)
+    order = present(registry, SOURCE_ORDER)
     if not order or ADDRESS not in registry.columns:
-        raise BrokenKeyError(f"a registry needs {ADDRESS} and one of {_SOURCE_ORDER}")
+        raise BrokenKeyError(f"a registry needs {ADDRESS} and one of {SOURCE_ORDER}")
     return dedupe_by_key(drop_null_keys(registry, ADDRESS), ADDRESS, order)
 
 

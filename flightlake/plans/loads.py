@@ -1,8 +1,9 @@
-"""The writes that fill the five tables. Each refuses an empty input before it changes anything."""
+"""The writes that fill the five tables and export Gold. ``runs`` chains them."""
 
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from flightlake.operators.gates import require_key, require_non_empty
 from flightlake.operators.merge import merge_insert_new
 from flightlake.plans import layers
 from flightlake.plans.lake import BY_HOUR, STORED_BRONZE_STATES, Lake
+from flightlake.session import concurrently
+from flightlake.sources.exports import export_csv, export_parquet
 from flightlake.sources.layout import is_clustered
+from flightlake.sources.storage import cached
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +39,21 @@ def load_silver_registry(lake: Lake, bronze: DataFrame | None = None) -> None:
     lake.silver_aircraft.replace(require_key(aircraft, schemas.ADDRESS, "the cleaned registry"))
 
 
+def load_snapshots(lake: Lake, snapshots: DataFrame, *, skip_stored: bool = True) -> None:
+    """Append the states of parsed responses to Bronze, and flag the responses that are unreadable."""
+    append = load_new_states if skip_stored else load_bronze_states
+    with cached(snapshots):
+        flag_unreadable(lake, snapshots)
+        append(lake, layers.bronze_states(snapshots))
+
+
+def flag_unreadable(lake: Lake, snapshots: DataFrame) -> None:
+    """Note each failed or corrupt response, once, in ``Lake.unreadable_responses``."""
+    table = lake.unreadable_responses
+    unreadable = snapshots.where("status IN ('failed', 'corrupt')").selectExpr(*table.schema.names)
+    merge_insert_new(unreadable, table, SAME_RESPONSE)
+
+
 def load_bronze_states(lake: Lake, states: DataFrame) -> None:
     """Append states to Bronze without looking for repeats."""
     lake.bronze_states.append(as_load(require_non_empty(states, "the batch of states")))
@@ -127,3 +146,11 @@ def rebuild_gold(lake: Lake, layout: str = "standard") -> None:
     states = require_non_empty(lake.silver_states.read(), "the Silver history").drop("load_id")
     aircraft = require_non_empty(lake.silver_aircraft.read(), "the Silver registry")
     lake.gold_states.replace(layers.gold_states(states, aircraft, layout))
+
+
+def export_gold(lake: Lake, formats: Sequence[str] = ("csv", "parquet")) -> None:
+    """Replace the exports of the stored Gold table."""
+    gold = lake.gold_states.read()
+    exporters = {"csv": export_csv, "parquet": export_parquet}
+    exports = [partial(exporters[name], gold, lake.export_path(name)) for name in formats]
+    concurrently(lake.spark, *exports)

@@ -1,4 +1,4 @@
-"""Changes to a stored lake between runs: backfills, corrections and registry updates.
+"""Changes to a stored lake between runs: backfills, corrections, registry updates, compaction.
 
 After changing Bronze states, ``loads.refine_states`` carries the change into Silver.
 """
@@ -20,6 +20,8 @@ from flightlake.sources.storage import materialize
 from flightlake.sources.tables import Table
 
 SAME_AIRCRAFT = "source.icao24 = target.icao24"
+# Well below the files that a write makes of a large partition, so those are never rewritten.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 def insert_backfill(lake: Lake, backfill: DataFrame) -> None:
@@ -59,6 +61,22 @@ def without_replays(bronze: DataFrame) -> DataFrame:
     )
 
 
+def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
+    """Rewrite the partitions that many appends have left in small files, and name them.
+
+    The rows stay as they are. Finding those partitions reads only the table's list of files.
+    """
+    fragmented = (
+        table.files()
+        .groupBy(*table.partition_by)
+        .agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
+        .where(f"files > 1 AND mean_bytes < {small_file_bytes}")
+    )
+    if partitions := table.partitions_of(fragmented):
+        table.replace_partitions(table.read_partitions(partitions))
+    return partitions
+
+
 def update_registry(lake: Lake, updates: DataFrame) -> None:
     """Upsert the newest update of each aircraft into the Silver registry."""
     entries = layers.newest_updates(updates).drop(*layers.UPDATE_ORDER)

@@ -6,28 +6,19 @@ responses, and of parsed registry rows.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightlake import schemas
-from flightlake.analytics import quality, traffic
-from flightlake.analytics.measures import hour_number, identifiable
-from flightlake.functions.times import hour_label
 from flightlake.operators.gates import require_non_empty
-from flightlake.operators.keys import key_audit, key_coverage
-from flightlake.operators.profile import column_verdicts, side_by_side, stack_reports
-from flightlake.plans import layers, loads
+from flightlake.plans import audits, layers, loads
 from flightlake.plans.lake import Lake
-from flightlake.schemas import ADDRESS
 from flightlake.session import concurrently
-from flightlake.sources.exports import export_csv, export_parquet, read_csv_export
 from flightlake.sources.registry import scan_registry
 from flightlake.sources.snapshots import parse_responses, scan_responses
 from flightlake.sources.storage import cached, materialize
-from flightlake.sources.tables import no_rows, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -48,116 +39,56 @@ def run_pipeline(
     Running it again adds nothing, and finishes whatever an earlier run left undone, whether that
     failed or was told to ``stop_after`` one of ``STAGES``.
     """
-    states, download = _scan_inputs(lake, snapshots, registry)
-    _run_stages(lake, partial(loads.load_new_states, lake, states), download, layout, stop_after)
-
-
-def import_history(
-    lake: Lake, states: DataFrame, registry: DataFrame, layout: str = "standard"
-) -> None:
-    """Fill a lake from Bronze states and a Bronze registry that were stored elsewhere."""
-    _run_stages(lake, partial(loads.load_bronze_history, lake, states), registry, layout)
-
-
-def run_compact(lake: Lake, snapshots: Input, registry: Input) -> None:
-    """The bulk run: append snapshots unchecked, then publish and export the compact Gold.
-
-    It saves the search for stored states, so give it each snapshot only once.
-    """
-    states, download = _scan_inputs(lake, snapshots, registry)
-    _run_stages(lake, partial(loads.load_bronze_states, lake, states), download, "compact")
-    export_gold(lake)
+    with _opened(lake, snapshots, registry) as (parsed, download):
+        _run_stages(lake, partial(loads.load_snapshots, lake, parsed), download, layout, stop_after)
 
 
 def run_incremental(lake: Lake, snapshots: Input, registry: Input) -> DataFrame:
-    """The scheduled run on a lake with history, which accounts for what it did in every hour."""
-    states, download = _scan_inputs(lake, snapshots, registry)
-    with cached(states):
-        offered_by_hour = (
-            layers.derive_snapshot_hour(layers.resolve_snapshot_time(states))
-            .groupBy("snapshot_hour")
-            .agg(F.count("*").alias("rows_offered"))
-        )
-        before, offered = concurrently(
-            lake.spark,
-            partial(materialize, _gold_by_hour(lake, "rows_before", "enriched_before")),
-            partial(materialize, offered_by_hour),
-        )
-        _run_stages(lake, partial(loads.load_new_states, lake, states), download, "standard")
-
-    counts = (
-        _gold_by_hour(lake, "gold_rows", "enriched_after")
-        .unionByName(before, allowMissingColumns=True)
-        .unionByName(offered, allowMissingColumns=True)
-        .fillna(0)
-    )
-    totals = [F.sum(name).alias(name) for name in counts.columns if name != "snapshot_hour"]
-    added = F.col("gold_rows") - F.col("rows_before")
-    return materialize(
-        counts.groupBy("snapshot_hour")
-        .agg(*totals)
-        .select(
-            "snapshot_hour",
-            "rows_before",
-            added.alias("rows_added"),
-            (F.col("rows_offered") - added).alias("rows_skipped"),
-            "gold_rows",
-            "enriched_before",
-            "enriched_after",
-        )
-    )
+    """The scheduled run, with an account of what it added, skipped and enriched in every hour."""
+    with _opened(lake, snapshots, registry) as (parsed, download):
+        before = materialize(audits.opening_account(lake, layers.bronze_states(parsed)))
+        _run_stages(lake, partial(loads.load_snapshots, lake, parsed), download, "standard")
+    return materialize(audits.closing_account(lake, before))
 
 
 def run_audited(lake: Lake, snapshots: Input, registry: Input) -> DataFrame:
     """The analyst's run: load, audit, enrich and export. It returns one row of headline figures.
 
-    The full reports are stored in the lake (``Lake.report``) as ``registry_keys``,
-    ``registry_columns``, ``state_columns``, ``key_coverage``, ``traffic``, ``enrichment`` and
-    ``summary``.
+    The full reports are stored in the lake; see ``audits`` and ``Lake.report``.
     """
     run_pipeline(lake, snapshots, registry, stop_after="silver_states")
-    download, aircraft = lake.bronze_aircraft.read(), lake.silver_aircraft.read()
-    states = lake.silver_states.read()
-
-    audits = {"before": key_audit(download, ADDRESS), "after": key_audit(aircraft, ADDRESS)}
-    entries = layers.first_entries(download).drop("record_no")
-    reports = _publish(
-        lake,
-        registry_keys=stack_reports("stage", audits),
-        registry_columns=column_verdicts(entries, protect=[ADDRESS]),
-        state_columns=column_verdicts(states, schemas.STATE_CANDIDATES),
-        key_coverage=key_coverage(identifiable(states), aircraft, ADDRESS),
-        traffic=traffic.traffic_figures(states),
-    )
-
+    reports = audits.audit_silver(lake)
     loads.rebuild_gold(lake, "standard")
-    reports |= _publish(lake, enrichment=quality.enrichment_coverage(lake.gold_states.read()))
-    export_gold(lake)
-    return _publish(lake, summary=_headline_figures(lake, reports))["summary"]
-
+    reports |= audits.audit_gold(lake)
+    loads.export_gold(lake)
+    return audits.summarize(lake, reports)
 
-def export_gold(lake: Lake, formats: Sequence[str] = ("csv", "parquet")) -> None:
-    """Replace the exports of the stored Gold table."""
-    gold = lake.gold_states.read()
-    exporters = {"csv": export_csv, "parquet": export_parquet}
-    exports = [partial(exporters[name], gold, lake.export_path(name)) for name in formats]
-    concurrently(lake.spark, *exports)
 
+def run_compact(lake: Lake, snapshots: Input, registry: Input) -> None:
+    """The bulk run: append snapshots unchecked, then publish and export the compact Gold.
 
-def read_gold_csv(lake: Lake, layout: str) -> DataFrame:
-    """What the CSV export of a Gold table in this layout holds."""
-    return read_csv_export(lake.spark, lake.export_path("csv"), schemas.gold_schema(layout))
+    It saves the search for stored states, so give it each snapshot only once.
+    """
+    with _opened(lake, snapshots, registry) as (parsed, download):
+        append = partial(loads.load_snapshots, lake, parsed, skip_stored=False)
+        _run_stages(lake, append, download, "compact")
+    loads.export_gold(lake)
 
 
-def read_gold_parquet(lake: Lake) -> DataFrame:
-    """What the Parquet export holds, under the schema that its files state."""
-    return scan_table(lake.spark, lake.export_path("parquet"))
+def import_history(
+    lake: Lake, states: DataFrame, registry: DataFrame, layout: str = "standard"
+) -> None:
+    """Fill a lake from Bronze states and a Bronze registry that were stored elsewhere."""
+    _run_stages(lake, partial(loads.load_bronze_history, lake, states), registry, layout)
 
 
-def _scan_inputs(lake: Lake, snapshots: Input, registry: Input) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _opened(lake: Lake, snapshots: Input, registry: Input) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The snapshots, which are parsed once however often the block reads them, and the registry."""
     responses = scan_responses(lake.spark, snapshots) if isinstance(snapshots, str) else snapshots
     download = scan_registry(lake.spark, registry) if isinstance(registry, str) else registry
-    return layers.bronze_states(parse_responses(responses)), download
+    with cached(parse_responses(responses).drop("payload")) as parsed:
+        yield parsed, download
 
 
 def _run_stages(
@@ -192,48 +123,3 @@ def _run_stages(
         partial(write, "bronze_states", "silver_states"),
     )
     write("gold_states")
-
-
-def _publish(lake: Lake, **reports: DataFrame) -> dict[str, DataFrame]:
-    """Store reports under their names, and return them as stored."""
-    writes = [partial(lake.report(name).replace, report) for name, report in reports.items()]
-    concurrently(lake.spark, *writes)
-    return {
-        name: scan_table(lake.spark, lake.report(name).path, report.schema)
-        for name, report in reports.items()
-    }
-
-
-def _headline_figures(lake: Lake, reports: dict[str, DataFrame]) -> DataFrame:
-    keys = reports["registry_keys"]
-    return side_by_side(
-        keys.where("stage = 'before'").selectExpr(
-            "n_rows AS registry_rows", "null_keys", "surplus_rows"
-        ),
-        keys.where("stage = 'after'").selectExpr("n_rows AS silver_aircraft"),
-        reports["traffic"].selectExpr(
-            "n_rows AS state_rows",
-            "airborne",
-            "grounded",
-            "without_position",
-            "mean_velocity",
-            "top_country",
-        ),
-        reports["key_coverage"].selectExpr(
-            "in_states AS aircraft_seen", "states_only AS aircraft_unmatched"
-        ),
-        reports["enrichment"].selectExpr("enriched AS enriched_rows"),
-        read_gold_csv(lake, "standard").agg(F.count("*").alias("csv_rows")),
-        read_gold_parquet(lake).agg(F.count("*").alias("parquet_rows")),
-    )
-
-
-def _gold_by_hour(lake: Lake, rows: str, enriched: str) -> DataFrame:
-    """The stored Gold rows of each hour and how many are enriched; none in a new lake."""
-    table = lake.gold_states
-    gold = table.read() if table.exists() else no_rows(lake.spark, schemas.gold_schema("compact"))
-    return (
-        gold.groupBy(hour_number())
-        .agg(F.count("*").alias(rows), F.count_if(quality.is_enriched()).alias(enriched))
-        .select(hour_label("hour").alias("snapshot_hour"), rows, enriched)
-    )

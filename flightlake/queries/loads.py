@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake import schemas
-from flightlake.plans import layers, loads, maintenance, runs
+from flightlake.plans import layers, loads, maintenance
 from flightlake.plans.lake import Lake
 from flightlake.queries import inputs
 from flightlake.sources.raw import raw_path, read_raw
@@ -29,7 +29,7 @@ def states_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze states after loading the landed responses."""
     lake = Lake.temporary(spark)
     snapshots = scan_snapshots(spark, raw_path(data_dir, "snapshot_responses"))
-    loads.load_bronze_states(lake, layers.bronze_states(snapshots))
+    loads.load_snapshots(lake, snapshots.drop("payload"), skip_stored=False)
     return _bronze_history(lake)
 
 
@@ -68,15 +68,15 @@ def gold_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as it comes back from its CSV export."""
     lake = inputs.lake_with_gold(spark, data_dir)
-    runs.export_gold(lake, ("csv",))
-    return runs.read_gold_csv(lake, "standard")
+    loads.export_gold(lake, ("csv",))
+    return lake.read_export("csv")
 
 
 def gold_export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as it comes back from its Parquet export."""
     lake = inputs.lake_with_gold(spark, data_dir)
-    runs.export_gold(lake, ("parquet",))
-    return runs.read_gold_parquet(lake)
+    loads.export_gold(lake, ("parquet",))
+    return lake.read_export("parquet")
 
 
 def states_merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,15 @@ def states_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def states_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze history with the landed states, after merging the small files of their hours."""
+    lake = inputs.lake_with_bronze_history(spark, data_dir)
+    snapshots = scan_snapshots(spark, raw_path(data_dir, "snapshot_responses"))
+    loads.load_bronze_states(lake, layers.bronze_states(snapshots))
+    maintenance.compact(lake.bronze_states)
+    return _bronze_history(lake)
+
+
 def registry_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver registry after upserting each aircraft's newest update."""
     lake = inputs.lake_with_registry(spark, data_dir)

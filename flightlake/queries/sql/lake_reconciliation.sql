@@ -1,0 +1,16 @@
+-- The run has stopped after Bronze, so the hours of the states that it added are out of step.
+WITH arrivals AS (
+    SELECT snapshot_hour, true AS is_refined FROM states
+    UNION ALL
+    SELECT snapshot_hour, false
+    FROM landed_silver l
+    ANTI JOIN states s ON s.icao24 IS NOT DISTINCT FROM l.icao24 AND s.snapshot_time = l.snapshot_time
+)
+SELECT
+    snapshot_hour,
+    count(*) AS bronze_rows,
+    count(*) FILTER (is_refined) AS silver_rows,
+    count(*) FILTER (is_refined) AS gold_rows,
+    bool_and(is_refined) AS in_step
+FROM arrivals
+GROUP BY snapshot_hour

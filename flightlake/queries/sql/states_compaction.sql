@@ -1,0 +1 @@
+SELECT * FROM state_vectors UNION ALL SELECT * FROM landed_bronze

@@ -6,33 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A write without a shuffle may make this many files for each task and each partition.
-_FILES_ALLOWED = 4
+_FILES_ALLOWED = 3
 
 
 def spread(df: DataFrame, row_id: str) -> DataFrame:
     """Deal the rows out to all cores, unless there is a file for each core already.
 
-    A file of compressed text is often a single split, and parsing a row costs far more than moving it.
+    A file of compressed text is often a single split, and parsing a row costs more than moving it.
     """
-    if df.isStreaming or _has_file_per_core(df):
+    # `DataFrame.inputFiles` would fetch each of possibly a million names from the JVM.
+    if df.isStreaming or len(df._jdf.inputFiles()) >= _cores(df):
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, row_id)
+    return df.repartition(_cores(df), row_id)
 
 
-def is_clustered(df: DataFrame, partition_by: Sequence[str]) -> bool:
-    """Whether the rows can be written as they lie: by all cores, and without many small files.
+def is_clustered(scan: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether the rows can be written as they are read: by most cores, and into few files.
 
-    This holds for a long history that was stored in time order. It reads only the given columns.
+    This holds for a long history that was stored in time order. Only the given columns are read.
     """
-    if not _has_file_per_core(df):
+    tasks_needed = _cores(scan) / 2
+    placed = scan.select(F.spark_partition_id().alias("task"), F.hash(*partition_by).alias("folder"))
+    if placed.rdd.getNumPartitions() < tasks_needed:
         return False
-    files, tasks, partitions = (
-        df.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("partition"))
-        .distinct()
-        .agg(F.count("*"), F.count_distinct("task"), F.count_distinct("partition"))
-        .first()
+    files, tasks, folders = (
+        placed.distinct().agg(F.count("*"), *map(F.approx_count_distinct, placed.columns)).first()
     )
-    return files <= _FILES_ALLOWED * (tasks + partitions)
+    return tasks >= tasks_needed and files <= _FILES_ALLOWED * (tasks + folders)
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -40,6 +40,5 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def _has_file_per_core(df: DataFrame) -> bool:
-    # `DataFrame.inputFiles` would fetch each of possibly a million names from the JVM.
-    return len(df._jdf.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism

@@ -68,6 +68,14 @@ class Table:
         """Every row."""
         return scan_table(self.spark, self.path, self.schema)
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and partition, as text, of each data file. None is opened."""
+        columns = ["path string", "modificationTime timestamp", "length bigint", "content binary"]
+        columns += [f"{quoted(name)} string" for name in self.partition_by]
+        reader = self.spark.read.format("binaryFile").schema(", ".join(columns))
+        with _table_settings(self.spark):
+            return reader.load(self.path).drop("modificationTime", "content")
+
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as text."""
         return sorted(self._partition_folders())

@@ -21,14 +21,15 @@ _SAME_POSITION = same_values(*POSITION.names)
 
 
 def ingest_stream(responses: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
-    """Take each landed response into Bronze and Silver once. Unreadable ones are passed over.
+    """Take each landed response into Bronze and Silver once. Unreadable ones are only noted.
 
     A response is recognised by its id, so the stream can take over a lake from scheduled runs.
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        states = layers.bronze_states(parse_responses(batch))
-        with cached(loads.as_load(states)) as load:
+        with cached(parse_responses(batch).drop("payload")) as snapshots:
+            loads.flag_unreadable(lake, snapshots)
+            load = loads.as_load(layers.bronze_states(snapshots))
             merge_insert_new(load, lake.bronze_states, loads.SAME_RESPONSE, same_partition=True)
             loads.refine_states(lake, lake.bronze_states.partitions_of(load))
 

@@ -6,12 +6,12 @@ import pytest
 
 from flightlake import schemas
 from flightlake.errors import EmptyStageError, MissingTableError
-from flightlake.plans import loads, maintenance, runs
+from flightlake.plans import audits, loads, maintenance, runs
 from flightlake.plans.lake import Lake
 from tests.comparison import assert_rows, files_in
-from tests.made_up import HOUR, at, bronze, frame, registry, response, state
+from tests.made_up import HOUR, NAN, at, bronze, frame, registry, response, state
 
-FIRST = [response(1, 0, "a", "a", None), response(2, 2 * HOUR, "b")]
+FIRST = [response(1, 0, "a", "a", None), response(2, 2 * HOUR, "b"), (5, at(0), "{cut off")]
 FIRST_STATES = [("a", at(0)), ("a", at(0)), (None, at(0)), ("b", at(2 * HOUR))]
 # The first snapshot again with one more aircraft, and a late one.
 SECOND = [response(3, 0, "a", None, "c"), response(4, HOUR, "a", "a")]
@@ -42,6 +42,7 @@ def test_a_repeated_run_adds_nothing(spark, loaded):
     runs.run_pipeline(loaded, *inputs(spark, FIRST))
     assert_every_layer_holds(loaded, FIRST_STATES)
     assert files_in(loaded.bronze_states.path) | files_in(loaded.silver_states.path) == stored
+    assert_rows(loaded.unreadable_responses.read(), [(5, at(0), "corrupt")])
 
 
 def test_a_later_run_adds_what_is_new_and_describes_old_states_anew(spark, loaded):
@@ -91,8 +92,8 @@ def test_an_hour_that_silver_holds_only_in_part_is_derived_anew(loaded):
 def test_the_bulk_run_looks_for_no_repeats(spark, loaded):
     runs.run_compact(loaded, *inputs(spark, FIRST))
     assert_every_layer_holds(loaded, FIRST_STATES * 2)
-    assert_rows(runs.read_gold_parquet(loaded), loaded.gold_states.read())
-    assert runs.read_gold_csv(loaded, "compact").count() == 2 * len(FIRST_STATES)
+    assert_rows(loaded.read_export("parquet"), loaded.gold_states.read())
+    assert loaded.read_export("csv").count() == 2 * len(FIRST_STATES)
 
 
 def test_an_empty_download_stops_the_run_before_any_write(spark, loaded, tmp_path):
@@ -163,6 +164,30 @@ def test_corrections_reach_silver_in_just_the_hours_that_they_touch(spark, loade
     assert files_in(other_hour) == untouched
 
 
+def test_a_moved_position_puts_its_hour_out_of_step_until_it_reaches_gold(spark, loaded):
+    moved = state("b", 2 * HOUR, latitude=1.0, longitude=NAN)
+    maintenance.apply_corrections(loaded, bronze(spark, [moved]))
+    for carry_on in (loads.refine_states, loads.rebuild_gold):
+        hours = [("2024-02-29-00", 3, 3, 3, True), ("2024-02-29-02", 1, 1, 1, False)]
+        assert_rows(audits.reconcile(loaded), hours)
+        carry_on(loaded)
+    assert audits.reconcile(loaded).where("NOT in_step").isEmpty()
+
+
+def test_compaction_rewrites_only_fragmented_hours_and_silver_stays_in_step(spark, lake):
+    for rows in ([state("a"), state("b", HOUR)], [state("a")], [state("c")]):
+        loads.load_bronze_states(lake, bronze(spark, rows))
+    loads.refine_states(lake)
+    before, silver = lake.bronze_states.read().toArrow(), files_in(lake.silver_states.path)
+
+    assert maintenance.compact(lake.bronze_states, small_file_bytes=1) == []
+    assert maintenance.compact(lake.bronze_states) == ["2024-02-29-00"]
+    assert len(files_in(lake.bronze_states.path)) == 2
+    assert_rows(lake.bronze_states.read(), before)
+    loads.refine_states(lake)
+    assert files_in(lake.silver_states.path) == silver
+
+
 def test_gold_is_rebuilt_only_if_an_update_changes_what_it_shows(spark, loaded):
     def update(**entry):
         row = {"update_id": 1, "changed_at": at(0), "icao24": "a"} | entry

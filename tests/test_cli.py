@@ -39,8 +39,13 @@ def test_the_stream_takes_over_a_lake_from_a_run(lake, options, capsys):
 
     Path("landing/next.jsonl").write_text(response(0, 0, "c")["payload"])
     main(["ingest", *options[:-1]])
+    main(["compact", options[1]])
     assert_rows(lake.read_hours().select("icao24"), zip("abc"))
 
+    main(["status", options[1]])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert shown.count("rewrote1hours") == 2 and "|2024-02-29-00|2|2|1|false|" in shown
+
 
 def test_a_refused_input_ends_with_a_message_instead_of_a_traceback(options):
     Path("registry.csv").write_text("icao24,model\n")
