@@ -1,10 +1,11 @@
 """Graphs held as a table of edges from ``src`` to ``dst``."""
 
-from itertools import count
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.operators.joins import broadcast_join, fits_broadcast, salted_join
 from flightlake.sources.storage import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 3
@@ -19,60 +20,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour and goes on with the smaller graph, so the iterations grow with the logarithm of a
     component's size, not with the length of its chains, and each costs a fraction of the one before.
     """
-    merges = []
-    edges = _simplified(edges)
-    for iteration in count():
-        if edges.isEmpty():
-            break
-        merge = materialize(_merge_into_neighbours(edges, seed=iteration))
-        merges.append(merge)
-        edges = _simplified(
-            edges.join(merge.toDF("src", "new_src"), "src")
-            .join(merge.toDF("dst", "new_dst"), "dst")
-            .selectExpr("new_src AS src", "new_dst AS dst")
-        )
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = _follow(merge, labels)
+    merges, join = [], salted_join
+    links = _links(edges)
+    while not links.isEmpty():
+        # No table of nodes has more rows than there are links, and those only ever become fewer.
+        if join is salted_join and fits_broadcast(links):
+            join = broadcast_join
+        merge = materialize(_merge_into_neighbours(links, join, seed=len(merges)))
+        merges.append((merge, join))
+        for end in ("src", "dst"):
+            links = join(links, merge.toDF(end, f"new_{end}"), end)
+        links = _links(links.selectExpr("new_src AS src", "new_dst AS dst"))
+
+    labels, _ = merges.pop() if merges else (links.toDF("node", "component"), None)
+    for merge, join in reversed(merges):
+        # A component that no later merge names has reached its end.
+        onward = join(merge, labels.toDF("component", "onward"), "component")
+        labels = onward.selectExpr("node", "coalesce(onward, component) AS component")
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each link once and in one direction, without loops."""
-    return materialize(
-        edges.where("src != dst")
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-    )
+def _links(edges: DataFrame) -> DataFrame:
+    """Each link once in each direction, without loops."""
+    both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
+    return materialize(edges.where("src != dst").selectExpr(both_ways).distinct())
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_into_neighbours(links: DataFrame, join: Callable[..., DataFrame], seed: int) -> DataFrame:
     """Point each node at a node nearby, such that many point at the same.
 
-    Nodes get a pseudo-random priority and choose their neighbour with the least. Following choices
-    soon ends in two nodes that chose each other, of which the lesser stands for all that lead there.
+    Nodes get a pseudo-random priority and choose their neighbour with the least. A node points at its
+    choice or at that one's choice, whichever is less, so two that chose each other become one.
     """
-
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
-
-    choices = (
-        edges.union(edges.select("dst", "src"))
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.min_by("dst", priority("dst")).alias("first"))
-    )
-    lesser = F.when(priority("first") < priority("second"), F.col("first"))
-    return choices.join(choices.toDF("first", "second"), "first").select(
-        "node", F.coalesce(lesser, F.col("second")).alias("component")
-    )
-
-
-def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Compose two mappings; what the second does not name has reached its end."""
-    return first.join(then.toDF("component", "onward"), "component", "left").select(
-        "node", F.coalesce("onward", "component").alias("component")
+    choices = links.groupBy(F.col("src").alias("node")).agg(
+        F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS choice")
     )
+    lesser = f"if(xxhash64({seed}, choice) < xxhash64({seed}, beyond), choice, beyond)"
+    followed = join(choices, choices.toDF("choice", "beyond"), "choice")
+    return followed.selectExpr("node", f"{lesser} AS component")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -31,9 +31,15 @@ def lookup(
     The dimension is measured first, so pass only the columns needed. If it is within the broadcast
     limit, the facts are not shuffled at all. Otherwise this is a ``salted_join``.
     """
-    if fits_broadcast(dimension):
-        return _join(facts, F.broadcast(dimension), [key], how, where)
-    return salted_join(facts, dimension, key, how, where)
+    join = broadcast_join if fits_broadcast(dimension) else salted_join
+    return join(facts, dimension, key, how, where)
+
+
+def broadcast_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: How = "left", where: str = "true"
+) -> DataFrame:
+    """The lookup for a dimension that is no larger than one which ``fits_broadcast``."""
+    return _join(facts, F.broadcast(dimension), [key], how, where)
 
 
 def salted_join(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flightlake.errors import AmbiguousMergeError
 from flightlake.functions import quoted
-from flightlake.operators.joins import fits_broadcast, salted_join
+from flightlake.operators.joins import broadcast_join, fits_broadcast, lookup, salted_join
 from flightlake.sources.layout import rebalanced
 from flightlake.sources.storage import cached, materialize
 from flightlake.sources.tables import Table
@@ -74,7 +74,7 @@ def merge_upsert(
     inserts = offers.where("is_ambiguous IS NULL").select("_new.*")
     keyed = stored.withColumn("_target_key", _key(stored, predicate))
     if fits_broadcast(updates):
-        updated = _new_or_old(keyed.join(F.broadcast(updates), "_target_key", "left"), stored)
+        updated = _new_or_old(broadcast_join(keyed, updates, "_target_key"), stored)
         merged = updated.union(rebalanced(inserts, target.partition_by))
     else:
         updated = _new_or_old(salted_join(keyed, updates, "_target_key"), stored)
@@ -110,7 +110,7 @@ def _offers(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
     offered = source.groupBy(*_named_columns(source, predicate)).agg(F.count("*").alias("_rows"))
     known = stored.select(*_named_columns(stored, predicate)).distinct()
     claims = F.sum("_rows").over(Window.partitionBy("_target_key"))
-    matches = (
+    matches = materialize(
         offered.withColumn("_source_key", _key(source, predicate))
         .alias("source")
         .join(
@@ -124,7 +124,7 @@ def _offers(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
     )
     whole_row = F.struct(*map(quoted, stored.columns))
     rows = source.select(_key(source, predicate).alias("_source_key"), whole_row.alias("_new"))
-    return rows.join(matches, "_source_key", "left").drop("_source_key")
+    return lookup(rows, matches, "_source_key").drop("_source_key")
 
 
 def _new_or_old(matched: DataFrame, stored: DataFrame) -> DataFrame:

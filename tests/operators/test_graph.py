@@ -39,9 +39,9 @@ def groups_by_search(edges) -> set[frozenset]:
 
 
 @pytest.mark.parametrize("name", GRAPHS)
-def test_components_follow_chains_of_any_length(spark, name):
+def test_components_follow_chains_of_any_length(any_spark, name):
     members: dict[int, list[int]] = {}
-    for row in connected_components(frame(spark, "src int, dst int", GRAPHS[name])).collect():
+    for row in connected_components(frame(any_spark, "src int, dst int", GRAPHS[name])).collect():
         members.setdefault(row.component, []).append(row.node)
     expected = groups_by_search(GRAPHS[name])
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
