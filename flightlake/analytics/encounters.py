@@ -33,7 +33,7 @@ def close_encounters(
         .select("snapshot_time", ADDRESS, "latitude", "longitude", "baro_altitude")
     )
     placed = _in_cells(points, max_km, max_vertical_m)
-    # Most points are alone in their cells, which is found out by shuffling nothing but cell numbers.
+    # Most points are alone in their cells. Finding that out shuffles nothing but cell numbers.
     occupied = materialize(placed.groupBy("cell").count().where("count > 1").select("cell"))
     crowded = materialize(lookup(placed, occupied, "cell", "inner").distinct())
     shared = crowded.join(_shared_cells(crowded, tile_points), "cell")
@@ -52,7 +52,8 @@ def close_encounters(
         .where((a < b) | (b == F.col("b.host")))
         .where(F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) <= max_vertical_m)
         .where(distance <= max_km)
-        .groupBy("snapshot_time", F.least(a, b).alias("icao24_a"), F.greatest(a, b).alias("icao24_b"))
+        .withColumns({"icao24_a": F.least(a, b), "icao24_b": F.greatest(a, b)})
+        .groupBy("snapshot_time", "icao24_a", "icao24_b")
         .agg(F.min(distance).alias("distance_km"))
     )
 
@@ -79,7 +80,7 @@ def _cells_in_reach(coordinate: Column, reach: float) -> Column:
 
 
 def _shared_cells(placed: DataFrame, tile_points: int) -> DataFrame:
-    """The cells with several addresses, with the busiest as ``host`` and their number of ``tiles``."""
+    """The cells with several addresses, each with the busiest as ``host`` and its ``tiles``."""
     return (
         placed.groupBy("cell", ADDRESS)
         .agg(F.count("*").alias("points"))

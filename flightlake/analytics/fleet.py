@@ -82,13 +82,13 @@ def age_profile(states: DataFrame, aircraft: DataFrame) -> DataFrame:
             F.count("*").alias("n_registered"),
             F.count("n_rows").alias("n_seen"),
             *totals("n_rows"),
-            (F.try_divide(F.sum(age_days), F.sum("n_rows")) / DAYS_PER_YEAR).alias("mean_age_years"),
+            F.try_divide(F.sum(age_days), F.sum("n_rows") * DAYS_PER_YEAR).alias("mean_age_years"),
         )
     )
 
 
 def owner_activity(states: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """For each owner: aircraft registered and seen, their hours in the air and the commonest model."""
+    """For each owner: aircraft registered and seen, hours in the air and the commonest model."""
     activity = (
         identifiable(states)
         .groupBy(ADDRESS, hour_number())

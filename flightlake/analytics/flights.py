@@ -61,7 +61,7 @@ def takeoffs_and_landings(states: DataFrame, max_gap_seconds: int = MAX_GAP_SECO
         addressed(states)
         .where(F.col("on_ground").isNotNull())
         .groupBy(ADDRESS, "snapshot_time")
-        .agg(F.bool_and("on_ground").alias("grounded"), F.bool_or("on_ground").alias("any_grounded"))
+        .agg(F.min("on_ground").alias("grounded"), F.max("on_ground").alias("any_grounded"))
         .where("grounded = any_grounded")
     )
     return (
@@ -124,6 +124,5 @@ def emergency_episodes(reports: DataFrame, max_gap_seconds: int = MAX_GAP_SECOND
 
 
 def _distance_km(origin: str, destination: str) -> Column:
-    return great_circle_km(
-        *[f"{point}.{axis}" for point in (origin, destination) for axis in ("latitude", "longitude")]
-    )
+    axes = ("latitude", "longitude")
+    return great_circle_km(*[f"{point}.{axis}" for point in (origin, destination) for axis in axes])

@@ -19,8 +19,9 @@ MIN_TYPO_LENGTH = 8
 def airframe_groups(registry: DataFrame) -> DataFrame:
     """Each address of a Bronze registry with the lowest address and the size of its airframe.
 
-    A resold airframe keeps its registration mark or its address, so they chain. Each address is linked
-    only to the lowest one of its mark, so a much used mark makes no pairs and most marks no link.
+    A resold airframe keeps its registration mark or its address, so they chain. Each address is
+    linked only to the lowest one of its mark, so a much used mark makes no pairs, and most make no
+    link at all.
     """
     rows = registry.where(~is_blank(ADDRESS))
     marked = (
@@ -45,9 +46,9 @@ def airframe_groups(registry: DataFrame) -> DataFrame:
 def match_owners(aircraft: DataFrame) -> DataFrame:
     """Map each spelling of an ``owner`` to its company's commonest one, ``canonical_owner``.
 
-    ``match_kind`` says how: it is the ``canonical`` spelling, differs from it only in ``formatting``
-    (see ``company_key``), or has a ``typo``. ``n_aircraft`` counts the spelling's aircraft and
-    ``company_aircraft`` those of all the company's spellings.
+    ``match_kind`` says how: it is the ``canonical`` spelling, differs from it only in
+    ``formatting`` (see ``company_key``), or has a ``typo``. ``n_aircraft`` counts the spelling's
+    aircraft and ``company_aircraft`` those of all the company's spellings.
     """
     spellings = materialize(
         aircraft.where(F.col("owner").isNotNull())

@@ -49,7 +49,7 @@ def field_rejects(snapshots: DataFrame) -> DataFrame:
     """For each state field, how many landed values were absent, null, lost in typing or usable."""
     fields = schemas.STATE_VECTOR
     typed = [typed_value(f"get(vector, {at})", field.dataType) for at, field in enumerate(fields)]
-    # Nearly all vectors have one of a few patterns, so those are counted before they are taken apart.
+    # Nearly all vectors have one of a few patterns, so those are counted and then taken apart.
     patterns = (
         state_vectors(snapshots)
         .groupBy(
@@ -79,7 +79,8 @@ def field_rejects(snapshots: DataFrame) -> DataFrame:
 
 def batch_empty_columns(bronze: DataFrame) -> DataFrame:
     """For each load batch, the columns without any value, which schema inference would lose."""
-    cleaned = coerce_numeric(bronze.selectExpr(*schemas.BRONZE_STATES.names), schemas.STATE_MEASURES)
+    fields = bronze.selectExpr(*schemas.BRONZE_STATES.names)
+    cleaned = coerce_numeric(fields, schemas.STATE_MEASURES)
     return empty_columns_by_group(cleaned, "extraction_timestamp")
 
 

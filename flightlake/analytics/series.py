@@ -28,7 +28,7 @@ def hourly_traffic(states: DataFrame) -> DataFrame:
         mean_of("velocity"),
         mean_of("baro_altitude"),
     )
-    # From here on there is one row per hour, under 9,000 a year. Each stands in for the gap after it.
+    # From here on there is one row per hour, under 9,000 a year. Each fills the gap after it.
     in_order = Window.orderBy("hour")
     gap_end = F.coalesce(F.lead("hour").over(in_order) - 1, F.col("hour"))
     counts = ["n_rows", "n_snapshots", "n_aircraft", "airborne", "grounded"]
@@ -94,7 +94,7 @@ def country_day_totals(states: DataFrame) -> DataFrame:
 
 
 def snapshot_turnover(states: DataFrame) -> DataFrame:
-    """For each snapshot: its aircraft, those that appeared and vanished, and the time since the last."""
+    """For each snapshot: its aircraft, those that came and went, and the time since the last."""
     sightings = with_previous(
         states.select(ADDRESS, "snapshot_time").distinct(), [ADDRESS], "snapshot_time"
     )

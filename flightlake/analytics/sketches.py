@@ -51,7 +51,7 @@ def frequent_callsigns(states: DataFrame, share: float = 0.005, slack: float = 0
     if not 0 < slack < share:
         raise ValueError("the slack must be positive and less than the share")
     threshold = share - slack / 2
-    # The sketch's counts are off by at most 3.5 / capacity, which leaves them within half the slack.
+    # The sketch's counts are off by at most 3.5 / capacity, which is within half the slack.
     places, capacity = math.ceil(1 / (share - slack)), math.ceil(8 / slack)
     leaders = F.call_function(
         "approx_top_k", "callsign", F.lit(places), F.lit(max(capacity, places))

@@ -44,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     download = argparse.ArgumentParser(add_help=False)
     download.add_argument("--registry", required=True, help="CSV files or a .parquet table")
 
-    add("run", _run, landing, download).add_argument("--layout", choices=GOLD_LAYOUTS, default="all")
+    run = add("run", _run, landing, download)
+    run.add_argument("--layout", choices=GOLD_LAYOUTS, default="all", help="the columns of Gold")
     add("audit", _audit, landing, download)
     add("bulk", _bulk, landing, download)
     add("ingest", _ingest, landing).add_argument("--every", help='keep running, e.g. "5 minutes"')

@@ -46,6 +46,7 @@ def company_key(name: ColumnOrName) -> Column:
     ]
     for pattern, replacement in rules:
         text = F.regexp_replace(text, pattern, replacement)
-    parties = F.transform(F.split(text, ";"), lambda one: F.regexp_replace(F.trim(one), _VEHICLE, ""))
+    owners = F.split(text, ";")
+    parties = F.transform(owners, lambda owner: F.regexp_replace(F.trim(owner), _VEHICLE, ""))
     key = F.array_join(F.array_sort(F.array_distinct(F.array_remove(parties, ""))), ";")
     return F.coalesce(F.nullif(key, F.lit("")), name)

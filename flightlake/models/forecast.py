@@ -21,9 +21,9 @@ TREND_REACH = 2
 def forecast_last_day(states: DataFrame) -> DataFrame:
     """Each country's 24 hours of the latest day: the actual aircraft, and a forecast from before.
 
-    A small country's counts are mostly noise. So its own mean for the hour is blended with its share
-    of all traffic at that hour, and scaled by the trend of all traffic as far as that exceeds noise.
-    Hours without any state are outages, not empty skies, and teach nothing.
+    A small country's counts are mostly noise. So its own mean for the hour is blended with its
+    share of all traffic at that hour, and scaled by the trend of all traffic as far as that exceeds
+    noise. Hours without any state are outages, not empty skies, and teach nothing.
     """
     counts = materialize(states.groupBy("origin_country", hour_number()).agg(n_aircraft()))
     (last_hour,) = counts.agg(F.max("hour")).first()
@@ -63,7 +63,7 @@ def forecast_last_day(states: DataFrame) -> DataFrame:
 
 
 def _rhythm_of_all_traffic(past: DataFrame) -> DataFrame:
-    """At most 24 rows: each hour's observed ``weight``, its ``shape`` about 1, and the ``trend``."""
+    """At most 24 rows: each hour's ``weight``, its ``shape`` around 1, and the ``trend``."""
     whole_day = Window.partitionBy()
     expected = F.sum(F.when(F.isnotnull("latest"), F.col("usual"))).over(whole_day)
     change = F.try_divide(F.sum("latest").over(whole_day), expected) - 1

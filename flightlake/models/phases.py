@@ -20,7 +20,7 @@ _ALTITUDE = MEASURES.index("baro_altitude")
 # In standard deviations: the edge of a grid cell, and how far a centre may be from its rows' mean.
 _CELL_SIZE = 0.1
 _TOLERANCE = 0.02
-# A fit that leaves more than this share of the spread may be a poor local optimum, so others are tried.
+# A fit that leaves more than this share of the spread may be a local optimum, so others are tried.
 _GOOD_FIT = 0.25
 _MAX_STARTS = 6
 
@@ -34,7 +34,7 @@ class _Cluster(NamedTuple):
 
 
 def flight_phases(states: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
-    """The ``k`` centres of the airborne states, numbered by altitude, with the rows nearest to each.
+    """The ``k`` centres of the airborne states, numbered by altitude, each with its nearest rows.
 
     Each measure counts in units of its standard deviation. The many iterations of k-means run on
     the occupied cells of a fine grid, so the states themselves are read only a few times: for the
@@ -47,12 +47,21 @@ def flight_phases(states: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     spread = n_points * sum(map(bool, deviations))
     clusters = _settle(points, _centres_on_grid(points, scale, spread, k, seed), scale, k)
 
-    rows = [(number, *cluster.centre, cluster.n_rows) for number, cluster in enumerate(clusters, 1)]
-    measures = ", ".join(f"{name} double" for name in MEASURES)
-    return states.sparkSession.createDataFrame(rows, f"cluster_no int, {measures}, n_rows bigint")
+    rows = F.lit([[*cluster.centre, cluster.n_rows] for cluster in clusters])
+    return (
+        states.sparkSession.range(1, numPartitions=1)
+        .select(F.posexplode(rows.cast("array<array<double>>")).alias("index", "row"))
+        .selectExpr(
+            "index + 1 AS cluster_no",
+            *[f"row[{position}] AS {name}" for position, name in enumerate(MEASURES)],
+            f"bigint(row[{len(MEASURES)}]) AS n_rows",
+        )
+    )
 
 
-def _centres_on_grid(points: DataFrame, scale: Point, spread: int, k: int, seed: int) -> list[Point]:
+def _centres_on_grid(
+    points: DataFrame, scale: Point, spread: int, k: int, seed: int
+) -> list[Point]:
     """Weighted k-means over the grid's cells, each placed at the mean of its points.
 
     ``spread`` is the summed squared distance of the points to their overall mean.
@@ -63,7 +72,7 @@ def _centres_on_grid(points: DataFrame, scale: Point, spread: int, k: int, seed:
         .agg(F.array(*map(F.avg, scaled)).alias("mean"), F.count("*").alias("rows"))
         .select(array_to_vector(F.col("mean")).alias("features"), "rows")
     )
-    # Spark's k-means fails if it starts with fewer than k centres. Each initial step adds at least one.
+    # Spark's k-means fails if it starts with fewer than k centres. Each initial step adds some.
     k = min(k, cells.count())
     if k < 2:
         return [tuple(point) for point in points.head(1)]

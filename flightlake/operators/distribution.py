@@ -27,8 +27,8 @@ def exact_quantiles(
     """Exact quantiles, interpolated linearly: ``by``, ``probability``, ``quantile``, ``n_values``.
 
     Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. This
-    counts the distinct values in one pass, and ranks them directly only if they are few. Otherwise it
-    finds the coarse band that holds each wanted rank and looks only into that one, at a finer
+    counts the distinct values in one pass, and ranks them directly only if they are few. Otherwise
+    it finds the coarse band that holds each wanted rank and looks only into that one, at a finer
     resolution each time. Groups without a value give no row.
     """
     counts = materialize(
@@ -137,7 +137,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
 
     position = 1 + F.try_divide(bins * (F.col(column) - low), F.lit(high - low))
-    filled = values.select(F.least(F.floor(position), F.lit(bins)).alias("bin"), F.lit(1).alias("n"))
+    filled = values.select(F.least(F.floor(position), F.lit(bins)), F.lit(1)).toDF("bin", "n")
     empty = df.sparkSession.range(1, bin_count + 1, numPartitions=1).select("id", F.lit(0))
     edge = low + (F.col("bin") - 1) * (high - low) / bins
     return (

@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The component is named after one of its nodes. Each iteration merges every node into a
     neighbour and goes on with the smaller graph, so the iterations grow with the logarithm of a
-    component's size, not with the length of its chains, and each costs a fraction of the one before.
+    component's size, not with the length of its chains, and each costs less than the one before.
     """
     merges, join = [], salted_join
     links = _links(edges)
@@ -46,11 +46,11 @@ def _links(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("src != dst").selectExpr(both_ways).distinct())
 
 
-def _merge_into_neighbours(links: DataFrame, join: Callable[..., DataFrame], seed: int) -> DataFrame:
+def _merge_into_neighbours(links: DataFrame, join: Callable, seed: int) -> DataFrame:
     """Point each node at a node nearby, such that many point at the same.
 
-    Nodes get a pseudo-random priority and choose their neighbour with the least. A node points at its
-    choice or at that one's choice, whichever is less, so two that chose each other become one.
+    Nodes get a pseudo-random priority and choose their neighbour with the least. A node points at
+    its choice or at that one's choice, whichever is less, so two that chose each other become one.
     """
     choices = links.groupBy(F.col("src").alias("node")).agg(
         F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS choice")
@@ -93,9 +93,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its score that each ``src`` passes to each ``dst`` in one iteration.
 
-    What no edge carries, by damping or at a dead end, spills into a pool that all nodes share evenly.
-    The pool is one more node. So as not to lag an iteration behind, it collects each spill on the
-    way into a node instead of on the way out. A first step from a full pool gives the even start.
+    What no edge carries, by damping or at a dead end, spills into a pool that all nodes share
+    evenly. The pool is one more node. So as not to lag an iteration behind, it collects each spill
+    on the way into a node instead of on the way out. A first step from a full pool gives the even
+    start.
     """
     even_share = 1 / max(nodes.count(), 1)
     share = F.col("weight") / F.col("weight_out") * damping

@@ -1,21 +1,23 @@
 """Joining a very large table to a dimension of unknown size."""
 
+import math
 from collections.abc import Iterator
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from flightlake.functions import quoted
+from flightlake.session import smallest_heap
 
 BROADCAST_LIMIT_SETTING = "spark.flightlake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+# Without that setting, a broadcast may take this much, and this share of the smallest heap.
+MAX_BROADCAST_BYTES = 256 * 1024**2
+MAX_BROADCAST_HEAP_SHARE = 1 / 16
 
-# A key with this share of the rows is hot, so at most a hundred keys are.
-HOT_SHARE = 0.01
-# The number of ways in which a hot key is split.
-SALTS = 512
+# A key with more than this share of the rows is split into parts of at most this share.
+HOT_SHARE = 0.001
 
 # What a field takes in one of Spark's rows besides its content, rounded up.
 _FIELD_BYTES = 16
@@ -47,11 +49,10 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads the facts of each hot key, null included, over many tasks.
 
-    One pass over the key column finds the hot keys, and only their dimension rows are copied.
+    One pass over the key column finds the hot keys, and only their dimension rows are copied. A
+    part that is still too large for a task is split further by Spark's adaptive execution.
     """
-    fingerprint = F.xxhash64(key)
-    (hot_keys,) = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    salts = F.when(fingerprint.isin(hot_keys), SALTS).otherwise(1)
+    salts = _parts_of_key(facts, key)
     # The input partition, unlike a hash of the row, also separates equal rows; and unlike a random
     # number, it is the same when a lost task is run again.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
@@ -59,25 +60,48 @@ def salted_join(
     return _join(salted, copies.hint("merge"), [key, "_salt"], how, where).drop("_salt")
 
 
-def _join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: How, where: str) -> DataFrame:
+def _parts_of_key(facts: DataFrame, key: str) -> Column:
+    """Into how many parts each key is split. A sketch finds the at most 1 / HOT_SHARE hot ones."""
+    fingerprint, places = f"xxhash64({quoted(key)})", round(1 / HOT_SHARE)
+    sketch = f"approx_top_k({fingerprint}, {places}, {10 * places})"
+    leaders, rows = facts.selectExpr(sketch, "count(*)").first()
+    parts = {f"{item}L": math.ceil(count / (rows * HOT_SHARE)) for item, count in leaders}
+    hot = [item for item in parts if parts[item] > 1]
+    if not hot:
+        return F.lit(1)
+    # Spark searches a map from its start, so only hot keys are looked up in it.
+    entries = ", ".join(f"{item}, {parts[item]}" for item in hot)
+    return F.expr(f"if({fingerprint} IN ({', '.join(hot)}), map({entries})[{fingerprint}], 1)")
+
+
+def _join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: How, where: str
+) -> DataFrame:
     """The columns of the facts, followed by those of the dimension other than the keys."""
     theirs = {key: f"_dimension_{key}" for key in keys}
     same_keys = " AND ".join(f"{quoted(key)} = {quoted(theirs[key])}" for key in keys)
-    joined = facts.join(dimension.withColumnsRenamed(theirs), F.expr(f"{same_keys} AND ({where})"), how)
-    return joined.drop(*theirs.values())
+    condition = F.expr(f"{same_keys} AND ({where})")
+    return facts.join(dimension.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure the rows against the broadcast limit. Nothing fits if broadcasts are switched off."""
-    settings = df.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    limit = broadcast_limit(df.sparkSession)
+    if limit <= 0:
         return False
     terms = [term for field in df.schema for term in _bytes_of(quoted(field.name), field.dataType)]
     (size,) = df.selectExpr(f"sum(0L + {' + '.join(terms)})").first()
     return (size or 0) <= limit
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast in this session."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    default = min(MAX_BROADCAST_BYTES, int(smallest_heap(spark) * MAX_BROADCAST_HEAP_SHARE))
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
 def _bytes_of(value: str, kind: DataType) -> Iterator[str]:
     """SQL terms whose sum is no less than the bytes that the value takes in a row."""
     yield str(_FIELD_BYTES)

@@ -69,7 +69,7 @@ def duplicate_key_rows(df: DataFrame, key: str, then_by: Sequence[str] = ()) ->
 
 
 def key_coverage(states: DataFrame, aircraft: DataFrame, key: str) -> DataFrame:
-    """One row that counts the distinct non-null keys in each table, in both and in the first only."""
+    """One row: the distinct non-null keys in each table, in both and in the first only."""
     seen, listed = F.col("seen"), F.col("listed")
     return _key_presence(states, aircraft, key).agg(
         F.count_if(seen).alias("in_states"),

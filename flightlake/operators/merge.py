@@ -104,8 +104,8 @@ def fold_into(
 def _offers(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
     """Each source row as ``_new``, once for each ``_target_key`` that it is to replace.
 
-    A row that replaces nothing comes once. ``is_ambiguous`` is true for it if it shares a stored row
-    with another source row, and null if it matches none.
+    A row that replaces nothing comes once. ``is_ambiguous`` is true for it if it shares a stored
+    row with another source row, and null if it matches none.
     """
     offered = source.groupBy(*_named_columns(source, predicate)).agg(F.count("*").alias("_rows"))
     known = stored.select(*_named_columns(stored, predicate)).distinct()
@@ -119,7 +119,8 @@ def _offers(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
         )
         .select("_source_key", "_target_key", claims.alias("claims"))
         .withColumn("is_ambiguous", F.max("claims").over(Window.partitionBy("_source_key")) > 1)
-        .selectExpr("_source_key", "is_ambiguous", "if(is_ambiguous, NULL, _target_key) _target_key")
+        .withColumn("_target_key", F.expr("if(is_ambiguous, NULL, _target_key)"))
+        .drop("claims")
         .distinct()
     )
     whole_row = F.struct(*map(quoted, stored.columns))

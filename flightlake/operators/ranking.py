@@ -25,7 +25,7 @@ def top_values(
 def commonest(value: ColumnOrName, count: ColumnOrName) -> Column:
     """An aggregate over rows that each count one value: the commonest non-null value.
 
-    Spark's ``mode`` keeps every distinct value of a group in the memory of one task. This keeps one.
+    Spark's ``mode`` keeps all distinct values of a group in the memory of a task. This keeps one.
     """
     value = as_column(value)
     return F.min_by(value, F.when(value.isNotNull(), F.struct(-as_column(count), value)))

@@ -48,7 +48,8 @@ def steps(
     length = max(DAY, max_gap_seconds)
     own_block = _block(time, length)
     reach = F.floor((F.unix_seconds(time) + max_gap_seconds) / length)
-    previous = F.lag(F.struct(time, *columns)).over(Window.partitionBy(*keys, "_block").orderBy(time))
+    inside = Window.partitionBy(*keys, "_block").orderBy(time)
+    previous = F.lag(F.struct(time, *columns)).over(inside)
     gap = seconds_between(f"previous.{time}", time)
     return (
         df.withColumn("_block", F.explode(F.sequence(own_block, reach)))
@@ -96,7 +97,7 @@ def session_slots(
 
 
 def sessions(slots: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per session of ``session_slots``, with its times and the aggregates over its slots."""
+    """One row per session of ``session_slots``, with its times and aggregates over its slots."""
     return slots.groupBy(*keys, "session_no").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
@@ -173,7 +174,7 @@ def as_of_join(
     at one time the greatest ``tie_break`` wins. A null key matches nothing.
 
     Each key's history is cut into periods that end at the next change or hour with events. An event
-    is compared only with the periods of its own hour: usually one, and never more than one a second.
+    is compared only with the periods of its own hour: usually one, and at most one per second.
     """
     columns = [name for name in changes.columns if name not in (key, change_time)]
     takes_effect = F.unix_seconds(F.col(change_time) + F.expr("INTERVAL 999999 MICROSECONDS"))
@@ -196,7 +197,7 @@ def as_of_join(
 
 
 def _carry_forward(timeline: DataFrame, key: str) -> DataFrame:
-    """Give each dated row the latest ``_change`` as ``_current``, and the day's next time as ``_to``."""
+    """Give each dated row the latest ``_change`` as ``_current``, valid ``_to`` the next row."""
     timeline = timeline.withColumn("_block", _block("_from", DAY))
     is_change = F.col("_change").isNotNull()
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

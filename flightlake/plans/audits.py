@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.analytics import quality, traffic
 from flightlake.analytics.measures import hour_number, identifiable, totals
+from flightlake.functions.numbers import finite
 from flightlake.functions.text import without_tokens
 from flightlake.functions.times import hour_label
 from flightlake.operators.keys import key_audit, key_coverage
@@ -89,7 +90,7 @@ def reconcile(lake: Lake) -> DataFrame:
     Besides the counts, this compares a checksum of addresses, times and positions, which also shows
     a correction that has not been carried through.
     """
-    position = [F.expr(f"if(abs({axis}) <= 180, {axis}, NULL)") for axis in ("latitude", "longitude")]
+    position = [finite("latitude"), finite("longitude")]
     checksum = F.hash(without_tokens(ADDRESS), "snapshot_time", *position).cast("decimal(10, 0)")
     tables = {"bronze": lake.bronze_states, "silver": lake.silver_states, "gold": lake.gold_states}
     sums = [
@@ -149,7 +150,7 @@ def _by_hour(states: DataFrame, amounts: dict[str, Column]) -> DataFrame:
 
 
 def _added_up(hourly: Sequence[DataFrame]) -> DataFrame:
-    """The columns of all the hourly tables in one row per hour, with zero where a table has none."""
+    """The columns of all the hourly tables in one row per hour, with zero for what is lacking."""
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), hourly)
     label = hour_label("hour").alias("snapshot_hour")
     return rows.groupBy("hour").agg(label, *totals(*rows.drop("hour").columns))

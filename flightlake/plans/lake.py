@@ -26,17 +26,23 @@ STORED_SILVER_STATES = schema_of(schemas.SILVER_STATES, load_id=TEXT)
 
 @dataclass(frozen=True)
 class Lake:
-    """A lake whose layers lie under three roots, which may be on different storage."""
+    """A lake whose layers lie under three roots, which may be on different storage.
+
+    The tables that streams keep per aircraft are split into ``address_buckets`` partitions. A
+    batch rewrites only those that it touches. Choose about one per million aircraft, and keep it.
+    """
 
     spark: SparkSession
     bronze_root: str
     silver_root: str
     gold_root: str
+    address_buckets: int = 8
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> Self:
+    def at(cls, spark: SparkSession, root: str, **options: int) -> Self:
         """The lake with all three layers under one root."""
-        return cls(spark, *[join_path(root, layer) for layer in ("bronze", "silver", "gold")])
+        roots = [join_path(root, layer) for layer in ("bronze", "silver", "gold")]
+        return cls(spark, *roots, **options)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:

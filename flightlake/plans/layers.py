@@ -137,7 +137,7 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 
 def prepare_for_gold(silver: DataFrame) -> DataFrame:
-    """Make identifiers text, with the leftover ``nan`` as null, and the snapshot time an instant."""
+    """Make identifiers text, with the leftover ``nan`` as null, and the snapshot time a time."""
     texts = coerce_strings(silver, schemas.STATE_TEXTS, MISSING_AS_TEXT)
     return coerce_timestamps(texts, ["snapshot_time"])
 

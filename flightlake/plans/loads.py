@@ -40,7 +40,7 @@ def load_silver_registry(lake: Lake, bronze: DataFrame | None = None) -> None:
 
 
 def load_snapshots(lake: Lake, snapshots: DataFrame, *, skip_stored: bool = True) -> None:
-    """Append the states of parsed responses to Bronze, and flag the responses that are unreadable."""
+    """Append the states of parsed responses to Bronze, and flag the unreadable responses."""
     append = load_new_states if skip_stored else load_bronze_states
     with cached(snapshots):
         flag_unreadable(lake, snapshots)
@@ -51,7 +51,8 @@ def flag_unreadable(lake: Lake, snapshots: DataFrame) -> None:
     """Note each failed or corrupt response, once, in ``Lake.unreadable_responses``."""
     table = lake.unreadable_responses
     unreadable = snapshots.where("status IN ('failed', 'corrupt')").selectExpr(*table.schema.names)
-    merge_insert_new(unreadable, table, SAME_RESPONSE)
+    if not (table.exists() and unreadable.isEmpty()):
+        merge_insert_new(unreadable, table, SAME_RESPONSE)
 
 
 def load_bronze_states(lake: Lake, states: DataFrame) -> None:
@@ -66,7 +67,7 @@ def load_new_states(lake: Lake, states: DataFrame) -> None:
 
 
 def load_bronze_history(lake: Lake, bronze: DataFrame) -> None:
-    """Take over a history that was kept elsewhere. A new lake needs no shuffle for an ordered one."""
+    """Take over a history that was kept elsewhere. One in time order is not even shuffled."""
     if lake.bronze_states.exists():
         load_new_states(lake, bronze)
     else:
@@ -94,17 +95,21 @@ def as_load(states: DataFrame) -> DataFrame:
 
 
 def load_silver_states(lake: Lake, bronze: DataFrame) -> None:
-    """Append to Silver the states of a Bronze history that is kept outside this lake."""
+    """Append to Silver the states of a Bronze history that is kept outside this lake.
+
+    They get no ``load_id``, which tells ``refine_states`` to leave them alone.
+    """
     load = as_load(require_non_empty(bronze, "the Bronze history"))
-    lake.silver_states.append(layers.typed_states(load), clustered=is_clustered(load, BY_HOUR))
+    states = layers.typed_states(load).withColumn("load_id", F.lit(None).cast("string"))
+    lake.silver_states.append(states, clustered=is_clustered(states, BY_HOUR))
 
 
 def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
     """Bring the Silver states in step with Bronze, for some hours or for all.
 
-    What to do is read off the two tables, by counting the rows of each hour and load in both. A load
-    that Silver lacks is appended, whichever run left it behind. Only an hour in which a load has
-    another size, after a correction or a torn write, is derived anew.
+    What to do is read off the two tables, by counting the rows of each hour and load in both. A
+    load that Silver lacks is appended, whichever run left it behind. Only an hour in which a load
+    has another size, after a correction or a torn write, is derived anew.
     """
     if hours is None:
         bronze, hours = lake.bronze_states.read(), lake.bronze_states.partitions()
@@ -115,13 +120,16 @@ def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
         silver.append(layers.typed_states(bronze), clustered=True)
         return
 
-    differences = _load_differences(bronze, silver.read_partitions(hours)).collect()
+    refined = silver.read_partitions(hours)
+    differences = _load_differences(bronze, refined.where("load_id IS NOT NULL")).collect()
     stale = {row.snapshot_hour for row in differences if row.in_silver}
     missing = [row for row in differences if row.snapshot_hour not in stale]
     log.info("Silver lacks %d hourly loads; %d hours are stale", len(missing), len(stale))
     hour = F.col("snapshot_hour")
     if stale:
-        silver.replace_partitions(layers.typed_states(bronze.where(hour.isin(stale))))
+        rows = layers.typed_states(bronze).select(*refined.columns)
+        rows = rows.union(refined.where("load_id IS NULL"))
+        silver.replace_partitions(rows.where(hour.isin(stale)))
     if missing:
         loads = {row.snapshot_hour + row.load_id for row in missing}
         rows = bronze.where(hour.isin({row.snapshot_hour for row in missing}))
@@ -142,7 +150,7 @@ def _load_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def rebuild_gold(lake: Lake, layout: str = "standard") -> None:
-    """Replace Gold from the stored Silver tables. It is whole, as a new registry alters old rows."""
+    """Replace all of Gold from the stored Silver tables, since a new registry alters old rows."""
     states = require_non_empty(lake.silver_states.read(), "the Silver history").drop("load_id")
     aircraft = require_non_empty(lake.silver_aircraft.read(), "the Silver registry")
     lake.gold_states.replace(layers.gold_states(states, aircraft, layout))

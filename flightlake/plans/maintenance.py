@@ -84,9 +84,10 @@ def update_registry(lake: Lake, updates: DataFrame) -> None:
 
 
 def refresh_gold(lake: Lake) -> DataFrame:
-    """Rebuild Gold, in its layout, if it disagrees with the Silver registry; list the aircraft concerned.
+    """Rebuild Gold if it disagrees with the Silver registry, and list the aircraft concerned.
 
-    It compares the stored tables, so it also catches up on an earlier update that never reached Gold.
+    Gold keeps its layout. The stored tables are compared, so this also catches up on an earlier
+    update that never reached Gold.
     """
     gold = lake.gold_states.read()
     fields = present(gold, schemas.ENTRY_FIELDS)
@@ -120,7 +121,7 @@ def prune_registry(
     protect: Sequence[str] = (ADDRESS,),
 ) -> DataFrame:
     """Store one entry per address without empty and constant columns; return each one's verdict."""
-    entries = layers.first_entries(registry)
+    entries = layers.first_entries(registry).drop(*layers.SOURCE_ORDER)
     verdicts = materialize(column_verdicts(entries, candidates, protect))
     target.replace(drop_judged_columns(entries, verdicts))
     return verdicts

@@ -3,5 +3,5 @@
 ``data_dir`` holds the raw tables (see ``sources.raw``). A query that stores something does so in a
 temporary lake in the shared work space, and returns what it reads back from there.
 
-Where plain SQL can state a result, ``sql/`` does so under the query's name, and tests compare the two.
+Where plain SQL can state a result, ``sql/`` does so under the query's name, for tests to compare.
 """

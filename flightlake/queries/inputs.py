@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlake.analytics.fleet import described_sightings
 from flightlake.plans import layers, loads
 from flightlake.plans.lake import Lake
 from flightlake.session import concurrently
@@ -18,6 +19,11 @@ def aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.silver_aircraft(read_raw(spark, data_dir, "aircraft_registry"))
 
 
+def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rolled up to one row per address, which counts its states as ``sightings``."""
+    return described_sightings(states(spark, data_dir), aircraft(spark, data_dir))
+
+
 def landed(data_dir: str) -> tuple[str, str]:
     """The paths of the two inputs of a run: landed responses and the newest registry download."""
     return raw_path(data_dir, "snapshot_responses"), raw_path(data_dir, "registry_csv")

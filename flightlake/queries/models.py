@@ -35,7 +35,8 @@ def ground_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ground flag for every state; the last day is held out."""
     states = hold_out_last_day(inputs.states(spark, data_dir))
     predicted = GroundStatusModel.fit(states.where("NOT held_out")).transform(states)
-    return predicted.select(ADDRESS, "snapshot_time", "on_ground", "held_out", "predicted_on_ground")
+    columns = [ADDRESS, "snapshot_time", "on_ground", "held_out", "predicted_on_ground"]
+    return predicted.select(*columns)
 
 
 def flight_phase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake import schemas
-from flightlake.analytics import fleet, quality
+from flightlake.analytics import quality
 from flightlake.analytics.measures import identifiable
 from flightlake.operators import keys, profile
 from flightlake.plans import layers
@@ -56,7 +56,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the boolean state columns take."""
-    values = profile.distinct_values(read_raw(spark, data_dir, "state_vectors"), schemas.STATE_FLAGS)
+    values = profile.distinct_values(inputs.states(spark, data_dir), schemas.STATE_FLAGS)
     return values.selectExpr("column_name", "coalesce(value, 'null') AS flag_value")
 
 
@@ -98,8 +98,7 @@ def unmatched_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Gold rows get any description from the registry."""
-    seen = fleet.described_sightings(inputs.states(spark, data_dir), inputs.aircraft(spark, data_dir))
-    return quality.enrichment_coverage(seen, weight="sightings")
+    return quality.enrichment_coverage(inputs.sightings(spark, data_dir), weight="sightings")
 
 
 def _seen_and_registered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

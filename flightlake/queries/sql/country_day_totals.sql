@@ -1,5 +1,6 @@
 SELECT
-    ['day_country', 'day', 'country', 'total'][1 + grouping(snapshot_date, origin_country)] AS grain,
+    ['day_country', 'day', 'country', 'total'][1 + grouping(snapshot_date, origin_country)]
+        AS grain,
     snapshot_date,
     origin_country,
     count(*) AS n_rows,

@@ -1,5 +1,7 @@
 WITH RECURSIVE routes AS (
-    SELECT [from_lat, from_lon] AS src, [to_lat, to_lon] AS dst, count(*) AS n FROM trips GROUP BY ALL
+    SELECT [from_lat, from_lon] AS src, [to_lat, to_lon] AS dst, count(*) AS n
+    FROM trips
+    GROUP BY ALL
 ),
 cells AS (
     SELECT cell, sum(arriving) AS trips_in, sum(leaving) AS trips_out, count(*) OVER () AS n_cells

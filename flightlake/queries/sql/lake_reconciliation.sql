@@ -4,7 +4,8 @@ WITH arrivals AS (
     UNION ALL
     SELECT snapshot_hour, false
     FROM landed_silver l
-    ANTI JOIN states s ON s.icao24 IS NOT DISTINCT FROM l.icao24 AND s.snapshot_time = l.snapshot_time
+    ANTI JOIN states s
+        ON s.icao24 IS NOT DISTINCT FROM l.icao24 AND s.snapshot_time = l.snapshot_time
 )
 SELECT
     snapshot_hour,

@@ -6,7 +6,8 @@ WITH newest AS (
 compared AS (
     SELECT
         icao24,
-        CASE WHEN o.icao24 IS NULL THEN 'added' WHEN n.icao24 IS NULL THEN 'removed' ELSE 'changed' END
+        CASE WHEN o.icao24 IS NULL THEN 'added'
+            WHEN n.icao24 IS NULL THEN 'removed' ELSE 'changed' END
             AS change_kind,
         concat_ws(
             ',',

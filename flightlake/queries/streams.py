@@ -1,4 +1,4 @@
-"""Streaming jobs, each run over all that a raw table holds. They return the table that they keep."""
+"""Streaming jobs, each run over all that a raw table holds. Each returns the table it keeps."""
 
 from collections.abc import Callable
 

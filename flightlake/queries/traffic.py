@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.analytics import fleet, series, sketches, traffic
+from flightlake.analytics import series, sketches, traffic
 from flightlake.operators import ranking
 from flightlake.plans.lake import Lake
 from flightlake.plans.layers import prepare_for_gold
@@ -12,8 +12,7 @@ from flightlake.schemas import ADDRESS
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten aircraft models seen most often."""
-    seen = fleet.described_sightings(inputs.states(spark, data_dir), inputs.aircraft(spark, data_dir))
-    return traffic.top_models(seen, weight="sightings")
+    return traffic.top_models(inputs.sightings(spark, data_dir), weight="sightings")
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:

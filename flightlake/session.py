@@ -32,11 +32,23 @@ _borrowing = threading.Lock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. On a cluster, ``spark-submit`` sets ``master``."""
+    """Start a session, or return the running one. On a cluster, leave ``master`` unset."""
     builder = SparkSession.builder.appName("flightlake").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of heap that each of the application's processes has at least."""
+    settings = ["spark.driver.memory"] + ([] if is_local(spark) else ["spark.executor.memory"])
+    sizes = [spark.conf.get(name, "1g").strip().lower().removesuffix("b") for name in settings]
+    return min(int(size.rstrip("kmgt")) * 1024 ** ("kmgt".find(size[-1]) + 1) for size in sizes)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves open, until no block needs them."""

@@ -41,9 +41,8 @@ def read_csv_export(spark: SparkSession, path: str, exported: StructType) -> Dat
     text, so both come back as null.
     """
     typed = (NumericType, BooleanType)
-    schema = schema_of(
-        exported, **{field.name: TEXT for field in exported if not isinstance(field.dataType, typed)}
-    )
+    texts = {field.name: TEXT for field in exported if not isinstance(field.dataType, typed)}
+    schema = schema_of(exported, **texts)
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
     return reader.csv(path, multiLine=True, mode="FAILFAST")
 

@@ -26,7 +26,7 @@ def is_clustered(scan: DataFrame, partition_by: Sequence[str]) -> bool:
     This holds for a long history that was stored in time order. Only the given columns are read.
     """
     tasks_needed = _cores(scan) / 2
-    placed = scan.select(F.spark_partition_id().alias("task"), F.hash(*partition_by).alias("folder"))
+    placed = scan.select(F.spark_partition_id(), F.hash(*partition_by)).toDF("task", "folder")
     if placed.rdd.getNumPartitions() < tasks_needed:
         return False
     files, tasks, folders = (

@@ -72,9 +72,8 @@ def parse_registry_records(records: DataFrame) -> DataFrame:
     return (
         spread(records, "record_no")
         .select("record_no", fields_if_entry.alias("fields"))
-        .selectExpr(
-            "record_no", *[f"get(fields, {at}) AS {name}" for at, name in enumerate(REGISTRY_FIELDS)]
-        )
+        .selectExpr("record_no", *[f"get(fields, {at})" for at in range(len(REGISTRY_FIELDS))])
+        .toDF("record_no", *REGISTRY_FIELDS)
     )
 
 

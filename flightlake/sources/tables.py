@@ -194,7 +194,7 @@ def _table_settings(spark: SparkSession) -> AbstractContextManager[None]:
         {
             # The default, INT96, has no statistics, so a scan could not skip files by time.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # Opening a file costs more than filling a small one, so even a small load is shared out.
+            # Opening a file costs more than filling a small one, so even a small load is shared.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
             # By default, each partition folder is listed by a task of its own.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(

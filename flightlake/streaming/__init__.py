@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables up to date as data arrives.
 
-Snapshots can arrive many hours late and must still count, so no job has a watermark. Where the state
-is one row per hour or aircraft, Spark's state store keeps it. Where it would be as large as the
-history, the stored table is the state, and a batch reads only the partitions that it touches.
+Snapshots can arrive many hours late and must still count, so no job has a watermark. Where the
+state is one row per hour or aircraft, Spark's state store keeps it. Where it would be as large as
+the history, the stored table is the state, and a batch reads only the partitions that it touches.
 
-Every write gives the same table when its batch is run again, so a restart loses and repeats nothing.
+A batch that is run again leaves the same table, so a restart loses and repeats nothing.
 """

@@ -43,7 +43,7 @@ def positions_table(lake: Lake) -> Table:
 
 
 def filter_replays(states: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
-    """Append the first copy of each position to ``positions_table``, however late the others come."""
+    """Append the first copy of each position to ``positions_table``, however late others come."""
     positions = (
         addressed(states)
         .where(has_position())

@@ -17,22 +17,18 @@ from flightlake.analytics.measures import (
     n_rows,
     status_counts,
 )
+from flightlake.errors import LakeError
 from flightlake.functions.geo import has_position
 from flightlake.functions.times import date_of_day, hour_label
 from flightlake.operators.keys import dedupe_by_key
 from flightlake.operators.merge import fold_into, merge_insert_new, same_values
 from flightlake.plans import layers
 from flightlake.plans.lake import Lake
-from flightlake.schemas import ADDRESS, DATE, DOUBLE, INSTANT, INT, LONG, TEXT, schema_of
+from flightlake.schemas import ADDRESS, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from flightlake.sources.storage import cached, join_path
 from flightlake.sources.tables import Table
 from flightlake.streaming.runner import StreamRun
 
-# Tables with a row per aircraft are partitioned by a hash of the address, so that a batch swaps in
-# whole partitions and a failed one changes nothing. A large partition is written by many tasks.
-# Stored tables depend on this number.
-ADDRESS_BUCKETS = 8
-
 HOURLY_TRAFFIC = schema_of(
     snapshot_hour=TEXT,
     origin_country=TEXT,
@@ -62,7 +58,8 @@ _SAME_REPORT = same_values(*EMERGENCY_REPORT.names)
 def hourly_traffic_table(lake: Lake) -> Table:
     """The current figures of each hour and country, partitioned by day."""
     schema = schema_of(HOURLY_TRAFFIC, snapshot_date=DATE)
-    return Table(lake.spark, join_path(lake.gold_root, "hourly_traffic"), schema, ("snapshot_date",))
+    path = join_path(lake.gold_root, "hourly_traffic")
+    return Table(lake.spark, path, schema, ("snapshot_date",))
 
 
 def track_hourly_traffic(states: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -92,7 +89,7 @@ def track_last_positions(states: DataFrame, lake: Lake, run: StreamRun) -> Strea
         .groupBy(ADDRESS)
         .agg(F.min("snapshot_time").alias("first_seen"), F.max(sighting).alias("latest"), n_rows())
         .select(ADDRESS, "first_seen", "latest.*", "n_rows")
-        .transform(_with_bucket)
+        .transform(_with_bucket, lake)
     )
     write = _overwrite_keys(last_position_table(lake), [ADDRESS])
     return run.start(positions, write, mode="update")
@@ -117,10 +114,11 @@ def track_emergencies(states: DataFrame, lake: Lake, run: StreamRun) -> Streamin
         aircraft = batch.select(ADDRESS).distinct()
         theirs = reports.read_partitions(reports.partitions_of(batch))
         redrawn = flights.emergency_episodes(theirs.join(aircraft, ADDRESS, "left_semi"))
-        return episodes.join(aircraft, ADDRESS, "left_anti").unionByName(_with_bucket(redrawn))
+        others = episodes.join(aircraft, ADDRESS, "left_anti")
+        return others.unionByName(_with_bucket(redrawn, lake))
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(_with_bucket(batch.distinct())) as distinct_reports:
+        with cached(_with_bucket(batch.distinct(), lake)) as distinct_reports:
             merge_insert_new(distinct_reports, reports, _SAME_REPORT, same_partition=True)
             fold_into(distinct_reports, episode_table(lake), redraw)
 
@@ -140,13 +138,13 @@ def apply_registry_changes(updates: DataFrame, lake: Lake, run: StreamRun) -> St
     table = live_aircraft_table(lake)
     if not table.exists():
         never_updated = dict.fromkeys(layers.UPDATE_ORDER, F.lit(None))
-        table.append(_with_bucket(lake.silver_aircraft.read().withColumns(never_updated)))
+        table.append(_with_bucket(lake.silver_aircraft.read().withColumns(never_updated), lake))
 
     def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return dedupe_by_key(stored.unionByName(changes), ADDRESS, layers.UPDATE_ORDER, keep="last")
 
     def write(batch: DataFrame, _: int) -> None:
-        fold_into(_with_bucket(layers.newest_updates(batch)), table, newest)
+        fold_into(_with_bucket(layers.newest_updates(batch), lake), table, newest)
 
     return run.start(updates, write)
 
@@ -163,8 +161,12 @@ def _overwrite_keys(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, i
 
 
 def _per_aircraft_table(lake: Lake, path: str, schema: StructType) -> Table:
-    return Table(lake.spark, path, schema_of(schema, bucket=INT), ("bucket",))
+    table = Table(lake.spark, path, schema_of(schema, bucket=TEXT), ("bucket",))
+    if not all(bucket.endswith(f"-of-{lake.address_buckets}") for bucket in table.partitions()):
+        raise LakeError(f"{path} was not written with {lake.address_buckets} address buckets")
+    return table
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(ADDRESS), ADDRESS_BUCKETS).cast("int"))
+def _with_bucket(rows: DataFrame, lake: Lake) -> DataFrame:
+    number = F.pmod(F.xxhash64(ADDRESS), lake.address_buckets).cast("string")
+    return rows.withColumn("bucket", F.concat(number, F.lit(f"-of-{lake.address_buckets}")))

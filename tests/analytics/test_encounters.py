@@ -65,7 +65,8 @@ def test_every_close_pair_is_found_once_with_its_least_distance(any_spark, tile_
 def test_the_many_points_of_one_address_are_not_compared_with_each_other(spark):
     """Comparing them would take forty billion steps."""
     airborne = {"on_ground": False, "baro_altitude": 900.0, "latitude": 0.0, "longitude": 0.0}
-    visitor = states(spark, [state("abc001", **airborne)]).select("icao24", "snapshot_time", *airborne)
+    columns = ["icao24", "snapshot_time", *airborne]
+    visitor = states(spark, [state("abc001", **airborne)]).select(*columns)
     swarm = spark.range(200_000).selectExpr(
         "'000001'", f"timestamp'{at(0)}'", "false", "900D", "id * 1e-9", "0D"
     )

@@ -36,7 +36,8 @@ COMPANIES = {
 
 @pytest.fixture
 def aircraft(any_spark):
-    owners = [None, *(owner for usual, others in COMPANIES.items() for owner in (usual, usual, *others))]
+    spellings = [owner for usual, others in COMPANIES.items() for owner in (usual, usual, *others)]
+    owners = [None, *spellings]
     return frame(any_spark, "icao24 int, owner string", enumerate(owners))
 
 
@@ -51,7 +52,8 @@ def test_spellings_are_merged_and_similar_companies_are_not(aircraft):
 
 def test_every_aircraft_stays_under_its_company(aircraft):
     fleets = identity.with_canonical_owners(aircraft).groupBy("owner").count()
-    assert_rows(fleets, [(None, 1), *((name, 2 + len(others)) for name, others in COMPANIES.items())])
+    sizes = {name: 2 + len(others) for name, others in COMPANIES.items()}
+    assert_rows(fleets, [(None, 1), *sizes.items()])
 
 
 def test_of_equally_common_spellings_the_cleanest_stands_for_the_company(spark):

@@ -36,7 +36,8 @@ def test_each_cell_gives_a_hundred_of_its_own_rows(spark, request, tables):
 
 def test_copies_of_one_position_are_drawn_like_any_other_rows(spark):
     """A third of the rows are equal, so about a third of the sample must be."""
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0D, id / 4e3) latitude", "1D longitude")
+    latitude = "if(id % 3 = 0, 0D, id / 4e3) AS latitude"
+    rows = spark.range(30_000).selectExpr("id", latitude, "1D AS longitude")
     sample = places.map_sample(rows, F.col("id"), per_cell=1_000)
     assert 270 < sample.where("latitude = 0").count() < 400
     assert_rows(places.map_sample(rows.repartition(5), F.col("id"), per_cell=1_000), sample)

@@ -62,7 +62,8 @@ def test_frequent_call_signs_are_all_found(spark, data_dir):
 
 def test_call_signs_at_the_threshold_are_told_apart_among_far_more_than_the_sketch_holds(spark):
     """Of 400,000 states, 2,000 make a call sign frequent and 1,599 are too few."""
-    sign = """CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 200 = 1 AND id < 319800 THEN 'just out'
+    sign = """CASE WHEN id % 200 = 0 THEN 'just in'
+                   WHEN id % 200 = 1 AND id < 319800 THEN 'just out'
                    WHEN id % 3 = 0 THEN 'placeholder' ELSE string(id) END AS callsign"""
     seen = spark.range(400_000, numPartitions=8).selectExpr(sign)
     counts = Counter(seen.toArrow()["callsign"].to_pylist())
@@ -71,8 +72,8 @@ def test_call_signs_at_the_threshold_are_told_apart_among_far_more_than_the_sket
 
 
 def test_approximate_quartiles_lie_within_a_percent_of_rank(spark, data_dir):
-    exact = run_sql("SELECT velocity FROM state_vectors WHERE isfinite(velocity) ORDER BY 1", data_dir)
-    speeds = exact["velocity"].to_pylist()
+    exact = run_sql("SELECT velocity FROM state_vectors WHERE isfinite(velocity)", data_dir)
+    speeds = sorted(exact["velocity"].to_pylist())
     estimates = sorted(traffic.velocity_quartiles_approx(spark, data_dir).collect())
     assert [row.probability for row in estimates] == [0.25, 0.5, 0.75]
     for probability, speed, count in estimates:

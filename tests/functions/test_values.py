@@ -65,7 +65,7 @@ def test_a_share_of_nothing_is_null(spark):
 
 
 def test_any_unicode_white_space_is_blank(spark):
-    blank = dict.fromkeys(["", " ", "\t\n", " 　"], True)
+    blank = dict.fromkeys(["", " ", "\t\n", "\u00a0\u3000"], True)
     assert_maps(spark, "string", is_blank("value"), blank | {" a ": False, None: None})
 
 

@@ -81,6 +81,7 @@ _ADDRESSES += [f"abc{number:03}" for number in range(8)]
 _NAMES = [None, "", " ", "nan", "Acme", "ACME ", 'Air "One", Ltd', "a\\", "two\r\nlines", "ｚ", "😀"]
 _DATES = [None, "", "1998", "1998-02-30", "1998-3-1", " 1998-03-01", "0000-01-01", "unknown"]
 _DATES += ["1000-02-28", "1969-12-31", "1998-03-01", "2000-02-29", "2099-01-01"]
+_MISFITS = ["n/a", "", "12.75", -3, "true", False, [1, "2"], {"a": 1}, "[1]", 2**40]
 # Places on the seams of the map, with neighbours near enough to meet.
 _PLACES = [(0.0, 0.0), (-0.0, -0.004), (90.0, 10.0), (89.995, -170.0), (-90.0, 0.0), (10.0, 180.0)]
 _PLACES += [(10.0, -180.0), (10.004, 179.996), (-0.5, -0.5), (48.001, 2.001), (48.011, 2.012)]
@@ -181,15 +182,14 @@ class _Draw(random.Random):
             is_number = isinstance(value, int | float) and not isinstance(value, bool)
             if is_number and not abs(value) < 2**53:
                 return "NaN"
-            odd = self.one_of("n/a", "", "12.75", -3, "true", False, [1, "2"], {"a": 1}, "[1]", 2**40)
-            return odd if self.random() < 0.1 else value
+            return self.choice(_MISFITS) if self.random() < 0.1 else value
 
         values = [sent(value) for value in list(self.state().values())[:17]]
         return [*values, 1][: self.one_of(0, 1, 9, 18, *[17] * 8)]
 
     def responses(self) -> list[dict]:
         payloads = [None, "", "{}", "[]", "null", "7", "<html>", '{"time": 1, "states": [["cut"']
-        payloads += ['{"states": null}', '{"states": []}', '{"states": [["a"], 1]}', '{"states": 1}']
+        payloads += ['{"states": null}', '{"states": []}', '{"states": [[], 1]}', '{"states": 1}']
         payloads += ['{"states": [["a"], null]}', '{"time": "1", "states": [["a"]]}']
         payloads += ['{"time": 1.5, "states": [["a"]]}', '{"states": [["a"]]} trailing']
         payloads += ['[{"states": [["a"]]}]', '{"time": 99999999999, "states": [["a"]]}']

@@ -22,7 +22,7 @@ def flying(spark, points):
 def test_each_centre_lies_at_the_mean_of_the_rows_nearest_to_it(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points = run_sql(AIRBORNE, data_dir).to_pandas().to_numpy()
-    clusters = flight_phase_clusters(spark, data_dir).toArrow().to_pandas().sort_values("cluster_no")
+    clusters = flight_phase_clusters(spark, data_dir).orderBy("cluster_no").toArrow().to_pandas()
     assert list(clusters.cluster_no) == [1, 2, 3, 4, 5]
     assert clusters.baro_altitude.is_monotonic_increasing
 

@@ -15,9 +15,9 @@ from tests.made_up import DAY, HOUR, INF, NAN, frame, state, states, write_table
 
 COUNTS_A_DAY_EARLIER = """
     SELECT origin_country, count(DISTINCT icao24) AS day_before,
-           strftime(coalesce(server_timestamp, extraction_timestamp) + INTERVAL 1 DAY, '%Y-%m-%d-%H')
-               AS snapshot_hour
-    FROM state_vectors GROUP BY ALL
+           strftime(time + INTERVAL 1 DAY, '%Y-%m-%d-%H') AS snapshot_hour
+    FROM (SELECT *, coalesce(server_timestamp, extraction_timestamp) AS time FROM state_vectors)
+    GROUP BY ALL
 """
 
 
@@ -38,7 +38,7 @@ def test_faulty_altitudes_do_not_tilt_the_fit(spark):
     faults = [state(baro_altitude=500.0, geo_altitude=value) for value in (1e6, NAN, INF, None)]
     model = GeoAltitudeModel.fit(states(spark, good + faults))
     asked = [state(baro_altitude=value, latitude=NAN) for value in (5_000.0, 1.79e308, NAN)]
-    usual, huge, missing = (row[0] for row in states(spark, asked).select(model.prediction()).collect())
+    (usual,), (huge,), (missing,) = states(spark, asked).select(model.prediction()).collect()
     assert usual == pytest.approx(5_170, abs=1) and np.isfinite(huge) and missing is None
 
 
@@ -68,9 +68,9 @@ def test_a_history_with_one_flag_or_none_still_gives_a_status(spark, flag):
 def test_the_last_day_teaches_nothing(spark, tmp_path):
     """It has far more rows than the day before, and they all say something else."""
     rows = [
-        state(seconds=day * DAY, baro_altitude=100.0 * n, geo_altitude=100.0 * n + gap, on_ground=flag)
+        state(seconds=day * DAY, baro_altitude=height, geo_altitude=height + gap, on_ground=flag)
         for day, count, gap, flag in [(0, 5, 50, False), (1, 100, -400, True)]
-        for n in range(count)
+        for height in range(0, 100 * count, 100)
     ]
     data_dir = write_tables(tmp_path, state_vectors=rows)
     altitudes = result_of(models.geo_altitude_imputation, spark, data_dir)
@@ -83,7 +83,8 @@ def test_the_inferred_type_beats_the_commonest_one(spark, sample_dir):
     rows = result_of(models.typecode_inference, spark, sample_dir)
     unseen, taught = rows[rows.held_out], rows[~rows.held_out].known_typecode.dropna()
     assert len(unseen) >= 30 and set(rows.predicted_typecode) <= set(taught)
-    assert rows.held_out.equals(rows.known_typecode.notna() & rows.icao24.str.endswith(tuple("0123")))
+    ends_low = rows.icao24.str.endswith(tuple("0123"))
+    assert rows.held_out.equals(rows.known_typecode.notna() & ends_low)
     right = (unseen.predicted_typecode == unseen.known_typecode).sum()
     assert right > (unseen.known_typecode == taught.mode()[0]).sum()
 

@@ -60,7 +60,7 @@ def test_probabilities_must_be_probabilities(spark, probabilities):
         exact_quantiles(values(spark, [1.0]), "value", probabilities)
 
 
-@pytest.mark.parametrize("sample", [[5.0, 5.0], [0.0, 1.0, 2.0, 8.0], _draw.normal(size=999).tolist()])
+@pytest.mark.parametrize("sample", [[5.0, 5.0], [0.0, 1.0, 2.0, 8.0], _draw.normal(size=999)])
 def test_a_histogram_has_every_bin_and_every_value(spark, sample):
     counts, edges = (part.tolist() for part in np.histogram(sample, 40))
     expected = zip(range(1, 41), edges, edges[1:], counts)

@@ -54,13 +54,14 @@ def test_an_upsert_within_partitions_leaves_the_others_alone(target):
 
 def test_several_rows_for_one_target_row_are_refused(target):
     before = files_in(target.path)
+    source = rows(target.spark, (1, "x", "p"), (1, "x", "p"), (3, "y", "p"))
     with pytest.raises(AmbiguousMergeError):
-        merge_upsert(rows(target.spark, (1, "x", "p"), (1, "x", "p"), (3, "y", "p")), target, SAME_ID)
+        merge_upsert(source, target, SAME_ID)
     assert files_in(target.path) == before
 
 
 def test_a_row_that_is_set_aside_changes_none_of_its_targets(target, tmp_path):
-    """Row 0 and row 1 both claim stored row 1, so row 1 must not update the stored rows 2 either."""
+    """Rows 0 and 1 both claim stored row 1, so row 1 must not update the stored rows 2 either."""
     side = Table(target.spark, str(tmp_path / "side"))
     rivals = [(0, "x", "p"), (1, "y", "p")]
     near = "source.part = target.part AND target.id BETWEEN source.id AND source.id + 1"

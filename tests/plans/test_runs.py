@@ -19,7 +19,8 @@ SECOND_STATES = [("c", at(0)), ("a", at(HOUR)), ("a", at(HOUR))]
 
 
 def inputs(spark, responses, model="Swift"):
-    return frame(spark, schemas.RESPONSES, responses), registry(spark, {"icao24": "a", "model": model})
+    download = registry(spark, {"icao24": "a", "model": model})
+    return frame(spark, schemas.RESPONSES, responses), download
 
 
 def assert_every_layer_holds(lake: Lake, expected) -> None:
@@ -89,6 +90,14 @@ def test_an_hour_that_silver_holds_only_in_part_is_derived_anew(loaded):
     assert_every_layer_holds(loaded, FIRST_STATES)
 
 
+def test_deriving_an_hour_anew_keeps_the_states_that_came_from_outside(spark, loaded):
+    loads.load_silver_states(loaded, bronze(spark, [state("outside")]))
+    maintenance.apply_corrections(loaded, bronze(spark, [state("a", velocity=1.0)]))
+    loads.refine_states(loaded)
+    first_hour = loaded.read_hours(last="2024-02-29-00").select("icao24", "velocity")
+    assert_rows(first_hour, [("a", 1.0), ("a", 1.0), (None, None), ("outside", None)])
+
+
 def test_the_bulk_run_looks_for_no_repeats(spark, loaded):
     runs.run_compact(loaded, *inputs(spark, FIRST))
     assert_every_layer_holds(loaded, FIRST_STATES * 2)
@@ -188,6 +197,13 @@ def test_compaction_rewrites_only_fragmented_hours_and_silver_stays_in_step(spar
     assert files_in(lake.silver_states.path) == silver
 
 
+def test_the_pruned_registry_has_only_the_kept_columns_in_their_order(spark, lake):
+    entries = [{"icao24": key, "owner": key, "model": key, "adsb": "true"} for key in "ab"]
+    target = lake.silver_table("pruned")
+    maintenance.prune_registry(registry(spark, *entries), target, protect=["icao24", "built"])
+    assert target.read().columns == ["icao24", "model", "owner", "built"]
+
+
 def test_gold_is_rebuilt_only_if_an_update_changes_what_it_shows(spark, loaded):
     def update(**entry):
         row = {"update_id": 1, "changed_at": at(0), "icao24": "a"} | entry

@@ -8,8 +8,9 @@ from flightlake.sources.tables import scan_table
 from tests.comparison import assert_rows, files_in
 from tests.made_up import at, frame
 
-TEXTS = ["001234", " padded  ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "a\r\nb"]
-TEXTS += ["cr\r", "\n", " ", "\t", "#hash", "null", "\\N", "Côte d’Ivoire 😀", "text", "x" * 100_000]
+TEXTS = ["001234", " padded  ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines"]
+TEXTS += ["a\r\nb", "cr\r", "\n", " ", "\t", "#hash", "null", "\\N", "Côte d’Ivoire 😀", "text"]
+TEXTS += ["\0", "a\0b", "\ufeffmark", "\uffff", "\u2028", "x" * 100_000]
 ROWS = [(text, 0.1 + 0.2 * number, number % 2 == 0, text) for number, text in enumerate(TEXTS)]
 COLUMNS = "text string, number double, flag boolean, last string"
 

@@ -52,7 +52,8 @@ def test_rows_are_brought_to_the_declared_schema(spark, partitioned):
 
 
 def test_partitions_are_found_whatever_their_values(spark, partitioned):
-    wanted = partitioned.partitions_of(frame(spark, COLUMNS, [(0, "a/b: c"), (0, None), (0, "new")]))
+    arriving = frame(spark, COLUMNS, [(0, "a/b: c"), (0, None), (0, "new")])
+    wanted = partitioned.partitions_of(arriving)
     assert_rows(partitioned.read_partitions(wanted), ROWS[2:])
     assert_rows(partitioned.read_partitions(["new"]), [])
 

@@ -1,17 +1,19 @@
 """Streams end in the same tables whatever the order of arrival, the batches and the restarts."""
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flightlake.errors import LakeError
 from flightlake.plans.lake import Lake
 from flightlake.queries import inputs
 from flightlake.queries.sql_text import sql_text
 from flightlake.sources.raw import RAW_TABLES, raw_path
+from flightlake.sources.storage import new_work_folder
 from flightlake.streaming import ingest, live
 from flightlake.streaming.runner import StreamRun, stream_responses, stream_table
 from tests.comparison import assert_rows, run_sql
@@ -22,7 +24,11 @@ JOBS = {
     "stream_snapshot_ingest": (ingest.ingest_stream, "snapshot_responses", Lake.silver_states.fget),
     "stream_replay_filter": (ingest.filter_replays, "state_vectors", ingest.positions_table),
     "stream_gold_enrichment": (ingest.enrich_stream, "state_vectors", ingest.live_gold_table),
-    "stream_hourly_traffic": (live.track_hourly_traffic, "state_vectors", live.hourly_traffic_table),
+    "stream_hourly_traffic": (
+        live.track_hourly_traffic,
+        "state_vectors",
+        live.hourly_traffic_table,
+    ),
     "stream_last_known_position": (
         live.track_last_positions,
         "state_vectors",
@@ -76,6 +82,13 @@ def test_a_crash_between_batches_of_unordered_rows_changes_nothing(
         assert lake.bronze_states.read().count() == len(expected)
 
 
+def test_another_number_of_buckets_than_the_stored_one_is_refused(spark, lake, odd_dir):
+    states = stream_table(spark, raw_path(odd_dir, "state_vectors"), RAW_TABLES["state_vectors"])
+    live.track_emergencies(states, lake, StreamRun(new_work_folder(spark))).awaitTermination()
+    with pytest.raises(LakeError, match="16 address buckets"):
+        live.episode_table(replace(lake, address_buckets=16))
+
+
 def test_files_are_taken_in_once_however_old_they_are_when_they_land(spark, lake, tmp_path: Path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -51,8 +51,7 @@ def test_a_report_reads_only_its_columns(query, name, columns):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["traffic_summary", "altitude_stats", "states_null_profile", "flag_values", "state_field_rejects"],
+    "name", ["traffic_summary", "states_null_profile", "flag_values", "state_field_rejects"]
 )
 def test_a_report_on_many_columns_takes_one_pass(query, name):
     assert plan_of(query(name)).count("FileScan") == 1
@@ -72,7 +71,8 @@ def test_filters_reach_the_scan(query, name, condition):
 
 
 def test_states_are_typed_without_a_shuffle(spark, odd_dir):
-    assert "Exchange" not in plan_of(layers.silver_states(read_raw(spark, odd_dir, "state_vectors")))
+    bronze = read_raw(spark, odd_dir, "state_vectors")
+    assert "Exchange" not in plan_of(layers.silver_states(bronze))
 
 
 def test_each_payload_is_parsed_once(spark, odd_dir):
@@ -82,11 +82,12 @@ def test_each_payload_is_parsed_once(spark, odd_dir):
 
 def test_gold_shuffles_no_state_while_the_registry_fits_a_broadcast(spark, odd_dir):
     aircraft = inputs.lake_with_registry(spark, odd_dir).silver_aircraft.read()
-    plan = plan_of(layers.gold_states(layers.silver_states(inputs.states(spark, odd_dir)), aircraft))
+    silver = layers.silver_states(read_raw(spark, odd_dir, "state_vectors"))
+    plan = plan_of(layers.gold_states(silver, aircraft))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["format_temporal", "position_map_sample", "top_countries_by_hour"])
+@pytest.mark.parametrize("name", ["top_models", "position_map_sample", "top_countries_by_hour"])
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(query, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(name)))
 

@@ -1,4 +1,4 @@
-"""The library leaves a session as it found it, and runs jobs side by side on the caller's behalf."""
+"""The library leaves a session as it found it, and runs jobs side by side for its caller."""
 
 import threading
 import time
