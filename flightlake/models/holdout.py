@@ -1,4 +1,4 @@
-"""Splitting the history by time, so that a model is judged on a day that it has not seen."""
+"""Splitting the history by time, so that a model is scored on a day that it has not seen."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

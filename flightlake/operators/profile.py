@@ -63,7 +63,7 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_verdicts(
     df: DataFrame, candidates: Iterable[str] | None = None, protect: Sequence[str] = ()
 ) -> DataFrame:
-    """Judge each candidate column: ``empty``, ``constant`` (one value besides null) or ``kept``.
+    """Call each candidate column ``empty``, ``constant`` (one value besides null) or ``kept``.
 
     Protected columns are always kept. So is every column of a table without rows, which says
     nothing about them.
@@ -86,7 +86,7 @@ def column_verdicts(
     return profile if names else profile.limit(0)
 
 
-def drop_judged_columns(df: DataFrame, verdicts: DataFrame) -> DataFrame:
+def apply_verdicts(df: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Drop the columns that ``column_verdicts``, at one row per column, did not keep."""
     return df.drop(*[row.column_name for row in verdicts.where("verdict != 'kept'").collect()])
 
@@ -102,7 +102,7 @@ def drop_constant_columns(
     df: DataFrame, candidates: Iterable[str] | None = None, protect: Sequence[str] = ()
 ) -> DataFrame:
     """Drop the candidate columns that have at most one distinct value besides null."""
-    return drop_judged_columns(df, column_verdicts(df, candidates, protect))
+    return apply_verdicts(df, column_verdicts(df, candidates, protect))
 
 
 def empty_columns_by_group(df: DataFrame, group: str) -> DataFrame:

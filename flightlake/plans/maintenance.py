@@ -12,7 +12,7 @@ from flightlake import schemas
 from flightlake.operators.coercion import coerce_numeric
 from flightlake.operators.columns import present
 from flightlake.operators.merge import merge_insert_new, merge_upsert
-from flightlake.operators.profile import column_verdicts, drop_judged_columns
+from flightlake.operators.profile import apply_verdicts, column_verdicts
 from flightlake.plans import layers, loads
 from flightlake.plans.lake import Lake
 from flightlake.schemas import ADDRESS
@@ -123,5 +123,5 @@ def prune_registry(
     """Store one entry per address without empty and constant columns; return each one's verdict."""
     entries = layers.first_entries(registry).drop(*layers.SOURCE_ORDER)
     verdicts = materialize(column_verdicts(entries, candidates, protect))
-    target.replace(drop_judged_columns(entries, verdicts))
+    target.replace(apply_verdicts(entries, verdicts))
     return verdicts

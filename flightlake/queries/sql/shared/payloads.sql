@@ -2,7 +2,7 @@
 WITH documents AS (
     SELECT *, CAST(if(json_valid(payload), payload, NULL) AS JSON) AS body FROM snapshot_responses
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         coalesce(
@@ -21,4 +21,4 @@ SELECT
         if(readable AND epoch_seconds BETWEEN -9223372036 AND 9223372036, epoch_seconds, NULL)
     ) AS server_timestamp,
     if(readable, json_extract(body, '$.states[*]'), []) AS vectors
-FROM judged
+FROM checked

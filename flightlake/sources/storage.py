@@ -3,10 +3,13 @@
 Whatever must outlive an executor goes below the folder named by ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flightlake-")
-        file_system, path = _resolve(spark, folder)
-        file_system.deleteOnExit(path)
+        folder = _local_folder() if is_local(spark) else context.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -78,6 +79,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="flightlake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _make_folder(spark: SparkSession):
     folder = join_path(shared_folder(spark), f"flightlake-{uuid.uuid4().hex}")
     file_system, path = _resolve(spark, folder)

@@ -8,19 +8,24 @@ import pytest
 from flightlake.sources import storage
 
 
-def test_work_goes_below_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(storage.new_work_folder(spark)).parent == shared
+def test_the_shared_folder_is_the_one_that_the_session_names():
+    cluster = Mock(conf={"spark.checkpoint.dir": "hdfs:///work"})
+    assert storage.shared_folder(cluster) == "hdfs:///work"
 
-    before = set(shared.glob("*/rdd-*"))
+
+def test_all_work_goes_below_the_shared_folder(spark):
+    shared = Path(storage.shared_folder(spark))
+    assert Path(storage.new_work_folder(spark)).is_relative_to(shared)
+
+    before = set(shared.rglob("rdd-*"))
     rows = storage.materialize(spark.range(3))
-    assert set(shared.glob("*/rdd-*")) - before
+    assert set(shared.rglob("rdd-*")) - before
     assert rows.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    cluster = Mock(conf={}, **{"sparkContext.master": master})
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)
