@@ -38,7 +38,8 @@ def exact_quantiles(
         # As a struct, a group also joins with itself when one of its keys is null.
         .select(F.struct(F.lit(0), *by).alias("group"), F.col("_value").alias("value"), "rows")
     )
-    resolutions = _BAND_RESOLUTIONS if counts.count() > values_per_task else ()
+    large_groups = counts.groupBy("group").count().where(F.col("count") > values_per_task)
+    resolutions = () if large_groups.isEmpty() else _BAND_RESOLUTIONS
     levels = [*(_band("value", resolution) for resolution in resolutions), F.col("value")]
 
     bands = counts.groupBy("group", levels[0].alias("band")).agg(F.sum("rows").alias("rows"))

@@ -34,24 +34,15 @@ def null_profile(df: DataFrame) -> DataFrame:
 def column_cardinality(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """For each column present, the exact number of its non-null values and whether it varies."""
     names, kinds = present(df, columns), dict(df.dtypes)
+    every_name = F.explode(F.lit(names).cast("array<string>")).alias("column_name")
+    tally = df.sparkSession.range(1, numPartitions=1).select(every_name, F.lit(0).alias("n"))
     # Several `count_distinct` would shuffle each value in a row as wide as all of the columns.
-    alike = [
-        df.unpivot([], list(map(quoted, group)), "column_name", "value").distinct()
-        for _, group in groupby(sorted(names or df.columns, key=kinds.get), kinds.get)
-    ]
-    position = F.array_position(F.lit(df.columns), F.col("column_name")).alias("position")
-    values = reduce(DataFrame.union, [part.dropna().select(position) for part in alike])
-
-    def distinct(name: str) -> str:
-        return f"count_if(position = {df.columns.index(name) + 1})"
-
-    profile = _per_column(
-        values,
-        names or df.columns,
-        n_distinct=distinct,
-        is_constant=lambda name: f"{distinct(name)} <= 1",
+    for _, same_type in groupby(sorted(names, key=kinds.get), kinds.get):
+        values = df.unpivot([], list(map(quoted, same_type)), "column_name", "value").dropna()
+        tally = tally.union(values.distinct().select("column_name", F.lit(1)))
+    return tally.groupBy("column_name").agg(
+        F.sum("n").alias("n_distinct"), (F.sum("n") <= 1).alias("is_constant")
     )
-    return profile if names else profile.limit(0)
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

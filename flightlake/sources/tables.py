@@ -196,6 +196,9 @@ def _table_settings(spark: SparkSession) -> AbstractContextManager[None]:
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Opening a file costs more than filling a small one, so even a small load is shared.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+            # Rewriting a file costs by its size. With the default of 4 MB for opening one, Spark
+            # would deal out small files by number, and all of the largest to one task.
+            "spark.sql.files.openCostInBytes": "128k",
             # By default, each partition folder is listed by a task of its own.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
                 spark.sparkContext.defaultParallelism

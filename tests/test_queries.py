@@ -1,7 +1,9 @@
 """Every query that has SQL gives the same columns, types and rows as that SQL."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -89,3 +91,8 @@ def test_all_sql_belongs_to_a_query():
 
 def test_every_query_says_what_it_returns():
     assert [name for name, query in all_queries().items() if not query.__doc__] == []
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)` \|", guide)) == sorted(all_queries())
