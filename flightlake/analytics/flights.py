@@ -14,6 +14,7 @@ from flightlake.operators import sequences
 from flightlake.operators.coercion import epoch_to_timestamp
 from flightlake.operators.ranking import commonest
 from flightlake.schemas import ADDRESS
+from flightlake.sources.storage import materialize
 
 # After a longer silence, nothing is assumed about what the aircraft did.
 MAX_GAP_SECONDS = 1_800
@@ -27,13 +28,9 @@ def flight_legs(states: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> Da
     """One row per unbroken stretch in the air, with its peaks and its usual call sign."""
     airborne = addressed(states).where(~F.col("on_ground"))
     peaks = ("max_baro_altitude", "max_velocity")
-    slots = sequences.session_slots(
-        airborne,
-        [ADDRESS],
-        "snapshot_time",
-        max_gap_seconds,
-        max_of("baro_altitude"),
-        max_of("velocity"),
+    slot_peaks = max_of("baro_altitude"), max_of("velocity")
+    slots = materialize(
+        sequences.session_slots(airborne, [ADDRESS], "snapshot_time", max_gap_seconds, *slot_peaks)
     )
     callsigns = (
         airborne.where(F.col("callsign") != "")

@@ -18,9 +18,10 @@ _QUANTILE_ACCURACY = 500
 def flight_envelopes(states: DataFrame) -> DataFrame:
     """``FEATURES`` for each aircraft seen in flight. They are quantiles, so faults do not count."""
 
-    def quantile(measure: str, probability: float) -> Column:
+    def quantile(measure: str, probability: float | list[float]) -> Column:
         return F.percentile_approx(finite(measure), probability, _QUANTILE_ACCURACY)
 
+    rates = quantile("vertical_rate", [0.01, 0.99])
     return (
         identifiable(states)
         .where(~F.col("on_ground") & is_finite("velocity") & is_finite("baro_altitude"))
@@ -28,8 +29,8 @@ def flight_envelopes(states: DataFrame) -> DataFrame:
         .agg(
             quantile("velocity", 0.7).alias("cruise_speed"),
             quantile("baro_altitude", 0.8).alias("cruise_altitude"),
-            quantile("vertical_rate", 0.99).alias("climb_rate"),
-            quantile("vertical_rate", 0.01).alias("descent_rate"),
+            rates[1].alias("climb_rate"),
+            rates[0].alias("descent_rate"),
         )
         .fillna(0.0)
     )

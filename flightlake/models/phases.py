@@ -11,7 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.numbers import is_finite
+from flightlake.errors import LakeError
+from flightlake.functions.numbers import finite, is_finite
 from flightlake.sources.storage import materialize
 
 MEASURES = ("velocity", "baro_altitude", "vertical_rate")
@@ -23,6 +24,8 @@ _TOLERANCE = 0.02
 # A fit that leaves more than this share of the spread may be a local optimum, so others are tried.
 _GOOD_FIT = 0.25
 _MAX_STARTS = 6
+_MAX_PASSES = 100
+_SHRINKAGE = 2.0**600
 
 Point = tuple[float, ...]
 
@@ -42,7 +45,7 @@ def flight_phases(states: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """
     measured = reduce(and_, map(is_finite, MEASURES))
     points = states.where(~F.col("on_ground") & measured).select(*MEASURES)
-    n_points, *deviations = points.agg(F.count("*"), *map(F.stddev_pop, MEASURES)).first()
+    n_points, *deviations = points.agg(F.count("*"), *map(_deviation, MEASURES)).first()
     scale = tuple(deviation or 1.0 for deviation in deviations)
     spread = n_points * sum(map(bool, deviations))
     clusters = _settle(points, _centres_on_grid(points, scale, spread, k, seed), scale, k)
@@ -59,6 +62,14 @@ def flight_phases(states: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     )
 
 
+def _deviation(measure: str) -> Column:
+    """The standard deviation, also of absurd values whose squares no double can hold."""
+    shrunk = F.stddev_pop(F.col(measure) / _SHRINKAGE)
+    deviation = F.coalesce(finite(F.stddev_pop(measure)), shrunk * _SHRINKAGE)
+    # That of equal values need not come out as exactly zero.
+    return F.when(F.min(measure) < F.max(measure), deviation).otherwise(0.0)
+
+
 def _centres_on_grid(
     points: DataFrame, scale: Point, spread: int, k: int, seed: int
 ) -> list[Point]:
@@ -89,9 +100,11 @@ def _centres_on_grid(
 def _settle(points: DataFrame, centres: list[Point], scale: Point, k: int) -> list[_Cluster]:
     """Lloyd's iteration on all points, until each centre has rows and lies at their mean.
 
-    It ends because each pass that moves or adds a centre lowers the summed squared distance.
+    From the grid's centres this takes one or two passes.
     """
-    while centres:
+    if not centres:
+        return []
+    for _ in range(_MAX_PASSES):
         clusters = _assign(points, sorted(centres, key=lambda c: (c[_ALTITUDE], c)), scale)
         centres = [cluster.mean for cluster in clusters]
         outlier = _farthest_point(points, centres, scale) if len(clusters) < k else None
@@ -99,13 +112,16 @@ def _settle(points: DataFrame, centres: list[Point], scale: Point, k: int) -> li
             centres = [cluster.mean for cluster in _assign(points, [*centres, outlier], scale)]
         elif all(_distance(c.centre, c.mean, scale) <= _TOLERANCE for c in clusters):
             return clusters
-    return []
+    raise LakeError(f"the flight phases did not settle within {_MAX_PASSES} passes")
 
 
 def _assign(points: DataFrame, centres: Sequence[Point], scale: Point) -> list[_Cluster]:
     """The clusters that have rows. A point as near to two centres goes to the earlier one."""
     # Summing equal values can miss their mean by a hair, which would look like a further point.
-    means = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in MEASURES]
+    means = [
+        F.least(F.greatest(F.avg(F.col(name) / unit) * unit, F.min(name)), F.max(name))
+        for name, unit in zip(MEASURES, scale)
+    ]
     summaries = (
         points.withColumn("distances", _squared_distances(centres, scale))
         .groupBy(F.expr("array_position(distances, array_min(distances)) - 1"))

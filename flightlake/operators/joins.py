@@ -52,7 +52,11 @@ def salted_join(
     One pass over the key column finds the hot keys, and only their dimension rows are copied. A
     part that is still too large for a task is split further by Spark's adaptive execution.
     """
-    salts = _parts_of_key(facts, key)
+    # Equal keys of different types have different hashes.
+    kind, value = dict(facts.dtypes)[key], quoted(key)
+    if dict(dimension.dtypes)[key] != kind:
+        value = f"try_cast({value} AS {kind})"
+    salts = _parts_of_key(facts, f"xxhash64({value})")
     # The input partition, unlike a hash of the row, also separates equal rows; and unlike a random
     # number, it is the same when a lost task is run again.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
@@ -60,9 +64,9 @@ def salted_join(
     return _join(salted, copies.hint("merge"), [key, "_salt"], how, where).drop("_salt")
 
 
-def _parts_of_key(facts: DataFrame, key: str) -> Column:
+def _parts_of_key(facts: DataFrame, fingerprint: str) -> Column:
     """Into how many parts each key is split. A sketch finds the at most 1 / HOT_SHARE hot ones."""
-    fingerprint, places = f"xxhash64({quoted(key)})", round(1 / HOT_SHARE)
+    places = math.ceil(1 / HOT_SHARE)
     sketch = f"approx_top_k({fingerprint}, {places}, {10 * places})"
     leaders, rows = facts.selectExpr(sketch, "count(*)").first()
     parts = {f"{item}L": math.ceil(count / (rows * HOT_SHARE)) for item, count in leaders}

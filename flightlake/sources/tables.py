@@ -89,7 +89,9 @@ class Table:
         """The rows of some partitions. Unlike a filter, this does not even list the others."""
         stored = self._partition_folders()
         folders = [stored[value] for value in partitions if value in stored]
-        return _read(self.spark, self.path, self.schema, folders) if folders else self._no_rows()
+        if not folders:
+            return no_rows(self.spark, self.schema or self.read().schema)
+        return _read(self.spark, self.path, self.schema, folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They must not be read from it."""
@@ -131,9 +133,6 @@ class Table:
         has_its_types = rows.schema.simpleString() == self.schema.simpleString()
         return rows if has_its_types else rows.to(self.schema)
 
-    def _no_rows(self) -> DataFrame:
-        return no_rows(self.spark, self.schema or self.read().schema)
-
     def _partition_folders(self) -> dict[str, str]:
         prefix = f"{self.partition_by[0]}="
         return {

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flightlake.schemas import RESPONSES
+from flightlake.session import default_settings
 from flightlake.sources.snapshots import is_table, texts_as_responses
 
 # A backlog is taken in batches of at most this size, so that a failure costs only one of them.
@@ -55,10 +56,8 @@ class StreamRun:
     ) -> StreamingQuery:
         """Hand each batch of the stream, with its number, to ``write``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(write)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        # A stream's partitions are not adapted to its data, so the default of 200 rarely fits.
+        cores = stream.sparkSession.sparkContext.defaultParallelism
+        with default_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(cores)}):
+            return writer.trigger(**trigger).foreachBatch(write).start()

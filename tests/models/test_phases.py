@@ -41,3 +41,11 @@ def test_with_few_points_each_is_a_centre_however_close_they_lie(spark):
         flight_phases(flying(spark, points)),
         [(1, 0.1, 900.0, 0.0, 30), (2, 0.1, 900.001, 0.0, 1), (3, 0.1, 9_000.0, 0.0, 1)],
     )
+
+
+def test_values_too_large_to_square_still_settle(spark):
+    points = [(100.0, 900.0, 0.0)] * 3 + [(1.7e308, 1_000.0, 0.0)] * 2 + [(100.0, 1e300, -1e300)]
+    assert_rows(
+        flight_phases(flying(spark, points)),
+        [(1, *points[0], 3), (2, *points[3], 2), (3, *points[5], 1)],
+    )
