@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.analytics.fleet import described_sightings
-from flightlake.plans import layers, loads
+from flightlake.plans import layers, loads, runs
 from flightlake.plans.lake import Lake
 from flightlake.session import concurrently
 from flightlake.sources.raw import raw_path, read_raw
@@ -60,3 +60,11 @@ def lake_with_gold(spark: SparkSession, data_dir: str, layout: str = "standard")
     )
     loads.rebuild_gold(lake, layout)
     return lake
+
+
+def lake_with_all_layers(spark: SparkSession, data_dir: str) -> Lake:
+    """A temporary lake that holds the state history and the registry in all five tables."""
+    lake = Lake.temporary(spark)
+    history = [read_raw(spark, data_dir, name) for name in ("state_vectors", "aircraft_registry")]
+    runs.import_history(lake, *history)
+    return lake

@@ -109,15 +109,6 @@ def states_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def states_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze history with the landed states, after merging the small files of their hours."""
-    lake = inputs.lake_with_bronze_history(spark, data_dir)
-    snapshots = scan_snapshots(spark, raw_path(data_dir, "snapshot_responses"))
-    loads.load_bronze_states(lake, layers.bronze_states(snapshots))
-    maintenance.compact(lake.bronze_states)
-    return _bronze_history(lake)
-
-
 def registry_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver registry after upserting each aircraft's newest update."""
     lake = inputs.lake_with_registry(spark, data_dir)

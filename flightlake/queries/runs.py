@@ -34,7 +34,8 @@ def lake_compact_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run adds, skips and enriches in each hour of a lake that holds the history."""
-    return runs.run_incremental(_lake_with_history(spark, data_dir), *inputs.landed(data_dir))
+    lake = inputs.lake_with_all_layers(spark, data_dir)
+    return runs.run_incremental(lake, *inputs.landed(data_dir))
 
 
 def lake_resume_after_stop(
@@ -50,17 +51,3 @@ def lake_resume_after_stop(
     runs.run_pipeline(lake, responses.where(is_later), registry, stop_after="bronze_states")
     runs.run_pipeline(lake, responses.where(is_later), registry)
     return audits.inventory(lake)
-
-
-def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's states in the three layers, after a run that stopped when Bronze was written."""
-    lake = _lake_with_history(spark, data_dir)
-    runs.run_pipeline(lake, *inputs.landed(data_dir), stop_after="bronze_states")
-    return audits.reconcile(lake)
-
-
-def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.temporary(spark)
-    history = [read_raw(spark, data_dir, name) for name in ("state_vectors", "aircraft_registry")]
-    runs.import_history(lake, *history)
-    return lake

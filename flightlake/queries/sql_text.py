@@ -32,7 +32,11 @@ def stated_queries() -> list[str]:
 
 def sql_text(name: str) -> str:
     """One self-contained statement that gives the result of the query with this name."""
-    statement = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
+    return with_shared_relations((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_relations(statement: str) -> str:
+    """The statement, preceded by the definitions of the shared relations that it needs."""
     relations: list[str] = []
     for shared in reversed(_SHARED):
         if re.search(rf"\b(?:FROM|JOIN) {shared}\b", "".join([statement, *relations])):

@@ -22,13 +22,11 @@ NEED_ROWS = {
     "lake_compact_run",
     "lake_full_run",
     "lake_incremental_run",
-    "lake_reconciliation",
     "lake_resume_after_stop",
     "registry_bronze_load",
     "registry_silver_load",
     "silver_hour_range_scan",
     "states_bronze_load",
-    "states_compaction",
     "states_silver_load",
 }
 
