@@ -44,6 +44,7 @@ _DESCRIPTIONS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED = re.compile(r"[a-z]*\d+[a-z][a-z\d]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # The text of deeper elements belongs to their ancestor at this depth, as in a browser.
 _MAX_DEPTH = 100
@@ -67,7 +68,8 @@ class Element:
 def parse_page(html: str) -> Element:
     """The page without what is invisible, empty or marked as furniture. Any text is accepted."""
     builder = _Builder()
-    builder.feed(html)
+    # The standard parser raises on a malformed marked section and on a huge character number.
+    builder.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! [")))
     builder.close()
     builder.end_block()
     return _pruned(builder.root, in_article=False)
@@ -107,6 +109,7 @@ class _Open(NamedTuple):
     """An element whose end has not come yet, and what holds for the text inside it."""
 
     tag: str
+    block_tag: str
     block: Element
     depth: int
     unread: bool
@@ -119,7 +122,7 @@ class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("body")
-        self._open = [_Open("", self.root, 0, False, False)]
+        self._open = [_Open("", "", self.root, 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -129,9 +132,9 @@ class _Builder(HTMLParser):
             self._parts.append(" " if tag in ("br", "hr") else "")
             return
         is_block, attributes = tag in _BLOCKS, dict(attrs)
-        while is_block and self._open[-1].block.tag in _ENDS.get(tag, ("p",)):
-            self.handle_endtag(self._open[-1].block.tag)
-        _, block, depth, unread, linked = self._open[-1]
+        while is_block and self._open[-1].block_tag in _ENDS.get(tag, ("p",)):
+            self.handle_endtag(self._open[-1].block_tag)
+        _, block_tag, block, depth, unread, linked = self._open[-1]
         name = _name(attributes)
         unread = unread or tag in _UNREAD or _is_hidden(attributes)
         if not is_block:
@@ -143,7 +146,8 @@ class _Builder(HTMLParser):
             if depth < _MAX_DEPTH:
                 block.children.append(Element(tag, name))
                 block, depth = block.children[-1], depth + 1
-        self._open.append(_Open(tag, block, depth, unread, linked or "href" in attributes))
+        linked = linked or "href" in attributes
+        self._open.append(_Open(tag, tag if is_block else block_tag, block, depth, unread, linked))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
