@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm.documents import keyed, settled, unpacked
+from flightlake.llm.edit_similarity import edit_similar
 from flightlake.llm.simhash import (
     WORD_CHARACTERS,
     bucket,
@@ -25,8 +26,6 @@ from flightlake.operators.joins import lookup
 _CROWD_SAMPLE = 0.002
 _CROWD_SAMPLED_LINES = 3
 _MAX_CROWDS = 4096
-# Edit distance takes quadratic time, so longer lines are first compared stretch by stretch.
-_STRETCH = 500
 
 
 def dedupe_lines(
@@ -121,16 +120,8 @@ def _linked(masks: list[int], max_distance: int, percent: int) -> str:
     """The SQL condition under which a line is linked to the ``other`` one."""
     difference = "(fingerprint ^ other_fingerprint)"
     meet = " OR ".join(f"({difference} & {mask}L) = 0" for mask in masks)
-    longer = "greatest(length(text), length(other_text))"
-    allowed = f"int({longer} * {100 - percent}L div 100)"
-    stretch = f"levenshtein(substr(text, at, {_STRETCH}), substr(other_text, at, {_STRETCH}))"
-    at_most = f"aggregate(sequence(1, {longer}, {_STRETCH}), 0, (edits, at) -> edits + {stretch})"
-    return f"""CASE
-        WHEN bit_count({difference}) > {max_distance} OR NOT ({meet}) THEN false
-        WHEN abs(length(text) - length(other_text)) > {allowed} THEN false
-        WHEN {longer} > {4 * _STRETCH} AND {at_most} <= {allowed} THEN true
-        ELSE levenshtein(text, other_text, {allowed}) >= 0
-    END"""
+    similar = edit_similar("text", "other_text", percent)
+    return f"if(bit_count({difference}) <= {max_distance} AND ({meet}), {similar}, false)"
 
 
 def _links(entries: DataFrame, texts: DataFrame, linked: str) -> DataFrame:
