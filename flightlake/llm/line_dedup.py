@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightlake.llm.documents import keyed, settled, unpacked
 from flightlake.llm.edit_similarity import edit_similar
 from flightlake.llm.simhash import (
+    SHORT_TEXT_BYTES,
     WORD_CHARACTERS,
     bucket,
     in_tables,
@@ -64,14 +65,20 @@ def _has_words(line: Column) -> Column:
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """The first occurrence and the ``fingerprint`` of each normalised line."""
-    occurrences = (
-        documents.select("key", F.posexplode(_lines()).alias("line_no", "line"))
-        .where(_has_words(F.col("line")))
-        .select("key", "line_no", words_of("line").alias("words"))
-        .withColumn("digest", F.xxhash64("words"))
-    )
+
+    def occurrences(of: Column) -> DataFrame:
+        return (
+            documents.where(of)
+            .select("key", F.posexplode(_lines()).alias("line_no", "line"))
+            .where(_has_words(F.col("line")))
+            .select("key", "line_no", words_of("line").alias("words"))
+            .withColumn("digest", F.xxhash64("words"))
+        )
+
+    is_short = F.octet_length("row.text") < SHORT_TEXT_BYTES
     return (
-        simhash(occurrences)
+        simhash(occurrences(is_short), short=True)
+        .union(simhash(occurrences(~is_short)))
         .groupBy("digest", "fingerprint")
         .agg(F.min(F.struct("key", "line_no")).alias("first"))
         .select("first.*", "fingerprint")
@@ -154,8 +161,9 @@ def _rewrite(documents: DataFrame, firsts: DataFrame, losers: DataFrame) -> Data
         .groupBy("key")
         .agg(F.expr(f"array_except({numbers.format('NOT lost')}, {numbers.format('lost')}) AS won"))
     )
-    wordless = F.array_compact(F.transform("lines", lambda line, n: F.when(~_has_words(line), n)))
-    kept = F.sort_array(F.concat(wordless, F.coalesce("won", F.array())))
+    won = F.coalesce("won", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), won)
+    kept = F.sort_array(F.concat(won, F.filter(others, lambda n: ~_has_words(F.get("lines", n)))))
     decided = documents.join(winners, "key", "left").withColumn("lines", _lines())
     return unpacked(
         decided.withColumn("kept", kept),

@@ -16,9 +16,9 @@ WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 # Longer words are rarer and say more. Unlike a corpus frequency, this weight never changes.
 _MAX_WEIGHT = 10
-# One sum counts the votes for two bits, in its two halves. The weights of a text add up to no more
-# than its bytes, so neither half can overflow.
-_HALVES = f"{2**32 + 1}L"
+# The weights of a text's words add up to no more than its bytes in lower case. Below this size
+# that fits 15 bits, and for any text 31.
+SHORT_TEXT_BYTES = 2**14
 
 
 def words_of(text: Column | str) -> Column:
@@ -26,19 +26,23 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(text), f"[^{WORD_CHARACTERS}]+"), "")
 
 
-def simhash(rows: DataFrame) -> DataFrame:
+def simhash(rows: DataFrame, short: bool = False) -> DataFrame:
     """Replace the array ``words`` by its ``fingerprint``. The other columns must identify a row.
 
     Each distinct word votes with its weight for the bits that are set in its hash and against the
     others. A bit of the fingerprint is set if its votes add up to more than 0. A word weighs its
     length, and a number 1, so that dates and counters matter little.
+
+    One sum counts the votes for two bits in its two halves, or for four if all texts are ``short``.
     """
     keys = [name for name in rows.columns if name != "words"]
     weight = f"if(word >= 'A', least(octet_length(word), {_MAX_WEIGHT}), int(word IS NOT NULL))"
-    in_favour = [f"sum((shiftright(hash, {bit}) & {_HALVES}) * weight)" for bit in range(BITS // 2)]
-    # With this added, a half carries into its bit 30 just if it holds the majority of the weight.
-    lift = f"({2**30 - 1} - sum(weight) div 2) * {_HALVES}"
-    next_bits = f"(bits, votes) -> shiftleft(bits, 1) | (shiftright(votes + lift, 30) & {_HALVES})"
+    lane = 16 if short else 32
+    ones = f"{sum(2**bit for bit in range(0, BITS, lane))}L"
+    in_favour = [f"sum((shiftright(hash, {bit}) & {ones}) * weight)" for bit in range(lane)]
+    # With this added, a lane carries into its last bit but one just if it holds the majority.
+    lift = f"({2 ** (lane - 2) - 1} - sum(weight) div 2) * {ones}"
+    next_bits = f"(bits, sum) -> shiftleft(bits, 1) | (shiftright(sum + lift, {lane - 2}) & {ones})"
     return (
         rows.select(*keys, F.explode_outer(F.array_distinct("words")).alias("word"))
         .selectExpr(*keys, "xxhash64(word) AS hash", f"coalesce(bigint({weight}), 0) AS weight")
