@@ -4,24 +4,21 @@ Every field is read as text: type inference would turn the addresses ``001234``
 numbers. ``record_no`` keeps the source order, which decides between entries for one address.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.errors import BrokenKeyError
 from flightlake.operators.columns import normalize_names
 from flightlake.schemas import ADDRESS, REGISTRY_FIELDS, REGISTRY_RECORDS
+from flightlake.sources.csv_records import FIELD, WELL_FORMED, scan_csv_records
 from flightlake.sources.layout import spread
 from flightlake.sources.snapshots import is_table
+from flightlake.sources.storage import materialize
 
-# A field is wholly quoted, with inner quotes doubled, or has no quote. The quantifiers are
-# possessive so that a very long field cannot overflow the stack of the matcher.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _HEADER = rf'(?i)\A(?:{ADDRESS}|"{ADDRESS}")(?:,|\z)'
 
-# `monotonically_increasing_id` counts the rows of a task in this many low bits.
-_ROW_BITS = 33
-
 
 def scan_registry(spark: SparkSession, path: str) -> DataFrame:
     """A download from a table of records (a path ending in ``.parquet``) or from CSV files."""
@@ -30,50 +27,35 @@ def scan_registry(spark: SparkSession, path: str) -> DataFrame:
     return scan_registry_csv(spark, path)
 
 
-def scan_registry_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def scan_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header, whose names are normalised. Any columns may come with the address.
 
-    Files are taken in the order of their paths. Each is read by one task, as a line break may lie
-    inside a field; if none does, ``multi_line=False`` lets Spark split large files.
+    The files give the same rows as a table of their records would, in the order of their paths.
     """
-    scan = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
-    rows = normalize_names(
-        scan.select(
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-            F.pmod(F.monotonically_increasing_id(), 1 << _ROW_BITS).alias("_row"),
-            "*",
-        ),
-        "snake",
-    )
-    fields = rows.columns[2:]
+    fields = normalize_names(spark.read.csv(path, header=True, escape='"'), "snake").columns
     if ADDRESS not in fields:
         raise BrokenKeyError(f"the registry at {path} has no {ADDRESS} column")
-
-    # One row for each input split, which is as many as the scan has just planned.
-    split_no = F.row_number().over(Window.orderBy("_split")).cast("long") - 1
-    splits = rows.select("_split").distinct().withColumn("_first", F.shiftleft(split_no, _ROW_BITS))
-    return (
-        rows.join(F.broadcast(splits), "_split")
-        .where(~F.lower(ADDRESS).eqNullSafe(ADDRESS))
-        .select((F.col("_first") + F.col("_row") + 1).alias("record_no"), *fields)
-    )
+    rows = parse_registry_records(materialize(scan_csv_records(spark, path)), fields)
+    return rows.where(~F.lower(ADDRESS).eqNullSafe(ADDRESS))
 
 
-def parse_registry_records(records: DataFrame) -> DataFrame:
-    """One row per CSV record, its fields bound by position to ``REGISTRY_FIELDS``.
+def parse_registry_records(
+    records: DataFrame, fields: Sequence[str] = REGISTRY_FIELDS
+) -> DataFrame:
+    """One row per CSV record, its values bound by position to the names of the ``fields``.
 
     Headers, empty records and records with broken quoting give no row. Empty and missing fields are
     null, extra ones are ignored, and nothing is trimmed.
     """
     text = F.col("record_text")
-    is_entry = (text != "") & ~text.rlike(_HEADER) & text.rlike(_WELL_FORMED)
+    is_entry = (text != "") & ~text.rlike(_HEADER) & text.rlike(WELL_FORMED)
     # Spark would move a plain filter, and with it half of the work, ahead of the spreading.
     fields_if_entry = F.explode(F.when(is_entry, F.array(_fields(text))))
     return (
         spread(records, "record_no")
         .select("record_no", fields_if_entry.alias("fields"))
-        .selectExpr("record_no", *[f"get(fields, {at})" for at in range(len(REGISTRY_FIELDS))])
-        .toDF("record_no", *REGISTRY_FIELDS)
+        .selectExpr("record_no", *[f"get(fields, {at})" for at in range(len(fields))])
+        .toDF("record_no", *fields)
     )
 
 
@@ -81,7 +63,7 @@ def header_names(records: DataFrame) -> DataFrame:
     """``raw_name``: every distinct column name that the headers among the CSV records spell."""
     text = F.col("record_text")
     return (
-        records.where(text.rlike(_HEADER) & text.rlike(_WELL_FORMED))
+        records.where(text.rlike(_HEADER) & text.rlike(WELL_FORMED))
         .select(F.explode(_fields(text)).alias("raw_name"))
         .dropna()
         .distinct()
@@ -90,7 +72,7 @@ def header_names(records: DataFrame) -> DataFrame:
 
 def _fields(record: Column) -> Column:
     """The fields of a well-formed record. ``from_csv`` gives some rare characters a meaning."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.transform(written, _unquoted)
 
 
