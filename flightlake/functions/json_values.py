@@ -12,12 +12,20 @@ from flightlake.functions.numbers import DECIMAL_NOTATION
 
 _INTEGER = """
     CASE WHEN {is_plain_number} THEN {cast}
-         WHEN {spells_number} THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS {type})
+         WHEN {spells_number} THEN try_cast({decimal} AS {type})
+    END"""
+
+# A number gives its value in plain digits however it is written: 7700, 7700.0 and 77e2 are all
+# "7700". One that is too large or too small for a decimal of 20 + 18 digits gives null.
+_TEXT = """
+    CASE WHEN {kind} = 'STRING' OR {is_plain_number} THEN {text}
+         WHEN {kind} = 'DOUBLE' AND {decimal} = try_cast({text} AS DOUBLE)
+             THEN string(cast({decimal} AS VARIANT))
     END"""
 
 # What each type accepts, as SQL. The usual kind comes first, since casting a variant is slow.
 _RULES = {
-    "string": "CASE WHEN {kind} = 'STRING' OR {spells_number} THEN {text} END",
+    "string": _TEXT,
     "double": """
         CASE WHEN {is_plain_number} THEN {cast}
              WHEN {spells_number} AND abs({cast}) < double('infinity') THEN {cast}
@@ -44,6 +52,7 @@ def typed_value(value: str, wanted: DataType) -> Column:
             text=text,
             type=type_name,
             cast=f"try_cast({value} AS {type_name})",
+            decimal=f"try_cast({text} AS DECIMAL(38, 18))",
             is_plain_number=f"(startswith({kind}, 'DECIMAL') OR {kind} = 'BIGINT')",
             spells_number=f"{text} RLIKE r'{DECIMAL_NOTATION}'",
         )

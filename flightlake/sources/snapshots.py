@@ -3,7 +3,7 @@
 A *response* is one answer as it landed (``schemas.RESPONSES``); a *snapshot* is a parsed response.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.json_values import is_integer_value, is_null_value
@@ -21,12 +21,17 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mis
 def scan_responses(spark: SparkSession, path: str, *, one_per_line: bool = False) -> DataFrame:
     """Responses from a table (a path ending in ``.parquet``) or from a landing folder.
 
-    A landed file is one response, unless the files hold ``one_per_line``.
+    A landed file is one response, unless the files hold ``one_per_line``. Equal lines of a file are
+    then numbered, so that each has an id of its own however the file is split.
     """
     if is_table(path):
         return spark.read.schema(RESPONSES).parquet(path)
     files = spark.read.text(path, wholetext=not one_per_line, recursiveFileLookup=True)
-    return texts_as_responses(files, one_per_line=one_per_line)
+    responses = texts_as_responses(files, one_per_line=one_per_line)
+    if not one_per_line:
+        return responses
+    copy_no = F.row_number().over(Window.partitionBy("response_id").orderBy("fetched_at")) - 1
+    return responses.withColumn("response_id", F.col("response_id").bitwiseXOR(copy_no))
 
 
 def scan_snapshots(spark: SparkSession, path: str, *, one_per_line: bool = False) -> DataFrame:

@@ -14,8 +14,9 @@ from tests.made_up import INF, NAN
 # For each type: JSON that fits it, with the result, and JSON that does not.
 JSON_CASES = {
     schemas.TEXT: (
-        {'" a\\"\\u00e9 "': ' a"é ', '""': "", '"true"': "true", "7500": "7500", "1.5": "1.5"},
-        ["true", "[1]", '{"a": 1}', "null", "1e999"],
+        {'" a\\"\\u00e9 "': ' a"é ', '""': "", '"true"': "true", "7500": "7500", "1.5": "1.5"}
+        | {"7700.0": "7700", "77e2": "7700", "25e-9": "0.000000025"},
+        ["true", "[1]", '{"a": 1}', "null", "1e999", "1e30", "1e-30"],
     ),
     schemas.DOUBLE: (
         {"1": 1.0, "-0.25": -0.25, "1e3": 1000.0, '"12.5"': 12.5, '" -1E-2 "': -0.01},

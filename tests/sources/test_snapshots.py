@@ -4,6 +4,7 @@ import json
 import os
 
 from flightlake import schemas
+from flightlake.analytics.quality import response_audit
 from flightlake.plans.layers import bronze_states, flatten_states
 from flightlake.sources.snapshots import parse_responses, scan_responses, scan_snapshots
 from tests.comparison import assert_rows, one_row
@@ -71,7 +72,7 @@ def test_a_landed_file_is_one_response_fetched_when_it_was_written(spark, tmp_pa
 
 
 def test_responses_on_lines_keep_their_ids_however_the_file_is_split(spark, tmp_path):
-    lines = [json.dumps({"time": number, "states": [["a"]]}) for number in range(50)]
+    lines = [json.dumps({"time": number % 40, "states": [["a"]]}) for number in range(50)]
     (tmp_path / "log.jsonl").write_text("\r\n\n".join(lines))
     finely_split = spark.newSession()
     finely_split.conf.set("spark.sql.files.maxPartitionBytes", "200")
@@ -79,3 +80,4 @@ def test_responses_on_lines_keep_their_ids_however_the_file_is_split(spark, tmp_
     whole = scan_responses(spark, str(tmp_path), one_per_line=True)
     assert whole.select("response_id").distinct().count() == len(lines)
     assert_rows(scan_responses(finely_split, str(tmp_path), one_per_line=True), whole)
+    assert response_audit(parse_responses(whole)).where("is_repeat").count() == 10
