@@ -1,5 +1,6 @@
 """A Spark session suited to the lake. The library gives the same results in any other session."""
 
+import re
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -45,8 +46,13 @@ def is_local(spark: SparkSession) -> bool:
 def smallest_heap(spark: SparkSession) -> int:
     """The bytes of heap that each of the application's processes has at least."""
     settings = ["spark.driver.memory"] + ([] if is_local(spark) else ["spark.executor.memory"])
-    sizes = [spark.conf.get(name, "1g").strip().lower().removesuffix("b") for name in settings]
-    return min(int(size.rstrip("kmgt")) * 1024 ** ("kmgt".find(size[-1]) + 1) for size in sizes)
+    return min(_heap_bytes(spark.conf.get(name, "1g")) for name in settings)
+
+
+def _heap_bytes(size: str) -> int:
+    """A memory setting in bytes. Without a unit, Spark means mebibytes."""
+    number, unit = re.fullmatch(r"(\d+)([bkmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "m")
 
 
 @contextmanager

@@ -10,14 +10,15 @@ _FILES_ALLOWED = 3
 
 
 def spread(df: DataFrame, row_id: str) -> DataFrame:
-    """Deal the rows out to all cores, unless there is a file for each core already.
+    """Deal the rows out to all cores, if they are read in fewer partitions than there are cores.
 
     A file of compressed text is often a single split, and parsing a row costs more than moving it.
+    Rows that come out of a shuffle are left to adaptive execution.
     """
-    # `DataFrame.inputFiles` would fetch each of possibly a million names from the JVM.
-    if df.isStreaming or len(df._jdf.inputFiles()) >= _cores(df):
+    # Asking an adaptive plan for its partitions would run it.
+    if df.isStreaming or df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
         return df
-    return df.repartition(_cores(df), row_id)
+    return df if df.rdd.getNumPartitions() >= _cores(df) else df.repartition(_cores(df), row_id)
 
 
 def is_clustered(scan: DataFrame, partition_by: Sequence[str]) -> bool:

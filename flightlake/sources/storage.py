@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,14 @@ def list_folder(spark: SparkSession, folder: str) -> Iterator[str]:
 def shared_folder(spark: SparkSession) -> str:
     """The work space that every executor can reach.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Without the setting, it is the context's checkpoint folder. Only a local session may have
+    neither; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = _local_folder() if is_local(spark) else context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and is_local(spark):
+        context.setCheckpointDir(_local_folder())
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not context.getCheckpointDir():
@@ -48,17 +51,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession) -> str:
     """Make an empty folder in the shared work space. It is removed when the application ends."""
-    folder, file_system, path = _make_folder(spark)
+    folder = join_path(shared_folder(spark), f"flightlake-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
 @contextmanager
-def new_recovery_folder(spark: SparkSession) -> Iterator[str]:
-    """Make an empty folder in the shared work space. It is removed only if the block succeeds."""
-    folder, file_system, path = _make_folder(spark)
-    yield folder
-    file_system.delete(path, True)
+def swapped_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder beside this one, which takes its place if the block succeeds.
+
+    The old content is not deleted: it is kept below ``<folder>.replaced``, under the time.
+    """
+    edition = f"{datetime.now(UTC):%Y-%m-%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{folder.rstrip('/')}.staged-{edition}"
+    file_system, target = _resolve(spark, folder)
+    _, staged = _resolve(spark, staging)
+    _, kept = _resolve(spark, f"{folder.rstrip('/')}.replaced/{edition}")
+    try:
+        yield staging
+    except BaseException:
+        file_system.delete(staged, True)
+        raise
+    file_system.mkdirs(kept.getParent())
+    if not file_system.rename(target, kept):
+        raise OSError(f"cannot move {folder} aside; its new content is at {staging}")
+    if not file_system.rename(staged, target):
+        file_system.rename(kept, target)
+        raise OSError(f"cannot move {staging} to {folder}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -86,13 +107,6 @@ def _local_folder() -> str:
     return folder
 
 
-def _make_folder(spark: SparkSession):
-    folder = join_path(shared_folder(spark), f"flightlake-{uuid.uuid4().hex}")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    return folder, file_system, path
-
-
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -4,7 +4,7 @@ These are plain folders that any tool can read. They expect one writer at a time
 transaction log, so the jobs that write them are built to be run again after a failure.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from flightlake.errors import MissingTableError
 from flightlake.functions import quoted
+from flightlake.functions.times import utc_date
 from flightlake.session import default_settings
 from flightlake.sources.layout import rebalanced
-from flightlake.sources.storage import join_path, list_folder, new_recovery_folder
+from flightlake.sources.storage import join_path, list_folder, swapped_in
 
 # The folder name under which Spark files a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -98,14 +99,13 @@ class Table:
         write_overwrite(self._conform(rows), self.path, self.partition_by)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table with rows read from it. If that fails half-way, a full copy remains."""
-        with new_recovery_folder(self.spark) as folder:
-            write_append(rows, folder)
-            try:
-                self.replace(scan_table(self.spark, folder, rows.schema))
-            except Exception as error:
-                error.add_note(f"the new rows of {self.path} are kept at {folder}")
-                raise
+        """Replace the table with rows read from it. If that fails, the old rows stay in place.
+
+        The new rows are written beside the table and then ``swapped_in``.
+        """
+        with swapped_in(self.spark, self.path) as folder:
+            write_append(self._conform(rows), folder, self.partition_by)
+        self.spark.catalog.refreshByPath(self.path)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows. ``clustered`` skips the shuffle for rows that come grouped by partition."""
@@ -126,6 +126,12 @@ class Table:
         rows = self._conform(rows if clustered else rebalanced(rows, self.partition_by))
         _write(rows, self.path, self.partition_by, "overwrite", scope="dynamic")
 
+    def empty_partitions(self, partitions: Iterable[str], schema: StructType) -> None:
+        """Leave each of these stored partitions with a file that has the columns but no rows."""
+        folders = self._partition_folders()
+        for value in partitions:
+            write_overwrite(no_rows(self.spark, schema).drop(*self.partition_by), folders[value])
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.schema:
             return rows
@@ -167,6 +173,56 @@ class SwappedTable(Table):
     rewrite = replace
 
 
+@dataclass(frozen=True)
+class DailyTable(Table):
+    """States in a folder for each UTC day of their ``snapshot_time``.
+
+    Rows are written and read without the day, so the table has just the columns that it is given.
+    """
+
+    partition_by: tuple[str, ...] = ("snapshot_date",)
+
+    def read(self) -> DataFrame:
+        """Every row."""
+        return super().read().drop(*self.partition_by)
+
+    def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        """The rows of some days, each given as ``yyyy-MM-dd``."""
+        return super().read_partitions(partitions).drop(*self.partition_by)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The days of these rows."""
+        return super().partitions_of(self._conform(rows))
+
+    def replace_days(self, rows: DataFrame, days: Iterable[str], *, clustered: bool) -> None:
+        """Make these rows, which fall on these days, the whole table. A failure changes nothing."""
+        self.replace_partitions(rows, clustered=clustered)
+        self.empty_partitions(set(self.partitions()) - set(days), rows.schema)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_by[0], utc_date("snapshot_time"))
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table that is changed only by appending, so that a change costs no more than its size.
+
+    ``current`` picks the rows that count from all that were appended, in any order and repeatedly.
+    """
+
+    changes: SwappedTable
+    current: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.current(self.changes.read())
+
+    def compact(self) -> None:
+        """Drop the rows that no longer count. Nothing may be appended meanwhile."""
+        if self.changes.exists():
+            self.changes.replace(self.read())
+
+
 def _is_written(names: Iterable[str]) -> bool:
     return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 

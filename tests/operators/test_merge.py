@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from flightlake.errors import AmbiguousMergeError
 from flightlake.operators.merge import merge_insert_new, merge_upsert, same_values
+from flightlake.sources import tables
 from flightlake.sources.tables import Table
 from tests.comparison import assert_rows, files_in
 from tests.made_up import frame
@@ -78,6 +79,19 @@ def test_a_failed_upsert_leaves_the_target_intact(target):
     assert_rows(target.read(), STORED)
 
 
+def test_a_task_that_fails_in_the_final_write_leaves_the_target_intact(target, monkeypatch):
+    def write_with_a_failing_task(df, *arguments, write=tables._write, **options):
+        failing = F.expr("if(id = 9, raise_error('made-up failure'), text)")
+        write(df.withColumn("text", failing), *arguments, **options)
+
+    monkeypatch.setattr(tables, "_write", write_with_a_failing_task)
+    stored = files_in(str(Path(target.path).parent))
+    with pytest.raises(Exception, match="made-up failure"):
+        merge_upsert(rows(target.spark, (1, "x", "p")), target, SAME_ID)
+    assert_rows(target.read(), STORED)
+    assert files_in(str(Path(target.path).parent)) == stored
+
+
 @pytest.mark.parametrize("merge", [merge_insert_new, merge_upsert])
 def test_a_missing_target_is_created(spark, tmp_path, merge):
     table = Table(spark, str(tmp_path / "new"), partition_by=("part",))

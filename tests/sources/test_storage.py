@@ -13,9 +13,15 @@ def test_the_shared_folder_is_the_one_that_the_session_names():
     assert storage.shared_folder(cluster) == "hdfs:///work"
 
 
+def test_without_the_setting_a_local_session_uses_its_checkpoint_folder():
+    local = Mock(conf={}, **{"sparkContext.master": "local[2]"})
+    local.sparkContext.getCheckpointDir.return_value = "file:/chosen"
+    assert storage.shared_folder(local) == "file:/chosen"
+
+
 def test_all_work_goes_below_the_shared_folder(spark):
-    shared = Path(storage.shared_folder(spark))
-    assert Path(storage.new_work_folder(spark)).is_relative_to(shared)
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    assert Path(storage.new_work_folder(spark).removeprefix("file:")).is_relative_to(shared)
 
     before = set(shared.rglob("rdd-*"))
     rows = storage.materialize(spark.range(3))
@@ -31,12 +37,21 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         storage.shared_folder(cluster)
 
 
-def test_a_recovery_folder_stays_only_after_a_failure(spark):
-    with storage.new_recovery_folder(spark) as finished:
-        assert Path(finished).is_dir()
-    with pytest.raises(OSError), storage.new_recovery_folder(spark) as failed:
+def test_a_folder_is_swapped_only_after_success_and_its_old_content_is_kept(spark, tmp_path):
+    def fill(folder: str | Path, text: str) -> None:
+        Path(folder).mkdir()
+        Path(folder, "file").write_text(text)
+
+    fill(tmp_path / "table", "old")
+    with pytest.raises(OSError), storage.swapped_in(spark, str(tmp_path / "table")) as staging:
+        fill(staging, "failed")
         raise OSError
-    assert (Path(finished).exists(), Path(failed).exists()) == (False, True)
+    assert [file.read_text() for file in tmp_path.rglob("file")] == ["old"]
+
+    with storage.swapped_in(spark, str(tmp_path / "table")) as staging:
+        fill(staging, "new")
+    assert (tmp_path / "table" / "file").read_text() == "new"
+    assert [file.read_text() for file in tmp_path.glob("table.replaced/*/file")] == ["old"]
 
 
 def test_rows_stay_cached_until_the_outermost_block_ends(spark):

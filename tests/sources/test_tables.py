@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from flightlake.errors import MissingTableError
 from flightlake.sources.layout import is_clustered, spread
 from flightlake.sources.tables import SwappedTable, Table, scan_table
+from flightlake.streaming.runner import StreamRun, stream_table
 from tests.comparison import assert_rows, files_in
 from tests.made_up import at, frame
 
@@ -111,7 +112,22 @@ def test_only_rows_in_order_are_written_without_a_shuffle(many_files):
     assert not is_clustered(many_files.selectExpr("id % 70 AS part"), ["part"])
 
 
-def test_rows_are_spread_only_if_there_are_fewer_files_than_cores(spark, many_files):
+def test_rows_are_spread_only_if_there_are_fewer_splits_than_cores(spark, many_files):
     one_file = spark.read.parquet(many_files.inputFiles()[0])
     assert spread(one_file, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(many_files, "id") is many_files
+
+
+def test_one_file_in_many_splits_is_not_shuffled_not_even_in_a_stream(spark, tmp_path):
+    spark.range(50_000, numPartitions=1).write.parquet(str(tmp_path / "numbers"))
+    session, untouched = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    scan = session.read.parquet(str(tmp_path / "numbers"))
+    assert spread(scan, "id") is scan
+
+    def write(batch, _) -> None:
+        untouched.append(spread(batch, "id") is batch)
+
+    stream = stream_table(session, str(tmp_path / "numbers"), scan.schema)
+    StreamRun(str(tmp_path / "checkpoint")).start(stream, write).awaitTermination()
+    assert untouched == [True]

@@ -2,10 +2,11 @@
 
 import threading
 import time
+from unittest.mock import Mock
 
 import pytest
 
-from flightlake.session import concurrently, default_settings
+from flightlake.session import concurrently, default_settings, smallest_heap
 
 OPEN, CHOSEN = "spark.flightlake.test.open", "spark.flightlake.test.chosen"
 
@@ -47,3 +48,9 @@ def test_no_job_is_left_running_when_another_fails(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, slow)
     assert ended == ["slow"]
+
+
+@pytest.mark.parametrize("size", ["512", "512m", " 512MB", "524288k", "536870912b"])
+def test_a_heap_size_is_read_as_spark_reads_it(size):
+    cluster = Mock(conf={"spark.executor.memory": size}, **{"sparkContext.master": "yarn"})
+    assert smallest_heap(cluster) == 512 * 1024**2
