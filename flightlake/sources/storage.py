@@ -4,6 +4,7 @@ Whatever must outlive an executor goes below the folder named by ``spark.checkpo
 """
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.session import is_local
 
+# Reading less than this is not worth starting another task.
+_SMALLEST_SPLIT_BYTES = 1024**2
+
 
 def join_path(folder: str, *names: str) -> str:
     """Extend a path or URI."""
@@ -83,9 +87,20 @@ def swapped_in(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared work space, cutting their lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute the rows now and keep them in the shared work space, cutting their lineage.
+
+    Like a table's files, they are then read by as many tasks as their size calls for, not by as
+    many as happened to write them.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    stored = df.checkpoint()
+    rdd = stored._jdf.queryExecution().logical().rdd()
+    file_system, path = _resolve(spark, rdd.getCheckpointFile().get())
+    size = file_system.getContentSummary(path).getLength()
+    largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split = min(largest, max(_SMALLEST_SPLIT_BYTES, size / spark.sparkContext.defaultParallelism))
+    return stored.coalesce(max(1, math.ceil(size / split)))
 
 
 @contextmanager
