@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from flightlake.operators.joins import broadcast_join, fits_broadcast, salted_join
 from flightlake.sources.storage import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 3
-# The id of a node that is not in the graph.
-_POOL = -1
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another one.
@@ -64,8 +60,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank: ``node``, ``weight_in``, ``weight_out`` and ``score``, which sums to 1.
 
     Nodes pass their score on in proportion to the ``weight`` of their edges, or evenly to all nodes
-    if they have none. An iteration shuffles only the scores: they arrive grouped by node, as the
-    edges that they take next already are.
+    if they have none. What no edge carries, by damping or at a dead end, is a single sum, which all
+    nodes share. The edges are not shuffled if the scores fit a broadcast.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
     nodes = materialize(
@@ -73,42 +69,23 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .union(edges.selectExpr("src", "0", "weight"))
         .groupBy("node")
         .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
-        .withColumn("id", F.monotonically_increasing_id())
-        .withColumn("spill", F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
     )
-    links = materialize(_transitions(edges, nodes, damping))
+    join = broadcast_join if fits_broadcast(nodes) else salted_join
+    outgoing = join(edges, nodes.selectExpr("node AS src", "weight_out"), "src")
+    links = materialize(
+        outgoing.selectExpr("src", "dst", f"{damping}D * weight / weight_out AS share")
+        # A link to itself that carries nothing keeps a node without incoming edges in the sums.
+        .union(nodes.selectExpr("node", "node", "0D"))
+    )
 
-    scores = nodes.sparkSession.range(_POOL, _POOL + 1, 1, 1).selectExpr("id AS src", "1D AS score")
-    for step in range(1, iterations + 2):
-        scores = (
-            links.join(scores.hint("shuffle_hash"), "src")
+    n_nodes = max(nodes.count(), 1)
+    scores = nodes.select(F.col("node").alias("src"), F.lit(1 / n_nodes).alias("score"))
+    for _ in range(iterations):
+        carried = materialize(
+            join(links, scores, "src")
             .groupBy(F.col("dst").alias("src"))
             .agg(F.expr("sum(score * share) AS score"))
         )
-        if step % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return nodes.join(scores.toDF("id", "score"), "id").drop("id", "spill")
-
-
-def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that each ``src`` passes to each ``dst`` in one iteration.
-
-    What no edge carries, by damping or at a dead end, spills into a pool that all nodes share
-    evenly. The pool is one more node. So as not to lag an iteration behind, it collects each spill
-    on the way into a node instead of on the way out. A first step from a full pool gives the even
-    start.
-    """
-    even_share = 1 / max(nodes.count(), 1)
-    share = F.col("weight") / F.col("weight_out") * damping
-    into_nodes = (
-        edges.join(nodes.selectExpr("node AS src", "id AS src_id", "weight_out"), "src")
-        .join(nodes.selectExpr("node AS dst", "id", "spill"), "dst")
-        .select(F.col("src_id").alias("src"), "id", share.alias("share"), "spill")
-        .union(nodes.select(F.lit(_POOL), "id", F.lit(even_share), "spill"))
-    )
-    both_ways = F.create_map("id", "share", F.lit(_POOL), F.col("share") * F.col("spill"))
-    return (
-        into_nodes.select("src", F.explode(both_ways).alias("dst", "share"))
-        .groupBy("src", "dst")
-        .agg(F.sum("share").alias("share"))
-    )
+        (total,) = carried.agg(F.zeroifnull(F.sum("score"))).first()
+        scores = carried.withColumn("score", F.col("score") + (1 - total) / n_nodes)
+    return nodes.join(scores.toDF("node", "score"), "node")
