@@ -83,7 +83,7 @@ def _groups(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         F.min("node").alias("first_key"), F.min("doc_id").alias("first_id")
     )
     labels = lookup(members, firsts, "component").select("set_id", "first_key", "first_id")
-    return lookup(rows.drop("shared"), labels, "set_id").selectExpr(
+    return lookup(rows.drop("shared"), settled(labels), "set_id").selectExpr(
         "key",
         "doc_id",
         "n_shingles",
@@ -107,7 +107,7 @@ def _links(sets: DataFrame, join: JaccardJoin) -> DataFrame:
 
     split = lookup(inside, tiles, "pivot", "inner", "node != pivot")
     strays = settled(split.where("root != pivot").select("pivot", "node", "load"))
-    if strays.count():
+    if not strays.isEmpty():
         visitors, parties = _dealt(strays, "party", join, at_least=1)
         hosts = lookup(split.drop("parts"), parties, "pivot", "inner").selectExpr(
             "pivot", "tile", "explode(sequence(0, parts - 1)) AS party", "node"
@@ -143,7 +143,7 @@ def _candidates(sets: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.min(size).alias("smallest"), F.expr("max(struct(commonness, node)).node AS pivot"))
     )
     return (
-        lookup(entries, pivots, "token", "inner", "node != pivot")
+        lookup(entries, settled(pivots), "token", "inner", "node != pivot")
         .where(join.reaches(remaining, size, F.col("smallest")))
         .select("pivot", "node", "load")
         .distinct()
@@ -155,7 +155,7 @@ def _dealt(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each pivot's nodes into parts. Also the pivots with ``at_least`` so many ``parts``."""
     counted = nodes.groupBy("pivot").agg(F.ceil(F.sum("load") / join.tile_load).alias("parts"))
-    parts = counted.where(F.col("parts") >= at_least)
+    parts = settled(counted.where(F.col("parts") >= at_least))
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
     return lookup(nodes, parts, "pivot").withColumn(name, part).drop("parts"), parts
 

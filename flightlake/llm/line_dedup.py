@@ -49,7 +49,8 @@ def dedupe_lines(
     lines = settled(_distinct_lines(documents))
     entries = settled(_with_candidates(lines, masks, max_distance))
     texts = settled(_normalised(documents, entries))
-    groups = connected_components(_links(entries, texts, _linked(masks, max_distance, percent)))
+    links = _links(entries, texts, _linked(masks, max_distance, percent))
+    groups = settled(connected_components(links))
     firsts = groups.groupBy("component").agg(F.min("node").alias("node"))
     losers = groups.join(firsts, "node", "left_anti").select("node.*")
     return _rewrite(documents, lines.select("key", "line_no"), losers)
@@ -139,10 +140,11 @@ def _links(entries: DataFrame, texts: DataFrame, linked: str) -> DataFrame:
     compared with the other lines of their pivot.
     """
     pivots = entries.groupBy("bucket").agg(F.min_by("line", F.xxhash64("line")).alias("pivot"))
-    followers = lookup(entries, pivots, "bucket", "inner", "line != pivot")
+    followers = lookup(entries, settled(pivots), "bucket", "inner", "line != pivot")
     followers = settled(followers.select("line", "pivot").distinct().join(texts, "line"))
-    pivot_texts = texts.toDF("pivot", "other_fingerprint", "other_text")
-    compared = lookup(followers, pivot_texts.join(followers, "pivot", "left_semi"), "pivot")
+    others = texts.toDF("pivot", "other_fingerprint", "other_text")
+    followed = others.join(followers.select("pivot").distinct(), "pivot")
+    compared = lookup(followers, settled(followed), "pivot")
     members = settled(compared.selectExpr(*followers.columns, f"{linked} AS linked"))
     strays = members.where("NOT linked").selectExpr(
         "pivot", "line AS other", "fingerprint AS other_fingerprint", "text AS other_text"
