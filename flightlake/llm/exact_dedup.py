@@ -25,6 +25,7 @@ from flightlake.operators.joins import lookup
 
 # Every run of ASCII white space that is not a single space already.
 _ODD_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_NODES_PER_CORE = 2
 
 
 class Entry(NamedTuple):
@@ -119,7 +120,8 @@ def _groups(documents: DataFrame, merge: TreeMerge) -> DataFrame:
 def _merged(entries: DataFrame, merge: TreeMerge) -> DataFrame:
     """One entry for each text, after as many rounds as the node numbers have digits."""
     leaves = entries.rdd.getNumPartitions()
-    needed, nodes = max(leaves, entries.count() / merge.run_rows), merge.fan_in
+    tasks = _NODES_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism
+    needed, nodes = max(tasks, leaves, entries.count() / merge.run_rows), merge.fan_in
     while nodes < needed:
         nodes *= merge.fan_in
     stride, schema = nodes // merge.fan_in, from_arrow_schema(_RUNS)
