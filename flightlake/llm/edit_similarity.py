@@ -1,10 +1,11 @@
 """Whether two texts are within an edit distance, as a SQL condition.
 
-The distance takes quadratic time. So the answer is first sought from upper bounds that take linear
-time, and then from just the parts in which the texts differ. It is exact either way.
+The distance takes quadratic time. So the answer is first sought from an upper bound that takes
+linear time, and then from just the parts in which the texts differ. It is exact either way.
 """
 
-_STRETCH = 200
+# How many words of the other text are tried as the partner of a word.
+_LOOKAHEAD = 4
 
 
 def edit_similar(one: str, other: str, percent: int) -> str:
@@ -15,25 +16,16 @@ def edit_similar(one: str, other: str, percent: int) -> str:
     pair = f"""named_struct(
         'one', split({one}, ' '), 'other', split({other}, ' '),
         'surplus', abs(length({one}) - length({other})),
+        'characters', length({one}) + length({other}) + 2,
         'allowed', int(greatest(length({one}), length({other})) * {100 - percent}L div 100))"""
-    one_word = "if(a = b, 0, greatest(length(a), length(b)) + int(a IS NULL OR b IS NULL))"
-    word_for_word = _sum(f"zip_with(pair.one, pair.other, (a, b) -> {one_word})")
-
     head = _alike("pair.one", "pair.other")
     tail = _alike("reverse(pair.one)", "reverse(pair.other)")
     tail = f"least({tail}, size(pair.one) - head, size(pair.other) - head)"
-    middles = f"named_struct('one', {_middle('pair.one')}, 'other', {_middle('pair.other')})"
-    longer = "greatest(length(rest.one), length(rest.other))"
-    stretch = f"levenshtein(substr(rest.one, at, {_STRETCH}), substr(rest.other, at, {_STRETCH}))"
-    by_stretches = _sum(f"transform(sequence(1, {longer}, {_STRETCH}), at -> {stretch})")
-    rest_is_near = f"""CASE
-        WHEN {longer} > {10 * _STRETCH} AND {by_stretches} <= pair.allowed THEN true
-        ELSE levenshtein(rest.one, rest.other, pair.allowed) >= 0
-    END"""
+    exactly = f"levenshtein({_middle('pair.one')}, {_middle('pair.other')}, pair.allowed) >= 0"
     near = f"""CASE
         WHEN pair.surplus > pair.allowed THEN false
-        WHEN {word_for_word} <= pair.allowed THEN true
-        ELSE {_given("head", head, _given("tail", tail, _given("rest", middles, rest_is_near)))}
+        WHEN pair.characters - 2 * {_in_common("pair.one", "pair.other")} <= pair.allowed THEN true
+        ELSE {_given("head", head, _given("tail", tail, exactly))}
     END"""
     return _given("pair", pair, near)
 
@@ -43,8 +35,15 @@ def _given(name: str, value: str, condition: str) -> str:
     return f"exists(array({value}), {name} -> {condition})"
 
 
-def _sum(numbers: str) -> str:
-    return f"aggregate({numbers}, 0, (total, more) -> total + more)"
+def _in_common(words: str, others: str) -> str:
+    """The characters, spaces included, of words that are matched greedily from left to right."""
+    matches = " ".join(
+        f"WHEN word = get({others}, done.place + {skip}) THEN named_struct("
+        f"'place', done.place + {skip + 1}, 'common', done.common + length(word) + 1)"
+        for skip in range(_LOOKAHEAD)
+    )
+    start = "named_struct('place', 0, 'common', 0)"
+    return f"aggregate({words}, {start}, (done, word) -> CASE {matches} ELSE done END).common"
 
 
 def _alike(words: str, others: str) -> str:
