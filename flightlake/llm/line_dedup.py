@@ -67,19 +67,21 @@ def _has_words(line: Column) -> Column:
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """The first occurrence and the ``fingerprint`` of each normalised line."""
 
-    def occurrences(of: Column) -> DataFrame:
+    def is_short(text: str) -> Column:
+        return F.octet_length(text) < SHORT_TEXT_BYTES
+
+    def occurrences(among: DataFrame, short: bool) -> DataFrame:
         return (
-            documents.where(of)
-            .select("key", F.posexplode(_lines()).alias("line_no", "line"))
-            .where(_has_words(F.col("line")))
+            among.select("key", F.posexplode(_lines()).alias("line_no", "line"))
+            .where((is_short("line") == short) & _has_words(F.col("line")))
             .select("key", "line_no", words_of("line").alias("words"))
             .withColumn("digest", F.xxhash64("words"))
+            .transform(simhash, short)
         )
 
-    is_short = F.octet_length("row.text") < SHORT_TEXT_BYTES
     return (
-        simhash(occurrences(is_short), short=True)
-        .union(simhash(occurrences(~is_short)))
+        occurrences(documents, short=True)
+        .union(occurrences(documents.where(~is_short("row.text")), short=False))
         .groupBy("digest", "fingerprint")
         .agg(F.min(F.struct("key", "line_no")).alias("first"))
         .select("first.*", "fingerprint")
@@ -108,19 +110,20 @@ def _with_candidates(lines: DataFrame, masks: list[int], max_distance: int) -> D
 
 def _normalised(documents: DataFrame, entries: DataFrame) -> DataFrame:
     """``line``, ``fingerprint`` and normalised ``text`` of the lines among the entries."""
-    wanted = entries.groupBy("line.key").agg(
-        F.collect_set(F.struct("line", "fingerprint")).alias("wanted")
-    )
+    distinct = entries.select("line.*", "fingerprint").distinct()
+    wanted = distinct.groupBy("key").agg(F.collect_list(F.struct("line_no", "fingerprint")))
+    wanted = wanted.toDF("key", "of").select("key", "of.line_no", "of.fingerprint")
 
-    def with_text(entry: Column) -> Column:
-        words = words_of(F.get("lines", entry["line"]["line_no"]))
-        return entry.withField("text", F.array_join(words, " "))
+    def described(line_no: Column, fingerprint: Column) -> Column:
+        text = F.array_join(words_of(F.get("lines", line_no)), " ")
+        return F.struct(F.struct("key", line_no.alias("line_no")), fingerprint, text)
 
     return (
-        documents.join(wanted, "key")
-        # As the output of a generator, the text is split once and not for each entry.
-        .select("wanted", F.explode(F.array(_lines())).alias("lines"))
-        .select(F.inline(F.transform("wanted", with_text)))
+        lookup(documents, settled(wanted), "key", "inner")
+        # As the output of a generator, the text is split once and not for each wanted line.
+        .withColumn("lines", F.explode(F.array(_lines())))
+        .select(F.inline(F.zip_with("line_no", "fingerprint", described)))
+        .toDF("line", "fingerprint", "text")
     )
 
 

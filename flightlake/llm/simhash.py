@@ -23,7 +23,7 @@ SHORT_TEXT_BYTES = 2**14
 
 def words_of(text: Column | str) -> Column:
     """The runs of letters and digits of a text, in lower case."""
-    return F.array_remove(F.split(F.lower(text), f"[^{WORD_CHARACTERS}]+"), "")
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
 def simhash(rows: DataFrame, short: bool = False) -> DataFrame:
@@ -39,16 +39,19 @@ def simhash(rows: DataFrame, short: bool = False) -> DataFrame:
     weight = f"if(word >= 'A', least(octet_length(word), {_MAX_WEIGHT}), int(word IS NOT NULL))"
     lane = 16 if short else 32
     ones = f"{sum(2**bit for bit in range(0, BITS, lane))}L"
-    in_favour = [f"sum((shiftright(hash, {bit}) & {ones}) * weight)" for bit in range(lane)]
+    # Sums that cannot be null keep the generated code small.
+    in_favour = [f"ifnull(sum((shiftright(hash, {n}) & {ones}) * weight), 0)" for n in range(lane)]
     # With this added, a lane carries into its last bit but one just if it holds the majority.
-    lift = f"({2 ** (lane - 2) - 1} - sum(weight) div 2) * {ones}"
-    next_bits = f"(bits, sum) -> shiftleft(bits, 1) | (shiftright(sum + lift, {lane - 2}) & {ones})"
+    lift = f"({2 ** (lane - 2) - 1} - shiftright(ifnull(sum(weight), 0), 1)) * {ones}"
+    bits = [
+        f"shiftleft(shiftright({votes} + {lift}, {lane - 2}) & {ones}, {bit})"
+        for bit, votes in enumerate(in_favour)
+    ]
     return (
         rows.select(*keys, F.explode_outer(F.array_distinct("words")).alias("word"))
         .selectExpr(*keys, "xxhash64(word) AS hash", f"coalesce(bigint({weight}), 0) AS weight")
         .groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(in_favour[::-1])}) AS tally"), F.expr(f"{lift} AS lift"))
-        .selectExpr(*keys, f"aggregate(tally, 0L, {next_bits}) AS fingerprint")
+        .agg(F.expr(" | ".join(bits)).alias("fingerprint"))
     )
 
 
