@@ -17,51 +17,52 @@ from flightlake.sources.storage import materialize
 #   max_velocity       the greatest speed, m/s
 #   max_baro_altitude  the greatest barometric altitude, m
 #   max_altitude_gap   the greatest disagreement of the two altitudes, m
+#   max_slowness       the greatest altitude for the speed, in m per m/s: thin air needs speed
 #   max_jump_km        the most by which a move exceeds what the reported speed allows
+#   lag_km             by how much all moves together fall short of the reported speed
 MIN_SPREADS = {
     "max_velocity": 5.0,
     "max_baro_altitude": 300.0,
     "max_altitude_gap": 100.0,
+    "max_slowness": 20.0,
     "max_jump_km": 50.0,
+    "lag_km": 50.0,
 }
-# A type with fewer flights is compared with all flights, as are flights of unknown type.
-MIN_PEERS = 20
+# The spread within all types counts for as much as this many flights of the type itself.
+POOLED_SPREAD_FLIGHTS = 5
 ANOMALY_THRESHOLD = 6.0
 
-# The interquartile range of a normal distribution, in standard deviations.
-_IQR_IN_DEVIATIONS = 1.349
+# The median absolute deviation of a normal distribution, in standard deviations.
+_MEDIAN_DEVIATION = 0.6745
 
 
 def score_flights(states: DataFrame, aircraft: DataFrame) -> DataFrame:
     """One row per flight, with its measures, ``anomaly_score``, ``reason`` and ``is_anomalous``.
 
     The score is the number of spreads by which the flight's most extreme measure, the ``reason``,
-    lies above the median of its peers. Medians and quartiles are not moved by the very faults that
-    are sought. Low values are no anomaly: a flight that is seen only in part has them.
+    lies above the median of the ``n_peers`` flights of its type, itself included. Flights of
+    unknown type are each other's peers. The fewer the peers, the more their spread leans on that
+    within all types. Medians are not moved by the very faults that are sought. A low speed or
+    altitude alone is no anomaly: a flight that is seen only in part has them.
     """
-    flights = materialize(
-        _measured_flights(states).join(aircraft.select(ADDRESS, "typecode"), ADDRESS, "left")
-    )
-    quartiles = F.struct(
-        *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in MIN_SPREADS]
-    )
-    by_type = (
-        flights.where(F.col("typecode").isNotNull())
-        .groupBy("typecode")
-        .agg(quartiles.alias("peers"), F.count("*").alias("n_peers"))
-        .where(F.col("n_peers") >= MIN_PEERS)
-    )
-    deviations = [
+    typed = _measured_flights(states).join(aircraft.select(ADDRESS, "typecode"), ADDRESS, "left")
+    flights = materialize(typed.withColumn("type", F.struct("typecode")))
+    centres = flights.groupBy("type").agg(_medians("{}").alias("centre"), F.count("*").alias("n"))
+    centred = lookup(flights, materialize(centres), "type")
+    deviations = _medians("abs({0} - centre.{0})")
+    spreads = materialize(centred.groupBy("type").agg(deviations.alias("own")))
+    excesses = [
         F.struct(_excess(name).alias("score"), F.lit(name).alias("reason")) for name in MIN_SPREADS
     ]
     return (
-        lookup(flights, materialize(by_type), "typecode")
-        .withColumn("peers", F.coalesce("peers", flights.agg(quartiles).scalar()))
-        .withColumn("worst", F.greatest(*deviations))
+        lookup(centred, spreads, "type")
+        .withColumn("pooled", centred.where("n > 1").agg(deviations).scalar())
+        .withColumn("worst", F.greatest(*excesses))
         .select(
             ADDRESS,
             F.col("session_no").alias("leg_no"),
             "typecode",
+            F.col("n").alias("n_peers"),
             "start_time",
             "end_time",
             "n_snapshots",
@@ -84,6 +85,7 @@ def _measured_flights(states: DataFrame) -> DataFrame:
             max_of("velocity"),
             max_of("baro_altitude"),
             F.max(finite(F.expr("abs(geo_altitude - baro_altitude)"))).alias("max_altitude_gap"),
+            F.max(finite(F.expr("baro_altitude / (abs(velocity) + 1)"))).alias("max_slowness"),
             F.min(lat).alias("lat"),
             F.min(lon).alias("lon"),
             # An address that is in several places at once has jumped in no time.
@@ -91,18 +93,34 @@ def _measured_flights(states: DataFrame) -> DataFrame:
         )
     )
     moved_km = great_circle_km("previous.lat", "previous.lon", "lat", "lon")
-    reach_km = F.greatest("max_velocity", "previous.max_velocity") * F.col("gap_seconds") / 1_000
+    least_km, most_km = (
+        pick("max_velocity", "previous.max_velocity") * F.col("gap_seconds") / 1_000
+        for pick in (F.least, F.greatest)
+    )
     steps = sequences.steps(
         moments, [ADDRESS], "snapshot_time", ["lat", "lon", "max_velocity"], MAX_GAP_SECONDS
-    ).withColumn("max_jump_km", F.greatest(moved_km - reach_km, "scatter_km"))
+    ).withColumns(
+        {
+            "max_jump_km": F.greatest(moved_km - most_km, "scatter_km"),
+            # A stale position is made up for by the next one; a frozen track never catches up.
+            "lag_km": least_km - F.when(moved_km > 2 * least_km, 2 * least_km).otherwise(moved_km),
+        }
+    )
+
+    totals = [(F.sum if name == "lag_km" else F.max)(name).alias(name) for name in MIN_SPREADS]
+    slots = sequences.session_slots(steps, [ADDRESS], "snapshot_time", MAX_GAP_SECONDS, *totals)
+    return sequences.sessions(slots, [ADDRESS], *totals)
+
 
-    peaks = [F.max(name).alias(name) for name in MIN_SPREADS]
-    slots = sequences.session_slots(steps, [ADDRESS], "snapshot_time", MAX_GAP_SECONDS, *peaks)
-    return sequences.sessions(slots, [ADDRESS], *peaks)
+def _medians(of_measure: str) -> Column:
+    values = {name: finite(F.expr(of_measure.format(name))) for name in MIN_SPREADS}
+    return F.struct(*[F.percentile_approx(values[name], 0.5).alias(name) for name in values])
 
 
 def _excess(measure: str) -> Column:
     """By how many spreads the measure lies above its peers' median; zero if not, or if missing."""
-    lower, median, upper = (F.get(f"peers.{measure}", index) for index in range(3))
-    spread = F.greatest((upper - lower) / _IQR_IN_DEVIATIONS, F.lit(MIN_SPREADS[measure]))
-    return F.greatest((F.col(measure) - median) / spread, F.lit(0.0))
+    own, pooled = (F.zeroifnull(f"{part}.{measure}") for part in ("own", "pooled"))
+    trust = (F.col("n") - 1) / (F.col("n") - 1 + POOLED_SPREAD_FLIGHTS)
+    deviation = trust * own + (1 - trust) * pooled
+    spread = F.greatest(deviation / _MEDIAN_DEVIATION, F.lit(MIN_SPREADS[measure]))
+    return F.greatest(finite((F.col(measure) - F.col(f"centre.{measure}")) / spread), F.lit(0.0))

@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from flightlake.models.anomalies import score_flights
+from flightlake.queries import inputs
 from tests.comparison import assert_rows
 from tests.made_up import INF, NAN, frame, state, states
 
@@ -14,6 +17,7 @@ FAULTS = {
     "PROP1": ({"baro_altitude": 11_000.0, "geo_altitude": 11_050.0}, "max_baro_altitude"),
     "JET0": ({"latitude": 40.0}, "max_jump_km"),
     "JET1": ({"geo_altitude": 2_000.0}, "max_altitude_gap"),
+    "JET3": ({"velocity": 5.0}, "max_slowness"),
     "JET2": ({"velocity": NAN, "latitude": None, "longitude": 999.0, "geo_altitude": INF}, None),
 }
 
@@ -51,3 +55,40 @@ def test_only_faulty_flights_stand_out_among_those_of_their_type(any_spark):
     assert_rows(scored.groupBy("n_snapshots").count(), [(12, len(fleet) + 1)])
     planted = [(address, reason) for address, (_, reason) in FAULTS.items() if reason]
     assert_rows(scored.where("is_anomalous").select("icao24", "reason"), planted)
+
+
+def test_a_fault_stands_out_however_few_flights_its_type_has(spark):
+    sizes, draw = {"FEW": 5, "SOME": 19, "MORE": 20, "JET": 60}, random.Random(0)
+    fleet = [(f"{kind}-{number}", kind) for kind, size in sizes.items() for number in range(size)]
+    reports = []
+    for address, kind in fleet:
+        usual = TYPES.get(kind, TYPES["PROP"])
+        own = flight(address, *[value * draw.uniform(0.9, 1.1) for value in usual])
+        if address == "JET-0":
+            own = [report | {"longitude": 0.0} for report in own]
+        elif address.endswith("-0"):
+            own[5] |= {"velocity": 240.0}
+        reports += own
+    types = frame(spark, "icao24 string, typecode string", fleet)
+    flagged = score_flights(states(spark, reports), types).where("is_anomalous")
+    reasons = dict.fromkeys(sizes, "max_velocity") | {"JET": "lag_km"}
+    expected = [(f"{kind}-0", size, reasons[kind]) for kind, size in sizes.items()]
+    assert_rows(flagged.select("icao24", "n_peers", "reason"), expected)
+
+
+def test_faults_planted_in_the_sample_are_found_and_flag_no_other_flights(spark, sample_dir):
+    history, aircraft = inputs.states(spark, sample_dir), inputs.aircraft(spark, sample_dir)
+    lot = F.pmod(F.xxhash64("icao24"), 30)
+    planted = history.withColumns(
+        {
+            "latitude": F.when(lot == 0, 1.0).otherwise(F.col("latitude")),
+            "longitude": F.when(lot == 0, 1.0).otherwise(F.col("longitude")),
+            "velocity": F.when(lot == 1, 5.0).otherwise(F.col("velocity")),
+        }
+    )
+    before = score_flights(history, aircraft).where("NOT is_anomalous AND n_snapshots >= 12")
+    after = score_flights(planted, aircraft).join(before, ["icao24", "leg_no"], "left_semi")
+    flights = after.select("is_anomalous", (lot < 2).alias("is_planted")).collect()
+    found = sum(row.is_anomalous and row.is_planted for row in flights)
+    assert found >= 0.8 * sum(row.is_planted for row in flights) > 0
+    assert found >= 0.9 * sum(row.is_anomalous for row in flights)
