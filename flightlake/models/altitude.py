@@ -4,8 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +14,9 @@ from flightlake.functions.numbers import finite
 from flightlake.operators.joins import lookup
 from flightlake.schemas import ADDRESS
 
-# Weather cannot put the two altitudes further apart, and nothing flies higher. Rows beyond these
-# limits are faults, which would tilt a least-squares fit.
-MAX_ALTITUDE_GAP_M = 2_000
-MAX_ALTITUDE_M = 100_000
+# A row counts half if it is this many times as far off, or as high, as the typical one. Faults thus
+# lose their pull on the fit gradually, and no limit decides what a fault is.
+HALF_WEIGHT_AT = 4.0
 
 
 @dataclass(frozen=True)
@@ -33,33 +31,53 @@ class GeoAltitudeModel:
     coefficients: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, states: DataFrame) -> Self:
-        """Learn from the states that have both altitudes. Without any, the correction is zero."""
-        gap = F.col("geo_altitude") - F.col("baro_altitude")
-        examples = states.where(
-            (F.abs(gap) <= MAX_ALTITUDE_GAP_M) & (F.abs("baro_altitude") <= MAX_ALTITUDE_M)
-        )
-        if examples.isEmpty():
-            return cls()
-        fitted = LinearRegression(solver="normal", regParam=1e-6).fit(
-            examples.select(
-                array_to_vector(F.array(*_correction_terms())).alias("features"), gap.alias("label")
+    def fit(cls, states: DataFrame, iterations: int = 3) -> Self:
+        """Learn from all states that have both altitudes. Without any, the correction is zero.
+
+        Each iteration is a least-squares fit, weighted by how well the one before explains a row.
+        """
+        model, altitudes = cls(), ["baro_altitude", "geo_altitude"]
+        examples = states.select("latitude", *[finite(name).alias(name) for name in altitudes])
+        examples = examples.dropna(subset=altitudes)
+        for _ in range(iterations):
+            sizes = [F.abs(F.col("geo_altitude") - model.prediction()), F.abs("baro_altitude")]
+            typical = examples.agg(*[F.percentile_approx(size, 0.5) for size in sizes]).first()
+            if None in typical:
+                break
+            off, high = (
+                F.hypot(1.0, size / (HALF_WEIGHT_AT * max(usual, 1.0)))
+                for size, usual in zip(sizes, typical)
             )
-        )
-        return cls(fitted.intercept, tuple(map(float, fitted.coefficients)))
+            model = cls._least_squares(examples.withColumn("scale", 1 / off / high))
+        return model
+
+    @classmethod
+    def _least_squares(cls, examples: DataFrame) -> Self:
+        """Rows are scaled by the root of their weight beforehand, so that no square overflows."""
+        scale = F.col("scale")
+        label = scale * F.col("geo_altitude") - scale * F.col("baro_altitude")
+        terms = [scale, *_correction_terms(scale)]
+        products = [F.sum(term * other) for term in terms for other in (*terms, label)]
+        sums = np.reshape(examples.agg(*products).first(), (len(terms), -1))
+        # Terms of such different sizes are brought to one before the equations are solved.
+        norms = np.sqrt(np.where(sums.diagonal() > 0, sums.diagonal(), 1))
+        equations = sums / norms[:, None]
+        solution = np.linalg.lstsq(equations[:, :-1] / norms, equations[:, -1], rcond=1e-10)[0]
+        intercept, *coefficients = (solution / norms).tolist()
+        return cls(intercept, tuple(coefficients))
 
     def prediction(self) -> Column:
         """The estimated geometric altitude; finite wherever the barometric one is."""
-        barometric = finite("baro_altitude")
-        terms = [term * weight for term, weight in zip(_correction_terms(), self.coefficients)]
+        barometric, unscaled = finite("baro_altitude"), _correction_terms(F.lit(1.0))
+        terms = [term * weight for term, weight in zip(unscaled, self.coefficients)]
         return F.coalesce(finite(sum(terms, barometric + self.intercept)), barometric)
 
 
-def _correction_terms() -> list[Column]:
-    altitude = F.col("baro_altitude")
+def _correction_terms(scale: Column) -> list[Column]:
+    altitude = scale * F.col("baro_altitude")
     from_equator = F.when(F.abs("latitude") <= 90, F.abs("latitude"))
     climate = [F.coalesce(from_equator, F.lit(0.0)), from_equator.isNull().cast("double")]
-    return [altitude, *climate, *[altitude * term for term in climate]]
+    return [altitude, *[factor * term for factor in (scale, altitude) for term in climate]]
 
 
 def speed_altitude_fit(states: DataFrame, aircraft: DataFrame) -> DataFrame:
