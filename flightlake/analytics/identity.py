@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.company_names import company_key
+from flightlake.functions.company_names import company_key, without_legal_form
 from flightlake.functions.text import is_blank
 from flightlake.operators.graph import connected_components
 from flightlake.operators.joins import lookup
@@ -12,8 +12,10 @@ from flightlake.schemas import ADDRESS
 from flightlake.sources.storage import materialize
 
 UNKNOWN_MARK = "UNKNOWN"
-# Among shorter names, one letter more or less is as likely to be another company.
-MIN_TYPO_LENGTH = 8
+# The evidence that a name is a slip for another is the other's length times how many times as many
+# aircraft it has. A replaced letter needs more, since that is also how different companies differ.
+SLIP_EVIDENCE = 8
+REPLACEMENT_EVIDENCE = 40
 
 
 def airframe_groups(registry: DataFrame) -> DataFrame:
@@ -47,8 +49,9 @@ def match_owners(aircraft: DataFrame) -> DataFrame:
     """Map each spelling of an ``owner`` to its company's commonest one, ``canonical_owner``.
 
     ``match_kind`` says how: it is the ``canonical`` spelling, differs from it only in
-    ``formatting`` (see ``company_key``), or has a ``typo``. ``n_aircraft`` counts the spelling's
-    aircraft and ``company_aircraft`` those of all the company's spellings.
+    ``formatting`` (see ``company_key``) or by a postal line, lacks its ``legal_form``, or has a
+    ``typo``. ``n_aircraft`` counts the spelling's aircraft and ``company_aircraft`` those of all
+    the company's spellings.
     """
     spellings = materialize(
         aircraft.where(F.col("owner").isNotNull())
@@ -56,8 +59,11 @@ def match_owners(aircraft: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_aircraft"))
         .withColumn("node", company_key("owner"))
     )
-    names = spellings.groupBy("node").agg(F.sum("n_aircraft").alias("n_aircraft"))
-    members = _with_component(spellings, _typo_links(names))
+    spellings = _without_postal_lines(spellings)
+    names = materialize(spellings.groupBy("node").agg(F.sum("n_aircraft").alias("n_aircraft")))
+    # With one link from each name, no name can tie two companies together.
+    links = _typo_links(names).union(_legal_form_links(names))
+    members = _with_component(spellings, links.groupBy("src").agg(F.max("meant").node.alias("dst")))
     companies = members.groupBy("component").agg(
         commonest(_ranked_spelling(), "n_aircraft").alias("best"),
         F.sum("n_aircraft").alias("company_aircraft"),
@@ -65,6 +71,7 @@ def match_owners(aircraft: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("owner") == F.col("best.owner"), "canonical")
         .when(F.col("node") == F.col("best.node"), "formatting")
+        .when(without_legal_form("node") == without_legal_form("best.node"), "legal_form")
         .otherwise("typo")
     )
     return lookup(members, companies, "component").select(
@@ -83,39 +90,66 @@ def with_canonical_owners(aircraft: DataFrame) -> DataFrame:
     return matched.select(*aircraft.columns)
 
 
+def _without_postal_lines(spellings: DataFrame) -> DataFrame:
+    """Further lines count as an address if they hold a number and the first names a known owner."""
+    first_line = F.regexp_extract("owner", r"(?sU)\A\s*+(\V++)\R[^;\d]*+\d[^;]*+\z", 1)
+    heads = spellings.withColumn("head", F.when(first_line != "", company_key(first_line)))
+    known = spellings.selectExpr("node AS head", "node AS known").distinct()
+    matched = lookup(heads, known, "head").withColumn("node", F.coalesce("known", "node"))
+    return matched.select(*spellings.columns)
+
+
 def _typo_links(names: DataFrame) -> DataFrame:
-    """Link each name to the commonest one from which it arises by dropping or swapping letters.
+    """Each name as ``src`` with those that it may have ``meant`` but for one letter or one swap.
 
-    Each name lists its own possible slips, which are then looked up exactly, so names are never
-    compared pairwise. A replaced letter is no slip, and neither is any change to a digit: that is
-    how different companies differ.
+    Two such names become equal when each loses at most one letter. A name is compared only with the
+    commonest that shares such a shortening, never pairwise. A change to a digit is no slip.
     """
     name, at = F.col("node"), F.col("at")
-    letter, following = F.substring(name, at, 1), F.substring(name, at + 1, 1)
-    dropped = F.overlay(name, F.lit(""), at, 1)
-    swapped = F.when(following.rlike(r"\p{L}"), F.overlay(name, F.concat(following, letter), at, 2))
-    # A long name has many long slips, so both travel as hashes and matches are checked afterwards.
-    slips = (
-        names.where(F.length(name) >= MIN_TYPO_LENGTH)
-        .withColumn("at", F.explode(F.sequence(F.lit(2), F.length(name))))
-        .where(letter.rlike(r"[\p{L} ]"))
+    # A long name has many long shortenings, so these travel as hashes.
+    shortenings = (
+        names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+        .where(F.substring(name, at, 1).rlike(r"\A[\p{L} ]?\z"))
         .select(
-            F.xxhash64(name).alias("meant"),
-            F.explode(F.array(F.xxhash64(dropped), F.xxhash64(swapped))).alias("written"),
+            F.xxhash64(F.overlay(name, F.lit(""), at, 1)).alias("shortening"),
+            F.struct("n_aircraft", F.length(name), F.xxhash64(name).alias("id")).alias("name"),
         )
-        .where(F.col("written") != F.xxhash64(F.lit(None)))
     )
-    written = names.select(F.xxhash64(name).alias("written"), name.alias("src"))
-    meant = names.select(F.xxhash64(name).alias("meant"), name.alias("dst"), "n_aircraft")
+    leaders = shortenings.groupBy("shortening").agg(F.max("name").alias("leader"), F.min("name"))
+    leaders = leaders.where(leaders["leader"] != leaders[2]).select("shortening", "leader")
+    pairs = shortenings.join(leaders, "shortening").where("name != leader")
+    written = names.select(F.xxhash64(name).alias("id"), name.alias("src"), "n_aircraft")
+    meant = names.select(F.xxhash64(name).alias("leader"), _standing().alias("meant"))
+
+    def letters(text: str) -> Column:
+        return F.sort_array(F.split(text, ""))
+
+    edits = F.levenshtein("src", "meant.node", 2)
+    is_swap = (edits == 2) & (letters("src") == letters("meant.node"))
+    is_slip = is_swap | (F.length("src") != F.col("meant.length"))
+    needed = F.when(is_slip, SLIP_EVIDENCE).when(edits == 1, REPLACEMENT_EVIDENCE)
     return (
-        slips.join(written, "written")
-        .join(meant, "meant")
-        .where(F.levenshtein("src", "dst", 2) > 0)
-        .groupBy("src")
-        .agg(commonest("dst", "n_aircraft").alias("dst"))
+        pairs.selectExpr("name.id", "leader.id AS leader")
+        .distinct()
+        .join(written, "id")
+        .join(meant, "leader")
+        .where(F.expr("meant.length * meant.n_aircraft / n_aircraft") >= needed)
+        .select("src", "meant")
     )
 
 
+def _legal_form_links(names: DataFrame) -> DataFrame:
+    """Each name without a legal form as ``src``, with the commonest that has one as ``meant``."""
+    full = names.withColumn("src", without_legal_form("node")).where("src != node")
+    meant = full.groupBy("src").agg(F.max(_standing()).alias("meant"))
+    return meant.join(names.selectExpr("node AS src"), "src", "left_semi")
+
+
+def _standing() -> Column:
+    """Names are ranked by their aircraft, and then by having no letter missing."""
+    return F.struct("n_aircraft", F.length("node").alias("length"), "node")
+
+
 def _ranked_spelling() -> Column:
     """Of equally common spellings, prefer mixed case, then no missing letter, then no additions."""
     owner = F.col("owner")

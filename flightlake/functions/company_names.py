@@ -15,6 +15,9 @@ ABBREVIATIONS = {
     "limited": "ltd",
 }
 
+# Legal forms, as they end a key.
+LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "llc", "ltd", "plc", "sa", "sarl", "srl")
+
 # Each accented lower-case Latin letter, and the letter under its accents.
 _PLAIN_LETTERS = {
     letter: plain
@@ -22,8 +25,8 @@ _PLAIN_LETTERS = {
     if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
 }
 
-# Where post should go, as opposed to who gets it: further lines, and a care-of clause.
-_POSTAL_PART = r"(?U)\R[^;]*+|\bc[/\\]o\b[^;]*+"
+# A clause that says where post should go, as opposed to who gets it.
+_CARE_OF = r"(?U)\bc[/\\]o\b[^;]*+"
 # One of a company's numbered investment vehicles.
 _VEHICLE = r" (?:fund|series) \d+\z"
 
@@ -31,15 +34,15 @@ _VEHICLE = r" (?:fund|series) \d+\z"
 def company_key(name: ColumnOrName) -> Column:
     """The same text for names that differ only in how they are written.
 
-    Case, accents, punctuation, spacing, the words in ``ABBREVIATIONS`` and postal details do not
-    count. Co-owners, separated by semicolons, may come in any order, and a company's numbered funds
-    count as the company. A name of which nothing would be left is its own key.
+    Case, accents, punctuation, spacing, line breaks, the words in ``ABBREVIATIONS`` and care-of
+    clauses do not count. Co-owners, separated by semicolons, may come in any order, and a company's
+    numbered funds count as the company. A name of which nothing would be left is its own key.
     """
     name = as_column(name)
     text = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     rules = [
         (r"(?U)\A\s+|[\p{InCombiningDiacriticalMarks}.'’]", ""),
-        (_POSTAL_PART, ""),
+        (_CARE_OF, ""),
         ("&", " and "),
         (r"[^\p{L}\p{M}\p{N};]+", " "),
         *[(rf"\b{word}\b", short) for word, short in ABBREVIATIONS.items()],
@@ -50,3 +53,8 @@ def company_key(name: ColumnOrName) -> Column:
     parties = F.transform(owners, lambda owner: F.regexp_replace(F.trim(owner), _VEHICLE, ""))
     key = F.array_join(F.array_sort(F.array_distinct(F.array_remove(parties, ""))), ";")
     return F.coalesce(F.nullif(key, F.lit("")), name)
+
+
+def without_legal_form(key: ColumnOrName) -> Column:
+    """A ``company_key`` without the ``LEGAL_FORMS`` at its end."""
+    return F.regexp_replace(key, rf"(?: (?:{'|'.join(LEGAL_FORMS)}))+\z", "")

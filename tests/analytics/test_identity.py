@@ -1,10 +1,13 @@
 """Merging the spellings of owners. All companies are made up."""
 
+import random
+
 import pytest
 
 from flightlake.analytics import identity
+from flightlake.queries import inputs, registry
 from tests.comparison import assert_rows
-from tests.made_up import frame
+from tests.made_up import HOUR, frame, state, write_tables
 
 # Each company's usual spelling, with the others and how they differ from it.
 COMPANIES = {
@@ -13,6 +16,10 @@ COMPANIES = {
         "  Northwind   Aviation, Limited ": "formatting",
         "Northwind Aviation Ltd\nHangar 4": "formatting",
         "Northwind Aviation Ltd c/o A. Clerk": "formatting",
+        "Northwind\nAviation Ltd": "formatting",
+        "Northwind Aviation": "legal_form",
+        "Northwind Aviatiom Ltd": "typo",
+        "orthwind Aviation Ltd": "typo",
         "Northwind Avation Ltd": "typo",
         "Nortwhind Aviation Ltd": "typo",
         "Nortwhind Avation Ltd": "typo",
@@ -21,6 +28,9 @@ COMPANIES = {
     "Alder Trust; Birch Bank": {"Birch Bank;Alder Trust": "formatting"},
     "Авиа Север": {"АВИА СЕВЕР": "formatting"},
     "Northwind Aviation Inc": {},
+    "Northwind\nLeasing GmbH": {},
+    "Northwind": {},
+    "Zephyr": {"Zehpyr": "typo"},
     "Southwind Aviation Ltd": {},
     "Kaldor Air": {},
     "Baldor Air": {},
@@ -60,3 +70,30 @@ def test_of_equally_common_spellings_the_cleanest_stands_for_the_company(spark):
     owners = ["HERON AIRWAYS", "heron airways", " Heron Airways", "Heron Airway", "Heron Airways"]
     matched = identity.match_owners(frame(spark, "owner string", zip(owners)))
     assert_rows(matched.select("canonical_owner").distinct(), [("Heron Airways",)])
+
+
+def test_slips_planted_in_the_sample_join_their_companies_and_no_others(spark, sample_dir):
+    matched = registry.owner_name_matching(spark, sample_dir).collect()
+    draw, planted = random.Random(0), {}
+    for name in sorted({row.canonical_owner for row in matched if row.n_aircraft > 2}):
+        at = draw.choice([n for n in range(len(name) - 1) if name[n : n + 2].isalpha()])
+        slip = draw.choice([name[at + 1], f"q{name[at + 1]}", name[at + 1] + name[at]])
+        planted[name[:at] + slip + name[at + 2 :]] = name
+    owners = inputs.aircraft(spark, sample_dir).select("owner")
+    rematched = identity.match_owners(owners.union(frame(spark, "owner string", zip(planted))))
+    found = {row.owner: row.canonical_owner for row in rematched.collect()}
+
+    assert all(found[row.owner] == row.canonical_owner for row in matched)
+    assert all(found[slip] in (name, slip) for slip, name in planted.items())
+    assert sum(found[slip] == name for slip, name in planted.items()) >= 0.95 * len(planted) > 0
+
+
+def test_a_company_is_reported_once_with_the_activity_of_all_its_spellings(spark, tmp_path):
+    entries = [("a", "Heron Airways", "Swift"), ("b", "Heron Airways", "Kite")]
+    entries += [("c", "HERON AIRWAYS", "Kite"), ("d", "Heron Airwyas", None), ("e", "Acme", "Tern")]
+    rows = [dict(zip(("icao24", "owner", "model"), entry)) | {"row_no": 1} for entry in entries]
+    seen = [state("a", on_ground=False), state("a", HOUR, on_ground=False)]
+    seen += [state("d", on_ground=False), state("c", on_ground=True)]
+    tables = write_tables(tmp_path, aircraft_registry=rows, state_vectors=seen)
+    expected = [("Heron Airways", 4, 3, 3, "Kite"), ("Acme", 1, 0, 0, "Tern")]
+    assert_rows(registry.company_fleet_activity(spark, tables), expected)
