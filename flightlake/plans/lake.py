@@ -12,7 +12,7 @@ from flightlake.plans.layers import latest_snapshot
 from flightlake.schemas import INSTANT, LONG, TEXT, schema_of
 from flightlake.sources.exports import read_csv_export
 from flightlake.sources.storage import join_path, new_work_folder
-from flightlake.sources.tables import SwappedTable, Table, scan_table
+from flightlake.sources.tables import DailyTable, SwappedTable, Table, scan_table
 
 BY_HOUR = ("snapshot_hour",)
 
@@ -28,15 +28,15 @@ STORED_SILVER_STATES = schema_of(schemas.SILVER_STATES, load_id=TEXT)
 class Lake:
     """A lake whose layers lie under three roots, which may be on different storage.
 
-    The tables that streams keep per aircraft are split into ``address_buckets`` partitions. A
-    batch rewrites only those that it touches. Choose about one per million aircraft, and keep it.
+    The emergency reports are split by aircraft into ``address_buckets`` partitions, of which a
+    batch reads only those that it touches. Keep the number once it is chosen.
     """
 
     spark: SparkSession
     bronze_root: str
     silver_root: str
     gold_root: str
-    address_buckets: int = 8
+    address_buckets: int = 32
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **options: int) -> Self:
@@ -66,6 +66,18 @@ class Lake:
         schema = schema_of(response_id=LONG, fetched_at=INSTANT, status=TEXT)
         return Table(self.spark, join_path(self.bronze_root, "unreadable_responses"), schema)
 
+    @property
+    def loaded_responses(self) -> Table:
+        """The responses that scheduled runs have taken in, and need not parse again."""
+        schema = schema_of(response_id=LONG, fetched_at=INSTANT)
+        return Table(self.spark, join_path(self.bronze_root, "loaded_responses"), schema)
+
+    @property
+    def pending_hours(self) -> Table:
+        """The Bronze hours written since Silver was last in step. If it is missing, any may be."""
+        schema = schema_of(snapshot_hour=TEXT)
+        return Table(self.spark, join_path(self.bronze_root, "pending_hours"), schema)
+
     @property
     def ambiguous_states(self) -> Table:
         """Corrections that were set aside because several claimed the same stored state."""
@@ -85,9 +97,15 @@ class Lake:
         return Table(self.spark, path, STORED_SILVER_STATES, BY_HOUR)
 
     @property
-    def gold_states(self) -> Table:
+    def gold_states(self) -> DailyTable:
         """The history enriched with the current registry, in the layout of its last rebuild."""
-        return SwappedTable.at(self.spark, join_path(self.gold_root, "states"))
+        return DailyTable(self.spark, join_path(self.gold_root, "daily_states"))
+
+    @property
+    def gold_aircraft(self) -> Table:
+        """The registry that Gold shows. A row without an address marks an unfinished write."""
+        path = join_path(self.gold_root, "aircraft")
+        return SwappedTable.at(self.spark, path, schemas.SILVER_AIRCRAFT)
 
     def silver_table(self, name: str) -> Table:
         """A further Silver table, such as the versions of the registry."""

@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.operators.columns import normalize_names, rename_positional
 from flightlake.operators.gates import require_key, require_non_empty
+from flightlake.operators.joins import fits_broadcast, lookup
 from flightlake.operators.merge import merge_insert_new
 from flightlake.plans import layers
 from flightlake.plans.lake import BY_HOUR, STORED_BRONZE_STATES, Lake
 from flightlake.session import concurrently
 from flightlake.sources.exports import export_csv, export_parquet
 from flightlake.sources.layout import is_clustered
-from flightlake.sources.storage import cached
+from flightlake.sources.storage import cached, materialize
+from flightlake.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +50,26 @@ def load_snapshots(lake: Lake, snapshots: DataFrame, *, skip_stored: bool = True
         append(lake, layers.bronze_states(snapshots))
 
 
+def unloaded_responses(lake: Lake, responses: DataFrame) -> tuple[DataFrame, int]:
+    """The responses that are not in ``Lake.loaded_responses``, and the number of the others.
+
+    Only ids and times are compared. Files older than the first new response are then skipped.
+    """
+    if not lake.loaded_responses.exists():
+        return responses, 0
+    identity = F.struct("response_id", "fetched_at").alias("identity")
+    offered, loaded = responses.select(identity), lake.loaded_responses.read().select(identity)
+    marked = loaded.distinct().withColumn("is_loaded", F.lit(True))
+    compared = materialize(offered.distinct().join(marked, "identity", "left"))
+    n_loaded, since = compared.selectExpr(
+        "count(is_loaded)", "unix_micros(min(identity.fetched_at) FILTER (WHERE is_loaded IS NULL))"
+    ).first()
+    is_old = F.col("fetched_at") < F.timestamp_micros(F.lit(since).cast("long"))
+    recent = responses.where(~is_old | F.isnull("fetched_at")).select("*", identity)
+    new = lookup(recent, compared.where("is_loaded IS NULL"), "identity", "inner")
+    return new.select(*responses.columns), n_loaded
+
+
 def flag_unreadable(lake: Lake, snapshots: DataFrame) -> None:
     """Note each failed or corrupt response, once, in ``Lake.unreadable_responses``."""
     table = lake.unreadable_responses
@@ -57,12 +80,12 @@ def flag_unreadable(lake: Lake, snapshots: DataFrame) -> None:
 
 def load_bronze_states(lake: Lake, states: DataFrame) -> None:
     """Append states to Bronze without looking for repeats."""
-    lake.bronze_states.append(as_load(require_non_empty(states, "the batch of states")))
+    lake.bronze_states.append(announced(lake, require_non_empty(states, "the batch of states")))
 
 
 def load_new_states(lake: Lake, states: DataFrame) -> None:
     """Append to Bronze the states that it lacks. Only the hours that they fall in are searched."""
-    load = as_load(require_non_empty(states, "the batch of states"))
+    load = announced(lake, require_non_empty(states, "the batch of states"))
     merge_insert_new(load, lake.bronze_states, SAME_STATE, same_partition=True)
 
 
@@ -71,10 +94,18 @@ def load_bronze_history(lake: Lake, bronze: DataFrame) -> None:
     if lake.bronze_states.exists():
         load_new_states(lake, bronze)
     else:
-        load = as_load(bronze)
+        load = announced(lake, bronze)
         lake.bronze_states.append(load, clustered=is_clustered(load, BY_HOUR))
 
 
+def announced(lake: Lake, states: DataFrame) -> DataFrame:
+    """The states ``as_load``, after noting their hours as pending. Bronze is written only then."""
+    load = as_load(states)
+    if lake.pending_hours.exists():
+        lake.pending_hours.append(load.select(*BY_HOUR).distinct())
+    return load
+
+
 def as_load(states: DataFrame) -> DataFrame:
     """Bronze states in their stored form, under a new ``load_id``.
 
@@ -104,8 +135,17 @@ def load_silver_states(lake: Lake, bronze: DataFrame) -> None:
     lake.silver_states.append(states, clustered=is_clustered(states, BY_HOUR))
 
 
+def refine_pending(lake: Lake) -> None:
+    """Refine just the hours that were written since the last time. No other hour is opened."""
+    pending = lake.pending_hours
+    hours = lake.bronze_states.partitions_of(pending.read()) if pending.exists() else None
+    if hours != [] or not lake.silver_states.exists():
+        refine_states(lake, hours if lake.silver_states.exists() else None)
+        pending.replace(no_rows(lake.spark, pending.schema))
+
+
 def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
-    """Bring the Silver states in step with Bronze, for some hours or for all.
+    """Bring the Silver states in step with Bronze, for some hours or, as a repair, for all.
 
     What to do is read off the two tables, by counting the rows of each hour and load in both. A
     load that Silver lacks is appended, whichever run left it behind. Only an hour in which a load
@@ -120,21 +160,20 @@ def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
         silver.append(layers.typed_states(bronze), clustered=True)
         return
 
-    refined = silver.read_partitions(hours)
-    differences = _load_differences(bronze, refined.where("load_id IS NOT NULL")).collect()
-    stale = {row.snapshot_hour for row in differences if row.in_silver}
-    missing = [row for row in differences if row.snapshot_hour not in stale]
-    log.info("Silver lacks %d hourly loads; %d hours are stale", len(missing), len(stale))
-    hour = F.col("snapshot_hour")
+    refined = silver.read_partitions(hours).where("load_id IS NOT NULL")
+    with cached(_load_differences(bronze, refined)) as differences:
+        stale = silver.partitions_of(differences.where("in_silver > 0"))
+        lacking = set(silver.partitions_of(differences)) - set(stale)
+        log.info("Silver lacks loads in %d hours; %d hours are stale", len(lacking), len(stale))
+        if lacking:
+            load = F.struct("snapshot_hour", "load_id").alias("load")
+            offered = lake.bronze_states.read_partitions(lacking).select("*", load)
+            rows = lookup(offered, differences.select(load), "load", "inner")
+            silver.append(layers.typed_states(rows), clustered=True)
     if stale:
-        rows = layers.typed_states(bronze).select(*refined.columns)
-        rows = rows.union(refined.where("load_id IS NULL"))
-        silver.replace_partitions(rows.where(hour.isin(stale)))
-    if missing:
-        loads = {row.snapshot_hour + row.load_id for row in missing}
-        rows = bronze.where(hour.isin({row.snapshot_hour for row in missing}))
-        rows = rows.where(F.concat(hour, "load_id").isin(loads))
-        silver.append(layers.typed_states(rows), clustered=True)
+        rows = layers.typed_states(lake.bronze_states.read_partitions(stale))
+        outside = silver.read_partitions(stale).where("load_id IS NULL")
+        silver.replace_partitions(rows.select(*outside.columns).union(outside))
 
 
 def _load_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -152,8 +191,38 @@ def _load_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def rebuild_gold(lake: Lake, layout: str = "standard") -> None:
     """Replace all of Gold from the stored Silver tables, since a new registry alters old rows."""
     states = require_non_empty(lake.silver_states.read(), "the Silver history").drop("load_id")
+    with _registry_for_gold(lake) as aircraft:
+        gold = layers.gold_states(states, aircraft, layout)
+        days = map(_day_of, lake.silver_states.partitions())
+        lake.gold_states.replace_days(gold, days, clustered=fits_broadcast(aircraft))
+
+
+def rebuild_gold_days(lake: Lake, days: Sequence[str]) -> None:
+    """Rebuild these days in Gold's layout. All others must agree with the registry already."""
+    layout = schemas.gold_layout_of(lake.gold_states.read().columns)
+    hours = [hour for hour in lake.silver_states.partitions() if _day_of(hour) in days]
+    with _registry_for_gold(lake) as aircraft:
+        if hours:
+            states = lake.silver_states.read_partitions(hours).drop("load_id")
+            gold = layers.gold_states(states, aircraft, layout)
+            lake.gold_states.replace_partitions(gold, clustered=fits_broadcast(aircraft))
+
+
+@contextmanager
+def _registry_for_gold(lake: Lake) -> Iterator[DataFrame]:
+    """The Silver registry, which is recorded as the one that Gold shows if the block succeeds."""
     aircraft = require_non_empty(lake.silver_aircraft.read(), "the Silver registry")
-    lake.gold_states.replace(layers.gold_states(states, aircraft, layout))
+    if lake.gold_aircraft.exists():
+        unfinished = lake.spark.range(0, 1, 1, 1).withColumns(
+            {field.name: F.lit(None).cast(field.dataType) for field in aircraft.schema}
+        )
+        lake.gold_aircraft.append(unfinished)
+    yield aircraft
+    lake.gold_aircraft.replace(aircraft)
+
+
+def _day_of(hour: str) -> str:
+    return hour.rpartition("-")[0] or hour
 
 
 def export_gold(lake: Lake, formats: Sequence[str] = ("csv", "parquet")) -> None:

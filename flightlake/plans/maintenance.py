@@ -1,6 +1,6 @@
 """Changes to a stored lake between runs: backfills, corrections, registry updates, compaction.
 
-After changing Bronze states, ``loads.refine_states`` carries the change into Silver.
+After changing Bronze states, ``loads.refine_pending`` carries the change into Silver.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.operators.coercion import coerce_numeric
 from flightlake.operators.columns import present
+from flightlake.operators.joins import lookup
 from flightlake.operators.merge import merge_insert_new, merge_upsert
 from flightlake.operators.profile import apply_verdicts, column_verdicts
 from flightlake.plans import layers, loads
@@ -26,7 +27,7 @@ SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 def insert_backfill(lake: Lake, backfill: DataFrame) -> None:
     """Add to Bronze the states that it lacks. Stored states stay as they are."""
-    load = loads.as_load(backfill)
+    load = loads.announced(lake, backfill)
     merge_insert_new(load, lake.bronze_states, loads.SAME_STATE, same_partition=True)
 
 
@@ -36,7 +37,7 @@ def apply_corrections(lake: Lake, backfill: DataFrame) -> None:
     Where several corrections claim one stored state, all go to ``Lake.ambiguous_states`` instead.
     """
     merge_upsert(
-        loads.as_load(backfill),
+        loads.announced(lake, backfill),
         lake.bronze_states,
         loads.SAME_STATE,
         same_partition=True,
@@ -84,12 +85,13 @@ def update_registry(lake: Lake, updates: DataFrame) -> None:
 
 
 def refresh_gold(lake: Lake) -> DataFrame:
-    """Rebuild Gold if it disagrees with the Silver registry, and list the aircraft concerned.
+    """Rebuild the days of Gold that disagree with the Silver registry, and list the aircraft.
 
-    Gold keeps its layout. The stored tables are compared, so this also catches up on an earlier
-    update that never reached Gold.
+    Gold keeps its layout. The registry is compared with the one that Gold was built from, so this
+    also catches up on an earlier update that never reached Gold.
     """
-    gold = lake.gold_states.read()
+    gold = _outdated_states(lake)
+    days = lake.gold_states.partitions_of(gold)
     fields = present(gold, schemas.ENTRY_FIELDS)
     shown = (
         gold.where(F.col(ADDRESS).isNotNull())
@@ -109,11 +111,21 @@ def refresh_gold(lake: Lake) -> DataFrame:
             "owner AS new_owner",
         )
     )
-    if not affected.isEmpty():
-        loads.rebuild_gold(lake, schemas.gold_layout_of(gold.columns))
+    loads.rebuild_gold_days(lake, days)
     return affected
 
 
+def _outdated_states(lake: Lake) -> DataFrame:
+    """The Gold rows of the aircraft whose entry has changed; all, if Gold was left half-written."""
+    gold, shown = lake.gold_states.read(), lake.gold_aircraft
+    if not shown.exists() or not shown.read().where(F.isnull(ADDRESS)).isEmpty():
+        return gold
+    entries = shown.read().union(lake.silver_aircraft.read())
+    editions = entries.groupBy(ADDRESS, *present(gold, schemas.ENTRY_FIELDS)).count()
+    changed = materialize(editions.where("count = 1").select(ADDRESS).distinct())
+    return lookup(gold, changed, ADDRESS, "inner")
+
+
 def prune_registry(
     registry: DataFrame,
     target: Table,

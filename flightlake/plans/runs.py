@@ -7,7 +7,7 @@ responses, and of parsed registry rows.
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,17 +37,18 @@ def run_pipeline(
     """The scheduled run: replace the registry, add the states that are new, and rebuild Gold.
 
     Running it again adds nothing, and finishes whatever an earlier run left undone, whether that
-    failed or was told to ``stop_after`` one of ``STAGES``.
+    failed or was told to ``stop_after`` one of ``STAGES``. Responses that an earlier run has loaded
+    are not parsed, and only the hours of the others are opened in Bronze and refined.
     """
-    with _opened(lake, snapshots, registry) as (parsed, download):
-        _run_stages(lake, partial(loads.load_snapshots, lake, parsed), download, layout, stop_after)
+    with _new_snapshots(lake, snapshots) as (_, load):
+        _run_stages(lake, load, registry, layout, stop_after)
 
 
 def run_incremental(lake: Lake, snapshots: Input, registry: Input) -> DataFrame:
     """The scheduled run, with an account of what it added, skipped and enriched in every hour."""
-    with _opened(lake, snapshots, registry) as (parsed, download):
+    with _new_snapshots(lake, snapshots) as (parsed, load):
         before = materialize(audits.opening_account(lake, layers.bronze_states(parsed)))
-        _run_stages(lake, partial(loads.load_snapshots, lake, parsed), download, "standard")
+        _run_stages(lake, load, registry, "standard")
     return materialize(audits.closing_account(lake, before))
 
 
@@ -69,9 +70,9 @@ def run_compact(lake: Lake, snapshots: Input, registry: Input) -> None:
 
     It saves the search for stored states, so give it each snapshot only once.
     """
-    with _opened(lake, snapshots, registry) as (parsed, download):
+    with _parsed(_responses(lake, snapshots)) as parsed:
         append = partial(loads.load_snapshots, lake, parsed, skip_stored=False)
-        _run_stages(lake, append, download, "compact")
+        _run_stages(lake, append, registry, "compact")
     loads.export_gold(lake)
 
 
@@ -82,30 +83,49 @@ def import_history(
     _run_stages(lake, partial(loads.load_bronze_history, lake, states), registry, layout)
 
 
+def _responses(lake: Lake, snapshots: Input) -> DataFrame:
+    return scan_responses(lake.spark, snapshots) if isinstance(snapshots, str) else snapshots
+
+
+def _parsed(responses: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The snapshots, which are parsed once however often the block reads them."""
+    return cached(parse_responses(responses).drop("payload"))
+
+
 @contextmanager
-def _opened(lake: Lake, snapshots: Input, registry: Input) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The snapshots, which are parsed once however often the block reads them, and the registry."""
-    responses = scan_responses(lake.spark, snapshots) if isinstance(snapshots, str) else snapshots
-    download = scan_registry(lake.spark, registry) if isinstance(registry, str) else registry
-    with cached(parse_responses(responses).drop("payload")) as parsed:
-        yield parsed, download
+def _new_snapshots(lake: Lake, snapshots: Input) -> Iterator[tuple[DataFrame, Callable[[], None]]]:
+    """The snapshots that no run has loaded yet, and the step that loads them into Bronze."""
+    responses, n_loaded = loads.unloaded_responses(lake, _responses(lake, snapshots))
+
+    def load() -> None:
+        # An input without any state is an error, but one without a new state is not.
+        if n_loaded and parsed.where("status = 'ok'").isEmpty():
+            loads.flag_unreadable(lake, parsed)
+        else:
+            loads.load_snapshots(lake, parsed)
+        lake.loaded_responses.append(parsed.select("response_id", "fetched_at").distinct())
+
+    with _parsed(responses) as parsed:
+        yield parsed, load
 
 
 def _run_stages(
     lake: Lake,
     load_states: Callable[[], None],
-    registry: DataFrame,
+    registry: Input,
     layout: str,
     stop_after: str = STAGES[-1],
 ) -> None:
     """Take the registry and the states to Silver side by side, then join them into Gold."""
     if stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; choose from {STAGES}")
+    if isinstance(registry, str):
+        registry = scan_registry(lake.spark, registry)
     writes = {
         "bronze_aircraft": partial(loads.load_bronze_registry, lake, registry),
         "silver_aircraft": partial(loads.load_silver_registry, lake),
         "bronze_states": load_states,
-        "silver_states": partial(loads.refine_states, lake),
+        "silver_states": partial(loads.refine_pending, lake),
         "gold_states": partial(loads.rebuild_gold, lake, layout),
     }
 

@@ -96,9 +96,9 @@ def states_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver history after corrections to Bronze have reached the hours that they touch."""
     lake = inputs.lake_with_bronze_history(spark, data_dir)
-    loads.refine_states(lake)
+    loads.refine_pending(lake)
     maintenance.apply_corrections(lake, read_raw(spark, data_dir, "state_backfill"))
-    loads.refine_states(lake)
+    loads.refine_pending(lake)
     return lake.read_hours()
 
 

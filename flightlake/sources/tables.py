@@ -123,7 +123,7 @@ class Table:
         if not self.exists():
             self.append(rows, clustered=clustered)
             return
-        rows = self._conform(rows if clustered else rebalanced(rows, self.partition_by))
+        rows = rebalanced(self._conform(rows), () if clustered else self.partition_by)
         _write(rows, self.path, self.partition_by, "overwrite", scope="dynamic")
 
     def empty_partitions(self, partitions: Iterable[str], schema: StructType) -> None:

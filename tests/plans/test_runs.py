@@ -3,13 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.errors import EmptyStageError, MissingTableError
 from flightlake.plans import audits, loads, maintenance, runs
 from flightlake.plans.lake import Lake
 from tests.comparison import assert_rows, files_in
-from tests.made_up import HOUR, NAN, at, bronze, frame, registry, response, state
+from tests.made_up import DAY, HOUR, NAN, at, bronze, frame, registry, response, state
 
 FIRST = [response(1, 0, "a", "a", None), response(2, 2 * HOUR, "b"), (5, at(0), "{cut off")]
 FIRST_STATES = [("a", at(0)), ("a", at(0)), (None, at(0)), ("b", at(2 * HOUR))]
@@ -46,6 +47,18 @@ def test_a_repeated_run_adds_nothing(spark, loaded):
     assert_rows(loaded.unreadable_responses.read(), [(5, at(0), "corrupt")])
 
 
+def test_a_run_opens_neither_loaded_responses_nor_other_hours(spark, loaded):
+    for file in files_in(loaded.bronze_states.path):
+        Path(file).write_text("corrupted on purpose")
+    responses, download = inputs(spark, [*FIRST, SECOND[1]])
+    # Were a loaded response parsed again, this state would reach the lake.
+    marked = F.when(F.col("response_id") == 4, F.col("payload"))
+    marked = marked.otherwise(response(0, HOUR, "parsed again")["payload"])
+    runs.run_pipeline(loaded, responses.withColumn("payload", marked), download)
+    silver = loaded.read_hours().select("icao24", "snapshot_time")
+    assert_rows(silver, FIRST_STATES + SECOND_STATES[1:])
+
+
 def test_a_later_run_adds_what_is_new_and_describes_old_states_anew(spark, loaded):
     stored = files_in(loaded.silver_states.path)
     account = runs.run_incremental(loaded, *inputs(spark, SECOND, model="Heron"))
@@ -221,3 +234,43 @@ def test_gold_is_rebuilt_only_if_an_update_changes_what_it_shows(spark, loaded):
     update(model="Heron", owner="Acme", registration="R-2")
     assert loaded.gold_states.read().columns == list(schemas.GOLD_LAYOUTS["all"])
     assert loaded.gold_states.read().where("registration = 'R-2'").count() == 2
+
+
+def set_models(lake: Lake, **models: str) -> None:
+    entries = [{"icao24": address, "model": model} for address, model in models.items()]
+    lake.silver_aircraft.replace(frame(lake.spark, schemas.SILVER_AIRCRAFT, entries))
+
+
+@pytest.mark.parametrize("layout", schemas.GOLD_LAYOUTS)
+def test_a_refresh_rewrites_only_the_days_of_changed_aircraft(spark, lake, layout):
+    history = [state("a"), state("b"), state("b", DAY), state("c", 2 * DAY), state("d", 3 * DAY)]
+    loads.load_silver_states(lake, bronze(spark, history))
+    set_models(lake, a="Swift", b="Swift", c="Swift")
+    loads.rebuild_gold(lake, layout)
+    untouched = files_in(f"{lake.gold_states.path}/snapshot_date=2024-03-01")
+
+    set_models(lake, a="Heron", b="Swift", d="Heron")
+    assert_rows(maintenance.refresh_gold(lake).select("icao24"), zip("acd"))
+    assert untouched and untouched.items() <= files_in(lake.gold_states.path).items()
+    refreshed = lake.gold_states.read().toArrow()
+    assert refreshed.column_names == list(schemas.GOLD_LAYOUTS[layout])
+    loads.rebuild_gold(lake, layout)
+    assert_rows(refreshed, lake.gold_states.read())
+
+
+def test_a_refresh_mends_a_rebuild_that_stopped_before_recording_it(loaded, monkeypatch):
+    set_models(loaded, a="Heron")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(type(loaded.gold_aircraft), "replace", lambda *_: 1 / 0)
+        loads.rebuild_gold(loaded)
+    set_models(loaded, a="Swift")
+    assert_rows(maintenance.refresh_gold(loaded), [("a", 2, "Heron", "Swift", None, None)])
+    assert models_in_gold(loaded) == {"Swift"}
+
+
+def test_a_rebuild_empties_the_days_that_silver_no_longer_has(spark, loaded):
+    loads.load_silver_states(loaded, bronze(spark, [state("z", DAY)]))
+    loaded.silver_states.rewrite(loaded.silver_states.read().where("icao24 = 'z'"))
+    loads.rebuild_gold(loaded, "compact")
+    assert loaded.gold_states.read().columns == list(schemas.GOLD_LAYOUTS["compact"])
+    assert_rows(loaded.gold_states.read().select("icao24"), zip("z"))
