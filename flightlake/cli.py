@@ -13,6 +13,7 @@ from flightlake.session import build_session
 from flightlake.sources.snapshots import scan_responses
 from flightlake.sources.storage import join_path
 from flightlake.streaming.ingest import ingest_stream
+from flightlake.streaming.live import compact_logs
 from flightlake.streaming.runner import StreamRun, stream_responses
 
 
@@ -90,10 +91,11 @@ def _status(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small files of the Bronze and Silver states. No load may run meanwhile."""
+    """Merge small files of states and shorten the live tables. No job may write meanwhile."""
     lake = Lake.at(build_session(), options.lake)
     for table in (lake.bronze_states, lake.silver_states):
         print(f"{table.path}: rewrote {len(maintenance.compact(table))} hours")
+    compact_logs(lake)
 
 
 def _list_queries(_: argparse.Namespace) -> None:

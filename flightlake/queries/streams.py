@@ -30,7 +30,7 @@ def stream_replay_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact Gold rows of the arriving states."""
     lake = _catch_up(ingest.enrich_stream, lake_with_registry(spark, data_dir), data_dir)
-    return ingest.live_gold_table(lake).read().drop("batch_no")
+    return ingest.live_gold_table(lake).read().drop("batch")
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +42,20 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_last_known_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known position of each aircraft."""
     lake = _catch_up(live.track_last_positions, Lake.temporary(spark), data_dir)
-    return live.last_position_table(lake).read().drop("bucket")
+    return live.last_position_table(lake).read()
 
 
 def stream_emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes in which aircraft sent an emergency code."""
     lake = _catch_up(live.track_emergencies, Lake.temporary(spark), data_dir)
-    return live.episode_table(lake).read().drop("bucket")
+    return live.episode_table(lake).read().drop("n_reports")
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after all changes have been applied, the newest winning."""
     lake = lake_with_registry(spark, data_dir)
     _catch_up(live.apply_registry_changes, lake, data_dir, "registry_updates")
-    return live.live_aircraft_table(lake).read().drop("bucket")
+    return live.live_aircraft_table(lake).read()
 
 
 def _catch_up(job: StreamJob, lake: Lake, data_dir: str, table: str = "state_vectors") -> Lake:

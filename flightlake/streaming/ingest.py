@@ -10,7 +10,7 @@ from flightlake.functions.geo import has_position
 from flightlake.operators.merge import merge_insert_new, same_values
 from flightlake.plans import layers, loads
 from flightlake.plans.lake import BY_HOUR, Lake
-from flightlake.schemas import DOUBLE, INSTANT, LONG, TEXT, schema_of
+from flightlake.schemas import DOUBLE, INSTANT, TEXT, schema_of
 from flightlake.sources.snapshots import parse_responses
 from flightlake.sources.storage import cached, join_path
 from flightlake.sources.tables import Table
@@ -60,19 +60,21 @@ def filter_replays(states: DataFrame, lake: Lake, run: StreamRun) -> StreamingQu
 
 def live_gold_table(lake: Lake) -> Table:
     """Compact Gold rows, each enriched with the registry as it was when the row arrived."""
-    schema = schema_of(schemas.gold_schema("compact"), batch_no=LONG)
-    return Table(lake.spark, join_path(lake.gold_root, "live_states"), schema, ("batch_no",))
+    schema = schema_of(schemas.gold_schema("compact"), batch=TEXT)
+    return Table(lake.spark, join_path(lake.gold_root, "live_states"), schema, ("batch",))
 
 
 def enrich_stream(states: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Add arriving Bronze states to ``live_gold_table``, with the Silver registry of the moment.
 
-    Each batch is a partition of its own, so a batch that is run again replaces only itself.
+    Each batch is a partition of its own, named by its number and by the id that the stream keeps in
+    its checkpoint. So a batch that is run again replaces only itself, never another feed's.
     """
 
     def write(batch: DataFrame, batch_no: int) -> None:
         gold = layers.gold_states(batch, lake.silver_aircraft.read(), "compact")
-        rows = gold.withColumn("batch_no", F.lit(batch_no))
+        feed = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = gold.withColumn("batch", F.lit("-".join([feed, str(batch_no)])))
         live_gold_table(lake).replace_partitions(rows, clustered=True)
 
     return run.start(layers.silver_states(states), write)

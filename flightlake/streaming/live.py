@@ -1,11 +1,15 @@
-"""Streams that keep a table of current values."""
+"""Streams that keep a table of current values.
+
+Any batch may concern any aircraft, so the tables kept per aircraft are logs: a batch appends its
+changes, a reader takes the newest, and ``compact_logs`` drops the rest from time to time.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from flightlake import schemas
 from flightlake.analytics import flights
@@ -26,7 +30,7 @@ from flightlake.plans import layers
 from flightlake.plans.lake import Lake
 from flightlake.schemas import ADDRESS, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from flightlake.sources.storage import cached, join_path
-from flightlake.sources.tables import Table
+from flightlake.sources.tables import ChangeLog, SwappedTable, Table
 from flightlake.streaming.runner import StreamRun
 
 HOURLY_TRAFFIC = schema_of(
@@ -76,9 +80,10 @@ def track_hourly_traffic(states: DataFrame, lake: Lake, run: StreamRun) -> Strea
     return run.start(figures, write, mode="update")
 
 
-def last_position_table(lake: Lake) -> Table:
+def last_position_table(lake: Lake) -> ChangeLog:
     """Where each aircraft was last seen."""
-    return _per_aircraft_table(lake, join_path(lake.gold_root, "last_positions"), LAST_POSITION)
+    changes = SwappedTable.at(lake.spark, join_path(lake.gold_root, "position_log"), LAST_POSITION)
+    return ChangeLog(changes, partial(_newest, order=["last_seen", "n_rows"]))
 
 
 def track_last_positions(states: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -89,16 +94,30 @@ def track_last_positions(states: DataFrame, lake: Lake, run: StreamRun) -> Strea
         .groupBy(ADDRESS)
         .agg(F.min("snapshot_time").alias("first_seen"), F.max(sighting).alias("latest"), n_rows())
         .select(ADDRESS, "first_seen", "latest.*", "n_rows")
-        .transform(_with_bucket, lake)
     )
-    write = _overwrite_keys(last_position_table(lake), [ADDRESS])
-    return run.start(positions, write, mode="update")
+    log = last_position_table(lake).changes
+    return run.start(positions, lambda batch, _: log.append(batch), mode="update")
+
+
+def episode_table(lake: Lake) -> ChangeLog:
+    """Every emergency episode, open ones included, with the ``n_reports`` of its aircraft."""
+    schema = schema_of(EMERGENCY_EPISODE, n_reports=LONG)
+    changes = SwappedTable.at(lake.spark, join_path(lake.gold_root, "episode_log"), schema)
+    age = F.rank().over(Window.partitionBy(ADDRESS).orderBy(F.desc("n_reports")))
+
+    def from_most_reports(episodes: DataFrame) -> DataFrame:
+        return episodes.withColumn("age", age).where("age = 1").drop("age").distinct()
+
+    return ChangeLog(changes, from_most_reports)
 
 
-def episode_table(lake: Lake) -> Table:
-    """Every emergency episode, open ones included."""
-    path = join_path(lake.gold_root, "emergency_episodes")
-    return _per_aircraft_table(lake, path, EMERGENCY_EPISODE)
+def report_table(lake: Lake) -> Table:
+    """The distinct emergency reports, in ``Lake.address_buckets`` partitions."""
+    path = join_path(lake.silver_root, "emergency_reports")
+    table = Table(lake.spark, path, schema_of(EMERGENCY_REPORT, bucket=TEXT), ("bucket",))
+    if not all(bucket.endswith(f"-of-{lake.address_buckets}") for bucket in table.partitions()):
+        raise LakeError(f"{path} was not written with {lake.address_buckets} address buckets")
+    return table
 
 
 def track_emergencies(states: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -107,27 +126,26 @@ def track_emergencies(states: DataFrame, lake: Lake, run: StreamRun) -> Streamin
     A late report can join two episodes or repeat a time within one. So the distinct reports are
     stored as well, and the episodes of the aircraft in a batch are derived from them again.
     """
-    path = join_path(lake.silver_root, "emergency_reports")
-    reports = _per_aircraft_table(lake, path, EMERGENCY_REPORT)
-
-    def redraw(episodes: DataFrame, batch: DataFrame) -> DataFrame:
-        aircraft = batch.select(ADDRESS).distinct()
-        theirs = reports.read_partitions(reports.partitions_of(batch))
-        redrawn = flights.emergency_episodes(theirs.join(aircraft, ADDRESS, "left_semi"))
-        others = episodes.join(aircraft, ADDRESS, "left_anti")
-        return others.unionByName(_with_bucket(redrawn, lake))
+    reports, buckets = report_table(lake), lake.address_buckets
+    bucket = F.format_string(f"%d-of-{buckets}", F.pmod(F.xxhash64(ADDRESS), buckets))
+    n_reports = F.sum("n_snapshots").over(Window.partitionBy(ADDRESS))
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(_with_bucket(batch.distinct(), lake)) as distinct_reports:
-            merge_insert_new(distinct_reports, reports, _SAME_REPORT, same_partition=True)
-            fold_into(distinct_reports, episode_table(lake), redraw)
+        with cached(batch.distinct().withColumn("bucket", bucket)) as arrived:
+            merge_insert_new(arrived, reports, _SAME_REPORT, same_partition=True)
+            stored = reports.read_partitions(reports.partitions_of(arrived))
+            theirs = stored.join(arrived.select(ADDRESS).distinct(), ADDRESS, "left_semi")
+            episodes = flights.emergency_episodes(theirs).withColumn("n_reports", n_reports)
+            episode_table(lake).changes.append(episodes)
 
     return run.start(flights.emergency_reports(layers.resolve_snapshot_time(states)), write)
 
 
-def live_aircraft_table(lake: Lake) -> Table:
+def live_aircraft_table(lake: Lake) -> ChangeLog:
     """The Silver registry with streamed changes, each entry with the update that made it."""
-    return _per_aircraft_table(lake, join_path(lake.silver_root, "live_aircraft"), LIVE_AIRCRAFT)
+    path = join_path(lake.silver_root, "aircraft_log")
+    changes = SwappedTable.at(lake.spark, path, LIVE_AIRCRAFT)
+    return ChangeLog(changes, partial(_newest, order=layers.UPDATE_ORDER))
 
 
 def apply_registry_changes(updates: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -135,18 +153,21 @@ def apply_registry_changes(updates: DataFrame, lake: Lake, run: StreamRun) -> St
 
     The newest change wins, so one that is old or delivered again overwrites nothing.
     """
-    table = live_aircraft_table(lake)
-    if not table.exists():
+    log = live_aircraft_table(lake).changes
+    if not log.exists():
         never_updated = dict.fromkeys(layers.UPDATE_ORDER, F.lit(None))
-        table.append(_with_bucket(lake.silver_aircraft.read().withColumns(never_updated), lake))
+        log.append(lake.silver_aircraft.read().withColumns(never_updated))
+    return run.start(updates, lambda batch, _: log.append(layers.newest_updates(batch)))
 
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return dedupe_by_key(stored.unionByName(changes), ADDRESS, layers.UPDATE_ORDER, keep="last")
 
-    def write(batch: DataFrame, _: int) -> None:
-        fold_into(_with_bucket(layers.newest_updates(batch), lake), table, newest)
+def compact_logs(lake: Lake) -> None:
+    """Drop the superseded rows of the tables kept per aircraft. Their streams must be stopped."""
+    for table_of in (last_position_table, episode_table, live_aircraft_table):
+        table_of(lake).compact()
+
 
-    return run.start(updates, write)
+def _newest(changes: DataFrame, order: Sequence[str]) -> DataFrame:
+    return dedupe_by_key(changes, ADDRESS, order, keep="last")
 
 
 def _overwrite_keys(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
@@ -158,15 +179,3 @@ def _overwrite_keys(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, i
         return others.unionByName(changed)
 
     return lambda batch, _: fold_into(batch, table, combine)
-
-
-def _per_aircraft_table(lake: Lake, path: str, schema: StructType) -> Table:
-    table = Table(lake.spark, path, schema_of(schema, bucket=TEXT), ("bucket",))
-    if not all(bucket.endswith(f"-of-{lake.address_buckets}") for bucket in table.partitions()):
-        raise LakeError(f"{path} was not written with {lake.address_buckets} address buckets")
-    return table
-
-
-def _with_bucket(rows: DataFrame, lake: Lake) -> DataFrame:
-    number = F.pmod(F.xxhash64(ADDRESS), lake.address_buckets).cast("string")
-    return rows.withColumn("bucket", F.concat(number, F.lit(f"-of-{lake.address_buckets}")))

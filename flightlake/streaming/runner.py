@@ -1,6 +1,7 @@
 """Opening file streams and starting jobs on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from flightlake.sources.snapshots import is_table, texts_as_responses
 MAX_BATCH_BYTES = 64 * 1024**3
 # By default, Spark would pass over a late file whose time is a week before that of the newest one.
 MAX_FILE_AGE = "36500d"
+# State that never expires must not have to fit the executors' heaps.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -46,10 +51,13 @@ class StreamRun:
     """Where a job keeps its progress, and when it looks for data.
 
     Without ``every`` (such as ``"5 minutes"``), it processes all that has arrived and then ends.
+    A checkpoint keeps its number of ``partitions`` for good, so choose it for the cluster that the
+    job may grow to. Without one, it is the session's, or else the number of cores.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def start(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
@@ -59,5 +67,21 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         # A stream's partitions are not adapted to its data, so the default of 200 rarely fits.
         cores = stream.sparkSession.sparkContext.defaultParallelism
-        with default_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(cores)}):
+        settings = {
+            _PARTITIONS: str(cores),
+            "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+        }
+        with default_settings(stream.sparkSession, settings), _partitioned(stream, self.partitions):
             return writer.trigger(**trigger).foreachBatch(write).start()
+
+
+@contextmanager
+def _partitioned(stream: DataFrame, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need to hold only then."""
+    conf = stream.sparkSession.conf
+    usual = conf.get(_PARTITIONS)
+    conf.set(_PARTITIONS, partitions or usual)
+    try:
+        yield
+    finally:
+        conf.set(_PARTITIONS, usual)

@@ -16,8 +16,8 @@ from flightlake.sources.raw import RAW_TABLES, raw_path
 from flightlake.sources.storage import new_work_folder
 from flightlake.streaming import ingest, live
 from flightlake.streaming.runner import StreamRun, stream_responses, stream_table
-from tests.comparison import assert_rows, run_sql
-from tests.made_up import DAY, HOUR, START_EPOCH, at, response
+from tests.comparison import assert_rows, files_in, run_sql
+from tests.made_up import DAY, HOUR, START_EPOCH, at, response, state, table_of
 
 # Each job under the name of its SQL, with the raw table that it reads and the table that it keeps.
 JOBS = {
@@ -60,7 +60,7 @@ class CrashingRun(StreamRun):
 def test_a_crash_between_batches_of_unordered_rows_changes_nothing(
     large_spark, odd_dir, tmp_path: Path, name
 ):
-    job, source, table_of = JOBS[name]
+    job, source, kept_table = JOBS[name]
     lake, landing = inputs.lake_with_registry(large_spark, odd_dir), tmp_path / "landing"
     rows = pq.read_table(raw_path(odd_dir, source))
     third = len(rows) // 3
@@ -77,7 +77,7 @@ def test_a_crash_between_batches_of_unordered_rows_changes_nothing(
     run(StreamRun, rows[:0], rows[2 * third :])
 
     expected = run_sql(sql_text(name), odd_dir)
-    assert_rows(table_of(lake).read().select(*expected.column_names), expected)
+    assert_rows(kept_table(lake).read().select(*expected.column_names), expected)
     if job is ingest.ingest_stream:
         assert lake.bronze_states.read().count() == len(expected)
 
@@ -86,7 +86,7 @@ def test_another_number_of_buckets_than_the_stored_one_is_refused(spark, lake, o
     states = stream_table(spark, raw_path(odd_dir, "state_vectors"), RAW_TABLES["state_vectors"])
     live.track_emergencies(states, lake, StreamRun(new_work_folder(spark))).awaitTermination()
     with pytest.raises(LakeError, match="16 address buckets"):
-        live.episode_table(replace(lake, address_buckets=16))
+        live.report_table(replace(lake, address_buckets=16))
 
 
 def test_files_are_taken_in_once_however_old_they_are_when_they_land(spark, lake, tmp_path: Path):
@@ -111,3 +111,38 @@ def test_files_are_taken_in_once_however_old_they_are_when_they_land(spark, lake
             ("b", "2024-02-29-01", at(2 * HOUR)),
         ],
     )
+
+
+def feed(job, lake: Lake, folder: Path, rows: list[dict], **options) -> None:
+    """Land the states in the folder's feed, and let the job catch up with it."""
+    landing, schema = folder / "landing", RAW_TABLES["state_vectors"]
+    landing.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table_of(rows, schema), landing / f"{len(os.listdir(landing))}.parquet")
+    run = StreamRun(str(folder / "checkpoint"), **options)
+    job(stream_table(lake.spark, str(landing), schema), lake, run).awaitTermination()
+
+
+def test_two_feeds_leave_all_their_rows_in_live_gold(spark, odd_dir, tmp_path: Path):
+    lake = inputs.lake_with_registry(spark, odd_dir)
+    feed(ingest.enrich_stream, lake, tmp_path / "one", [state("a")] * 5)
+    feed(ingest.enrich_stream, lake, tmp_path / "other", [state("b")] * 2)
+    assert_rows(ingest.live_gold_table(lake).read().select("icao24"), zip("aaaaabb"))
+
+
+def test_a_small_batch_writes_only_its_changes_until_compaction(spark, lake, tmp_path: Path):
+    def land(seconds: int, aircraft: int) -> None:
+        rows = [state(str(n), seconds, latitude=1.0, longitude=2.0) for n in range(aircraft)]
+        feed(live.track_last_positions, lake, tmp_path, rows, partitions=3)
+
+    table = live.last_position_table(lake)
+    land(0, 200)
+    stored = files_in(table.changes.path)
+    land(60, 30)
+    assert stored.items() <= files_in(table.changes.path).items()
+    assert table.changes.read().count() == 230
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+
+    current = table.read().toArrow()
+    live.compact_logs(lake)
+    assert len(current) == 200
+    assert_rows(table.changes.read(), current)
