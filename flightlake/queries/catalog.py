@@ -5,11 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.queries import loads, models, movement, quality, registry, runs, streams, traffic
+from flightlake.queries import (
+    loads,
+    models,
+    movement,
+    publishing,
+    quality,
+    registry,
+    runs,
+    streams,
+    traffic,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (runs, loads, quality, registry, traffic, movement, streams, models)
+_TOPICS = (runs, loads, publishing, quality, registry, traffic, movement, streams, models)
 
 
 def all_queries() -> dict[str, Query]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.analytics import encounters, flights, places
+from flightlake.analytics import encounters, flights, places, tracks
 from flightlake.queries import inputs
 
 
@@ -17,6 +17,16 @@ def aircraft_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.daily_distance(inputs.states(spark, data_dir))
 
 
+def track_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every aircraft's position and altitude at each whole minute of its track."""
+    return tracks.resample_tracks(inputs.states(spark, data_dir))
+
+
+def flight_path_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight as a line of the fewest points that stays within 5 km of its path."""
+    return tracks.simplify_paths(inputs.states(spark, data_dir))
+
+
 def takeoffs_and_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every take-off and landing that the ground flag shows."""
     return flights.takeoffs_and_landings(inputs.states(spark, data_dir))

@@ -14,6 +14,7 @@ from tests.comparison import assert_matches_sql
 
 # The queries that load a layer, which refuses a stage without rows.
 NEED_ROWS = {
+    "dashboard_star_schema",
     "gold_export_csv",
     "gold_export_parquet",
     "gold_registry_refresh",
