@@ -87,14 +87,14 @@ def swapped_in(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared work space, cutting their lineage.
+    """Compute the rows now and keep them in the shared work space, cutting their lineage."""
+    shared_folder(df.sparkSession)
+    return _split_by_size(df.checkpoint())
 
-    Like a table's files, they are then read by as many tasks as their size calls for, not by as
-    many as happened to write them.
-    """
-    spark = df.sparkSession
-    shared_folder(spark)
-    stored = df.checkpoint()
+
+def _split_by_size(stored: DataFrame) -> DataFrame:
+    """Like a table, a checkpoint gets as many tasks as its size calls for, whoever wrote it."""
+    spark = stored.sparkSession
     rdd = stored._jdf.queryExecution().logical().rdd()
     file_system, path = _resolve(spark, rdd.getCheckpointFile().get())
     size = file_system.getContentSummary(path).getLength()

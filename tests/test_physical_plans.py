@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from flightlake.plans import layers
 from flightlake.queries import inputs
 from flightlake.queries.catalog import all_queries
+from flightlake.sources import storage
 from flightlake.sources.raw import raw_path, read_raw
 from flightlake.sources.snapshots import scan_snapshots
 
@@ -29,6 +30,7 @@ def columns_read(df: DataFrame) -> set[str]:
 def whole_lineage(spark, monkeypatch) -> None:
     """Leave out checkpoints, which would hide all that leads up to them from a plan."""
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    monkeypatch.setattr(storage, "_split_by_size", lambda rows: rows)
 
 
 @pytest.fixture
