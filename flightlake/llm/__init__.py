@@ -6,8 +6,8 @@ Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless one
 - Every row is a document of its own, also if it repeats another row or has a null ``doc_id``.
   Where documents are ordered, it is by ``doc_id`` with nulls last, and then by their content.
 - An empty table gives an empty result with the usual columns.
-- Further columns never influence a result, whatever their names. An operator that returns them
-  replaces those that have the name of one of its own result columns.
+- Further columns do no harm, whatever their names. An operator that returns them replaces those
+  that have the name of one of its own result columns.
 """
 
 import sys

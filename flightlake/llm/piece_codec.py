@@ -10,7 +10,6 @@ the search takes linear time.
 
 import re
 import struct
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -129,10 +128,13 @@ class PieceEncoder:
         prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
         return next((prefix for prefix in prefixes if prefix in self._ids), piece[0])
 
-    def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
-        known = self._ids.get
-        for pieces in map(self.split, segments):
-            yield b"".join([known(piece) or self._as_bytes(piece) for piece in pieces])
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        texts, known = segments.cast(pa.string()).to_numpy(zero_copy_only=False), self._ids.get
+        ids = [
+            b"".join([known(piece) or self._as_bytes(piece) for piece in pieces])
+            for pieces in map(self.split, texts)
+        ]
+        return pa.array(ids, pa.binary())
 
     def _as_bytes(self, character: str) -> bytes:
         return b"".join(self._byte_ids[byte] for byte in character.encode())

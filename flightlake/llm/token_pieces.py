@@ -1,23 +1,19 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from flightlake.llm.arrays import Lists, chunked, owners, spans, to_binary, with_end
+from flightlake.llm.arrays import chunked, owners, spans, to_binary, with_end
 from flightlake.llm.documents import keyed, keyed_texts
-from flightlake.llm.words import WordEncoder, split_words
+from flightlake.llm.tokenizing import text_encoder
 
 _PIECES = "key long, doc_id long, piece int, start long, length long, ids binary"
-_WORDS_PER_CALL = 4096
-_SPACED_PROBE = " It's  one\ttwo,\nthree\r\n4\x0b5\x0cend "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -39,7 +35,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     encode = None
     for chunk in chunked(batches):
-        encode = encode or _encoder(Tokenizer.from_str(definition))
+        encode = encode or text_encoder(definition)
         ids, lengths = with_end(*encode(chunk["text"]), end_id)
         n_pieces = -(-lengths // capacity)
         rows, pieces = owners(n_pieces), spans(0, n_pieces)
@@ -54,28 +50,3 @@ def _cut(
                 "ids": to_binary(ids, sizes),
             }
         )
-
-
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Lists]:
-    """A tokenizer that drops white space encodes each distinct word once; any other, each text."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_word = WordEncoder(partial(_encode_words, tokenizer))
-    probe = pa.array([_SPACED_PROBE])
-    if np.array_equal(by_word(split_words(probe))[0], _encode_texts(tokenizer, probe)[0]):
-        return lambda texts: by_word(split_words(texts))
-    return partial(_encode_texts, tokenizer)
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
-        yield from to_binary(np.array(encoded.ids, "<i4"), lengths).to_numpy(zero_copy_only=False)
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Lists:
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<i4")
-    return ids, np.fromiter(map(len, encodings), np.int64)

@@ -1,6 +1,6 @@
 """The words of many texts at once. Costly work is done once for each distinct word."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,19 +57,24 @@ def shingle_hashes(words: Words, width: int) -> Lists:
 class WordEncoder:
     """Token ids of texts, for a tokenizer that never joins two words.
 
-    ``encode`` turns new words into their ids, as little-endian 32-bit numbers.
+    ``encode`` turns new words into one binary value each, of little-endian 32-bit ids.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def __call__(self, words: Words) -> Lists:
-        known, spellings = self._known, words.spellings()
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in spellings if word not in known]
-        known.update(zip(new, self._encode([word.decode() for word in new]), strict=True))
-        table = pa.array([known[word] for word in spellings], pa.binary())
-        ids, ids_per_word = from_binary(table.take(words.codes), "<i4")
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words = self._ids = pa.array([], pa.binary())
+        distinct = words.distinct.cast(pa.binary())
+        # Looking the known words up among these builds the smaller hash table.
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        ids, ids_per_word = from_binary(self._ids.take(places).take(words.codes), "<i4")
         return ids, sums(ids_per_word, words.lengths)

@@ -103,8 +103,8 @@ def test_the_shortcuts_of_the_edit_condition_change_no_answer(spark):
     def edited(line: list[str]) -> str:
         line = line.copy()
         for _ in range(draw.randrange(5)):
-            at = draw.randrange(len(line))
-            line[at : at + draw.randrange(2)] = draw.choices(["a", "ab", "é😀"], k=draw.randrange(3))
+            at, new = draw.randrange(len(line)), draw.choices(["a", "ab", "é😀"], k=2)
+            line[at : at + draw.randrange(2)] = new[: draw.randrange(3)]
         return " ".join(line)
 
     lines = [draw.choices(["a", "ab", "bab"], k=draw.randint(5, 14)) for _ in range(400)]

@@ -88,6 +88,15 @@ def test_the_sequences_of_odd_rows_hold_the_ids_of_the_tokenizer(spark, name):
     assert sorted(map(repr, found)) == sorted(map(repr, cut(odd_rows(), name, 512)))
 
 
+def test_words_of_any_letters_and_marks_get_the_ids_of_the_tokenizer(spark):
+    draw, name = random.Random(0), queries.PACKING_TOKENIZER
+    common = [*"JjSs'.,!\"  \u030c\u0301\xa0ßİΣ7", "<|endoftext|>", "<|ENDOFTEXT|>"] * 40
+    alphabet = [*map(chr, range(0x540)), *common]
+    rows = [(number, "".join(draw.choices(alphabet, k=500))) for number in range(200)]
+    pieces = token_pieces(documents(spark, rows).coalesce(1), tokenizer_file(name), 4096, end_id=1)
+    assert_rows(pieces.drop("key"), cut(rows, name, 4096))
+
+
 def test_no_documents_give_no_pieces_and_an_overlong_piece_is_refused(spark):
     assert_rows(queries.packing_plan(documents(spark)), [])
     with pytest.raises(Exception, match="from 1 to 10"):
