@@ -55,7 +55,7 @@ def resample_tracks(states: DataFrame, step_seconds: int = 60) -> DataFrame:
     return steps.withColumn("tick", F.explode(ticks)).select(
         ADDRESS,
         F.timestamp_seconds(tick).alias("grid_time"),
-        *[F.when(tick == now, F.col(name)).otherwise(between[name]).alias(name) for name in between],
+        *[F.when(tick < now, value).otherwise(F.col(c)).alias(c) for c, value in between.items()],
         F.when(tick == now, 0).otherwise(gap).alias("gap_seconds"),
     )
 
@@ -68,7 +68,7 @@ def simplify_paths(states: DataFrame, tolerance_km: float = 5.0) -> DataFrame:
     """
     airborne = addressed(states).where(~F.col("on_ground"))
     slots = sequences.session_slots(airborne, [ADDRESS], "snapshot_time", MAX_GAP_SECONDS)
-    direction = [(km / EARTH_RADIUS_KM).alias(axis) for axis, km in zip("xyz", cartesian_km(*_AXES))]
+    direction = [(km / EARTH_RADIUS_KM).alias(c) for c, km in zip("xyz", cartesian_km(*_AXES))]
     point = F.struct(F.unix_seconds("snapshot_time").alias("time"), *_AXES, *direction)
     return (
         _unambiguous_points(airborne, "snapshot_time")
