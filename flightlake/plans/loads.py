@@ -2,8 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -190,34 +189,33 @@ def _load_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 def rebuild_gold(lake: Lake, layout: str = "standard") -> None:
     """Replace all of Gold from the stored Silver tables, since a new registry alters old rows."""
-    states = require_non_empty(lake.silver_states.read(), "the Silver history").drop("load_id")
-    with _registry_for_gold(lake) as aircraft:
-        gold = layers.gold_states(states, aircraft, layout)
-        days = map(_day_of, lake.silver_states.partitions())
-        lake.gold_states.replace_days(gold, days, clustered=fits_broadcast(aircraft))
+    states = require_non_empty(lake.silver_states.read(), "the Silver history")
+    days = map(_day_of, lake.silver_states.partitions())
+    _write_gold(lake, states, layout, partial(lake.gold_states.replace_days, days=days))
 
 
 def rebuild_gold_days(lake: Lake, days: Sequence[str]) -> None:
     """Rebuild these days in Gold's layout. All others must agree with the registry already."""
-    layout = schemas.gold_layout_of(lake.gold_states.read().columns)
-    hours = [hour for hour in lake.silver_states.partitions() if _day_of(hour) in days]
-    with _registry_for_gold(lake) as aircraft:
-        if hours:
-            states = lake.silver_states.read_partitions(hours).drop("load_id")
-            gold = layers.gold_states(states, aircraft, layout)
-            lake.gold_states.replace_partitions(gold, clustered=fits_broadcast(aircraft))
-
-
-@contextmanager
-def _registry_for_gold(lake: Lake) -> Iterator[DataFrame]:
-    """The Silver registry, which is recorded as the one that Gold shows if the block succeeds."""
+    if hours := [hour for hour in lake.silver_states.partitions() if _day_of(hour) in days]:
+        layout = schemas.gold_layout_of(lake.gold_states.read().columns)
+        states = lake.silver_states.read_partitions(hours)
+        _write_gold(lake, states, layout, lake.gold_states.replace_partitions)
+
+
+def _write_gold(lake: Lake, states: DataFrame, layout: str, write: Callable[..., None]) -> None:
+    """Write the states with the Silver registry, and record that as the one which Gold shows."""
     aircraft = require_non_empty(lake.silver_aircraft.read(), "the Silver registry")
-    if lake.gold_aircraft.exists():
-        unfinished = lake.spark.range(0, 1, 1, 1).withColumns(
-            {field.name: F.lit(None).cast(field.dataType) for field in aircraft.schema}
-        )
-        lake.gold_aircraft.append(unfinished)
-    yield aircraft
+
+    def enrich() -> None:
+        gold = layers.gold_states(states.drop("load_id"), aircraft, layout)
+        write(gold, clustered=fits_broadcast(aircraft))
+
+    if not lake.gold_states.exists():
+        concurrently(lake.spark, enrich, partial(lake.gold_aircraft.replace, aircraft))
+        return
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in aircraft.schema}
+    lake.gold_aircraft.append(lake.spark.range(1, numPartitions=1).withColumns(nulls))
+    enrich()
     lake.gold_aircraft.replace(aircraft)
 
 

@@ -103,7 +103,7 @@ def _new_snapshots(lake: Lake, snapshots: Input) -> Iterator[tuple[DataFrame, Ca
             loads.flag_unreadable(lake, parsed)
         else:
             loads.load_snapshots(lake, parsed)
-        lake.loaded_responses.append(parsed.select("response_id", "fetched_at").distinct())
+        lake.loaded_responses.append(parsed)
 
     with _parsed(responses) as parsed:
         yield parsed, load
