@@ -169,10 +169,12 @@ def _rewrite(documents: DataFrame, firsts: DataFrame, losers: DataFrame) -> Data
     won = F.coalesce("won", F.array())
     others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), won)
     kept = F.sort_array(F.concat(won, F.filter(others, lambda n: ~_has_words(F.get("lines", n)))))
+    is_whole = F.array_size("won") == F.array_size("lines")
+    shortened = F.array_join(F.transform("kept", lambda n: F.get("lines", n)), "\n")
     decided = documents.join(winners, "key", "left").withColumn("lines", _lines())
     return unpacked(
-        decided.withColumn("kept", kept),
-        text=F.array_join(F.transform("kept", lambda n: F.get("lines", n)), "\n"),
+        decided.withColumn("kept", F.when(is_whole, won).otherwise(kept)),
+        text=F.when(is_whole, F.col("row.text")).otherwise(shortened),
         n_lines=F.zeroifnull(F.array_size("lines")).cast("long"),
         n_removed=F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("long"),
     )
