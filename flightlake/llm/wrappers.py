@@ -20,6 +20,8 @@ _LINK_LIST = 0.6
 _CONTINUATION = 0.2
 # What template text counts for in the vote. It decides only where the pages are copies.
 _TEMPLATE_WEIGHT = 0.01
+# What text counts for in the box that has the page's own title, or directly inside that.
+_TITLED_WEIGHT = 2
 
 Page = list[tuple[Slot, Element]]
 
@@ -86,10 +88,13 @@ class Wrapper:
         So many comments do not outweigh one article.
         """
         elements, weights = Counter(slot for slot, _ in page), Counter()
+        titles = [s for s, b in _blocks(page) if _is_title(s) and not self._is_template(s, b.text)]
+        titled = {box for box in map(_holder, titles) if box.parent}
         for slot, block in _blocks(page):
             holder = _holder(slot)
             counts = holder.tag == "article" or not self._is_template(slot, block.text)
             weight = (len(block.text) - block.linked) * (1 if counts else _TEMPLATE_WEIGHT)
+            weight *= _TITLED_WEIGHT if {holder, holder.parent} & titled else 1
             weights[holder] += weight / elements[holder]
         return +weights
 

@@ -54,6 +54,19 @@ def test_constant_text_is_template_and_the_varying_slot_is_content():
     assert prose("terms", 300) in main_texts([pages[0]])[0]
 
 
+def test_boxed_paragraphs_win_over_longer_comments_by_standing_with_the_title():
+    def boxes(name: str, texts: list[str]) -> str:
+        return "".join(f'<div class="{name}"><p>{text}</p></div>' for text in texts)
+
+    stories = [[prose((page, n), 20) for n in range(4)] for page in range(6)]
+    pages = [
+        f"<div><h1>{story[0]}</h1>{boxes('x', story[1:])}</div>"
+        f"<div>{boxes('y', [prose(text, 28) for text in story])}</div>"
+        for story in stories
+    ]
+    assert main_texts(pages) == list(map(" ".join, stories))
+
+
 def test_copies_and_near_copies_do_not_make_an_article_a_template():
     def page(last: str) -> str:
         return f"<div><h1>Title</h1><p>{prose('story', 60)}</p><p>{last}</p></div>"
