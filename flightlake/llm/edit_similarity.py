@@ -16,7 +16,6 @@ def edit_similar(one: str, other: str, percent: int) -> str:
     pair = f"""named_struct(
         'one', split({one}, ' '), 'other', split({other}, ' '),
         'surplus', abs(length({one}) - length({other})),
-        'characters', length({one}) + length({other}) + 2,
         'allowed', int(greatest(length({one}), length({other})) * {100 - percent}L div 100))"""
     head = _alike("pair.one", "pair.other")
     tail = _alike("reverse(pair.one)", "reverse(pair.other)")
@@ -24,7 +23,7 @@ def edit_similar(one: str, other: str, percent: int) -> str:
     exactly = f"levenshtein({_middle('pair.one')}, {_middle('pair.other')}, pair.allowed) >= 0"
     near = f"""CASE
         WHEN pair.surplus > pair.allowed THEN false
-        WHEN pair.characters - 2 * {_in_common("pair.one", "pair.other")} <= pair.allowed THEN true
+        WHEN {_greedy_edits("pair.one", "pair.other")} <= pair.allowed THEN true
         ELSE {_given("head", head, _given("tail", tail, exactly))}
     END"""
     return _given("pair", pair, near)
@@ -35,15 +34,24 @@ def _given(name: str, value: str, condition: str) -> str:
     return f"exists(array({value}), {name} -> {condition})"
 
 
-def _in_common(words: str, others: str) -> str:
-    """The characters, spaces included, of words that are matched greedily from left to right."""
+def _greedy_edits(words: str, others: str) -> str:
+    """Match words from left to right, and rewrite whatever lies between the matches."""
+
+    def state(place: str, unmatched: str, edits: str) -> str:
+        return f"named_struct('place', {place}, 'unmatched', {unmatched}, 'edits', {edits})"
+
+    def edits(skipped: int | str) -> str:
+        passed = f"array_join(slice({others}, done.place + 1, {skipped}) || array(''), ' ')"
+        return f"done.edits + greatest(done.unmatched, {f'length({passed})' if skipped else 0})"
+
     matches = " ".join(
-        f"WHEN word = get({others}, done.place + {skip}) THEN named_struct("
-        f"'place', done.place + {skip + 1}, 'common', done.common + length(word) + 1)"
+        f"WHEN word = get({others}, done.place + {skip}) "
+        f"THEN {state(f'done.place + {skip + 1}', '0', edits(skip))}"
         for skip in range(_LOOKAHEAD)
     )
-    start = "named_struct('place', 0, 'common', 0)"
-    return f"aggregate({words}, {start}, (done, word) -> CASE {matches} ELSE done END).common"
+    unmatched = state("done.place", "done.unmatched + length(word) + 1", "done.edits")
+    step = f"(done, word) -> CASE {matches} ELSE {unmatched} END"
+    return f"aggregate({words}, {state('0', '0', '0')}, {step}, done -> {edits(f'size({others})')})"
 
 
 def _alike(words: str, others: str) -> str:
