@@ -42,7 +42,7 @@ class GeoAltitudeModel:
         for _ in range(iterations):
             sizes = [F.abs(F.col("geo_altitude") - model.prediction()), F.abs("baro_altitude")]
             typical = examples.agg(*[F.percentile_approx(size, 0.5) for size in sizes]).first()
-            if None in typical:
+            if typical[0] is None:
                 break
             off, high = (
                 F.hypot(1.0, size / (HALF_WEIGHT_AT * max(usual, 1.0)))
