@@ -28,17 +28,19 @@ def retire_hours(lake: Lake, cut_off: str) -> None:
 
 
 def archive_hours(lake: Lake, hours: list[str]) -> None:
-    """Copy to the archive those loads of these hours that it lacks, such as one that came late."""
+    """Copy to the archive what it lacks of these hours, such as a load that came late."""
     archive, silver = archive_table(lake), lake.silver_states
     if not set(hours) & set(archive.partitions()):
         archive.append(silver.read_partitions(hours), clustered=True)
         return
-    load = F.struct("snapshot_hour", "load_id").alias("load")
-    offered, stored = (t.read_partitions(hours).select(load).distinct() for t in (silver, archive))
-    new = materialize(offered.join(stored, "load", "left_anti"))
-    if lacking := silver.partitions_of(new.select("load.*")):
-        rows = lookup(silver.read_partitions(lacking).select("*", load), new, "load", "inner")
-        archive.append(rows, clustered=True)
+    offered, stored = silver.read_partitions(hours), archive.read_partitions(hours)
+    load, from_outside = F.struct("snapshot_hour", "load_id").alias("load"), F.isnull("load_id")
+    new = materialize(offered.where(~from_outside).select(load).subtract(stored.select(load)))
+    lacking = silver.read_partitions(silver.partitions_of(new.select("load.*")))
+    rows = lookup(lacking.select("*", load), new, "load", "inner").drop("load")
+    # States that belong to no load can be told apart only by their values.
+    strays = offered.where(from_outside).exceptAll(stored.where(from_outside))
+    archive.append(rows.unionByName(strays))
 
 
 def _thin_hours(silver: Table, hours: list[str]) -> None:

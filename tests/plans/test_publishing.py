@@ -45,7 +45,8 @@ def test_retention_resumes_repeats_and_takes_late_states_without_loss(spark, lak
     retention.retire_hours(lake, "2024-02-29-01")
     assert files_in(str(tmp_path)) == stored and recent.items() <= stored.items()
 
-    late = load(("a", 30))
+    late = [*load(("a", 30)), ("a", at(40))]
+    loads.load_silver_states(lake, bronze(spark, [state("a", 40)]))
     retention.retire_hours(lake, "2024-02-29-01")
     assert_tables(rows[2:], rows[:5] + late)
 
