@@ -75,9 +75,23 @@ class Wrapper:
         article = [(slot, block.text) for slot, block in blocks if slot in wanted]
         # If even the running text mostly recurs, the pages are near copies and show no template.
         if self._recurring[main] < _CONSTANT_TEXT:
-            article = [(slot, text) for slot, text in article if not self._is_template(slot, text)]
+            versions = self._versions(main, [text for slot, text in article if slot is main])
+            article = [
+                (slot, text)
+                for slot, text in article
+                if self._texts[slot][text] <= versions or not self._is_template(slot, text)
+            ]
         return " ".join(text for _, text in article)
 
+    def _versions(self, main: Slot, texts: list[str]) -> int:
+        """How many pages share this running text, or 0 if most of it stands on no other.
+
+        What recurs no more often than that came along with the article and is no template.
+        """
+        pages = {t: self._texts[main][t] for t in texts if not self._is_template(main, t)}
+        shared = sum(len(text) for text, n in pages.items() if n > 1)
+        return max(pages.values()) if 2 * shared > sum(map(len, pages)) else 0
+
     def _is_template(self, slot: Slot, text: str) -> bool:
         usual = max(_CONSTANT_TEXT_PAGES, _CONSTANT_TEXT * self._pages[slot])
         return self._recurring[slot] >= _CONSTANT_SLOT or self._texts[slot][text] >= usual

@@ -76,6 +76,18 @@ def test_copies_and_near_copies_do_not_make_an_article_a_template():
     assert main_texts(list(map(page, endings))) == expected
 
 
+@pytest.mark.parametrize("versions", [2, 3, 5])
+def test_versions_of_one_article_among_others_keep_the_parts_that_only_they_have(versions):
+    pages, articles = map(list, zip(*map(site_page, range(12))))
+    page, article = site_page(15)
+    quote, plea = prose("quote", 12), "<p>Tell a friend"
+    for version in range(versions):
+        added = f"<h2>Reactions</h2><blockquote>{quote}</blockquote><p>Update {version}</p>"
+        pages.append(page.replace(plea, added + plea))
+        articles.append(f"{article} Reactions {quote} Update {version}")
+    assert main_texts(pages) == articles
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
