@@ -1,8 +1,8 @@
 """Merging rows into a stored table.
 
-The match condition is a SQL predicate over the aliases ``source`` and ``target``. It should equate
-something on both sides, or Spark has to compare all rows with each other. It is evaluated on the
-distinct values of the columns that it names, so many rows with one key never meet in a join.
+The match condition is a SQL predicate over the aliases ``source`` and ``target``. It must equate
+something on both sides; one that would compare all rows with each other is refused. It is evaluated
+on the distinct values of the columns that it names, so many rows with one key never meet in a join.
 
 ``same_partition=True`` states that the predicate matches rows only inside one partition. A merge
 then reads and writes just the partitions that its source touches.
@@ -31,16 +31,21 @@ def merge_insert_new(
 ) -> None:
     """Append the source rows that match no stored row, creating the table if it is missing.
 
-    Repeats within the source are all inserted. Merging the same source again adds nothing.
+    Repeats within the source are all inserted. Merging the same source again adds nothing. The rows
+    look up the keys that matched, so a frequent key is not gathered in one task.
     """
     if not target.exists():
         target.append(source)
         return
     with cached(source):
         stored = _rows_in_reach(source, target, same_partition)
-        known = stored.select(*_named_columns(stored, predicate)).distinct()
-        new = source.alias("source").join(known.alias("target"), F.expr(predicate), "left_anti")
-        target.append(new.selectExpr(*map(quoted, stored.columns)))
+        offered, known = (_distinct_values(rows, predicate) for rows in (source, stored))
+        key = _key(source, predicate).alias("_source_key")
+        matched = _match(offered, known, predicate, "left_semi")
+        with cached(matched.select(key, F.lit(True).alias("_is_stored"))) as stored_keys:
+            marked = lookup(source.select("*", key), stored_keys, "_source_key")
+            new = marked.where("_is_stored IS NULL")
+            target.append(new.selectExpr(*map(quoted, stored.columns)))
 
 
 def merge_upsert(
@@ -108,15 +113,10 @@ def _offers(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
     row with another source row, and null if it matches none.
     """
     offered = source.groupBy(*_named_columns(source, predicate)).agg(F.count("*").alias("_rows"))
-    known = stored.select(*_named_columns(stored, predicate)).distinct()
+    known = _distinct_values(stored, predicate).withColumn("_target_key", _key(stored, predicate))
     claims = F.sum("_rows").over(Window.partitionBy("_target_key"))
     matches = materialize(
-        offered.withColumn("_source_key", _key(source, predicate))
-        .alias("source")
-        .join(
-            known.withColumn("_target_key", _key(stored, predicate)).alias("target"),
-            F.expr(predicate),
-        )
+        _match(offered.withColumn("_source_key", _key(source, predicate)), known, predicate)
         .select("_source_key", "_target_key", claims.alias("claims"))
         .withColumn("is_ambiguous", F.max("claims").over(Window.partitionBy("_source_key")) > 1)
         .withColumn("_target_key", F.expr("if(is_ambiguous, NULL, _target_key)"))
@@ -128,6 +128,15 @@ def _offers(source: DataFrame, stored: DataFrame, predicate: str) -> DataFrame:
     return lookup(rows, matches, "_source_key").drop("_source_key")
 
 
+def _match(offered: DataFrame, known: DataFrame, predicate: str, how: str = "inner") -> DataFrame:
+    """Join by the predicate. Raises ``ValueError`` if Spark finds no keys to partition that by."""
+    joined = offered.alias("source").join(known.alias("target"), F.expr(predicate), how)
+    planning = joined.sparkSession._jvm.org.apache.spark.sql.catalyst.planning
+    if planning.ExtractEquiJoinKeys.unapply(joined._jdf.queryExecution().analyzed()).isEmpty():
+        raise ValueError(f"the predicate {predicate!r} must equate something of source and target")
+    return joined
+
+
 def _new_or_old(matched: DataFrame, stored: DataFrame) -> DataFrame:
     names = map(quoted, stored.columns)
     return matched.selectExpr(*[f"if(_new IS NULL, {n}, _new.{n}) AS {n}" for n in names])
@@ -149,6 +158,10 @@ def _named_columns(df: DataFrame, predicate: str) -> list[str]:
     return named
 
 
+def _distinct_values(df: DataFrame, predicate: str) -> DataFrame:
+    return df.select(*_named_columns(df, predicate)).distinct()
+
+
 def _key(df: DataFrame, predicate: str) -> Column:
     return F.struct(*_named_columns(df, predicate))
 

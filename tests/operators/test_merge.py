@@ -37,6 +37,21 @@ def test_inserting_adds_every_unmatched_row_once(target):
         assert_rows(target.read(), STORED + new)
 
 
+def test_inserting_with_frequent_keys_stored_new_and_null(target):
+    new = [(3, "y", "p")] * 300 + [(None, "z", "p")] * 300
+    merge_insert_new(rows(target.spark, *[(2, "x", "p")] * 300, *new), target, SAME_ID)
+    assert_rows(target.read(), STORED + new)
+
+
+@pytest.mark.parametrize("merge", [merge_insert_new, merge_upsert])
+def test_a_predicate_that_compares_all_rows_with_each_other_is_refused(target, merge):
+    before = files_in(target.path)
+    for predicate in ("source.id < target.id", f"{SAME_ID} OR source.text = target.text"):
+        with pytest.raises(ValueError, match="must equate"):
+            merge(rows(target.spark, (3, "y", "p")), target, predicate)
+    assert files_in(target.path) == before
+
+
 def test_upserting_replaces_each_matched_row_even_with_nulls(target):
     source = rows(target.spark, (2, None, "p"), (9, "moved", "p"), (None, "x", "p"), (3, "y", "r"))
     merge_upsert(source, target, SAME_ID)
