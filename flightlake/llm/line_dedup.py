@@ -1,24 +1,19 @@
 """Removing lines that repeat anywhere in a corpus, exactly or nearly. All runs in the JVM.
 
 A line is known by the ``key`` of its document and its ``line_no``. Equal lines are reduced to their
-first occurrence before anything is compared, and only lines with a candidate are read a second
-time.
+first occurrence before anything is compared, and only the texts of lines with a candidate are
+stored.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm.documents import keyed, settled, unpacked
 from flightlake.llm.edit_similarity import edit_similar
-from flightlake.llm.simhash import (
-    SHORT_TEXT_BYTES,
-    WORD_CHARACTERS,
-    bucket,
-    in_tables,
-    simhash,
-    table_masks,
-    words_of,
-)
+from flightlake.llm.minhash import band_buckets, bit_plane, gram_width, minhash
+from flightlake.llm.simhash import SHORT_TEXT_BYTES, WORD_CHARACTERS, simhash, table_masks, words_of
 from flightlake.operators.graph import connected_components
 from flightlake.operators.joins import lookup
 
@@ -27,6 +22,13 @@ from flightlake.operators.joins import lookup
 _CROWD_SAMPLE = 0.002
 _CROWD_SAMPLED_LINES = 3
 _MAX_CROWDS = 4096
+# Bands are searched a few at a time, so that only their shuffle files are on disk together.
+_BANDS_AT_ONCE = 8
+# A sketch has the ``low`` and the ``high`` bit of 64 MinHashes. Those of unrelated lines differ in
+# about 48 places, and those of lines with half of their n-grams in common in about 24.
+_MAX_SKETCH_DISTANCE = 34
+# Up to this size, the edit distance itself costs less than the shortcuts around it.
+_PLAIN_EDIT_BYTES = 128
 
 
 def dedupe_lines(
@@ -34,12 +36,16 @@ def dedupe_lines(
 ) -> DataFrame:
     """Keep the first occurrence of each group of similar lines, and remove all others.
 
-    A line is normalised to its lower-case words and numbers. Two lines are candidates if their
-    SimHashes agree in all but ``radius`` of ``blocks`` blocks, as all within that Hamming radius
-    do, and differ in at most ``max_distance`` bits. Candidates are linked if their edit similarity,
-    one less the edit distance over the longer length, is at least ``percent`` per cent. A group is
-    whatever links connect, and first means by document and then by line. Beyond some hundred
-    million distinct lines, take more ``blocks`` to keep chance meetings rare.
+    A line is normalised to its lower-case words and numbers. Two lines are linked if their edit
+    similarity, one less the edit distance over the longer length, is at least ``percent`` per cent.
+    A group is whatever links connect, and first means by document and then by line.
+
+    Two searches find the lines to compare. The first finds SimHashes that agree in all but
+    ``radius`` of ``blocks`` blocks, as all within that Hamming radius do, and differ in at most
+    ``max_distance`` bits. A few changed words move a SimHash further than that, so the second finds
+    lines that share a band of the MinHashes of their character n-grams. It can miss a pair, mostly
+    where single characters are changed all over a long line. Beyond some hundred million distinct
+    lines, take more ``blocks`` to keep chance meetings rare.
 
     Every row is returned with all its columns, with the new ``text``, and with ``n_lines`` and
     ``n_removed``. Lines without a letter or digit always stay. A null text stays null and has no
@@ -47,9 +53,10 @@ def dedupe_lines(
     """
     documents, masks = keyed(docs), table_masks(radius, blocks)
     lines = settled(_distinct_lines(documents))
-    entries = settled(_with_candidates(lines, masks, max_distance))
-    texts = settled(_normalised(documents, entries))
-    links = _links(entries, texts, _linked(masks, max_distance, percent))
+    signed = settled(_signed(documents, lines, percent))
+    entries = _entries(lines, signed, masks, max_distance)
+    texts = settled(_described(documents, signed, entries))
+    links = _links(entries, texts, _linked(max_distance, percent))
     groups = settled(connected_components(links))
     firsts = groups.groupBy("component").agg(F.min("node").alias("node"))
     losers = groups.join(firsts, "node", "left_anti").select("node.*")
@@ -88,51 +95,86 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_candidates(lines: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Each ``line`` in each ``bucket`` where it may have a candidate. No pair is listed."""
-    entries, own_bucket = in_tables(lines, masks), bucket("mask", "fingerprint")
-    sizes = in_tables(lines.sample(_CROWD_SAMPLE, seed=0), masks).groupBy(own_bucket).count()
-    fullest = sizes.where(F.col("count") >= _CROWD_SAMPLED_LINES).orderBy(F.desc("count"))
-    crowded = own_bucket.isin([row[0] for row in fullest.take(_MAX_CROWDS)])
+def _normalised(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines with their normalised ``text``, those of one document in one partition."""
+    own = [name for name in lines.columns if name != "key"]
+    wanted = lines.groupBy("key").agg(F.collect_list(F.struct(*own)).alias("wanted"))
+
+    def with_text(line: Column) -> Column:
+        return line.withField("text", F.array_join(words_of(F.get("lines", line.line_no)), " "))
 
-    one, other = (entries.where(~crowded).alias(name) for name in ("one", "other"))
-    meet = bucket("one.mask", "one.fingerprint") == bucket("other.mask", "other.fingerprint")
-    near = F.expr(
-        "(one.key != other.key OR one.line_no != other.line_no) "
-        f"AND bit_count(one.fingerprint ^ other.fingerprint) <= {max_distance}"
-    )
     return (
-        one.join(other.hint("merge"), meet & near, "left_semi")
-        .union(entries.where(crowded))
-        .select(own_bucket.alias("bucket"), F.struct("key", "line_no").alias("line"), "fingerprint")
+        documents.join(wanted.hint("merge"), "key")
+        # As the output of a generator, the text is split once and not for each wanted line.
+        .withColumn("lines", F.explode(F.array(_lines())))
+        .select("key", F.inline(F.transform("wanted", with_text)))
     )
 
 
-def _normalised(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """``line``, ``fingerprint`` and normalised ``text`` of the lines among the entries."""
-    distinct = entries.select("line.*", "fingerprint").distinct()
-    wanted = distinct.groupBy("key").agg(F.collect_list(F.struct("line_no", "fingerprint")))
-    wanted = wanted.toDF("key", "of").select("key", "of.line_no", "of.fingerprint")
+def _signed(documents: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The lines with a signature and a sketch for their own ``width`` and any longer partner's."""
+    longest = f"length(text) * 100L div {max(percent, 1)}"
+    widths = f"explode(sequence({gram_width('length(text)')}, {gram_width(longest)})) AS width"
+    signatures = minhash(_normalised(documents, lines).selectExpr("*", widths))
+    return signatures.withColumns({"low": bit_plane(0), "high": bit_plane(1)})
+
+
+def _near_sketches(one: str, other: str) -> str:
+    differing = f"({one}.low ^ {other}.low) | ({one}.high ^ {other}.high)"
+    return f"bit_count({differing}) <= {_MAX_SKETCH_DISTANCE}"
+
 
-    def described(line_no: Column, fingerprint: Column) -> Column:
-        text = F.array_join(words_of(F.get("lines", line_no)), " ")
-        return F.struct(F.struct("key", line_no.alias("line_no")), fingerprint, text)
+def _entries(lines: DataFrame, signed: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Each ``line`` in each ``bucket`` of either search where it may have a candidate."""
+    tables = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    near_prints = f"bit_count(one.fingerprint ^ other.fingerprint) <= {max_distance}"
+    searches, bands = [(lines, tables, near_prints)], band_buckets()
+    for at in range(0, len(bands), _BANDS_AT_ONCE):
+        searches.append((signed, bands[at : at + _BANDS_AT_ONCE], _near_sketches("one", "other")))
+    return reduce(DataFrame.union, (settled(_with_candidates(*search)) for search in searches))
 
+
+def _with_candidates(lines: DataFrame, buckets: list[Column], near: str) -> DataFrame:
+    """Each ``line`` in each ``bucket`` where another may be ``near`` it. No pair is listed."""
+    own_bucket = F.explode(F.array(*buckets)).alias("bucket")
+    sizes = lines.sample(_CROWD_SAMPLE, seed=0).select(own_bucket).groupBy("bucket").count()
+    fullest = sizes.where(F.col("count") >= _CROWD_SAMPLED_LINES).orderBy(F.desc("count"))
+    crowded = F.col("bucket").isin([row[0] for row in fullest.take(_MAX_CROWDS)])
+
+    entries = lines.select("*", own_bucket)
+    one, other = (entries.where(~crowded).alias(name) for name in ("one", "other"))
+    meet = "one.bucket = other.bucket AND (one.key != other.key OR one.line_no != other.line_no)"
     return (
-        lookup(documents, settled(wanted), "key", "inner")
-        # As the output of a generator, the text is split once and not for each wanted line.
-        .withColumn("lines", F.explode(F.array(_lines())))
-        .select(F.inline(F.zip_with("line_no", "fingerprint", described)))
-        .toDF("line", "fingerprint", "text")
+        one.join(other.hint("merge"), F.expr(f"{meet} AND {near}"), "left_semi")
+        .union(entries.where(crowded))
+        .select("bucket", F.struct("key", "line_no").alias("line"))
+    )
+
+
+def _described(documents: DataFrame, signed: DataFrame, entries: DataFrame) -> DataFrame:
+    """``line``, ``fingerprint``, ``sketches`` and ``text`` of the lines among the entries."""
+    wanted = (
+        signed.join(entries.select("line.*").distinct(), ["key", "line_no"], "left_semi")
+        .groupBy("key", "line_no", "fingerprint")
+        .agg(F.collect_list(F.struct("low", "high")).alias("sketches"))
     )
+    line = F.struct("key", "line_no").alias("line")
+    return _normalised(documents, wanted).select(line, "fingerprint", "sketches", "text")
 
 
-def _linked(masks: list[int], max_distance: int, percent: int) -> str:
+def _linked(max_distance: int, percent: int) -> str:
     """The SQL condition under which a line is linked to the ``other`` one."""
-    difference = "(fingerprint ^ other_fingerprint)"
-    meet = " OR ".join(f"({difference} & {mask}L) = 0" for mask in masks)
-    similar = edit_similar("text", "other_text", percent)
-    return f"if(bit_count({difference}) <= {max_distance} AND ({meet}), {similar}, false)"
+    near = (
+        f"bit_count(fingerprint ^ other_fingerprint) <= {max_distance} OR "
+        f"exists(sketches, a -> exists(other_sketches, b -> {_near_sketches('a', 'b')}))"
+    )
+    allowed = f"int(greatest(length(text), length(other_text)) * {100 - percent}L div 100)"
+    return f"""CASE
+        WHEN greatest(octet_length(text), octet_length(other_text)) <= {_PLAIN_EDIT_BYTES}
+            THEN levenshtein(text, other_text, {allowed}) >= 0
+        WHEN {near} THEN {edit_similar("text", "other_text", percent)}
+        ELSE false
+    END"""
 
 
 def _links(entries: DataFrame, texts: DataFrame, linked: str) -> DataFrame:
@@ -145,13 +187,13 @@ def _links(entries: DataFrame, texts: DataFrame, linked: str) -> DataFrame:
     pivots = entries.groupBy("bucket").agg(F.min_by("line", F.xxhash64("line")).alias("pivot"))
     followers = lookup(entries, settled(pivots), "bucket", "inner", "line != pivot")
     followers = settled(followers.select("line", "pivot").distinct().join(texts, "line"))
-    others = texts.toDF("pivot", "other_fingerprint", "other_text")
+    theirs = [f"other_{name}" for name in texts.columns[1:]]
+    others = texts.toDF("pivot", *theirs)
     followed = others.join(followers.select("pivot").distinct(), "pivot")
     compared = lookup(followers, settled(followed), "pivot")
     members = settled(compared.selectExpr(*followers.columns, f"{linked} AS linked"))
-    strays = members.where("NOT linked").selectExpr(
-        "pivot", "line AS other", "fingerprint AS other_fingerprint", "text AS other_text"
-    )
+    strays = members.where("NOT linked").select("pivot", *texts.columns)
+    strays = strays.toDF("pivot", "other", *theirs)
     rest = lookup(members, strays, "pivot", "inner", f"if(linked OR line < other, {linked}, false)")
     to_pivots = members.where("linked").select("line", "pivot")
     return to_pivots.union(rest.select("line", "other")).toDF("src", "dst")

@@ -1,6 +1,7 @@
 """Line dedup against comparing all pairs of lines."""
 
 import random
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -8,13 +9,13 @@ import numpy as np
 from flightlake.llm import line_dedup
 from flightlake.llm.edit_similarity import edit_similar
 from flightlake.llm.line_dedup import dedupe_lines
-from flightlake.llm.simhash import table_masks
 from tests.comparison import assert_rows
 from tests.llm.corpus import components, documents, odd_rows, prose, words
-from tests.llm.test_simhash import distance, normal_words, voted
+from tests.llm.test_simhash import normal_words
 from tests.made_up import frame
 
 
+@cache
 def edit_distance(one: str, other: str) -> int:
     letters, row = np.array(list(other)), np.arange(len(other) + 1)
     for number, letter in enumerate(one, 1):
@@ -29,14 +30,9 @@ def by_all_pairs(texts: list[str]) -> list[str]:
 
     def linked(one: int, other: int) -> bool:
         longer = max(len(lines[one]), len(lines[other]))
-        return (
-            distance(prints[one], prints[other]) <= 12
-            and any(not (prints[one] ^ prints[other]) & mask for mask in table_masks(3, 5))
-            and 100 * edit_distance(lines[one], lines[other]) <= 15 * longer
-        )
+        return 100 * edit_distance(lines[one], lines[other]) <= 15 * longer
 
     lines = list(dict.fromkeys(filter(None, map(normal, "\n".join(texts).split("\n")))))
-    prints = list(map(voted, lines))
     links = [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]
     unused = {lines[first]: True for first in components(len(lines), links)}
     assert len(unused) < len(lines)
@@ -73,6 +69,21 @@ def test_setting_crowded_buckets_aside_changes_nothing(spark, monkeypatch):
     assert_rows(result.select("doc_id", "text"), enumerate(by_all_pairs(texts)))
 
 
+def test_variants_go_even_if_their_simhashes_are_far_apart(spark):
+    def reworded(seed: int, count: int) -> str:
+        return " ".join("other" if n % 10 == 4 else w for n, w in enumerate(words(seed, count)))
+
+    # The misspellings and the line without spaces are made up for the test.
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E28)))
+    pairs = [("subscribe", "subscrybe"), ("unsubscribed", "unsubscribbed")]
+    pairs += [(unspaced, unspaced[:20] + unspaced[22:])]
+    pairs += [(prose(*line), reworded(*line)) for line in enumerate([10, 20, 30, 60, 120, 300] * 2)]
+    assert all(100 * edit_distance(*pair) <= 15 * max(map(len, pair)) for pair in pairs)
+    originals, variants = map("\n".join, zip(*pairs))
+    result = dedupe_lines(documents(spark, [(1, originals), (2, variants)]))
+    assert_rows(result.select("doc_id", "text"), [(1, originals), (2, "")])
+
+
 def test_case_punctuation_dates_and_typos_make_no_new_line(spark):
     notice = "Copyright {} Example Publishing House. All rights reserved, including translation."
     long_line, own = prose("long", 20_000), prose("own", 10)
