@@ -9,6 +9,11 @@ from flightlake.llm.wrappers import main_texts
 from flightlake.operators.joins import lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+_BOX = r"(?i)<(?:article|div|main|section|table|td)(?=[\s/>])[^<>]*"
+_BOX_TAG = "<([a-z]+)"
+_BOX_NAME = r"""\s(?:class|id|role)\s*=\s*["']?\s*([a-z][a-z_-]*)"""
+# A layout is dealt in parts of at most this share of a cohort, since several parts may meet in one.
+_PART = 0.5
 
 
 def extract_main_text(
@@ -19,9 +24,10 @@ def extract_main_text(
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and comments. Character references are decoded, and blocks are joined by one space.
 
-    Each host's pages are dealt by hash into cohorts of at most about ``cohort_pages`` pages and
-    ``cohort_bytes`` bytes. Every cohort induces its wrapper from all its pages, so a host of any
-    size is spread over many tasks, and a page is parsed once.
+    Each host's pages are dealt into cohorts that average at most ``cohort_pages`` pages and
+    ``cohort_bytes`` bytes. The pages of a layout stay together, however large their host is, and
+    only a layout of more than half a cohort is split. Every cohort induces its wrapper from all its
+    pages, so a host of any size is spread over many tasks, and a page is parsed once.
 
     A null or empty page, or one of only furniture, gives the empty text. A page without a host in
     its URL is judged alone. Null ids and repeated rows are passed on. Other columns are left out.
@@ -33,11 +39,18 @@ def extract_main_text(
         F.make_valid_utf8(or_empty("row.html")).alias("html"),
         host_of("row.url").alias("host"),
     )
+    rows = rows.withColumn("layout", F.xxhash64("host", _boxes("html")))
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    sizes = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
-    dealt = F.pmod(F.xxhash64("key"), F.coalesce("cohorts", F.lit(1)))
+    layouts = settled(rows.groupBy("host", "layout").agg(needed.alias("needed")))
+    sizes = layouts.groupBy("host").agg(F.ceil(F.sum("needed")).alias("cohorts"))
+    parts = layouts.select("layout", F.ceil(F.col("needed") / _PART).alias("parts"))
+    cohorts = F.coalesce("cohorts", F.lit(1))
+    part = F.pmod(F.xxhash64("key"), F.least(F.coalesce("parts", F.lit(1)), cohorts))
+    # Layouts share the host's cohorts, so a rare variant still meets pages of the usual layout.
+    dealt = (F.pmod("layout", cohorts) + part) % cohorts
     return (
         lookup(rows, settled(sizes.where("cohorts > 1")), "host")
+        .transform(lookup, parts.where("parts > 1"), "layout")
         .withColumn("cohort", F.when(F.col("host") == "", F.col("key")).otherwise(dealt))
         .groupBy("host", "cohort")
         .applyInArrow(_extract, "page_id long, url string, text string")
@@ -49,6 +62,17 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), _HOST, 1))
 
 
+def _boxes(html: str) -> Column:
+    """The kinds of box that lay out a page, by tag and first name, whatever their number."""
+
+    def kind(box: Column) -> Column:
+        tag, name = (F.regexp_extract(F.lower(box), part, 1) for part in (_BOX_TAG, _BOX_NAME))
+        return F.concat_ws(".", tag, name)
+
+    boxes = F.array_distinct(F.regexp_extract_all(html, F.lit(_BOX), 0))
+    return F.sort_array(F.array_distinct(F.transform(boxes, kind)))
+
+
 def _extract(cohort: pa.Table) -> pa.Table:
     cohort = cohort.sort_by("key")
     texts = pa.array(main_texts(cohort["html"].to_pylist()), pa.string())

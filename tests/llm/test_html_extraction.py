@@ -135,6 +135,18 @@ def test_a_large_host_in_many_cohorts_and_odd_rows(large_spark):
     assert_rows(extract_main_text(frame(large_spark, PAGES)), [])
 
 
+def test_the_pages_of_a_rare_layout_meet_on_a_large_host(any_spark):
+    pages = [site_page(n) for n in range(600)]
+    for name in words("layouts", 10):
+        for n in range(4):
+            story, terms = prose((name, n), 30), prose((name, "terms"), 200)
+            table = f'<table><tr><td id="{name}-{n}"><p>{story}</table>'
+            pages.append((f'{table}<section class="{name}"><p>{terms}', story))
+    rows = [(n, f"https://site.example/{n}", page) for n, (page, _) in enumerate(pages)]
+    found = extract_main_text(frame(any_spark, PAGES, rows), cohort_pages=30)
+    assert_rows(found.select("page_id", "text"), enumerate(text for _, text in pages))
+
+
 def test_the_sample_articles_are_found_also_without_telling_tags(spark, sample_dir):
     def article(page: str) -> str:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
