@@ -9,12 +9,12 @@ from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+
 from flightlake.llm.page_tree import PROSE, Element
 
 # Equal tags match, with a score of 1. Equal names settle which of several do.
 _NAME_SCORE = 2
-# Longer lists of children are matched stretch by stretch, since matching takes quadratic time.
-_STRETCH = 128
 
 
 @dataclass(slots=True, eq=False)
@@ -80,7 +80,7 @@ def matching_score(one: Slot | Outline, other: Outline, known: dict) -> int:
     """The score of the best matching of two trees that keeps levels and the order of siblings."""
     if one.tag != other.tag:
         return 0
-    pair = id(one), id(other)
+    pair = _shape(one, known), _shape(other, known)
     if pair not in known:
         partners = _partners(one.children, other.children, known)
         known[pair] = 1 + _NAME_SCORE * (bool(one.name) and one.name == other.name)
@@ -89,29 +89,56 @@ def matching_score(one: Slot | Outline, other: Outline, known: dict) -> int:
     return known[pair]
 
 
+def _shape(node: Slot | Outline, known: dict) -> int:
+    """A number that equal trees have in common."""
+    if id(node) not in known:
+        children = tuple(_shape(child, known) for child in node.children)
+        known[id(node)] = known.setdefault((node.tag, node.name, children), len(known))
+    return known[id(node)]
+
+
 def _partners(ours: Sequence, theirs: Sequence[Outline], known: dict) -> dict[int, int]:
-    """For each of their children that the best matching uses, the place of our child."""
-    partners = {}
-    for start in range(0, min(len(ours), len(theirs)), _STRETCH):
-        some, others = ours[start : start + _STRETCH], theirs[start : start + _STRETCH]
-        best = [[0] * (len(others) + 1)]
-        for one in some:
-            above, row = best[-1], [0]
-            for j, other in enumerate(others):
-                row.append(max(row[j], above[j + 1], above[j] + matching_score(one, other, known)))
-            best.append(row)
-        i, j = len(some), len(others)
-        while best[i][j]:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                partners[start + j] = start + i
+    """For each of their children that the best matching uses, the place of our child.
+
+    No partner suits a tree better than its equal, so equal heads and tails need no search.
+    """
+    head, tail, most = 0, 0, min(len(ours), len(theirs))
+    while head < most and _shape(ours[head], known) == _shape(theirs[head], known):
+        head += 1
+    while head + tail < most and _shape(ours[~tail], known) == _shape(theirs[~tail], known):
+        tail += 1
+    partners = {place: place for place in range(head)}
+    partners |= {len(theirs) - back: len(ours) - back for back in range(1, tail + 1)}
+    if head + tail < most:
+        middles = ours[head : len(ours) - tail], theirs[head : len(theirs) - tail]
+        partners |= {head + j: head + i for i, j in _best_pairs(*middles, known)}
     return partners
 
 
+def _best_pairs(ours: Sequence, theirs: Sequence, known: dict) -> Iterator[tuple[int, int]]:
+    """The places of the partners in the best matching of two lists, from the last to the first."""
+    shapes = [_shape(other, known) for other in theirs]
+    _, examples, kinds = np.unique(shapes, return_index=True, return_inverse=True)
+    others = [theirs[place] for place in examples]
+    row, gains = np.zeros(len(theirs) + 1, np.int64), []
+    for one in ours:
+        scores = np.array([matching_score(one, other, known) for other in others])[kinds]
+        above = row.copy()
+        row[1:] = np.maximum.accumulate(np.maximum(above[1:], above[:-1] + scores))
+        # Two bits of each cell lead back: whether it beats the one above, and the one to its left.
+        gains.append(np.packbits([row[1:] > above[1:], row[1:] > row[:-1]], 1, bitorder="little"))
+    i, j = len(ours) - 1, len(theirs) - 1
+    while i >= 0 and j >= 0:
+        needs_ours, needs_theirs = gains[i][:, j // 8] >> j % 8 & 1
+        if not needs_ours:
+            i -= 1
+        elif not needs_theirs:
+            j -= 1
+        else:
+            yield i, j
+            i, j = i - 1, j - 1
+
+
 def _fit(slot: Slot, outline: Outline, known: dict) -> _Fit:
     """Match the outline below the slot, and add a slot for each part without a partner."""
     partners = _partners(slot.children, outline.children, known)

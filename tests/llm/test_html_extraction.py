@@ -48,6 +48,14 @@ def test_tree_matching_keeps_levels_and_the_order_of_siblings():
     assert matching_score(one, tree("r", tree("b", tree("a", "x", "y"))), {}) == 2
 
 
+def test_long_lists_of_children_are_matched_whole():
+    boxes = tuple(Outline("div", (word,)) for word in words("boxes", 300))
+    whole, ends = Outline("body", (), boxes), (Outline("p"),)
+    assert matching_score(whole, Outline("body", (), boxes[-2:]), {}) == 1 + 3 * 2
+    shifted = Outline("body", (), ends + boxes[100:290] + ends)
+    assert matching_score(whole, shifted, {}) == 1 + 3 * 190
+
+
 def test_constant_text_is_template_and_the_varying_slot_is_content():
     pages, articles = zip(*map(site_page, range(12)))
     assert main_texts(list(pages)) == list(articles)
