@@ -123,3 +123,18 @@ def test_the_shortcuts_of_the_edit_condition_change_no_answer(spark):
     expected = [(*pair, 100 * edit_distance(*pair) <= 15 * max(map(len, pair))) for pair in pairs]
     table = frame(spark, "x string, y string", pairs)
     assert_rows(table.selectExpr("*", edit_similar("x", "y", 85)), expected)
+
+
+def test_a_family_of_variants_costs_a_few_comparisons_for_each_line(spark, monkeypatch):
+    # The variants are made up for the test: all are near the original, but few near each other.
+    draw, original = random.Random(2), words("family", 60)
+    lines = [" ".join(original)]
+    for _ in range(300):
+        places = draw.sample(range(60), 6)
+        lines.append(" ".join("q" * len(w) if n in places else w for n, w in enumerate(original)))
+    comparisons, linked = spark.sparkContext.accumulator(0), line_dedup._linked
+    spark.udf.register("counted", lambda answer: comparisons.add(1) or answer, "boolean")
+    monkeypatch.setattr(line_dedup, "_linked", lambda *limits: f"counted({linked(*limits)})")
+    result = dedupe_lines(documents(spark, enumerate(lines)))
+    assert_rows(result.where("text != ''").select("doc_id", "text"), [(0, lines[0])])
+    assert 300 <= comparisons.value < 5 * 300
