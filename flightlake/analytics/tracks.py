@@ -1,6 +1,7 @@
 """Tracks made fit for display: on a common clock, or reduced to few points."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from flightlake.schemas import ADDRESS
 _AXES = ("latitude", "longitude")
 # An arc whose ends are closer than this, in radians, has no direction that doubles could tell.
 _SHORTEST_ARC = 1e-7
+_VECTOR = "struct<x: double, y: double, z: double>"
+_TIPS = f"""array<struct<
+    line: array<int>,
+    compass: struct<east: {_VECTOR}, north: {_VECTOR}>,
+    wedge: struct<low: double, high: double, holds_point: boolean>>>"""
 
 
 def resample_tracks(states: DataFrame, step_seconds: int = 60) -> DataFrame:
@@ -97,38 +103,133 @@ def _unambiguous_points(states: DataFrame, time: str, *aggregates: Column) -> Da
 def _fewest_points(points: Column, tolerance: float) -> Column:
     """A shortest path from the first point to the last, over the arcs that pass all in between.
 
-    The best line to a point extends the shortest of the lines so far that can reach it in one arc.
+    An arc in the right direction fails only where the path doubles back. So the first search trusts
+    all such arcs, and each is checked as it is tried only if the line found does not hold.
     """
 
     def reaches(start: Column, end: Column) -> Column:
-        def is_near(place: Column) -> Column:
-            return _near_arc(*[F.get(points, at) for at in (place, start, end)], tolerance)
+        between = F.slice(points, start + 2, end - start - 1)
+        return _all_near_arc(between, F.get(points, start), F.get(points, end), tolerance)
+
+    def confirmed(line: Column) -> Column:
+        starts, ends = (F.slice(line, first, F.size(line) - 1) for first in (1, 2))
+        fails = F.array_contains(F.zip_with(starts, ends, reaches), False)
+        return F.when(fails, _shortest_line(points, tolerance, reaches)).otherwise(line)
+
+    line = _given(_shortest_line(points, tolerance, lambda start, end: F.lit(True)), confirmed)
+    return F.transform(line, lambda place: F.get(points, place))
+
+
+def _shortest_line(
+    points: Column, tolerance: float, reaches: Callable[[Column, Column], Column]
+) -> Column:
+    """The places of the fewest points of which each faces and ``reaches`` the next.
+
+    The best line to a point extends the shortest of the lines so far that can reach it in one arc.
+    As in Chan and Chin (1996), each line keeps the wedge of bearings in which an arc from its tip
+    can pass all later points. Only arcs within it are tried, and a line is given up once it closes.
+    """
+
+    def tip(line: Column, point: Column) -> Column:
+        unbounded = F.lit(None).cast("double")
+        wedge = _wedge(unbounded, unbounded, F.lit(None).cast("boolean"))
+        return F.struct(line.alias("line"), _compass(point).alias("compass"), wedge)
+
+    def extended(tips: Column, point: Column) -> Column:
+        def narrowed(old: Column) -> Column:
+            wedge = _narrowed(old.wedge, old.compass, point, tolerance).alias("wedge")
+            return F.struct(old.line.alias("line"), old.compass.alias("compass"), wedge)
+
+        def better(best: Column, rival: Column) -> Column:
+            may_win = (F.size(rival.line) < F.size(best)) & rival.wedge.holds_point
+            wins = may_win & reaches(F.element_at(rival.line, -1), point.place)
+            return F.when(wins, rival.line).otherwise(best)
+
+        def with_best(rivals: Column) -> Column:
+            best = F.aggregate(rivals, F.element_at(rivals, -1).line, better)
+            return F.array_append(rivals, tip(F.array_append(best, point.place), point))
+
+        def is_open(new: Column) -> Column:
+            return F.coalesce(new.wedge.low <= new.wedge.high, F.lit(True))
+
+        return _given(F.filter(F.transform(tips, narrowed), is_open), with_best)
+
+    placed = F.transform(points, lambda point, place: point.withField("place", place))
+    first = F.array(tip(F.array(F.lit(0)), F.get(points, 0))).cast(_TIPS)
+    return F.element_at(F.aggregate(F.slice(placed, 2, F.size(points)), first, extended), -1).line
+
+
+def _compass(point: Column) -> Column:
+    """The unit vectors that lead ``east`` and ``north`` from a point."""
+    latitude, longitude = (F.radians(point[axis]) for axis in _AXES)
+    east = _vector(-F.sin(longitude), F.cos(longitude), F.lit(0.0))
+    north = _vector(-point.z * F.cos(longitude), -point.z * F.sin(longitude), F.cos(latitude))
+    return F.struct(east.alias("east"), north.alias("north"))
+
+
+def _narrowed(wedge: Column, compass: Column, point: Column, tolerance: float) -> Column:
+    """The bearings of a wedge that also pass this point. All do if it is close to the wedge's tip.
+
+    The tolerance is widened a little, so that rounding never rules out an arc.
+    """
+    reach = math.sin(min(tolerance, math.pi / 2)) + _SHORTEST_ARC
+
+    def sighted(offset: Column) -> Column:
+        away = F.sqrt(offset.east * offset.east + offset.north * offset.north)
+        middle = F.coalesce((wedge.low + wedge.high) / 2, F.lit(0.0))
+        turn = F.pmod(F.atan2(offset.east, offset.north) - middle + math.pi, math.tau) - math.pi
+        sight = F.struct((middle + turn).alias("bearing"), F.asin(reach / away).alias("spread"))
+        return F.when(away > reach, sight)
+
+    def cut(sight: Column) -> Column:
+        return _wedge(
+            F.greatest(wedge.low, sight.bearing - sight.spread),
+            F.least(wedge.high, sight.bearing + sight.spread),
+            F.coalesce(sight.bearing.between(wedge.low, wedge.high), F.lit(True)),
+        )
+
+    offset = F.struct(*[_dot(point, compass[way]).alias(way) for way in ("east", "north")])
+    return _given(_given(offset, sighted), cut)
+
+
+def _wedge(low: Column, high: Column, holds_point: Column) -> Column:
+    fields = low.alias("low"), high.alias("high"), holds_point.alias("holds_point")
+    return F.struct(*fields).alias("wedge")
+
+
+def _all_near_arc(points: Column, start: Column, end: Column, tolerance: float) -> Column:
+    """Whether all unit vectors are within an angle of the shortest arc between two others."""
+
+    def measured(ends: Column) -> Column:
+        one, other = ends.start, ends.end
+        normal = [one[b] * other[c] - one[c] * other[b] for b, c in ("yz", "zx", "xy")]
+        return F.struct(
+            one.alias("start"),
+            other.alias("end"),
+            _vector(*normal).alias("normal"),
+            _dot(one, other).alias("span"),
+            F.hypot(F.hypot(*normal[:2]), normal[2]).alias("width"),
+        )
 
-        # Most arcs fail in their middle, which spares looking at the rest.
-        return is_near(F.shiftright(start + end, 1)) & F.forall(F.sequence(start, end), is_near)
+    def is_near(point: Column, arc: Column) -> Column:
+        to_start, to_end = _dot(point, arc.start), _dot(point, arc.end)
+        is_beside = (to_end >= arc.span * to_start) & (to_start >= arc.span * to_end)
+        is_near_plane = F.abs(_dot(point, arc.normal)) <= math.sin(tolerance) * arc.width
+        is_near_an_end = F.greatest(to_start, to_end) >= math.cos(tolerance)
+        return (is_near_plane & is_beside & (arc.width > _SHORTEST_ARC)) | is_near_an_end
 
-    def extended(lines: Column, end: Column) -> Column:
-        def better(best: Column, line: Column) -> Column:
-            wins = (F.size(line) < F.size(best)) & reaches(F.element_at(line, -1), end)
-            return F.when(wins, line).otherwise(best)
+    arc = _given(F.struct(start.alias("start"), end.alias("end")), measured)
+    return _given(arc, lambda arc: F.forall(points, lambda point: is_near(point, arc)))
 
-        best = F.aggregate(lines, F.element_at(lines, -1), better)
-        return F.array_append(lines, F.array_append(best, end))
 
-    ends = F.slice(F.sequence(F.lit(0), F.size(points) - 1), 2, F.size(points))
-    lines = F.aggregate(ends, F.expr("cast(array(array(0)) AS ARRAY<ARRAY<INT>>)"), extended)
-    return F.transform(F.element_at(lines, -1), lambda place: F.get(points, place))
+def _given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """The result for a value that is computed once. Inside a lambda, Spark would repeat it."""
+    return F.get(F.transform(F.array(value), result), 0)
 
 
-def _near_arc(point: Column, start: Column, end: Column, tolerance: float) -> Column:
-    """Whether a unit vector is within an angle of the shortest arc between two others."""
+def _vector(*parts: Column) -> Column:
+    return F.struct(*[part.alias(axis) for axis, part in zip("xyz", parts)])
 
-    def dot(one: Column | dict, other: Column | dict) -> Column:
-        return one["x"] * other["x"] + one["y"] * other["y"] + one["z"] * other["z"]
 
-    normal = {a: start[b] * end[c] - start[c] * end[b] for a, b, c in ("xyz", "yzx", "zxy")}
-    to_start, to_end, span = dot(point, start), dot(point, end), dot(start, end)
-    width = F.hypot(F.hypot(normal["x"], normal["y"]), normal["z"])
-    is_beside = (to_end >= span * to_start) & (to_start >= span * to_end) & (width > _SHORTEST_ARC)
-    is_near_plane = F.abs(dot(point, normal)) <= math.sin(tolerance) * width
-    return (F.greatest(to_start, to_end) >= math.cos(tolerance)) | (is_near_plane & is_beside)
+def _dot(one: Column, other: Column) -> Column:
+    return one.x * other.x + one.y * other.y + one.z * other.z

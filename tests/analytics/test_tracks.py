@@ -2,6 +2,7 @@
 
 import math
 import random
+from time import monotonic
 
 from flightlake.analytics import tracks
 from flightlake.queries import movement
@@ -56,6 +57,15 @@ def test_lines_stay_close_to_their_paths_with_the_fewest_points(spark):
         assert all(passes(path, *arc) for arc in zip(kept, kept[1:])) and len(kept) == fewest[-1]
 
 
+def test_a_long_winding_leg_does_not_take_quadratic_time(spark):
+    place = [{"latitude": abs(n % 8 - 4) / 2, "longitude": n % 360 - 180.0} for n in range(12_001)]
+    reports = [state("a", 300 * n, on_ground=False, **where) for n, where in enumerate(place)]
+    started = monotonic()
+    (line,) = tracks.simplify_paths(states(spark, reports)).collect()
+    assert line.line_times == [START_EPOCH + 300 * n for n in range(0, 12_001, 4)]
+    assert monotonic() - started < 120
+
+
 def test_lines_belong_to_the_flights_of_their_number(spark, sample_dir):
     lines = movement.flight_path_simplification(spark, sample_dir)
     legs = lines.join(movement.flight_legs(spark, sample_dir), ["icao24", "leg_no"], "left")
