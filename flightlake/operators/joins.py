@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from flightlake.functions import quoted
 from flightlake.session import smallest_heap
+from flightlake.sources.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.flightlake.broadcastLimitBytes"
 # Without that setting, a broadcast may take this much, and this share of the smallest heap.
@@ -22,6 +23,10 @@ HOT_SHARE = 0.001
 # What a field takes in one of Spark's rows besides its content, rounded up.
 _FIELD_BYTES = 16
 
+# A key filter has a word of 64 bits for each key, up to so many. Broadcast, a word takes this much.
+_MAX_FILTER_WORDS = 2**20
+_FILTER_WORD_BYTES = 64
+
 How = Literal["left", "inner"]
 
 
@@ -64,6 +69,24 @@ def salted_join(
     return _join(salted, copies.hint("merge"), [key, "_salt"], how, where).drop("_salt")
 
 
+def split_by_keys(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The facts whose ``key`` may be in the dimension, and those whose key certainly is not.
+
+    The key must have one type in both. The facts are not shuffled: they look up their key's hash in
+    a bitmap of bounded size. The more keys share that, the more facts land in the first part.
+    """
+    room = min(_MAX_FILTER_WORDS, broadcast_limit(facts.sparkSession) // _FILTER_WORD_BYTES)
+    if room <= 0:
+        return facts, facts.limit(0)
+    hashed = f"xxhash64({quoted(key)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {min(room, dimension.count() + 1)}) AS _word")
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = materialize(dimension.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    marked = broadcast_join(facts.select("*", word), bitmap, "_word")
+    is_set = F.expr(f"(ifnull(_bits, 0) & {bit}) != 0")
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")
+
+
 def _parts_of_key(facts: DataFrame, fingerprint: str) -> Column:
     """Into how many parts each key is split. A sketch finds the at most 1 / HOT_SHARE hot ones."""
     places = math.ceil(1 / HOT_SHARE)

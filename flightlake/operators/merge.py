@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from flightlake.errors import AmbiguousMergeError
 from flightlake.functions import quoted
-from flightlake.operators.joins import broadcast_join, fits_broadcast, lookup, salted_join
+from flightlake.operators.joins import (
+    broadcast_join,
+    fits_broadcast,
+    lookup,
+    salted_join,
+    split_by_keys,
+)
 from flightlake.sources.layout import rebalanced
 from flightlake.sources.storage import cached, materialize
 from flightlake.sources.tables import Table
@@ -60,8 +66,8 @@ def merge_upsert(
 
     Several source rows for one stored row are an error, unless there is a table for ``ambiguous``
     rows: then they are all kept in that and change nothing. A missing target is created. The target
-    is not touched until the whole result has been computed, and is not shuffled if the updates are
-    few enough to broadcast.
+    is not touched until the whole result has been computed. It is not shuffled if the updates are
+    few enough to broadcast, and otherwise only those of its rows are that may have an update.
     """
     if not target.exists():
         target.append(source)
@@ -82,8 +88,10 @@ def merge_upsert(
         updated = _new_or_old(broadcast_join(keyed, updates, "_target_key"), stored)
         merged = updated.union(rebalanced(inserts, target.partition_by))
     else:
-        updated = _new_or_old(salted_join(keyed, updates, "_target_key"), stored)
-        merged = rebalanced(updated.union(inserts), target.partition_by)
+        touched, untouched = split_by_keys(keyed, updates, "_target_key")
+        updated = _new_or_old(salted_join(touched, updates, "_target_key"), stored)
+        changed = rebalanced(updated.union(inserts), target.partition_by)
+        merged = untouched.drop("_target_key").union(changed)
 
     if same_partition:
         target.replace_partitions(merged, clustered=True)
