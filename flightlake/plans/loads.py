@@ -207,8 +207,10 @@ def _write_gold(lake: Lake, states: DataFrame, layout: str, write: Callable[...,
     aircraft = require_non_empty(lake.silver_aircraft.read(), "the Silver registry")
 
     def enrich() -> None:
-        gold = layers.gold_states(states.drop("load_id"), aircraft, layout)
-        write(gold, clustered=fits_broadcast(aircraft))
+        is_small = fits_broadcast(aircraft)
+        needed = aircraft if is_small else _sighted(aircraft, states)
+        gold = layers.gold_states(states.drop("load_id"), needed, layout)
+        write(gold, clustered=is_small or fits_broadcast(needed))
 
     if not lake.gold_states.exists():
         concurrently(lake.spark, enrich, partial(lake.gold_aircraft.replace, aircraft))
@@ -219,6 +221,12 @@ def _write_gold(lake: Lake, states: DataFrame, layout: str, write: Callable[...,
     lake.gold_aircraft.replace(aircraft)
 
 
+def _sighted(aircraft: DataFrame, states: DataFrame) -> DataFrame:
+    """The entries that the states refer to. They often fit a broadcast where all would not."""
+    seen = states.select(schemas.ADDRESS).distinct()
+    return materialize(aircraft.join(seen, schemas.ADDRESS, "left_semi"))
+
+
 def _day_of(hour: str) -> str:
     return hour.rpartition("-")[0] or hour
 

@@ -3,6 +3,8 @@
 import pytest
 
 from flightlake.operators import merge
+from flightlake.plans import loads
+from flightlake.plans.lake import Lake
 from flightlake.sources import tables
 from tests import made_up
 from tests.comparison import assert_rows
@@ -33,3 +35,35 @@ def test_an_upsert_shuffles_few_rows_that_have_no_update(tight_spark, tmp_path,
     expected = [(n, "new" if n in updated else "old", "p") for n in ids]
     assert_rows(target.read(), [*expected, (-1, "new", "p")])
     assert 52 <= sum(shuffled) < 200
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, str]:
+    """The plan of the latest write to each path."""
+    plans, write = {}, tables._write
+
+    def noting_write(rows, path, *others, **options):
+        plans[path] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, *others, **options)
+
+    monkeypatch.setattr(tables, "_write", noting_write)
+    return plans
+
+
+def large_registry(spark):
+    return made_up.registry(spark, *[{"icao24": f"a{n}", "model": f"M{n}"} for n in range(100)])
+
+
+def lake_with_gold(spark, folder) -> Lake:
+    lake = Lake.at(spark, str(folder))
+    loads.load_silver_registry(lake, large_registry(spark))
+    loads.load_silver_states(lake, made_up.bronze(spark, map(made_up.state, ["a1", "b", None])))
+    loads.rebuild_gold(lake)
+    gold = lake.gold_states.read().select("icao24", "model")
+    assert_rows(gold, [("a1", "M1"), ("b", None), (None, None)])
+    return lake
+
+
+def test_aircraft_that_were_never_seen_cause_no_shuffle_of_gold(tight_spark, tmp_path, written):
+    lake = lake_with_gold(tight_spark, tmp_path)
+    assert "Exchange hashpartitioning" not in written[lake.gold_states.path]
