@@ -172,7 +172,7 @@ def refine_states(lake: Lake, hours: Sequence[str] | None = None) -> None:
     if stale:
         rows = layers.typed_states(lake.bronze_states.read_partitions(stale))
         outside = silver.read_partitions(stale).where("load_id IS NULL")
-        silver.replace_partitions(rows.select(*outside.columns).union(outside))
+        silver.replace_partitions(rows.select(*outside.columns).union(outside), clustered=True)
 
 
 def _load_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:

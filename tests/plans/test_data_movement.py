@@ -3,7 +3,7 @@
 import pytest
 
 from flightlake.operators import merge
-from flightlake.plans import loads
+from flightlake.plans import loads, maintenance
 from flightlake.plans.lake import Lake
 from flightlake.sources import tables
 from tests import made_up
@@ -67,3 +67,12 @@ def lake_with_gold(spark, folder) -> Lake:
 def test_aircraft_that_were_never_seen_cause_no_shuffle_of_gold(tight_spark, tmp_path, written):
     lake = lake_with_gold(tight_spark, tmp_path)
     assert "Exchange hashpartitioning" not in written[lake.gold_states.path]
+
+
+def test_corrected_hours_reach_silver_without_a_shuffle(spark, lake, written):
+    loads.load_bronze_history(lake, made_up.bronze(spark, [made_up.state("a", velocity=1.0)]))
+    loads.refine_pending(lake)
+    maintenance.apply_corrections(lake, made_up.bronze(spark, [made_up.state("a", velocity=2.0)]))
+    loads.refine_pending(lake)
+    assert_rows(lake.read_hours().select("icao24", "velocity"), [("a", 2.0)])
+    assert "Exchange" not in written[lake.silver_states.path]
