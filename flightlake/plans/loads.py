@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 # Two Bronze rows tell of the same state if they agree in address, even a null one, and snapshot.
 SAME_STATE = "source.icao24 <=> target.icao24 AND source.snapshot_time = target.snapshot_time"
 SAME_RESPONSE = "source.response_id = target.response_id"
+# Up to so many days, a file for each from every task of a join costs less than a second shuffle.
+_FEW_DAYS = 16
 
 
 def load_bronze_registry(lake: Lake, registry: DataFrame) -> None:
@@ -190,8 +192,8 @@ def _load_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def rebuild_gold(lake: Lake, layout: str = "standard") -> None:
     """Replace all of Gold from the stored Silver tables, since a new registry alters old rows."""
     states = require_non_empty(lake.silver_states.read(), "the Silver history")
-    days = map(_day_of, lake.silver_states.partitions())
-    _write_gold(lake, states, layout, partial(lake.gold_states.replace_days, days=days))
+    days = set(map(_day_of, lake.silver_states.partitions()))
+    _write_gold(lake, states, len(days), layout, partial(lake.gold_states.replace_days, days=days))
 
 
 def rebuild_gold_days(lake: Lake, days: Sequence[str]) -> None:
@@ -199,10 +201,12 @@ def rebuild_gold_days(lake: Lake, days: Sequence[str]) -> None:
     if hours := [hour for hour in lake.silver_states.partitions() if _day_of(hour) in days]:
         layout = schemas.gold_layout_of(lake.gold_states.read().columns)
         states = lake.silver_states.read_partitions(hours)
-        _write_gold(lake, states, layout, lake.gold_states.replace_partitions)
+        _write_gold(lake, states, len(days), layout, lake.gold_states.replace_partitions)
 
 
-def _write_gold(lake: Lake, states: DataFrame, layout: str, write: Callable[..., None]) -> None:
+def _write_gold(
+    lake: Lake, states: DataFrame, n_days: int, layout: str, write: Callable[..., None]
+) -> None:
     """Write the states with the Silver registry, and record that as the one which Gold shows."""
     aircraft = require_non_empty(lake.silver_aircraft.read(), "the Silver registry")
 
@@ -210,7 +214,7 @@ def _write_gold(lake: Lake, states: DataFrame, layout: str, write: Callable[...,
         is_small = fits_broadcast(aircraft)
         needed = aircraft if is_small else _sighted(aircraft, states)
         gold = layers.gold_states(states.drop("load_id"), needed, layout)
-        write(gold, clustered=is_small or fits_broadcast(needed))
+        write(gold, clustered=is_small or n_days <= _FEW_DAYS or fits_broadcast(needed))
 
     if not lake.gold_states.exists():
         concurrently(lake.spark, enrich, partial(lake.gold_aircraft.replace, aircraft))

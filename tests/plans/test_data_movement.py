@@ -76,3 +76,8 @@ def test_corrected_hours_reach_silver_without_a_shuffle(spark, lake, written):
     loads.refine_pending(lake)
     assert_rows(lake.read_hours().select("icao24", "velocity"), [("a", 2.0)])
     assert "Exchange" not in written[lake.silver_states.path]
+
+
+def test_a_few_days_of_gold_are_not_shuffled_again_after_the_join(large_spark, tmp_path, written):
+    plan = written[lake_with_gold(large_spark, tmp_path).gold_states.path]
+    assert "SortMergeJoin" in plan and "REBALANCE" not in plan
