@@ -254,6 +254,9 @@ def _table_settings(spark: SparkSession) -> AbstractContextManager[None]:
             # Rewriting a file costs by its size. With the default of 4 MB for opening one, Spark
             # would deal out small files by number, and all of the largest to one task.
             "spark.sql.files.openCostInBytes": "128k",
+            # By default, a task sorts all its rows by partition, and spills them if they are many.
+            # With several files open, it sorts only what is left when it meets one partition more.
+            "spark.sql.maxConcurrentOutputFileWriters": "16",
             # By default, each partition folder is listed by a task of its own.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
                 spark.sparkContext.defaultParallelism

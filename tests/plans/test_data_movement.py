@@ -81,3 +81,18 @@ def test_corrected_hours_reach_silver_without_a_shuffle(spark, lake, written):
 def test_a_few_days_of_gold_are_not_shuffled_again_after_the_join(large_spark, tmp_path, written):
     plan = written[lake_with_gold(large_spark, tmp_path).gold_states.path]
     assert "SortMergeJoin" in plan and "REBALANCE" not in plan
+
+
+def test_rows_are_not_sorted_ahead_of_a_partitioned_write(spark):
+    spark.sql("CREATE TABLE by_hour (id long, hour long) USING parquet PARTITIONED BY (hour)")
+    with tables._table_settings(spark):
+        (plan,) = spark.sql("EXPLAIN INSERT INTO by_hour SELECT id, id % 3 FROM range(9)").first()
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_every_row(spark, tmp_path):
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "int(id % 40) AS part")
+    tables.write_append(rows, str(tmp_path / "table"), ["part"])
+    stored = tables.scan_table(spark, str(tmp_path / "table"))
+    assert_rows(stored, [(n, n % 40) for n in range(200)])
+    assert len(stored.inputFiles()) == 40
