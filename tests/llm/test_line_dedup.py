@@ -133,8 +133,9 @@ def test_a_family_of_variants_costs_a_few_comparisons_for_each_line(spark, monke
         places = draw.sample(range(60), 6)
         lines.append(" ".join("q" * len(w) if n in places else w for n, w in enumerate(original)))
     comparisons, linked = spark.sparkContext.accumulator(0), line_dedup._linked
-    spark.udf.register("counted", lambda answer: comparisons.add(1) or answer, "boolean")
-    monkeypatch.setattr(line_dedup, "_linked", lambda *limits: f"counted({linked(*limits)})")
+    spark.udf.register("counted", lambda one, other: comparisons.add(1) or True, "boolean")
+    counting = "counted(text, other_text) = ({})"
+    monkeypatch.setattr(line_dedup, "_linked", lambda *limits: counting.format(linked(*limits)))
     result = dedupe_lines(documents(spark, enumerate(lines)))
     assert_rows(result.where("text != ''").select("doc_id", "text"), [(0, lines[0])])
     assert 300 <= comparisons.value < 5 * 300
