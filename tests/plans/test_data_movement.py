@@ -2,8 +2,9 @@
 
 import pytest
 
+from flightlake import schemas
 from flightlake.operators import merge
-from flightlake.plans import loads, maintenance
+from flightlake.plans import loads, maintenance, runs
 from flightlake.plans.lake import Lake
 from flightlake.sources import tables
 from tests import made_up
@@ -96,3 +97,12 @@ def test_a_task_with_more_partitions_than_open_files_writes_every_row(spark, tmp
     stored = tables.scan_table(spark, str(tmp_path / "table"))
     assert_rows(stored, [(n, n % 40) for n in range(200)])
     assert len(stored.inputFiles()) == 40
+
+
+def test_a_bulk_run_with_a_large_registry_shuffles_no_history(tight_spark, tmp_path, written):
+    lake = Lake.at(tight_spark, str(tmp_path))
+    responses = made_up.frame(tight_spark, schemas.RESPONSES, [made_up.response(1, 0, "a1", "b")])
+    runs.run_compact(lake, responses, large_registry(tight_spark))
+    assert_rows(lake.read_export("csv").select("icao24", "model"), [("a1", "M1"), ("b", None)])
+    for path in (lake.silver_states.path, lake.gold_states.path, lake.export_path("parquet")):
+        assert "Exchange hashpartitioning" not in written[path]
