@@ -5,6 +5,7 @@ import os
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.plans.lake import Lake
 from flightlake.session import build_session
@@ -83,3 +84,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def lake(spark: SparkSession, tmp_path) -> Lake:
     """An empty lake."""
     return Lake.at(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def broadcasts(monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
+    """The column types of each table that is marked for a broadcast during the test."""
+    types, broadcast = [], F.broadcast
+
+    def noting_broadcast(rows):
+        types.append([kind for _, kind in rows.dtypes])
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", noting_broadcast)
+    return types
