@@ -235,9 +235,14 @@ def _day_of(hour: str) -> str:
     return hour.rpartition("-")[0] or hour
 
 
-def export_gold(lake: Lake, formats: Sequence[str] = ("csv", "parquet")) -> None:
-    """Replace the exports of the stored Gold table."""
+def export_gold(
+    lake: Lake, formats: Sequence[str] = ("csv", "parquet"), csv_compression: str = "gzip"
+) -> None:
+    """Replace the exports of the stored Gold table.
+
+    With the ``csv_compression`` ``none``, the CSV takes more room than all the layers together.
+    """
     gold = lake.gold_states.read()
-    exporters = {"csv": export_csv, "parquet": export_parquet}
+    exporters = {"csv": partial(export_csv, compression=csv_compression), "parquet": export_parquet}
     exports = [partial(exporters[name], gold, lake.export_path(name)) for name in formats]
     concurrently(lake.spark, *exports)

@@ -68,7 +68,7 @@ def gold_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as it comes back from its CSV export."""
     lake = inputs.lake_with_gold(spark, data_dir)
-    loads.export_gold(lake, ("csv",))
+    loads.export_gold(lake, ("csv",), csv_compression="none")
     return lake.read_export("csv")
 
 

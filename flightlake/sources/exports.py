@@ -24,14 +24,15 @@ _CSV_TIMES = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write a folder of CSV files, each with a header. Times are UTC and nested values are JSON."""
     nested = {
         field.name: F.to_json(quoted(field.name))
         for field in df.schema
         if not isinstance(field.dataType, AtomicType)
     }
-    df.withColumns(nested).write.mode("overwrite").options(**_CSV_DIALECT, **_CSV_TIMES).csv(path)
+    writer = df.withColumns(nested).write.mode("overwrite").options(**_CSV_DIALECT, **_CSV_TIMES)
+    writer.csv(path, compression=compression)
 
 
 def read_csv_export(spark: SparkSession, path: str, exported: StructType) -> DataFrame:

@@ -249,6 +249,8 @@ def _table_settings(spark: SparkSession) -> AbstractContextManager[None]:
         {
             # The default, INT96, has no statistics, so a scan could not skip files by time.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Every state is stored in each layer, and the default, Snappy, leaves larger files.
+            "spark.sql.parquet.compression.codec": "zstd",
             # Opening a file costs more than filling a small one, so even a small load is shared.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
             # Rewriting a file costs by its size. With the default of 4 MB for opening one, Spark

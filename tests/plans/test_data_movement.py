@@ -1,5 +1,9 @@
 """Large writes move no more rows than they have to."""
 
+import csv
+import gzip
+
+import pyarrow.parquet as pq
 import pytest
 
 from flightlake import schemas
@@ -106,3 +110,18 @@ def test_a_bulk_run_with_a_large_registry_shuffles_no_history(tight_spark, tmp_p
     assert_rows(lake.read_export("csv").select("icao24", "model"), [("a1", "M1"), ("b", None)])
     for path in (lake.silver_states.path, lake.gold_states.path, lake.export_path("parquet")):
         assert "Exchange hashpartitioning" not in written[path]
+
+
+def test_a_bulk_run_stores_every_copy_of_the_history_compressed(spark, tmp_path):
+    lake, addresses = Lake.at(spark, str(tmp_path)), [f"a{n}" for n in range(100)]
+    responses = made_up.frame(spark, schemas.RESPONSES, [made_up.response(1, 0, *addresses)])
+    runs.run_compact(lake, responses, large_registry(spark))
+
+    stored = [path.read_bytes() for path in tmp_path.glob("gold/exports/csv/part-*")]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    rows = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    expected = [(f"a{n}", f"M{n}") for n in range(100)]
+    assert sorted((row["icao24"], row["model"]) for row in rows) == sorted(expected)
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 2
+    files = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
