@@ -139,3 +139,11 @@ def test_a_family_of_variants_costs_a_few_comparisons_for_each_line(spark, monke
     result = dedupe_lines(documents(spark, enumerate(lines)))
     assert_rows(result.where("text != ''").select("doc_id", "text"), [(0, lines[0])])
     assert 300 <= comparisons.value < 5 * 300
+
+
+def test_broadcasts_are_keyed_by_numbers_and_hold_no_text(spark, broadcasts):
+    line = prose("kept", 40)
+    result = dedupe_lines(documents(spark, enumerate([line, f"{line} too", f"and {line}"])))
+    assert_rows(result.select("doc_id", "text"), [(0, line), (1, ""), (2, "")])
+    assert {key for key, *_ in broadcasts} == {"bigint"}
+    assert not any("string" in types for types in broadcasts)
