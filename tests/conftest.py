@@ -97,3 +97,16 @@ def broadcasts(monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
 
     monkeypatch.setattr(F, "broadcast", noting_broadcast)
     return types
+
+
+@pytest.fixture
+def broadcast_bytes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The size, at 16 bytes a field, of each table that is marked for a broadcast in the test."""
+    sizes, broadcast = [], F.broadcast
+
+    def measuring_broadcast(rows):
+        sizes.append(16 * len(rows.columns) * rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", measuring_broadcast)
+    return sizes

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from flightlake.operators.graph import connected_components, page_rank
+from flightlake.operators.joins import BROADCAST_LIMIT_SETTING
+from flightlake.session import default_settings
 from tests.comparison import assert_rows
 from tests.made_up import frame
 
@@ -48,6 +50,20 @@ def test_components_follow_chains_of_any_length(any_spark, name):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_small_graph_needs_no_broadcast(spark, broadcasts):
+    labels = connected_components(frame(spark, "src int, dst int", shuffled_chain(20)))
+    assert_rows(labels.groupBy("component").count().select("count"), [(20,)])
+    assert not broadcasts
+
+
+def test_a_graph_too_large_for_one_task_is_first_shrunk_by_joins(spark, broadcast_bytes):
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "128000"}):
+        edges = frame(spark, "src int, dst int", shuffled_chain(600))
+        labels = connected_components(edges, broadcast_share=1 / 8)
+    assert_rows(labels.groupBy("component").count().select("count"), [(600,)])
+    assert 0 < max(broadcast_bytes) <= 16_000
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 4])
 def test_page_rank_equals_the_power_method_at_every_step(spark, iterations):
     """Node 0 has no edge in, node 4 none out, and node 3 has a loop."""
