@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 
 from flightlake.llm import line_dedup
-from flightlake.llm.edit_similarity import edit_similar
+from flightlake.llm.edit_similarity import edit_similar, edit_similar_by_ends
 from flightlake.llm.line_dedup import dedupe_lines
 from tests.comparison import assert_rows
 from tests.llm.corpus import components, documents, odd_rows, prose, words
@@ -147,3 +147,38 @@ def test_broadcasts_are_keyed_by_numbers_and_hold_no_text(spark, broadcasts):
     assert_rows(result.select("doc_id", "text"), [(0, line), (1, ""), (2, "")])
     assert {key for key, *_ in broadcasts} == {"bigint"}
     assert not any("string" in types for types in broadcasts)
+
+
+def test_spark_chooses_no_broadcast_of_its_own_to_collect_the_candidates(spark, monkeypatch):
+    plans, settled = [], line_dedup.settled
+
+    def noting_plan(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return settled(rows)
+
+    monkeypatch.setattr(line_dedup, "settled", noting_plan)
+    line = prose("kept", 40)
+    result = dedupe_lines(documents(spark, enumerate([line, f"{line} too"])))
+    assert_rows(result.select("doc_id", "text"), [(0, line), (1, "")])
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_trying_the_ends_of_two_texts_first_changes_no_answer(spark):
+    # The texts are made up for the test: one passage between ends that are about too far apart.
+    draw = random.Random(3)
+
+    def framed(passage: str, before: int, after: int) -> str:
+        start, end = (draw.choices("abcdé😀 ", k=n + draw.randrange(8)) for n in (before, after))
+        return "".join([*start, passage, *end])
+
+    shapes = [(size, draw.randrange(size // 3 + 1)) for size in [0, 20, 90, 250] * 100]
+    shapes = [(prose(n, 80)[:size], n, draw.choice([0, n // 2, n])) for size, n in shapes]
+    pairs = [(framed(text, at, n - at), framed(text, at, n - at)) for text, n, at in shapes]
+    expected = [
+        (x, y, x == y or bool(y) and 100 * edit_distance(x, y) <= 15 * max(len(x), len(y)))
+        for x, y in pairs
+    ]
+    assert 50 < sum(near for *_, near in expected) < 350
+    table = frame(spark, "x string, y string", pairs)
+    assert_rows(table.selectExpr("*", edit_similar_by_ends("x", "y", 85)), expected)
