@@ -1,6 +1,7 @@
 """Line dedup against comparing all pairs of lines."""
 
 import random
+import re
 from functools import cache
 from itertools import combinations
 
@@ -182,3 +183,19 @@ def test_trying_the_ends_of_two_texts_first_changes_no_answer(spark):
     assert 50 < sum(near for *_, near in expected) < 350
     table = frame(spark, "x string, y string", pairs)
     assert_rows(table.selectExpr("*", edit_similar_by_ends("x", "y", 85)), expected)
+
+
+def test_words_are_not_matched_singly_and_grams_are_grouped_by_two_numbers(spark, monkeypatch):
+    plans, settled = [], line_dedup.settled
+
+    def noting_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return settled(rows)
+
+    monkeypatch.setattr(line_dedup, "settled", noting_plan)
+    line = prose("kept", 40)
+    result = dedupe_lines(documents(spark, enumerate([line, f"{line} too"])))
+    assert_rows(result.select("doc_id", "text"), [(0, line), (1, "")])
+    groupings = re.findall(r"keys=\[([^]]*)], functions=\[partial_min\(+hash", "".join(plans))
+    assert [len(keys.split(",")) for keys in groupings] == [2]
+    assert not any("regexp_extract_all" in plan for plan in plans)

@@ -5,8 +5,15 @@ import random
 import pytest
 import regex
 import xxhash
-
-from flightlake.llm.simhash import fingerprint_documents, table_masks, within_radius
+from pyspark.sql import functions as F
+
+from flightlake.llm.simhash import (
+    fingerprint_documents,
+    joined_words,
+    table_masks,
+    within_radius,
+    words_of,
+)
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, odd_rows
 from tests.made_up import frame
@@ -58,3 +65,13 @@ def test_no_queries_find_nothing_and_too_few_blocks_are_refused(spark):
     assert_rows(within_radius(table.limit(0), table), [])
     with pytest.raises(ValueError, match="radius"):
         table_masks(radius=4, blocks=4)
+
+
+def test_joined_words_are_the_words_with_single_spaces(spark):
+    # The texts are made up for the test: every character there is, and jumbles of separators.
+    draw, characters = random.Random(0), [*map(chr, [*range(0xD800), *range(0xE000, 0x110000)])]
+    texts = ["".join(characters[at : at + 1000]) for at in range(0, len(characters), 1000)]
+    texts += ["".join(draw.choices("aZ7  .\t\r$\\éİΣ𐐀😀", k=n % 12)) for n in range(3000)]
+    table = frame(spark, "n long, text string", [*enumerate(texts), *odd_rows()])
+    is_same = joined_words("text").eqNullSafe(F.array_join(words_of("text"), " "))
+    assert_rows(table.where(~is_same), [])
